@@ -1,8 +1,9 @@
 -- Each logged answer once, with the JSON value that its body yields and its outcome.
 WITH found AS (
     SELECT DISTINCT *,
-           regexp_extract(regexp_replace(body, '(?s)^.*?Markdown Content:\n', ''), '(?s)[\[{].*')
-               AS tail,
+           regexp_extract(
+               regexp_replace(body, '(?s)^.*?Markdown Content:\n|[\s\pZ]+$', '', 'g'),
+               '(?s)[\[{].*') AS tail,
            CASE WHEN json_valid(body) THEN 'plain'
                 WHEN json_valid(tail) THEN 'salvaged' ELSE 'failed' END AS route,
            CASE route WHEN 'plain' THEN body WHEN 'salvaged' THEN tail END AS outer_value
