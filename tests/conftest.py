@@ -9,22 +9,28 @@ from tests import awkward
 from tests.support import write_folder
 
 
+SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.driver.memory": "6g",
+    "spark.sql.shuffle.partitions": "8",
+    # No result may depend on the session's time zone.
+    "spark.sql.session.timeZone": "America/St_Johns",
+    # Thousands of tiny queries spend more time on being compiled than on running.
+    "spark.driver.extraJavaOptions": (
+        "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+    ),
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session. Its time zone is far from UTC, on which no result may depend."""
     importable = [str(Path(tillhouse.__file__).parents[1]), os.environ.get("PYTHONPATH", "")]
     os.environ["PYTHONPATH"] = os.pathsep.join(filter(None, importable))
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.driver.memory", "6g")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/St_Johns")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
-        .getOrCreate()
-    )
+    session = SparkSession.builder.master("local[*]").config(map=SETTINGS).getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("shared")))

@@ -14,6 +14,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
+from tillhouse.plans import duckdb_sql
 
 
 def at(text: str) -> datetime:
@@ -52,6 +53,10 @@ def ask_duckdb(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sales_lines(data_dir: str) -> list[dict]:
+    return dicts_of(ask_duckdb(data_dir, duckdb_sql.with_shared("SELECT * FROM sales_lines")))
+
+
 def dicts_of(result: DataFrame | pa.Table) -> list[dict]:
     return (result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 

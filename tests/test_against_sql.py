@@ -1,5 +1,7 @@
 """Every job that has a SQL statement returns what DuckDB computes from it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import ask_duckdb, assert_same_rows
@@ -9,9 +11,34 @@ from tillhouse.plans.catalog import jobs
 STATEMENTS = duckdb_sql.statements()
 
 
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """The selected jobs' results, computed side by side because none can fill the machine."""
+
+    def run(name: str, data_dir: str):
+        return jobs()[name](spark.newSession(), data_dir).toArrow()
+
+    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        yield {
+            (case["name"], case["folder"]): pool.submit(
+                run, case["name"], request.getfixturevalue(case["folder"])
+            )
+            for case in cases
+        }
+        pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_job_matches_its_sql(spark, data_dir, name):
-    result = jobs()[name](spark, data_dir)
-    expected = ask_duckdb(data_dir, STATEMENTS[name])
-    assert result.columns == expected.column_names
+def test_job_matches_its_sql(request, results, name, folder):
+    result = results[name, folder].result()
+    expected = ask_duckdb(request.getfixturevalue(folder), STATEMENTS[name])
+    assert result.column_names == expected.column_names
     assert_same_rows(result, expected)
+
+
+@pytest.mark.parametrize("folder", ["empty_dir"])
+@pytest.mark.parametrize("name", [name for name in jobs() if name not in STATEMENTS])
+def test_other_jobs_make_nothing_of_empty_tables(results, name, folder):
+    assert results[name, folder].result().num_rows == 0

@@ -6,12 +6,16 @@ from pyspark.sql import functions as F
 from tillhouse.analytics import sales
 from tillhouse.functions.dates import utc_month
 from tillhouse.functions.numbers import money_or_zero
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
 # 2**14 buckets take at most 16 KB per sketch and have a standard error of 0.8%.
 _LOG2_BUCKETS = 14
 # A quantile's rank is off by at most the number of values divided by this.
 _QUANTILE_ACCURACY = 1000
+_QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+# The summary holds doubles. From here on they lose cents, and the real value is looked up.
+_EXACT_AS_DOUBLE = 10**13
 # With this many counters a product's count is off by at most 0.04% of all lines.
 _TRACKED_PRODUCTS = 10_000
 
@@ -37,14 +41,19 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
 
 
 def order_value_quantiles(shop: Shop) -> DataFrame:
-    """The estimated median, 90th and 99th percentile of order values per city."""
-    valued = sales.orders(shop).where("revenue IS NOT NULL")
-    quantiles = F.percentile_approx("revenue", [0.5, 0.9, 0.99], _QUANTILE_ACCURACY)
+    """The estimated median, 90th and 99th percentile per city, each the value of a real order."""
+    valued = sales.with_customer(sales.orders(shop).where("revenue IS NOT NULL"), shop, "city")
+    quantiles = F.percentile_approx("revenue", list(_QUANTILES.values()), _QUANTILE_ACCURACY)
+    cities = valued.groupBy("city").agg(F.count("*").alias("orders"), quantiles.alias("at"))
+    cities = materialize(cities, "quantiles")
+    if cities.where(f"exists(at, value -> abs(value) >= {_EXACT_AS_DOUBLE})").isEmpty():
+        named = (f"at[{n}] AS {name}" for n, name in enumerate(_QUANTILES))
+        return cities.selectExpr("city", "orders", *named)
+    nearest = (f"min_by(revenue, abs(revenue - at[{n}])) AS {p}" for n, p in enumerate(_QUANTILES))
     return (
-        sales.with_customer(valued, shop, "city")
-        .groupBy("city")
-        .agg(F.count("*").alias("orders"), quantiles.alias("at"))
-        .selectExpr("city", "orders", "at[0] AS p50", "at[1] AS p90", "at[2] AS p99")
+        cities.join(valued.selectExpr("city AS ordered_in", "revenue"), F.expr("city <=> ordered_in"))
+        .groupBy("city", "orders")
+        .agg(*map(F.expr, nearest))
     )
 
 

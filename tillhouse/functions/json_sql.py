@@ -41,28 +41,34 @@ def is_empty(value: str) -> str:
         IN ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{{}}')"""
 
 
-def to_double(text: str) -> str:
-    """The value of text that spells a JSON number, else null."""
+def _approximately(text: str) -> str:
     return f"IF({text} RLIKE {_NUMBER}, CAST({text} AS DOUBLE), NULL)"
 
 
+def to_double(value: str) -> str:
+    """The value of a variant that is a number or a string spelling a JSON number, else null."""
+    spelled = _approximately(f"CAST({value} AS STRING)")
+    return f"IF(schema_of_variant({value}) = 'DOUBLE', CAST({value} AS DOUBLE), {spelled})"
+
+
 def to_whole(text: str, integer_type: str) -> str:
-    """The value of a JSON number that is whole, as 2.0 and 2e3 are, and fits; else null."""
+    """The JSON number that a text spells if it is whole, as 2.0 is, and fits; else null."""
     exact = f"try_cast({text} AS DECIMAL(38,19))"
+    digits = f"length(btrim(regexp_replace({text}, '[-.]|[eE].*', ''), '0'))"
     return f"""CASE
         WHEN {text} RLIKE {_INTEGER} THEN try_cast({text} AS {integer_type})
         WHEN {text} RLIKE {_ZERO} THEN 0
-        WHEN abs({to_double(text)}) BETWEEN 1 AND 1e19
+        WHEN abs({_approximately(text)}) BETWEEN 1 AND 1e19 AND {digits} <= 19
             THEN IF({exact} % 1 = 0, try_cast({exact} AS {integer_type}), NULL)
         END"""
 
 
 def to_decimal(text: str, decimal_type: str) -> str:
-    """The value of a JSON number at the type's scale, halves away from zero; null if too large.
+    """The JSON number that a text spells, with halves going away from zero; null if too large.
 
     The magnitude is tested as a double first, so that an exponent such as that of
     1e-999999999 never reaches the arbitrary-precision cast.
     """
-    magnitude = f"abs({to_double(text)})"
+    magnitude = f"abs({_approximately(text)})"
     return f"""CASE WHEN {magnitude} < 1e-39 THEN CAST(0 AS {decimal_type})
                     WHEN {magnitude} < 1e39 THEN try_cast({text} AS {decimal_type}) END"""

@@ -15,7 +15,7 @@ from tillhouse.analytics.history import price_history
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.numbers import money_sum
 from tillhouse.loads.from_feeds import feed_changes
-from tillhouse.operators import feeds, flatten
+from tillhouse.operators import feeds, flatten, merge
 from tillhouse.operators.feeds import AFTER_ALL_RUNS, BEFORE_ALL_RUNS
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -89,7 +89,8 @@ def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFra
     """
     is_new = feeds.later_than(warehouse.progress.get(_BOOKMARK, BEFORE_ALL_RUNS))
     products = feeds.identified(product_feed.where(is_new))
-    carts = feeds.newest_per_run(cart_feed.where(is_new))
+    cart_records = feeds.newest_per_run(cart_feed.where(is_new))
+    carts = materialize(flatten.cart_rows(cart_records, "run_at", "product_list"), "carts")
     product_runs, cart_runs = feeds.runs_of(products), feeds.runs_of(carts)
     if not product_runs and not cart_runs:
         return
@@ -99,12 +100,11 @@ def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFra
         return warehouse.write(table, by_run, partition_by=["run"])
 
     customer = schemas.customer_column(warehouse.read("carts").columns)
-    headers = feed_changes(carts, flatten.cart_rows).withColumnRenamed("customer_id", customer)
-    corrections = _corrections(Shop(warehouse.read), products, carts)
+    headers = merge.as_changes(carts.drop("product_list")).withColumnRenamed("customer_id", customer)
     staged = run_together(
         warehouse.spark,
         {
-            TABLE: partial(materialize, corrections, "corrections"),
+            TABLE: partial(_corrections, Shop(warehouse.read), products, carts),
             "products": partial(stage, "products", feed_changes(products, flatten.product_rows)),
             "carts": partial(stage, "carts", headers),
             "cart_items": partial(stage, "cart_items", flatten.cart_item_changes(carts)),
@@ -118,8 +118,8 @@ def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFra
     warehouse.compact_when_due()
 
 
-def _corrections(stored: Shop, product_records: DataFrame, cart_records: DataFrame) -> DataFrame:
-    """What each run adds to each day.
+def _corrections(stored: Shop, product_records: DataFrame, carts: DataFrame) -> DataFrame:
+    """A written table of what each run adds to each day.
 
     A line is worth one price from the run that brings it or that price (``starts``) to the run
     that replaces either (``ends``), so it is added by the first and taken back by the second.
@@ -132,62 +132,73 @@ def _corrections(stored: Shop, product_records: DataFrame, cart_records: DataFra
         f"coalesce(unix_micros(valid_from), {BEFORE_ALL_RUNS}L) AS price_from",
         f"coalesce(unix_micros(valid_to), {AFTER_ALL_RUNS}L) AS price_to",
     )
+    prices = materialize(prices, "prices")
+    brought = _brought_lines(carts)
+    affected = _affected_lines(stored, prices.where(f"price_from > {BEFORE_ALL_RUNS}L"), carts)
     spans = (
-        _line_versions(stored, prices.where(f"price_from > {BEFORE_ALL_RUNS}L"), cart_records)
+        brought.unionByName(affected)
         .join(prices, "product_id")
-        .selectExpr(
-            "*",
-            "price * quantity AS line_revenue",
-            "greatest(cart_from, price_from) AS starts",
-            "least(cart_to, price_to) AS ends",
-        )
+        .selectExpr("*", "greatest(cart_from, price_from) starts", "least(cart_to, price_to) ends")
         .where("starts < ends")
-        .groupBy("cart_id", "cart_to", utc_day("cart_date").alias("sales_date"), "starts", "ends")
-        .agg(*line_totals())
+        .groupBy("cart_id", "cart_to", "sales_date", "starts", "ends")
+        .agg(
+            F.sum("units_sold").alias("units_sold"),
+            money_sum(F.expr("price * units_sold")).alias("revenue"),
+            F.sum("unit_lines").alias("unit_lines"),
+            F.expr("sum(IF(price IS NULL, 0, unit_lines)) AS revenue_lines"),
+        )
     )
-    by_start = Window.partitionBy("cart_id", "cart_to").orderBy("starts")
+    by_start = Window.partitionBy("cart_id", "cart_to", "sales_date").orderBy("starts")
     events = spans.withColumn("opens", (F.row_number().over(by_start) == 1).cast("int")).selectExpr(
         "*", "stack(3, starts, 1, opens, ends, -1, 0, cart_to, 0, -opens) AS (run, sign, orders)"
     )
     signed = (f"sign * {name} AS {name}" for name in _LINE_FIGURES)
-    in_a_run = f"run > {BEFORE_ALL_RUNS}L AND run < {AFTER_ALL_RUNS}L"
-    return add_up(events.where(in_a_run).selectExpr("sales_date", "run", "orders", *signed), "run")
+    in_a_run = events.where(f"run > {BEFORE_ALL_RUNS}L AND run < {AFTER_ALL_RUNS}L")
+    per_run = add_up(in_a_run.selectExpr("sales_date", "run", "orders", *signed), "run")
+    return materialize(per_run, "corrections")
+
+
+def _brought_lines(carts: DataFrame) -> DataFrame:
+    """The lines of the runs' carts, each in the table from ``cart_from`` until ``cart_to``."""
+    run = "unix_micros(run_at)"
+    versions = carts.withColumn("sales_date", utc_day("cart_date")).selectExpr(
+        "*",
+        f"{run} AS cart_from",
+        f"lead({run}, 1, {AFTER_ALL_RUNS}L) OVER (PARTITION BY id ORDER BY run_at) AS cart_to",
+    )
+    return flatten.cart_lines(versions, "sales_date", "cart_from", "cart_to").selectExpr(
+        "* EXCEPT (line_pos, quantity)",
+        "quantity AS units_sold",
+        "IF(quantity IS NULL, 0, 1) AS unit_lines",
+    )
 
 
-def _line_versions(stored: Shop, new_prices: DataFrame, cart_records: DataFrame) -> DataFrame:
-    """The lines that the runs bring or affect, with the runs between which they are in the table.
+def _affected_lines(stored: Shop, new_prices: DataFrame, carts: DataFrame) -> DataFrame:
+    """The stored lines that the runs affect, in the layout of the brought ones.
 
-    Of the stored lines these are the repriced ones, and all lines of carts that are replaced or
-    that wait for a new product, since such a cart may stop or start being an order.
+    A cart that is replaced or that waits for a new product may stop or start being an order, so
+    all its lines are needed. Of other carts only repriced lines are, summed per product and day.
     """
-    next_run = F.lead("cart_from", 1, AFTER_ALL_RUNS).over(
-        Window.partitionBy("id").orderBy("cart_from")
-    )
-    versions = (
-        flatten.cart_rows(cart_records, "run_at", "product_list")
-        .withColumn("cart_from", F.unix_micros("run_at"))
-        .withColumn("cart_to", next_run)
-    )
-    brought = flatten.cart_lines(versions, "cart_date", "cart_from", "cart_to").drop("line_pos")
-
     waiting = stored.cart_items.join(new_prices.where("version = 1"), "product_id", "left_semi")
     whole_carts = (
-        waiting.selectExpr("cart_id", f"{AFTER_ALL_RUNS}L AS run")
-        .unionByName(cart_records.selectExpr("id AS cart_id", "unix_micros(run_at) AS run"))
-        .groupBy("cart_id")
-        .agg(F.min("run").alias("cart_to"))
+        waiting.selectExpr("cart_id AS whole_cart", f"{AFTER_ALL_RUNS}L AS run")
+        .unionByName(carts.selectExpr("id AS whole_cart", "unix_micros(run_at) AS run"))
+        .groupBy("whole_cart")
+        .agg(F.min("run").alias("replaced_by"))
     )
-    repriced = new_prices.selectExpr("product_id", "true AS repriced").distinct()
-    affected = (
-        stored.cart_items.join(repriced, "product_id", "left")
-        .join(whole_carts, "cart_id", "left")
-        .where("repriced OR cart_to IS NOT NULL")
-        .selectExpr(
-            "cart_id",
+    marked_carts = stored.carts.join(whole_carts, F.expr("id = whole_cart"), "left")
+    last_new_prices = new_prices.where(f"price_to = {AFTER_ALL_RUNS}L")
+    repriced = last_new_prices.selectExpr("product_id", "true AS repriced")
+    return (
+        stored.cart_items.join(marked_carts, F.expr("id = cart_id"))
+        .join(repriced, "product_id", "left")
+        .where("repriced OR whole_cart IS NOT NULL")
+        .groupBy(
+            F.col("whole_cart").alias("cart_id"),
+            F.expr(f"coalesce(replaced_by, {AFTER_ALL_RUNS}L) AS cart_to"),
+            utc_day("cart_date").alias("sales_date"),
             "product_id",
-            "quantity",
-            f"{BEFORE_ALL_RUNS}L AS cart_from",
-            f"coalesce(cart_to, {AFTER_ALL_RUNS}L) AS cart_to",
         )
+        .agg(F.sum("quantity").alias("units_sold"), F.count("quantity").alias("unit_lines"))
+        .withColumn("cart_from", F.lit(BEFORE_ALL_RUNS))
     )
-    return brought.unionByName(sales.with_cart(affected, stored).select(*brought.columns))

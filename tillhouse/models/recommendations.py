@@ -14,7 +14,7 @@ from tillhouse.sources.tables import Shop
 
 # A product's companions came along in at least this many of its carts, and this share of them.
 MIN_SHARED_CARTS = 3
-MIN_AFFINITY = 0.03
+MIN_AFFINITY = 0.06
 # Added to a product's carts, so that a few lucky carts of a rare product count for less.
 SHRINKAGE = 5
 

@@ -1,60 +1,85 @@
 """Weighted PageRank of items that are linked once for every group they share.
 
-The links are never listed. In each step the items pay into their groups and every member draws
-the group's pool, so a step costs two joins over the memberships however large a group is.
+The links are never listed. Items pay into their groups and every member draws the group's pool,
+so spreading a value over all links costs one pass over the memberships, however large a group is.
+
+Links go both ways. In terms of ``share``, an item's score per unit of link weight, PageRank is
+therefore a symmetric linear system, and conjugate gradients solve it in about half the passes of
+power iteration. The arrangement is that of Chronopoulos and Gear (1989).
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.overlap import SMALL_GROUP
 from tillhouse.sources.scratch import materialize
 
-_STEPS_PER_CHECK = 4
-
-
-def group_pagerank(members: DataFrame, damping: float = 0.85, tolerance: float = 9e-4) -> DataFrame:
-    """The ``score`` of each linked ``item``, each within the relative ``tolerance``.
 
-    If a step moves no item's score by more than c times its link weight, all later steps
-    together move it by at most c * damping / (1 - damping) times that weight. Iteration ends
-    when this proves the tolerance.
-    """
+def group_pagerank(
+    members: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-3,
+    small_group: int = SMALL_GROUP,
+) -> DataFrame:
+    """The ``score`` of each linked ``item``, proven to lie within the relative ``tolerance``."""
     linked = members.where("group_size > 1")
-    items = materialize(
-        linked.groupBy("item").agg(
-            F.count("*").alias("groups"), F.expr("sum(group_size - 1) AS weight")
-        ),
-        "items",
-    )
+    items = linked.groupBy("item").agg(F.expr("sum(group_size - 1) AS weight"))
+    items = materialize(items, "items")
     item_count, total_weight = items.agg(F.count("*"), F.sum("weight")).first()
     if not item_count:
         return items.selectExpr("item", "0D AS score")
-    base = (1 - damping) / item_count
 
-    # A pool of its own, drawn with a negative factor, takes back what an item paid to itself.
-    seats = linked.selectExpr("item", "group_id", "false AS own", "1 AS draws", "0 AS weight")
-    seats = seats.unionByName(
-        items.selectExpr("item", "item AS group_id", "true AS own", "-groups AS draws", "weight")
+    state = items.selectExpr(
+        "*",
+        f"{1 / total_weight}D AS share",
+        f"{1 - damping}D * ({1 / item_count}D - weight / {total_weight}) AS residual",
+        "0D AS direction",
+        "0D AS direction_effect",
     )
+    large = linked.where(f"group_size > {small_group}")
+    small = linked.where(f"group_size <= {small_group}").select("group_id", "item")
+    small = small.repartition("group_id").sortWithinPartitions("group_id").persist()
+    try:
+        last_norm, step = float("inf"), 1.0
+        while not _is_close(state, damping, tolerance):
+            state = materialize(_with_effect(state, small, large, damping), "scores")
+            norm, curvature = state.selectExpr("sum(residual * push)", "sum(effect * push)").first()
+            carry = norm / last_norm
+            last_norm, step = norm, norm / (curvature - carry * norm / step)
+            state = _advance(state, carry, step)
+    finally:
+        small.unpersist()
+    return state.selectExpr("item", "share * weight + residual AS score")
+
+
+def _is_close(state: DataFrame, damping: float, tolerance: float) -> bool:
+    """No share is further from the solution than the largest residual per weight, undamped."""
+    error = f"max(abs(residual / weight)) / {1 - damping}D"
+    return state.selectExpr(f"{error} <= {tolerance}D * (min(share) - {error})").first()[0]
 
-    def step(scores: DataFrame) -> DataFrame:
-        paid = seats.join(scores.selectExpr("item", "score / weight AS share"), "item")
-        pools = paid.groupBy("group_id", "own").agg(F.sum("share").alias("pool"))
-        return (
-            seats.join(pools, ["group_id", "own"])
-            .groupBy("item")
-            .agg(
-                F.expr(f"{base}D + {damping}D * sum(draws * pool) AS score"),
-                F.expr("max(weight) AS weight"),
-                F.expr("max(IF(own, pool, 0)) AS old_share"),
-            )
-        )
-
-    scores = items.selectExpr("*", f"{base}D + {damping / total_weight}D * weight AS score")
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            scores = step(scores)
-        scores = materialize(scores, "scores")
-        movement = "max(abs(score / weight - old_share)) / min(score / weight)"
-        if scores.selectExpr(movement).first()[0] * damping / (1 - damping) <= tolerance:
-            return scores.select("item", "score")
+
+def _with_effect(state: DataFrame, small: DataFrame, large: DataFrame, damping: float) -> DataFrame:
+    """Add ``push``, the change of share that each residual asks for, and its ``effect`` on all."""
+    state = state.selectExpr("*", "residual / weight AS push")
+    pushes = state.select("item", "push")
+    in_small = small.join(pushes, "item").selectExpr(
+        "item", "sum(push) OVER (PARTITION BY group_id) - push AS drawn"
+    )
+    paid = large.join(pushes, "item")
+    pools = paid.groupBy("group_id").agg(F.sum("push").alias("pool"))
+    in_large = paid.join(pools, "group_id").selectExpr("item", "pool - push AS drawn")
+    drawn = in_small.unionByName(in_large).groupBy("item").agg(F.sum("drawn").alias("drawn"))
+    return state.join(drawn, "item").selectExpr("*", f"residual - {damping}D * drawn AS effect")
+
+
+def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
+    direction = f"(push + {carry}D * direction)"
+    effect = f"(effect + {carry}D * direction_effect)"
+    return state.selectExpr(
+        "item",
+        "weight",
+        f"share + {step}D * {direction} AS share",
+        f"residual - {step}D * {effect} AS residual",
+        f"{direction} AS direction",
+        f"{effect} AS direction_effect",
+    )

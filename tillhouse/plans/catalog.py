@@ -5,9 +5,19 @@ from inspect import getmembers, isfunction
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.plans import audits, history, ingest, learning, loads, reports, serving, streams
+from tillhouse.plans import (
+    audits,
+    history,
+    ingest,
+    learning,
+    loads,
+    reports,
+    serving,
+    steps,
+    streams,
+)
 
-_MODULES = (loads, ingest, serving, reports, history, audits, streams, learning)
+_MODULES = (loads, ingest, serving, reports, history, audits, streams, learning, steps)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:

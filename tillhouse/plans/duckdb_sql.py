@@ -4,25 +4,26 @@
 """
 
 import re
+from functools import cache
 from importlib.resources import files
-from importlib.resources.abc import Traversable
 
 
 def statements() -> dict[str, str]:
     """A self-contained statement for each job that has one."""
-    folder = files(__package__) / "sql"
-    shared = _read_all(folder / "shared")
-    return {job: _with_shared(text, shared) for job, text in _read_all(folder).items()}
+    return {job: with_shared(text) for job, text in _read_all("sql").items()}
 
 
-def _read_all(folder: Traversable) -> dict[str, str]:
-    found = sorted((file for file in folder.iterdir() if file.is_file()), key=lambda f: f.name)
-    return {file.name.removesuffix(".sql"): file.read_text("utf-8") for file in found}
-
-
-def _with_shared(text: str, shared: dict[str, str]) -> str:
+def with_shared(text: str) -> str:
+    """A statement together with the definitions of the shared relations that it uses."""
+    shared = _read_all("sql/shared")
     used = [name for name in shared if re.search(rf"\b(?:FROM|JOIN) {name}\b", text)]
     if not used:
         return text
-    relations = ",\n".join(f"{name} AS (\n{_with_shared(shared[name], shared)})" for name in used)
+    relations = ",\n".join(f"{name} AS (\n{with_shared(shared[name])})" for name in used)
     return f"WITH {relations}\nSELECT * FROM (\n{text})"
+
+
+@cache
+def _read_all(folder: str) -> dict[str, str]:
+    found = (file for file in (files(__package__) / folder).iterdir() if file.is_file())
+    return dict(sorted((file.name.removesuffix(".sql"), file.read_text("utf-8")) for file in found))

@@ -1,15 +1,14 @@
 """Loads from recorded API traffic and from the feeds."""
 
 from contextlib import suppress
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.analytics import sales, views
 from tillhouse.loads import daily_mart, from_feeds, nightly, report, stages
 from tillhouse.plans.working import working_warehouse
+from tillhouse.quality import stored
 from tillhouse.sources import api, landing
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import Shop
@@ -86,12 +85,7 @@ def _stop_in_last_carts_stage(load: nightly.PendingLoad) -> None:
 
 
 def _rows_by_stamp(warehouse: Warehouse, phase: str) -> DataFrame:
-    stamps = (
-        warehouse.read(name).selectExpr(f"'{phase}' AS phase", f"'{name}' table_name", "updated_at")
-        for name in schemas.SHOP_TABLES
-    )
-    rows = reduce(DataFrame.unionByName, stamps)
-    return rows.groupBy(*rows.columns).agg(F.count("*").alias("row_count"))
+    return stored.rows_by_stamp(Shop(warehouse.read)).selectExpr(f"'{phase}' AS phase", "*")
 
 
 def nightly_sales_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from urllib.error import HTTPError
 from urllib.request import Request, urlopen
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
@@ -24,6 +24,7 @@ WAIT_BEFORE_ATTEMPT = (0, 2, 4, 8, 16)
 MAX_ATTEMPTS = len(WAIT_BEFORE_ATTEMPT)
 TIMEOUT_SECONDS = 30
 
+RESOURCES = ("products", "users", "carts")
 HEADERS = {"Accept": "application/json", "User-Agent": "tillhouse"}
 
 Answer = tuple[int | None, str | None]
@@ -115,6 +116,17 @@ def _send(
                 yield pd.DataFrame(pool.map(ask, part["payload_id"], part["url"]))
 
 
+def new_run(spark: SparkSession, run_at: datetime) -> DataFrame:
+    """The requests of one run against an API that serves each resource as a single page."""
+    pages = spark.range(1).select(F.posexplode(F.lit(list(RESOURCES))).alias("page", "resource"))
+    return pages.withColumn("run_at", F.lit(run_at)).selectExpr(
+        f"unix_micros(run_at) * {len(RESOURCES)} + page AS payload_id",
+        "run_at",
+        "resource",
+        "resource AS path",
+    )
+
+
 def total_wait(attempts: str) -> Column:
     """The seconds of back-off that a request has behind it after a number of attempts."""
     totals = [sum(WAIT_BEFORE_ATTEMPT[:count]) for count in range(1, MAX_ATTEMPTS + 1)]
