@@ -148,10 +148,12 @@ def _traffic(random: Random) -> tuple[list, list]:
         return {"id": number(pick([77, 78, *PRODUCT_IDS])), **fields}
 
     def user() -> dict:
-        place = or_empty(some(lat=pick([*COORDINATE_TEXTS, 7, True]), long=pick([-1.25, [], "1e2"])))
-        address = some(city=pick(TEXTS), number=number(12), zipcode=123, geolocation=place)
+        place = some(lat=pick([*COORDINATE_TEXTS, 7, True]), long=pick([-1.25, [], "1e2"]))
+        address = or_empty(
+            some(city=pick(TEXTS), number=number(12), zipcode=123, geolocation=or_empty(place))
+        )
         name = or_empty(some(firstname=pick(TEXTS), lastname=pick(TEXTS)))
-        fields = some(email=pick(EMAILS), username=pick(TEXTS), name=name, address=or_empty(address))
+        fields = some(email=pick(EMAILS), username=pick(TEXTS), name=name, address=address)
         return {"id": number(pick([99, *CUSTOMER_IDS])), "price": "not ours", **fields}
 
     def cart() -> dict:
@@ -167,14 +169,15 @@ def _traffic(random: Random) -> tuple[list, list]:
         return pick([text, f"\r\n{text} ", f"{preamble}{text}\u00a0", envelope, f"via {envelope}"])
 
     def page(make) -> str:
-        text = json.dumps([make() for _ in range(random.randrange(1, 6))], ensure_ascii=pick([0, 1]))
+        records = [make() for _ in range(random.randrange(1, 6))]
+        text = json.dumps(records, ensure_ascii=pick([False, True]))
         return text.replace('{"id":', '{"id": "overridden", "id":', pick([0, 1]))
 
     makers = {"products": product, "users": user, "carts": cart}
     faults = [
         {"carts": ['[{"id": 1, "products": [null]}, {"id": 2, "userId": 1.5}, 1, "x", [], null]']},
         {},
-        {"products": ['[{"id": 1, "price": "9999999999.995"}, {"id": null}, {"id": 2, "rating": 1}]']},
+        {"products": ['[{"id":1,"price":"9999999999.995"}, {"id":null}, {"id":2,"rating":1}]']},
         {"users": [None]},
         {"carts": ['{"error": "slow down"}']},
         "empty",
@@ -203,7 +206,8 @@ def _traffic(random: Random) -> tuple[list, list]:
                 served_at = random.randint(1, 5) if text else 6
                 answers |= {n: pick(failures) for n in range(1, served_at) if random.random() < 0.8}
                 if text:
-                    answers |= {served_at: (pick([200, 304]), wrapped(text)), served_at + 1: (200, "[]")}
+                    answers[served_at] = (pick([200, 304]), wrapped(text))
+                    answers[served_at + 1] = (200, "[]")
                 for attempt, answer in answers.items():
                     received_at = run_at + timedelta(seconds=pick([-1, 0, 3600, 3600.000001, 9000]))
                     responses += [(payload_id, attempt, received_at, *answer)] * pick([1, 1, 3])

@@ -95,7 +95,8 @@ class Reader:
         return None
 
     def whole(self, value, bits):
-        number = self.number(value, lambda n: -(2 ** (bits - 1)) <= n < 2 ** (bits - 1) and n % 1 == 0)
+        limit = 2 ** (bits - 1)
+        number = self.number(value, lambda n: -limit <= n < limit and n % 1 == 0)
         return None if number is None else int(number)
 
     def price(self, value):
@@ -134,7 +135,8 @@ class Reader:
         lines = []
         for line in self.nested(record.get("products"), list):
             if isinstance(line, dict):
-                lines.append((self.whole(line.get("productId"), 64), self.whole(line.get("quantity"), 32)))
+                product = self.whole(line.get("productId"), 64)
+                lines.append((product, self.whole(line.get("quantity"), 32)))
             else:
                 self.faults.add("bad_nesting")
         return [self.whole(record.get("userId"), 64), instant(record.get("date")), lines]

@@ -18,7 +18,8 @@ def results(request, spark):
     def run(name: str, data_dir: str):
         return jobs()[name](spark.newSession(), data_dir).toArrow()
 
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
+    selected = request.session.items
+    cases = [test.callspec.params for test in selected if test.module is request.module]
     with ThreadPoolExecutor(4) as pool:
         yield {
             (case["name"], case["folder"]): pool.submit(

@@ -21,7 +21,8 @@ def ask_loaded(tables: Tables, folder, job: str):
 
 def test_scan_records(spark, data_dir):
     def id_of(record):
-        return brute_force.Reader().whole(record.get("id"), 64) if isinstance(record, dict) else None
+        sent = record.get("id") if isinstance(record, dict) else None
+        return brute_force.Reader().whole(sent, 64)
 
     expected = [
         (*origin(page, position), brute_force.type_name(record), id_of(record), json.dumps(record))

@@ -18,7 +18,7 @@ CASES = {
     '"[1]"': ("plain", False, "scalar", None, None),
     "Title: [x]\nMarkdown Content:\n[1]\n": ("salvaged", False, "array", 1, "[1]"),
     'note {"a":[1]}': ("salvaged", False, "object", None, '{"a":[1]}'),
-    "﻿[1]\f": ("salvaged", False, "array", 1, "[1]"),
+    "\ufeff[1]\f": ("salvaged", False, "array", 1, "[1]"),
     '{"data":{"content":"[1]"}}': ("plain", True, "array", 1, "[1]"),
     'x {"data":{"content":" {} "}}': ("salvaged", True, "object", None, "{}"),
     '{"data":{"content":"42"}}': ("plain", True, "scalar", None, None),
@@ -71,11 +71,12 @@ def test_only_one_envelope_is_opened(spark):
 
 def test_a_long_body_is_decoded_whole(spark):
     page = json.dumps([{"description": "é" * 30_000}] * 50)
-    assert list(decode(spark, [f"cached: {page}"]).values()) == [("salvaged", False, "array", 50, page)]
+    body = f"cached: {page}"
+    assert decode(spark, [body]) == {body: ("salvaged", False, "array", 50, page)}
 
 
-FRAGMENTS = ["[", "]", "{", "}", ",", ":", " ", "\n", '"', '"a"', "1", "[1]", '{"a":1}', "null", "x"]
-FRAGMENTS += ["Markdown Content:\n", '{"data":{"content":"', '"}}', " "]
+FRAGMENTS = [*'[]{},: \n"', '"a"', "1", "[1]", '{"a":1}', "null", "x"]
+FRAGMENTS += ["Markdown Content:\n", '{"data":{"content":"', '"}}', "\u2003"]
 
 
 @settings(max_examples=5, deadline=None, derandomize=True, database=None)
@@ -85,4 +86,5 @@ def test_any_mix_of_fragments_decodes_as_python_reads_it(spark, random):
     for body, (route, unwrapped, _, _, payload) in decode(spark, bodies).items():
         *expected, value = brute_force.decode(body)
         assert [route, unwrapped] == expected, body
-        assert (payload and json.loads(payload)) == (value if isinstance(value, list | dict) else None)
+        usable = value if isinstance(value, list | dict) else None
+        assert (payload and json.loads(payload)) == usable, body

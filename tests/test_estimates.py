@@ -11,9 +11,10 @@ from tillhouse.analytics import estimates
 from tillhouse.plans import reports
 from tillhouse.sources.tables import Shop
 
-pytestmark = pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
+on_both = pytest.mark.parametrize("data_dir", ["medium_dir", "awkward_dir"], indirect=True)
 
 
+@on_both
 def test_distinct_buyers(spark, data_dir):
     exact = defaultdict(set)
     for line in sales_lines(data_dir):
@@ -26,6 +27,21 @@ def test_distinct_buyers(spark, data_dir):
         assert buyers == pytest.approx(len(exact[category, period]), rel=0.05, abs=2)
 
 
+def test_large_buyer_estimates_do_not_depend_on_the_order_of_lines(spark, awkward_dir):
+    def estimate(ids):
+        carts = ids.selectExpr("id", "id AS customer_id", "now() cart_date", "now() inserted_at")
+        items = ids.selectExpr("id AS cart_id", "1L AS product_id", "1 AS quantity")
+        shop = Shop.of(products=products, carts=carts, cart_items=items)
+        sketches = estimates.buyer_sketches(shop)
+        return {row[2] for row in rows_of(estimates.distinct_buyers(sketches))}
+
+    products = Shop.in_folder(spark, awkward_dir).products
+    orders = [(0, 50_000, 1, 1), (49_999, -1, -1, 1), (0, 50_000, 1, 7)]
+    (buyers,) = set().union(*(estimate(spark.range(*order)) for order in orders))
+    assert buyers == pytest.approx(50_000, rel=0.05)
+
+
+@on_both
 def test_order_value_quantiles(spark, data_dir):
     cities = {customer["id"]: customer["city"] for customer in read_dicts(data_dir, "customers")}
     orders = defaultdict(Counter)
@@ -43,17 +59,20 @@ def test_order_value_quantiles(spark, data_dir):
             assert bisect_right(values, value) >= share * count - slack
 
 
+@on_both
 def test_bestsellers(spark, data_dir):
     lines = Counter(item["product_id"] for item in read_dicts(data_dir, "cart_items"))
     del lines[None]
     found = rows_of(reports.approx_bestsellers(spark, data_dir))
-    assert {id for id, n in lines.items() if n >= 0.005 * lines.total()} <= {row[0] for row in found}
+    dominant = {id for id, count in lines.items() if count >= 0.005 * lines.total()}
+    assert dominant <= {row[0] for row in found}
     for product_id, estimate, total in found:
         assert total == lines.total()
         assert lines[product_id] >= 0.004 * total
         assert abs(estimate - lines[product_id]) <= 0.001 * total
 
 
+@on_both
 def test_sampled_monthly_revenue(spark, data_dir):
     orders = defaultdict(Counter)
     for line in sales_lines(data_dir):

@@ -1,4 +1,4 @@
-"""Models are judged on data that they have not seen, and never look past their cutoff."""
+"""Models are scored on data that they have not seen, and never look past their cutoff."""
 
 import math
 from collections import Counter, defaultdict
@@ -39,7 +39,8 @@ def test_segments_explain_most_of_the_spread(spark, data_dir):
     points = np.log1p(buyers[["recency_days", "orders", "revenue"]].astype(float).clip(lower=0))
     points = (points - points.mean()) / points.std()
     left_over = points - points.groupby(buyers.segment).transform("mean")
-    assert sorted(buyers.customer_id) == sorted({r["customer_id"] for r in attributed_lines(data_dir)})
+    expected_ids = {line["customer_id"] for line in attributed_lines(data_dir)}
+    assert sorted(buyers.customer_id) == sorted(expected_ids)
     assert set(buyers.segment) == set(range(5))
     assert (left_over**2).sum().sum() <= 0.35 * (points**2).sum().sum()
 
@@ -102,9 +103,11 @@ def test_repeat_purchases_are_ranked_without_seeing_them(spark, data_dir):
         elif line["sales_date"].year == QUARTER_START.year:
             again.add(line["customer_id"])
     found = rows_of(learning.predict_repeat_purchase(spark, data_dir))
-    assert_same_rows([row[:3] for row in found], [(id, len(c), id in again) for id, c in carts.items()])
+    expected = [(id, len(past), id in again) for id, past in carts.items()]
+    assert_same_rows([row[:3] for row in found], expected)
 
-    yes, no = (np.array([row[3] for row in found if row[2] == outcome]) for outcome in (True, False))
+    yes = np.array([row[3] for row in found if row[2]])
+    no = np.array([row[3] for row in found if not row[2]])
     assert len(found) < 1000 or (np.sign(yes[:, None] - no).mean() + 1) / 2 >= 0.72
 
     past = without_carts_from(Shop.in_folder(spark, data_dir), QUARTER_START)
@@ -122,7 +125,8 @@ def test_the_forecast_beats_the_yearly_mean_without_seeing_the_future(spark, dat
     days = [FORECAST_START + timedelta(days=n) for n in range(28)]
 
     found = rows_of(learning.forecast_category_orders(spark, data_dir))
-    assert_same_rows([row[:3] for row in found], [(c, d, orders[c, d]) for c in known for d in days])
+    expected = [(category, day, orders[category, day]) for category in known for day in days]
+    assert_same_rows([row[:3] for row in found], expected)
     assert all(0 <= row[3] < math.inf for row in found)
     error = sum(abs(actual - forecast) for _, _, actual, forecast in found)
     error_of_mean = sum(abs(actual - year[category] / 364) for category, _, actual, _ in found)

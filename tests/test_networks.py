@@ -81,7 +81,8 @@ def test_a_giant_group_is_never_paired_up(spark):
     small = spark.range(10).selectExpr("id DIV 2 AS g", "id % 2 AS i")
     members = overlap.memberships(giant.unionByName(small), "g", "i")
     assert rows_of(overlap.overlapping_pairs(members, min_shared=2)) == [(0, 1, 6, 6, 6)]
-    assert rows_of(overlap.partner_counts(members).groupBy("partners").count()) == [(99_999, 100_000)]
+    partners = overlap.partner_counts(members).groupBy("partners").count()
+    assert rows_of(partners) == [(99_999, 100_000)]
 
 
 def test_pagerank_of_a_network_that_mixes_slowly(spark):
@@ -137,6 +138,8 @@ def test_customer_identity_clusters(spark, data_dir):
         spend[line["customer_id"]] += line["line_revenue"] or 0
     accounts = [[mark for mark in cluster if isinstance(mark, int)] for cluster in clusters]
     expected = [
-        (id, min(ids), len(ids), sum(spend[other] for other in ids)) for ids in accounts for id in ids
+        (id, min(ids), len(ids), sum(spend[other] for other in ids))
+        for ids in accounts
+        for id in ids
     ]
     assert_same_rows(reports.customer_identity_clusters(spark, data_dir), expected)

@@ -48,4 +48,5 @@ def test_with_previous(spread_out, groups):
 
 def test_top_per_group(spread_out, groups):
     expected = [(*row, place) for group in groups for place, row in enumerate(group[:2], start=1)]
-    assert_same_rows(top_per_group(shuffled(spread_out, groups), ["kind"], ["position"], 2), expected)
+    rows = shuffled(spread_out, groups)
+    assert_same_rows(top_per_group(rows, ["kind"], ["position"], 2), expected)

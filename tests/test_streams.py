@@ -83,7 +83,7 @@ def test_stops_before_and_after_a_commit_change_nothing(
     assert_same_rows(run(), ask_duckdb(awkward_dir, duckdb_sql.statements()[name]))
 
 
-def lose_power(*args):
+def lose_power(*_):
     raise InterruptedError
 
 

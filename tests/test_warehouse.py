@@ -1,10 +1,13 @@
 """Commits, change sets and compaction."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.support import assert_same_rows, at, frame, rows_of
 from tillhouse.operators import merge
+from tillhouse.session import run_together
 from tillhouse.sources.warehouse import MAX_CHANGE_SETS, Edits, StoredTable, Warehouse
 
 PAIRS = "id BIGINT, value STRING"
@@ -71,6 +74,27 @@ def test_a_writer_that_missed_a_commit_is_refused(spark, warehouse):
     assert warehouse.progress == {"other": 1, "mine": 1}
 
 
+def test_jobs_that_share_a_warehouse_keep_each_others_commits(spark, warehouse):
+    def append_to(name: str):
+        folder = warehouse.write(name, frame(spark, PAIRS, [(1, name)]))
+        for number in range(10):
+            warehouse.commit(Edits(append={name: folder}, progress={name: number}))
+
+    run_together(spark, {name: partial(append_to, name) for name in ("keyed", "grouped")})
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.progress == {"keyed": 9, "grouped": 9}
+    assert [len(reopened.tables[name].folders) for name in reopened.progress] == [10, 10]
+
+
+def test_superseded_and_abandoned_folders_are_listed(spark, warehouse):
+    rows = frame(spark, PAIRS, [(1, "a")])
+    old, abandoned = (warehouse.write("keyed", rows) for _ in range(2))
+    current = warehouse.write("keyed", rows.selectExpr("*", "1 AS part"), partition_by=["part"])
+    for folder in (old, f"{current}/part=1"):
+        warehouse.commit(Edits(replace={"keyed": folder}))
+    assert sorted(warehouse.unused_folders()) == sorted([old, abandoned])
+
+
 def test_change_sets_read_the_same_before_and_after_compaction(spark, warehouse):
     stored = {"keyed": [(1, "a"), (2, "b")], "grouped": [(1, "a"), (1, "a"), (2, "b"), (3, "c")]}
     warehouse.commit(Edits(replace={name: frame(spark, PAIRS, r) for name, r in stored.items()}))
@@ -101,6 +125,6 @@ def test_change_sets_do_not_pile_up(spark, warehouse):
     folder = warehouse.write("keyed", changes(spark, [(1, "a", [1])]))
     for _ in range(MAX_CHANGE_SETS + 2):
         warehouse.commit(Edits(merge={"keyed": folder}))
-        warehouse.compact_when_due()
+        warehouse.compact_when_due(warehouse.tables)
     assert len(warehouse.tables["keyed"].changes) == 1
     assert rows_of(warehouse.read("keyed")) == [(1, "a")]

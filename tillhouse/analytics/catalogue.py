@@ -22,7 +22,7 @@ def top_products_per_category(shop: Shop, limit: int = 10) -> DataFrame:
 
 
 def rating_band_sales(shop: Shop) -> DataFrame:
-    """Products, votes and sales per category and whole number of stars, unsold products included."""
+    """Products, votes and sales per category and number of stars, unsold products included."""
     sold = sales.product_totals(shop).select("product_id", "units_sold", "revenue")
     stars = "CAST(IF(rating_rate BETWEEN 0 AND 5, floor(rating_rate), NULL) AS INT) AS stars"
     return (

@@ -51,10 +51,9 @@ def customer_rfm(shop: Shop) -> DataFrame:
         .groupBy("measure", "merit")
         .count()
     )
-    scale = running_totals(histogram, ["measure"], ["merit"], buyers="count").selectExpr(
-        "measure", "merit", "CAST(1 + 5 * (running_buyers - count) DIV total_buyers AS INT) AS score"
-    )
-    scale = materialize(scale, "scale")
+    ranked = running_totals(histogram, ["measure"], ["merit"], buyers="count")
+    fifth = "INT(1 + 5 * (running_buyers - count) DIV total_buyers)"
+    scale = materialize(ranked.selectExpr("measure", "merit", f"{fifth} AS score"), "scale")
     for score, merit in merits.items():
         steps = scale.where(f"measure = '{score}'").selectExpr("merit", f"score AS {score}")
         buyers = buyers.join(steps, F.expr(f"merit = {merit}")).drop("merit")
@@ -109,7 +108,8 @@ def customer_identity_clusters(shop: Shop) -> DataFrame:
         shop.customers.selectExpr("id AS node")
         .join(linked, "node", "left")
         .join(spend, "node", "left")
-        .selectExpr("node AS customer_id", "ifnull(component, node) AS cluster_id", "total_revenue"),
+        .withColumn("cluster_id", F.coalesce("component", "node"))
+        .withColumnRenamed("node", "customer_id"),
         "accounts",
     )
     clusters = accounts.groupBy("cluster_id").agg(

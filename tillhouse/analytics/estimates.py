@@ -36,7 +36,9 @@ def distinct_buyers(sketches: DataFrame) -> DataFrame:
     return (
         sketches.selectExpr("category", f"explode(array({periods})) AS period", "sketch")
         .groupBy("category", "period")
-        .agg(F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("buyers"))
+        .agg(F.hll_union_agg("sketch").alias("sketch"))
+        # Until a sketch has been through a union, its estimate depends on the order of its rows.
+        .selectExpr("category", "period", "hll_sketch_estimate(hll_union(sketch, sketch)) buyers")
     )
 
 
@@ -50,11 +52,9 @@ def order_value_quantiles(shop: Shop) -> DataFrame:
         named = (f"at[{n}] AS {name}" for n, name in enumerate(_QUANTILES))
         return cities.selectExpr("city", "orders", *named)
     nearest = (f"min_by(revenue, abs(revenue - at[{n}])) AS {p}" for n, p in enumerate(_QUANTILES))
-    return (
-        cities.join(valued.selectExpr("city AS ordered_in", "revenue"), F.expr("city <=> ordered_in"))
-        .groupBy("city", "orders")
-        .agg(*map(F.expr, nearest))
-    )
+    values = valued.selectExpr("city AS ordered_in", "revenue")
+    in_city = cities.join(values, F.expr("city <=> ordered_in")).groupBy("city", "orders")
+    return in_city.agg(*map(F.expr, nearest))
 
 
 def bestsellers(shop: Shop, min_share: float = 0.005) -> DataFrame:
@@ -63,7 +63,7 @@ def bestsellers(shop: Shop, min_share: float = 0.005) -> DataFrame:
     The cut is a tenth lower than asked, so that the summary's error cannot hide a product.
     """
     cut = 0.9 * min_share
-    top = f"approx_top_k(product_id, {round(2 / cut)}, {_TRACKED_PRODUCTS})"
+    top = f"approx_top_k(product_id, {int(2 / cut)}, {_TRACKED_PRODUCTS})"
     return (
         shop.cart_items.where("product_id IS NOT NULL")
         .selectExpr(f"{top} AS top", "count(*) AS total_lines")

@@ -25,6 +25,9 @@ TRACKED_CUSTOMER_FIELDS = (
     "phone",
 )
 
+# The stored row has no run and comes first.
+_RUN_BY_RUN = "OVER (PARTITION BY id ORDER BY run_at NULLS FIRST)"
+
 
 def price_history(products: DataFrame, product_feed: DataFrame) -> DataFrame:
     """One ``version`` per product and stretch of time with the same price.
@@ -33,16 +36,15 @@ def price_history(products: DataFrame, product_feed: DataFrame) -> DataFrame:
     """
     listed = feeds.newest_per_run(product_feed.select("id", "run_at", "record_id", "price"))
     seen = products.select("id", "price").unionByName(listed, allowMissingColumns=True)
-    in_turn = "OVER (PARTITION BY id ORDER BY run_at NULLS FIRST)"
     return (
-        seen.selectExpr("*", f"lag(struct(price)) {in_turn} AS earlier")
+        seen.selectExpr("*", f"lag(struct(price)) {_RUN_BY_RUN} AS earlier")
         .where("earlier IS NULL OR NOT earlier.price <=> price")
         .selectExpr(
             "id AS product_id",
-            f"row_number() {in_turn} AS version",
+            f"row_number() {_RUN_BY_RUN} AS version",
             "price",
             "run_at AS valid_from",
-            f"lead(run_at) {in_turn} AS valid_to",
+            f"lead(run_at) {_RUN_BY_RUN} AS valid_to",
         )
     )
 
@@ -70,7 +72,7 @@ def customer_change_log(shop: Shop) -> DataFrame:
     )
     return (
         stored.unionByName(listed, allowMissingColumns=True)
-        .selectExpr("*", f"lag({fields}) OVER (PARTITION BY id ORDER BY run_at NULLS FIRST) earlier")
+        .selectExpr("*", f"lag({fields}) {_RUN_BY_RUN} AS earlier")
         .where("earlier IS NOT NULL")
         .selectExpr(
             "id AS customer_id",

@@ -15,7 +15,7 @@ from tillhouse.sources.tables import Shop
 
 
 def daily_series(shop: Shop) -> DataFrame:
-    """``orders`` and ``revenue`` of every day from the first sale to the last, zero on idle days."""
+    """``orders`` and ``revenue`` of every day from the first sale to the last, idle ones too."""
     last_idle_day = "coalesce(lead(sales_date) OVER (ORDER BY sales_date) - 1, sales_date)"
     return (
         sales.mart_sales_daily(shop)

@@ -89,6 +89,12 @@ def _publish(args: Namespace) -> None:
     database.publish(_spark(), {name: warehouse.read(name) for name in schemas.SHOP_TABLES}, target)
 
 
+def _unused(args: Namespace) -> None:
+    """List the warehouse's folders that can be deleted once no job or reader is active."""
+    for folder in Warehouse(_spark(), args.warehouse).unused_folders():
+        print(folder)
+
+
 def _run(args: Namespace) -> None:
     """Run a ready-made job on a data folder."""
     _deliver(jobs()[args.job](_spark(), args.data_dir), args.output)
@@ -144,5 +150,6 @@ def _parser() -> ArgumentParser:
     for sub in (sql, run):
         sub.add_argument("--output", help="write the result to this new Parquet folder")
 
+    add("unused", _unused, "warehouse")
     add("jobs", _jobs)
     return parser

@@ -100,13 +100,13 @@ def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFra
         return warehouse.write(table, by_run, partition_by=["run"])
 
     customer = schemas.customer_column(warehouse.read("carts").columns)
-    headers = merge.as_changes(carts.drop("product_list")).withColumnRenamed("customer_id", customer)
+    headers = carts.drop("product_list").withColumnRenamed("customer_id", customer)
     staged = run_together(
         warehouse.spark,
         {
             TABLE: partial(_corrections, Shop(warehouse.read), products, carts),
             "products": partial(stage, "products", feed_changes(products, flatten.product_rows)),
-            "carts": partial(stage, "carts", headers),
+            "carts": partial(stage, "carts", merge.as_changes(headers)),
             "cart_items": partial(stage, "cart_items", flatten.cart_item_changes(carts)),
         },
     )
@@ -115,7 +115,7 @@ def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFra
         mart = corrected(warehouse.read(TABLE), staged[TABLE].where(f"run = {run}"))
         changes = {t: f"{staged[t]}/run={run}" for t, runs in runs_by_table.items() if run in runs}
         warehouse.commit(Edits(replace={TABLE: mart}, merge=changes, progress={_BOOKMARK: run}))
-    warehouse.compact_when_due()
+    warehouse.compact_when_due(runs_by_table)
 
 
 def _corrections(stored: Shop, product_records: DataFrame, carts: DataFrame) -> DataFrame:

@@ -26,8 +26,10 @@ def predict_product_category(products: DataFrame) -> DataFrame:
     training = examples.where("data_split = 'train'")
     commonest = training.groupBy("label").count().orderBy(F.desc("count"), "label").first()
     fallback = F.lit(commonest and commonest.label).cast("string")
-    return examples.join(_classify(examples, training), "product_id", "left").select(
-        "product_id", "label", "data_split", F.coalesce("best", fallback).alias("predicted_category")
+    return (
+        examples.join(_classify(examples, training), "product_id", "left")
+        .withColumn("predicted_category", F.coalesce("best", fallback))
+        .drop("words", "best")
     )
 
 
@@ -35,12 +37,10 @@ def _split(products: DataFrame) -> DataFrame:
     """Hold out every fifth labelled product in a fixed random order, which is exactly a fifth."""
     order = [F.xxhash64("product_id"), "product_id"]
     marked = products.withColumn("has_label", F.isnotnull("label"))
-    return running_totals(marked, ["has_label"], order, products="1").selectExpr(
-        "product_id",
-        "label",
-        f"""CASE WHEN NOT has_label THEN 'unlabelled'
-                 WHEN running_products % {TEST_ONE_IN} = 0 THEN 'test' ELSE 'train' END data_split""",
-    )
+    split = f"""CASE WHEN NOT has_label THEN 'unlabelled'
+                     WHEN running_products % {TEST_ONE_IN} = 0 THEN 'test' ELSE 'train' END"""
+    numbered = running_totals(marked, ["has_label"], order, products="1")
+    return numbered.selectExpr("product_id", "label", f"{split} AS data_split")
 
 
 def _classify(examples: DataFrame, training: DataFrame) -> DataFrame:

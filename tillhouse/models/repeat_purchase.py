@@ -31,8 +31,9 @@ def predict_repeat_purchase(shop: Shop, cutoff: date, horizon_days: int = 92) ->
         model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
         current, probability = model.transform(current), vector_to_array("probability")[1]
     else:
-        # With one outcome or none there is nothing to fit but the rule of succession.
-        probability = F.lit((repeats + 1) / (examples + 2))
+        # With one outcome or none there is nothing to fit, so a base rate fades with idle time.
+        rate = (repeats + 1) / (examples + 2)
+        probability = F.expr(f"{rate}D * {horizon_days} / ({horizon_days} + idle_days)")
     return current.select(
         "customer_id", "past_orders", "bought_again", probability.alias("probability")
     )
@@ -43,18 +44,16 @@ def _buyers_as_of(orders: DataFrame, days: list[date], horizon_days: int) -> Dat
     aged = orders.withColumn("as_of", F.explode(F.lit(days))).withColumn(
         "age", F.datediff("as_of", utc_day("cart_date"))
     )
-    features = (
-        "min(age) FILTER (WHERE age > 0)",
-        "max(age) FILTER (WHERE age > 0)",
-        "count_if(age > 0)",
-        f"count_if(age BETWEEN 1 AND {horizon_days})",
-    )
+    features = ("idle_days", "known_days", "past_orders", "recent_orders")
     return (
         aged.groupBy("customer_id", "as_of")
         .agg(
+            F.expr("min(age) FILTER (WHERE age > 0) AS idle_days"),
+            F.expr("max(age) AS known_days"),
             F.expr("count_if(age > 0) AS past_orders"),
+            F.expr(f"count_if(age BETWEEN 1 AND {horizon_days}) AS recent_orders"),
             F.expr(f"bool_or(age <= 0 AND -age < {horizon_days}) AS bought_again"),
-            F.array(*(F.expr(f"log1p({feature})") for feature in features)).alias("features"),
         )
         .where("past_orders > 0")
+        .withColumn("features", F.array(*map(F.log1p, features)))
     )

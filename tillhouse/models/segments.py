@@ -10,20 +10,30 @@ from tillhouse.analytics.customers import buyer_measures
 from tillhouse.sources.tables import Shop
 
 MEASURES = ("recency_days", "orders", "revenue")
+# K-means can get stuck. It starts over while more than this share of the spread is unexplained.
+GOOD_FIT = 1 / 3
+MAX_STARTS = 5
 
 
-def customer_segments(shop: Shop, segments: int = 5, seed: int = 1) -> DataFrame:
+def customer_segments(shop: Shop, segments: int = 5) -> DataFrame:
     """Each buyer's measures and k-means ``segment``.
 
     The measures have long tails, so they are clustered as standardized logarithms. Otherwise
     the guest account alone would take up a segment and flatten all other differences.
     """
     buyers = buyer_measures(shop)
-    if buyers.isEmpty():
+    buyer_count = buyers.count()
+    if not buyer_count:
         return buyers.withColumn("segment", F.lit(0))
     logarithms = F.array(*(F.expr(f"log1p(greatest({name}, 0))") for name in MEASURES))
     points = buyers.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features")
     points = scaler.fit(points).transform(points)
-    kmeans = KMeans(k=segments, seed=seed, tol=0.01, predictionCol="segment")
-    return kmeans.fit(points).transform(points).select(*buyers.columns, "segment")
+    kmeans = KMeans(k=segments, tol=0.01, predictionCol="segment")
+    models = []
+    for seed in range(MAX_STARTS):
+        models.append(kmeans.setSeed(seed).fit(points))
+        if models[-1].summary.trainingCost <= GOOD_FIT * len(MEASURES) * (buyer_count - 1):
+            break
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return best.transform(points).select(*buyers.columns, "segment")

@@ -1,6 +1,6 @@
 """Connected components by large-star and small-star steps (Kiveris et al., 2014).
 
-The number of passes grows with the logarithm of a chain's length. Each task also contracts the
+The number of passes grows with the logarithm of a chain's length. Each task also merges the
 edges that it happens to hold, which settles small components without any further pass.
 """
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillhouse.sources.scratch import materialize
 
 # Bounds a task's memory: two million edges at Spark's default Arrow batch size.
-_BATCHES_PER_CONTRACTION = 200
+_BATCHES_AT_ONCE = 200
 
 
 def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
@@ -23,9 +23,9 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     links = edges.where(f"{left} <> {right}").selectExpr(
         f"greatest({left}, {right}) AS node", f"least({left}, {right}) AS parent"
     )
-    links = materialize(_contract(links), "links")
+    links = materialize(_shrink(links), "links")
     while not _are_stars(links):
-        links = materialize(_contract(_small_star(_large_star(links))), "links")
+        links = materialize(_shrink(_small_star(_large_star(links))), "links")
     return links.withColumnRenamed("parent", "component")
 
 
@@ -54,11 +54,11 @@ def _are_stars(links: DataFrame) -> bool:
     return ties.where("ties > 1").isEmpty()
 
 
-def _contract(links: DataFrame) -> DataFrame:
+def _shrink(links: DataFrame) -> DataFrame:
     """Turn the links within each task into stars. Rebalancing splits a parent with many links."""
 
     def to_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in batched(batches, _BATCHES_PER_CONTRACTION):
+        for chunk in batched(batches, _BATCHES_AT_ONCE):
             ends = np.concatenate([batch[side].to_numpy() for side in (0, 1) for batch in chunk])
             nodes, positions = np.unique(ends, return_inverse=True)
             one_end, other_end = np.split(positions, 2)

@@ -80,7 +80,7 @@ def decode_bodies(bodies: DataFrame) -> DataFrame:
     return check_shape(unwrap(salvage(parse_plain(bodies))))
 
 
-def judge_answers(answers: DataFrame) -> DataFrame:
+def classify_answers(answers: DataFrame) -> DataFrame:
     """Add the ``outcome`` of each API answer, and ``payload`` and ``element_count`` if accepted.
 
     The outcome is 'timeout', 'http_error', 'bad_body' or 'accepted'. The bodies of the first

@@ -123,7 +123,7 @@ def partner_counts(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFr
         .agg(F.max(F.struct("group_size", "group_id")).alias("largest"))
         .select("item", "largest.*")
     )
-    masks = words.where(f"group_size > {small_group}").selectExpr("group_id", "word", "bits AS mask")
+    masks = words.where(f"group_size > {small_group}").withColumnRenamed("bits", "mask")
     others = linked.join(largest, ["item", "group_id"], "left_anti")
     elsewhere = (
         _join_in_tiles(words, others, "item", small_group)
@@ -143,6 +143,6 @@ def partner_counts(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFr
 def _join_in_tiles(copied: DataFrame, spread: DataFrame, by: str, tile_size: int) -> DataFrame:
     """Join on ``group_id``, splitting each group of ``spread`` into tiles of bounded size."""
     tiles = f"ceil(group_size / {tile_size})"
-    every_tile = copied.selectExpr("* EXCEPT (group_size)", f"explode(sequence(1, {tiles})) AS tile")
+    every_tile = copied.selectExpr("*", f"explode(sequence(1, {tiles})) AS tile").drop("group_size")
     one_tile = spread.selectExpr("*", f"1 + pmod(xxhash64({by}), {tiles}) AS tile")
     return every_tile.join(one_tile, ["group_id", "tile"])

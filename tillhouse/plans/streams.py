@@ -42,7 +42,7 @@ def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_cart_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the cart feed into carts and cart_items, and return each cart with its lines' totals."""
+    """Stream the cart feed into carts and cart_items, and return each cart with line totals."""
     warehouse = working_warehouse(spark, data_dir, "carts")
     carts.load_carts(read_stream(spark, data_dir, "cart_feed"), warehouse).catch_up()
     lines = (

@@ -15,7 +15,9 @@ FEED_BY_TABLE = {"products": "product_feed", "customers": "user_feed", "carts":
 
 def _labelled(shop: Shop, sources: dict[str, str], label: str, *columns: str) -> DataFrame:
     """Columns of several tables, one below the other, each under its key in ``sources``."""
-    parts = (shop.read(name).selectExpr(f"'{k}' AS {label}", *columns) for k, name in sources.items())
+    parts = (
+        shop.read(name).selectExpr(f"'{key}' AS {label}", *columns) for key, name in sources.items()
+    )
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import json_sql
-from tillhouse.operators.decode import judge_answers
+from tillhouse.operators.decode import classify_answers
 from tillhouse.operators.records import split_records
 from tillhouse.sources import api
 from tillhouse.sources.scratch import materialize
@@ -17,7 +17,7 @@ _LEVELS_PER_PASS = 4
 def fetch_reliability(requests: DataFrame, source: api.Source) -> DataFrame:
     """Per run and resource, how requests ended and why the attempts before the end failed."""
     attempts = (
-        judge_answers(source.answers(requests))
+        classify_answers(source.answers(requests))
         .groupBy("payload_id")
         .agg(
             F.expr("min(IF(outcome = 'accepted', attempt, NULL)) AS served_at"),

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators.decode import judge_answers
+from tillhouse.operators.decode import classify_answers
 from tillhouse.sources.scratch import materialize
 
 # The retry policy: the seconds waited before each attempt, and the patience with one attempt.
@@ -71,7 +71,7 @@ class LiveSource:
     """Requests ``base_url`` plus each path from the executors.
 
     Requests go out in waves, one per attempt. Each wave's answers are written before they are
-    judged, so a lost executor repeats only its own unfinished requests, and no task sleeps
+    classified, so a lost executor repeats only its own unfinished requests, and no task sleeps
     through a back-off. The API sees at most ``tasks * connections_per_task`` requests at once.
     """
 
@@ -87,7 +87,7 @@ class LiveSource:
         waves = []
         for attempt, wait in enumerate(WAIT_BEFORE_ATTEMPT, start=1):
             if waves:
-                served = judge_answers(waves[-1]).select("payload_id", "outcome")
+                served = classify_answers(waves[-1]).select("payload_id", "outcome")
                 served = materialize(served, "outcomes").where("outcome = 'accepted'")
                 unanswered = unanswered.join(served, "payload_id", "left_anti")
                 if unanswered.isEmpty():
@@ -142,7 +142,7 @@ def fetch(requests: DataFrame, source: Source) -> DataFrame:
         """min_by(struct(attempt, element_count, payload), IF(payload IS NULL, NULL, attempt))
            AS accepted"""
     )
-    served = judge_answers(source.answers(requests)).groupBy("payload_id").agg(first_accepted)
+    served = classify_answers(source.answers(requests)).groupBy("payload_id").agg(first_accepted)
     return (
         requests.join(served, "payload_id", "left")
         .withColumn("attempts", F.coalesce("accepted.attempt", F.lit(MAX_ATTEMPTS)))

@@ -6,23 +6,29 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on HDFS, an object store or the local disk. It need not exist yet."""
+    """A folder on HDFS, an object store or the local disk. It need not exist yet.
+
+    ``path`` is absolute and has its scheme, so it means the same to every process.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
-        self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._hadoop_path(path)
+        self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        self.path: str = self._fs.makeQualified(given).toString()
 
     def _child(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
 
-    def has(self, name: str) -> bool:
-        return self._fs.exists(self._child(name))
-
     def count(self, pattern: str) -> int:
-        """The number of entries whose name matches a glob pattern."""
+        """The number of entries that match a glob pattern."""
         return len(self._fs.globStatus(self._child(pattern)) or ())
 
+    def subfolders(self, pattern: str) -> list[str]:
+        """The paths of the folders that match a glob pattern."""
+        found = self._fs.globStatus(self._child(pattern)) or ()
+        return [entry.getPath().toString() for entry in found if entry.isDirectory()]
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -32,18 +38,25 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all. An existing file is an error."""
-        draft = self._child(f"_draft-{uuid4().hex}")
+        draft, final = self._child(f"_draft-{uuid4().hex}"), self._child(name)
         stream = self._fs.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.has(name) or not self._fs.rename(draft, self._child(name)):
+        if self._fs.exists(final) or not self._fs.rename(draft, final):
             raise FileExistsError(f"{self.path}/{name} already exists")
 
-    def temporary_subfolder(self, prefix: str) -> str:
-        """Create a uniquely named subfolder that is removed when the application ends."""
-        name = f"{prefix}-{uuid4().hex}"
-        self._fs.mkdirs(self._child(name))
-        self._fs.deleteOnExit(self._child(name))
-        return f"{self.path}/{name}"
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder in ``parent``. It goes when the application ends, or earlier."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/tillhouse-{uuid4().hex}")
+        self._made = self._hadoop_path(self.path)
+        self._fs.mkdirs(self._made)
+        self._fs.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        self._fs.delete(self._made, True)
+        self._fs.cancelDeleteOnExit(self._made)

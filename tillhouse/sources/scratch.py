@@ -1,14 +1,18 @@
 """Working tables in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.session import is_local
-from tillhouse.sources.files import Folder
+from tillhouse.sources.files import TemporaryFolder
 
-_folder_by_application: dict[str, str] = {}
+_by_application: dict[str, TemporaryFolder] = {}
+_short_lived: ContextVar[TemporaryFolder | None] = ContextVar("short_lived", default=None)
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -22,17 +26,32 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path inside this application's own folder, which lasts until it ends."""
+    """An unused path that lasts until the application ends, or the ``short_lived`` block does."""
     application = spark.sparkContext.applicationId
-    if application not in _folder_by_application:
-        root = Folder(spark, shared_root(spark))
-        _folder_by_application[application] = root.temporary_subfolder("tillhouse")
-    return f"{_folder_by_application[application]}/{label}-{uuid4().hex}"
-
-
-def materialize(rows: DataFrame, label: str) -> DataFrame:
-    """Compute rows once, as a written table, and return that table without their lineage."""
-    spark = rows.sparkSession
+    if application not in _by_application:
+        _by_application[application] = TemporaryFolder(spark, shared_root(spark))
+    parent = _short_lived.get() or _by_application[application]
+    return f"{parent.path}/{label}-{uuid4().hex}"
+
+
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Keep this thread's working tables only for the block, as jobs that never end must."""
+    folder = TemporaryFolder(spark, shared_root(spark))
+    token = _short_lived.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived.reset(token)
+        folder.remove()
+
+
+def materialize(rows: DataFrame, label: str, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once, as a written table, and return that table without their lineage.
+
+    The table is read in the session ``spark``, by default that of the rows.
+    """
+    spark = spark or rows.sparkSession
     folder = new_folder(spark, label)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -3,7 +3,8 @@
 Spark cannot overwrite a Parquet table that it is reading, nor replace two tables at once. So
 every write goes to a new folder, and a small numbered file under ``commits`` says which folders
 make up each table. Readers follow the latest such file and never see unfinished output. Nothing
-is overwritten or deleted. One job at a time may write.
+is overwritten or deleted. Jobs that write at the same time must share one ``Warehouse`` object and
+keep to different tables.
 """
 
 import json
@@ -11,6 +12,7 @@ from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from threading import RLock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -28,7 +30,10 @@ MAX_FOLDERS = 512
 
 @dataclass
 class StoredTable:
-    """A table's layout, the folders of its rows and those of changes not yet merged into them."""
+    """A table's layout, the folders of its rows and those of changes not yet merged into them.
+
+    A change replaces the row with its ``key``, or all such rows if the key is not unique.
+    """
 
     schema: str
     key: str | None = None
@@ -36,6 +41,10 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
 
+    @property
+    def is_due_for_compaction(self) -> bool:
+        return len(self.changes) > MAX_CHANGE_SETS or len(self.folders) > MAX_FOLDERS
+
 
 @dataclass
 class Edits:
@@ -62,9 +71,11 @@ class Warehouse:
         if not root:
             raise ValueError("the location of the target warehouse is missing")
         self.spark = prepare(spark)
-        self.root = root
+        self._folder = Folder(spark, root)
+        self.root = self._folder.path
         self.listeners: list[Callable[[], None]] = []
         self._commits = Folder(spark, f"{root}/commits")
+        self._committing = RLock()
         self.refresh()
 
     @classmethod
@@ -93,7 +104,8 @@ class Warehouse:
 
     def declare(self, name: str, table: StoredTable) -> None:
         """Add a table with the next commit, unless there is one of that name."""
-        self.tables.setdefault(name, deepcopy(table))
+        with self._committing:
+            self.tables.setdefault(name, deepcopy(table))
 
     def read(self, name: str) -> DataFrame:
         """A table's rows as of now. Later commits do not affect the returned DataFrame."""
@@ -120,16 +132,17 @@ class Warehouse:
     def commit(self, edits: Edits) -> None:
         """Write what is still unwritten, then make all edits and bookmarks visible at once."""
         folders = self._folders_of(edits)
-        tables = deepcopy(self.tables)
-        for name in edits.replace:
-            tables[name].folders, tables[name].changes = [folders["replace", name]], []
-        for name in edits.append:
-            tables[name].folders.append(folders["append", name])
-        for name in edits.merge:
-            tables[name].changes.append(folders["merge", name])
-        progress = self.progress | edits.progress
-        _publish(self._commits, self.version + 1, tables, progress, edits.log)
-        self._move_to(self.version + 1, tables, progress)
+        with self._committing:
+            tables = deepcopy(self.tables)
+            for name in edits.replace:
+                tables[name].folders, tables[name].changes = [folders["replace", name]], []
+            for name in edits.append:
+                tables[name].folders.append(folders["append", name])
+            for name in edits.merge:
+                tables[name].changes.append(folders["merge", name])
+            progress = self.progress | edits.progress
+            _publish(self._commits, self.version + 1, tables, progress, edits.log)
+            self._move_to(self.version + 1, tables, progress)
 
     def _folders_of(self, edits: Edits) -> dict[tuple[str, str], str]:
         given = {
@@ -155,13 +168,18 @@ class Warehouse:
         own = all(folder.startswith(f"{self.root}/") for folder in table.folders)
         return own and len(table.folders) <= 1 and not table.changes
 
-    def compact_when_due(self) -> None:
-        """Compact the tables that have gathered too many change sets or folders."""
-        self.compact(
-            name
-            for name, table in self.tables.items()
-            if len(table.changes) > MAX_CHANGE_SETS or len(table.folders) > MAX_FOLDERS
-        )
+    def compact_when_due(self, names: Iterable[str]) -> None:
+        """Compact those of the named tables that have gathered too many change sets or folders."""
+        self.compact(name for name in names if self.tables[name].is_due_for_compaction)
+
+    def unused_folders(self) -> list[str]:
+        """The written folders that no table uses now: superseded, abandoned or still in the making.
+
+        They can be deleted while no job is running and no reader has an older version open.
+        """
+        used = [path for table in self.tables.values() for path in table.folders + table.changes]
+        written = self._folder.subfolders("*/[0-9]*-*")
+        return [folder for folder in written if not any(path.startswith(folder) for path in used)]
 
     def log(self, entry_schema: str) -> DataFrame:
         """The log entries of all commits so far."""

@@ -14,11 +14,17 @@ from tillhouse.sources.tables import Shop
 from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 from tillhouse.streaming.runner import Batch, StreamJob
 
-SNAPSHOT_RECORDS = StoredTable("record_id BIGINT")
-CART_SALES = StoredTable(f"cart_id BIGINT, {daily_mart.TOTALS}", key="cart_id", unique_key=False)
-TRENDING_PRODUCTS = StoredTable(
-    "window_start TIMESTAMP, place INT, product_id BIGINT, cart_count BIGINT"
-)
+SALES_TABLES = {
+    "live_daily_sales": StoredTable(daily_mart.TOTALS),
+    "cart_sales": StoredTable(
+        f"cart_id BIGINT, {daily_mart.TOTALS}", key="cart_id", unique_key=False
+    ),
+}
+TRENDING_TABLES = {
+    "trending_products": StoredTable(
+        "window_start TIMESTAMP, place INT, product_id BIGINT, cart_count BIGINT"
+    )
+}
 
 _SNAPSHOT_RUN = "stream.carts.snapshot"
 
@@ -29,9 +35,13 @@ def load_carts(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     A batch of a newer run replaces the lines, one of the same run adds to them, and late records
     of older runs reach the headers only. ``snapshot_records`` says which records are in.
     """
-    warehouse.declare("snapshot_records", SNAPSHOT_RECORDS)
-    # A late record can move the inserted_at of a cart that the stream added, but of no other.
-    warehouse.declare("carts_before_stream", warehouse.tables["carts"])
+    tables = {
+        "carts": warehouse.tables["carts"],
+        "cart_items": warehouse.tables["cart_items"],
+        "snapshot_records": StoredTable("record_id BIGINT"),
+        # A late record can move the inserted_at of a cart that the stream added, but of no other.
+        "carts_before_stream": warehouse.tables["carts"],
+    }
     customer = schemas.customer_column(warehouse.read("carts").columns)
 
     def to_edits(batch: Batch) -> Edits:
@@ -47,12 +57,12 @@ def load_carts(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
         edits.merge["carts"] = headers
         return edits
 
-    first_run = F.min("run_at").alias("first_run_at")
-    newest = merge.newest(feed_changes(feed, flatten.cart_rows), ["id"], ["change_order"], first_run)
+    changes = feed_changes(feed, flatten.cart_rows)
+    newest = merge.newest(changes, ["id"], ["change_order"], F.min("run_at").alias("first_run_at"))
     rows = newest.selectExpr("struct(*) AS header").unionByName(
         feed.select("record_id", "run_at", "id", "product_list"), allowMissingColumns=True
     )
-    return StreamJob("carts", rows, warehouse, to_edits)
+    return StreamJob("carts", rows, warehouse, tables, to_edits)
 
 
 def _snapshot_edits(records: DataFrame, warehouse: Warehouse) -> Edits:
@@ -63,10 +73,10 @@ def _snapshot_edits(records: DataFrame, warehouse: Warehouse) -> Edits:
     new = feeds.delivered_once(feeds.identified(records).where(f"run_at = timestamp_micros({run})"))
     if run == stored_run:
         new = new.join(warehouse.read("snapshot_records"), "record_id", "left_anti")
-    tables = {"cart_items": flatten.cart_item_rows(new), "snapshot_records": new.select("record_id")}
+    rows = {"cart_items": flatten.cart_item_rows(new), "snapshot_records": new.select("record_id")}
     if run == stored_run:
-        return Edits(append=tables)
-    return Edits(replace=tables, progress={_SNAPSHOT_RUN: run})
+        return Edits(append=rows)
+    return Edits(replace=rows, progress={_SNAPSHOT_RUN: run})
 
 
 def sales_daily(feed: DataFrame, products: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -74,8 +84,6 @@ def sales_daily(feed: DataFrame, products: DataFrame, warehouse: Warehouse) -> S
 
     ``cart_sales`` remembers what each cart has added, so that an edit can take it back.
     """
-    warehouse.declare("cart_sales", CART_SALES)
-    warehouse.declare("live_daily_sales", StoredTable(daily_mart.TOTALS))
 
     def to_edits(batch: Batch) -> Edits:
         touched = batch.rows.selectExpr("id AS cart_id")
@@ -94,7 +102,7 @@ def sales_daily(feed: DataFrame, products: DataFrame, warehouse: Warehouse) -> S
         )
 
     carts = flatten.cart_rows(feed, "run_at", "record_id", "product_list")
-    return StreamJob("sales_daily", feeds.newest_records(carts), warehouse, to_edits)
+    return StreamJob("sales_daily", feeds.newest_records(carts), warehouse, SALES_TABLES, to_edits)
 
 
 def trending_products(
@@ -109,7 +117,6 @@ def trending_products(
     Counts only grow, so a window's new leaders are among its old leaders and the products whose
     count the batch has changed.
     """
-    warehouse.declare("trending_products", TRENDING_PRODUCTS)
 
     def to_edits(batch: Batch) -> Edits:
         contenders = (
@@ -131,4 +138,4 @@ def trending_products(
         .groupBy("window_start", "product_id")
         .agg(F.count("*").alias("cart_count"))
     )
-    return StreamJob("trending_products", counts, warehouse, to_edits)
+    return StreamJob("trending_products", counts, warehouse, TRENDING_TABLES, to_edits)

@@ -8,15 +8,17 @@ from tillhouse.operators.ordered import with_previous
 from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 from tillhouse.streaming.runner import Batch, StreamJob
 
-PRICE_RECORDS = StoredTable(
-    "product_id BIGINT, run_at TIMESTAMP, record_id BIGINT, price DECIMAL(12,2)"
-)
-PRICE_ALERTS = StoredTable(
-    "record_id BIGINT, product_id BIGINT, run_at TIMESTAMP, "
-    "old_price DECIMAL(12,2), new_price DECIMAL(12,2)",
-    key="product_id",
-    unique_key=False,
-)
+ALERT_TABLES = {
+    "price_records": StoredTable(
+        "product_id BIGINT, run_at TIMESTAMP, record_id BIGINT, price DECIMAL(12,2)"
+    ),
+    "price_alerts": StoredTable(
+        "record_id BIGINT, product_id BIGINT, run_at TIMESTAMP, "
+        "old_price DECIMAL(12,2), new_price DECIMAL(12,2)",
+        key="product_id",
+        unique_key=False,
+    ),
+}
 
 
 def upsert_products(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -25,10 +27,13 @@ def upsert_products(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     The stream's state holds that record, so an older one that lands later changes nothing, and
     a batch writes only the ids that it touches.
     """
+
+    def to_edits(batch: Batch) -> Edits:
+        return Edits(merge={"products": batch.rows})
+
     newest = merge.newest(feed_changes(feed, flatten.product_rows), ["id"], ["change_order"])
-    return StreamJob(
-        "products", newest, warehouse, lambda batch: Edits(merge={"products": batch.folder})
-    )
+    tables = {"products": warehouse.tables["products"]}
+    return StreamJob("products", newest, warehouse, tables, to_edits)
 
 
 def price_moves(prices: DataFrame, min_percent: int) -> DataFrame:
@@ -48,8 +53,6 @@ def price_alerts(
     A late record can slip between two earlier ones and raise, change or withdraw an alert. So
     all prices are kept in ``price_records``, and a batch redoes the products that it touches.
     """
-    warehouse.declare("price_records", PRICE_RECORDS)
-    warehouse.declare("price_alerts", PRICE_ALERTS)
     starting = products.where("price IS NOT NULL").selectExpr("id AS product_id", "price")
 
     def to_edits(batch: Batch) -> Edits:
@@ -57,8 +60,8 @@ def price_alerts(
         earlier = warehouse.read("price_records").unionByName(starting, allowMissingColumns=True)
         prices = earlier.join(touched, "product_id", "left_semi").unionByName(batch.rows).distinct()
         alerts = batch.replacing(touched, price_moves(prices, min_percent))
-        return Edits(append={"price_records": batch.folder}, merge={"price_alerts": alerts})
+        return Edits(append={"price_records": batch.rows}, merge={"price_alerts": alerts})
 
     priced = feeds.identified(feed).where("price IS NOT NULL")
     records = priced.selectExpr("id AS product_id", "run_at", "record_id", "price")
-    return StreamJob("price_alerts", records, warehouse, to_edits)
+    return StreamJob("price_alerts", records, warehouse, ALERT_TABLES, to_edits)

@@ -1,6 +1,6 @@
 """Running a stream into a warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,8 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse import schemas
 from tillhouse.operators import merge
 from tillhouse.session import prepare
+from tillhouse.sources import scratch
 from tillhouse.sources.tables import table_path
-from tillhouse.sources.warehouse import Edits, Warehouse
+from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 
 _DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
 
@@ -29,10 +30,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -
 
 @dataclass(frozen=True)
 class Batch:
-    """A micro-batch that has been written to ``folder``, so ``rows`` can be read repeatedly."""
+    """A micro-batch. It has been written out, so its ``rows`` can be read repeatedly."""
 
     number: int
-    folder: str
     rows: DataFrame
 
     def replacing(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ class Batch:
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream of ``rows``, and the function that turns each of its batches into edits.
+    """A stream of ``rows``, and the function that turns each batch into edits of its ``tables``.
 
     The batch's number is committed with its edits. A batch that Spark replays after a stop is
     thus recognized, and one that was stopped half-way has left nothing visible.
@@ -52,10 +52,13 @@ class StreamJob:
     name: str
     rows: DataFrame
     warehouse: Warehouse
+    tables: Mapping[str, StoredTable]
     to_edits: Callable[[Batch], Edits]
 
     def start(self, **trigger) -> StreamingQuery:
         """Start or resume the stream with a trigger such as ``processingTime="1 minute"``."""
+        for name, table in self.tables.items():
+            self.warehouse.declare(name, table)
         return (
             self.rows.writeStream.outputMode("update")
             .option("checkpointLocation", f"{self.warehouse.root}/streams/{self.name}")
@@ -67,18 +70,17 @@ class StreamJob:
     def catch_up(self) -> None:
         """Process all that has arrived, then merge the pending changes into their tables."""
         self.start(availableNow=True).awaitTermination()
-        tables = self.warehouse.tables
-        self.warehouse.compact(name for name, table in tables.items() if table.changes)
+        self.warehouse.compact(name for name in self.tables if self.warehouse.tables[name].changes)
 
     def _commit(self, rows: DataFrame, number: int) -> None:
-        bookmark = f"stream.{self.name}"
+        spark, bookmark = self.warehouse.spark, f"stream.{self.name}"
         if number <= self.warehouse.progress.get(bookmark, -1):
             # Spark rebuilds the stream's state only if the replayed batch is read.
             rows.write.format("noop").mode("append").save()
             return
-        folder = self.warehouse.write(f"batches/{self.name}", rows)
-        written = self.warehouse.spark.read.schema(rows.schema).parquet(folder)
-        edits = self.to_edits(Batch(number, folder, written))
-        edits.progress[bookmark] = number
-        self.warehouse.commit(edits)
-        self.warehouse.compact_when_due()
+        with scratch.short_lived(spark):
+            # A stateful stream's own session lacks adaptive execution, and so splits no hot keys.
+            edits = self.to_edits(Batch(number, scratch.materialize(rows, "batch", spark)))
+            edits.progress[bookmark] = number
+            self.warehouse.commit(edits)
+        self.warehouse.compact_when_due(self.tables)

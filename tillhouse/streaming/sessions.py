@@ -12,11 +12,13 @@ from tillhouse.functions.dates import time_slot
 from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 from tillhouse.streaming.runner import Batch, StreamJob
 
-CUSTOMER_SESSIONS = StoredTable(
-    "customer_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, cart_count BIGINT",
-    key="customer_id",
-    unique_key=False,
-)
+SESSION_TABLES = {
+    "customer_sessions": StoredTable(
+        "customer_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, cart_count BIGINT",
+        key="customer_id",
+        unique_key=False,
+    )
+}
 
 
 def customer_sessions(carts: DataFrame, warehouse: Warehouse, gap_seconds: int = 1800) -> StreamJob:
@@ -24,7 +26,6 @@ def customer_sessions(carts: DataFrame, warehouse: Warehouse, gap_seconds: int =
 
     A batch is joined to the stored sessions of its customers, so a late cart can bridge two.
     """
-    warehouse.declare("customer_sessions", CUSTOMER_SESSIONS)
 
     def to_edits(batch: Batch) -> Edits:
         touched = batch.rows.select("customer_id").distinct()
@@ -35,7 +36,7 @@ def customer_sessions(carts: DataFrame, warehouse: Warehouse, gap_seconds: int =
     spans = carts.where(sales.ATTRIBUTED).selectExpr(
         "customer_id", "cart_date AS session_start", "cart_date AS session_end", "1L AS cart_count"
     )
-    return StreamJob("customer_sessions", spans, warehouse, to_edits)
+    return StreamJob("customer_sessions", spans, warehouse, SESSION_TABLES, to_edits)
 
 
 def join_spans(spans: DataFrame, gap_seconds: int) -> DataFrame:

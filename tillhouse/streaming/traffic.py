@@ -7,20 +7,26 @@ from pyspark.sql import functions as F
 
 from tillhouse import schemas
 from tillhouse.functions.dates import utc_hour
-from tillhouse.operators.decode import judge_answers
+from tillhouse.operators.decode import classify_answers
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 from tillhouse.streaming.runner import Batch, StreamJob
 
-ACCEPTED_PAYLOADS = StoredTable(
-    "payload_id BIGINT, attempt INT, received_at TIMESTAMP, element_count INT, payload STRING"
-)
-REJECTED_ANSWERS = StoredTable(f"{schemas.API_RESPONSES}, outcome STRING")
-INTAKE_BY_HOUR = StoredTable(
-    "hour_start TIMESTAMP, outcome STRING, responses BIGINT, element_count BIGINT"
-)
-OPEN_REQUESTS = StoredTable("payload_id BIGINT, run_at TIMESTAMP, resource STRING")
-OPEN_ANSWERS = StoredTable("payload_id BIGINT, attempt INT, received_at TIMESTAMP, status_code INT")
+INTAKE_TABLES = {
+    "accepted_payloads": StoredTable(
+        "payload_id BIGINT, attempt INT, received_at TIMESTAMP, element_count INT, payload STRING"
+    ),
+    "rejected_answers": StoredTable(f"{schemas.API_RESPONSES}, outcome STRING"),
+    "intake_by_hour": StoredTable(
+        "hour_start TIMESTAMP, outcome STRING, responses BIGINT, element_count BIGINT"
+    ),
+}
+DEADLINE_TABLES = {
+    "open_requests": StoredTable("payload_id BIGINT, run_at TIMESTAMP, resource STRING"),
+    "open_answers": StoredTable(
+        "payload_id BIGINT, attempt INT, received_at TIMESTAMP, status_code INT"
+    ),
+}
 
 _ANSWER_KEY = ["payload_id", "attempt"]
 _DEADLINE = "run_at + INTERVAL 1 HOUR"
@@ -33,9 +39,6 @@ def payload_intake(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
     ``intake_by_hour`` counts the outcomes. Copies of an answer share its time, so only the
     stored answers from the batch's earliest time onward are searched for them.
     """
-    warehouse.declare("accepted_payloads", ACCEPTED_PAYLOADS)
-    warehouse.declare("rejected_answers", REJECTED_ANSWERS)
-    warehouse.declare("intake_by_hour", INTAKE_BY_HOUR)
 
     def to_edits(batch: Batch) -> Edits:
         earliest = batch.rows.selectExpr("unix_micros(min(received_at))").first()[0]
@@ -45,9 +48,9 @@ def payload_intake(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
         for table in ("accepted_payloads", "rejected_answers"):
             seen = warehouse.read(table).where(f"received_at >= timestamp_micros({earliest})")
             new = new.join(seen, _ANSWER_KEY, "left_anti")
-        rejected_body = F.expr("IF(payload IS NULL, body, NULL)")
-        judged = materialize(judge_answers(new).withColumn("body", rejected_body), "judged")
-        counted = judged.select(
+        unless_accepted = F.expr("IF(payload IS NULL, body, NULL)")
+        classified = materialize(classify_answers(new).withColumn("body", unless_accepted), "new")
+        counted = classified.select(
             utc_hour("received_at").alias("hour_start"),
             "outcome",
             F.lit(1).alias("responses"),
@@ -58,14 +61,14 @@ def payload_intake(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
             .groupBy("hour_start", "outcome")
             .agg(*(F.sum(name).alias(name) for name in ("responses", "element_count")))
         )
-        accepted = judged.where("outcome = 'accepted'").drop("status_code", "body", "outcome")
-        rejected = judged.where("outcome <> 'accepted'").drop("element_count", "payload")
+        accepted = classified.where("outcome = 'accepted'").drop("status_code", "body", "outcome")
+        rejected = classified.where("outcome <> 'accepted'").drop("element_count", "payload")
         return Edits(
             replace={"intake_by_hour": hourly},
             append={"accepted_payloads": accepted, "rejected_answers": rejected},
         )
 
-    return StreamJob("payload_intake", responses, warehouse, to_edits)
+    return StreamJob("payload_intake", responses, warehouse, INTAKE_TABLES, to_edits)
 
 
 def watch_deadlines(requests: DataFrame, responses: DataFrame, warehouse: Warehouse) -> StreamJob:
@@ -74,8 +77,6 @@ def watch_deadlines(requests: DataFrame, responses: DataFrame, warehouse: Wareho
     ``open_answers`` keeps their answers, and those whose request may be yet to come. A request
     that is served leaves both tables, so they hold the backlog and not the history.
     """
-    warehouse.declare("open_requests", OPEN_REQUESTS)
-    warehouse.declare("open_answers", OPEN_ANSWERS)
 
     def to_edits(batch: Batch) -> Edits:
         def with_new(table: str, condition: str) -> DataFrame:
@@ -94,7 +95,7 @@ def watch_deadlines(requests: DataFrame, responses: DataFrame, warehouse: Wareho
         )
 
     events = requests.drop("path").unionByName(responses.drop("body"), allowMissingColumns=True)
-    return StreamJob("deadlines", events, warehouse, to_edits)
+    return StreamJob("deadlines", events, warehouse, DEADLINE_TABLES, to_edits)
 
 
 def overdue_requests(warehouse: Warehouse, now: datetime | None = None) -> DataFrame:
