@@ -3,7 +3,9 @@
 import re
 
 from tillhouse.analytics import sales
+from tillhouse.operators import merge
 from tillhouse.plans import reports, serving
+from tillhouse.session import prepare
 from tillhouse.sources import api
 from tillhouse.sources.tables import Shop
 
@@ -36,6 +38,18 @@ def test_nothing_in_the_fact_or_the_cube_forces_a_broadcast(spread_out, small_di
     assert not re.search("Broadcast|Cartesian|SinglePartition|Expand", plans)
 
 
+def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(spark, capsys):
+    session = prepare(spark.newSession())
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    rows = session.range(0, 100_000, 1, 8).selectExpr("IF(id % 9 = 0, id, 0) AS key", "id")
+    changed = rows.where("id < 50")
+    result = merge.replace_rows(rows, changed.select("key").distinct(), changed)
+    result.toArrow()
+    assert "skew=true" in plan_of(result, capsys)
+
+
 def test_top_lists_are_cut_before_the_shuffle(spread_out, small_dir, capsys):
     plan = plan_of(reports.top_products_per_category(spread_out, small_dir), capsys)
     assert "row_number(), 10, Partial" in plan

@@ -8,6 +8,7 @@ from tillhouse.functions.dates import utc_day, utc_month
 from tillhouse.functions.numbers import money_or_zero, money_sum, ratio
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ordered import running_totals
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -96,7 +97,7 @@ def customer_identity_clusters(shop: Shop) -> DataFrame:
         """stack(2, 'email', lower(trim(email)), 'phone', regexp_replace(phone, '[^0-9]', ''))
            AS (kind, contact)""",
     ).where("IF(kind = 'email', contact <> '', contact RLIKE '[1-9]')")
-    shared = (
+    shared = as_lookup(
         contacts.groupBy("kind", "contact")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("accounts"))
         .where("accounts > 1")
@@ -116,4 +117,4 @@ def customer_identity_clusters(shop: Shop) -> DataFrame:
         F.count("*").alias("cluster_size"),
         money_or_zero(F.sum("total_revenue")).alias("cluster_revenue"),
     )
-    return accounts.join(clusters, "cluster_id").select("customer_id", *clusters.columns)
+    return accounts.join(as_lookup(clusters), "cluster_id").select("customer_id", *clusters.columns)

@@ -11,6 +11,7 @@ from tillhouse.analytics import sales
 from tillhouse.functions.dates import utc_day, utc_month
 from tillhouse.functions.numbers import MONEY_TOTAL, money_or_zero, money_sum
 from tillhouse.operators import feeds, flatten
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.tables import Shop
 
 TRACKED_CUSTOMER_FIELDS = (
@@ -65,7 +66,7 @@ def customer_change_log(shop: Shop) -> DataFrame:
     """One row per customer, run and field that the run changes, with both values as text."""
     records = feeds.newest_per_run(shop.user_feed)
     listed = flatten.customer_rows(records, "run_at")
-    stored = shop.customers.join(shop.user_feed, "id", "left_semi")
+    stored = shop.customers.join(shop.user_feed.select("id").distinct(), "id", "left_semi")
     fields = f"struct({', '.join(TRACKED_CUSTOMER_FIELDS)})"
     both_values = ", ".join(
         f"'{name}', STRING(earlier.{name}), STRING({name})" for name in TRACKED_CUSTOMER_FIELDS
@@ -128,7 +129,7 @@ def revenue_restatement(shop: Shop) -> DataFrame:
     }
     return (
         sales.with_cart(shop.cart_items, shop)
-        .join(prices, "product_id")
+        .join(as_lookup(prices), "product_id")
         .groupBy(utc_day("cart_date").alias("sales_date"))
         .agg(*(money_or_zero(F.expr(f"sum({sql})")).alias(name) for name, sql in amounts.items()))
         .selectExpr(
@@ -152,7 +153,7 @@ def revenue_at_sale_price(shop: Shop) -> DataFrame:
     in_force = "filter(versions, v -> v.valid_from IS NULL OR v.valid_from <= cart_date)"
     return (
         current_feed_lines(shop.cart_feed)
-        .join(_price_lists(shop), "product_id")
+        .join(as_lookup(_price_lists(shop)), "product_id")
         .selectExpr("*", f"try_element_at({in_force}, -1).price AS sale_price")
         .groupBy(utc_day("cart_date").alias("sales_date"))
         .agg(

@@ -41,6 +41,17 @@ def with_customer(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
     return rows.join(customers, "customer_id", "left")
 
 
+def carts_with_lines(shop: Shop) -> DataFrame:
+    """Each cart once per cart_items row, or once with nulls if it has none.
+
+    A left join would do the same, but Spark cannot split a huge cart on its right side.
+    """
+    carts = shop.carts.withColumnRenamed("id", "cart_id")
+    lines = shop.cart_items.drop("inserted_at").withColumnRenamed("updated_at", "line_updated_at")
+    empty = carts.join(lines.select("cart_id").distinct(), "cart_id", "left_anti")
+    return carts.join(lines, "cart_id").unionByName(empty, allowMissingColumns=True)
+
+
 def priced_items(shop: Shop) -> DataFrame:
     """The cart_items rows of known products, with their ``line_revenue``."""
     items = shop.cart_items.select("cart_id", "product_id", "quantity")

@@ -17,6 +17,7 @@ from tillhouse.functions.numbers import money_sum
 from tillhouse.loads.from_feeds import feed_changes
 from tillhouse.operators import feeds, flatten, merge
 from tillhouse.operators.feeds import AFTER_ALL_RUNS, BEFORE_ALL_RUNS
+from tillhouse.operators.skew import as_lookup
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
@@ -190,7 +191,7 @@ def _affected_lines(stored: Shop, new_prices: DataFrame, carts: DataFrame) -> Da
     last_new_prices = new_prices.where(f"price_to = {AFTER_ALL_RUNS}L")
     repriced = last_new_prices.selectExpr("product_id", "true AS repriced")
     return (
-        stored.cart_items.join(marked_carts, F.expr("id = cart_id"))
+        stored.cart_items.join(as_lookup(marked_carts), F.expr("id = cart_id"))
         .join(repriced, "product_id", "left")
         .where("repriced OR whole_cart IS NOT NULL")
         .groupBy(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import running_totals
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 
 # Every word is taken to have occurred this often in every category beyond what was seen.
@@ -47,7 +48,7 @@ def _classify(examples: DataFrame, training: DataFrame) -> DataFrame:
     """The ``best`` of the categories that share a word with each product."""
     counts = training.select("label", F.explode("words").alias("word")).groupBy("label", "word")
     counts = materialize(counts.count(), "word-counts")
-    vocabulary = counts.select("word").distinct()
+    vocabulary = as_lookup(counts.select("word").distinct())
     categories = training.groupBy("label").agg(
         F.expr("ln(count(*)) AS prior"),
         F.expr(f"ln(sum(size(words)) / {SMOOTHING}D + {vocabulary.count()}) AS cost_per_word"),
@@ -59,7 +60,7 @@ def _classify(examples: DataFrame, training: DataFrame) -> DataFrame:
         .groupBy("product_id", "label")
         .agg(F.expr(f"sum(log1p(count / {SMOOTHING}D)) AS evidence"))
         .join(lengths, "product_id")
-        .join(categories, "label")
+        .join(as_lookup(categories), "label")
         # Rounding keeps the order in which tasks add up from deciding between tied categories.
         .selectExpr("*", "round(1e6 * (count * cost_per_word - prior - evidence)) AS cost")
         .groupBy("product_id")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.history import current_feed_lines, price_history
 from tillhouse.loads.from_feeds import upserted_products
 from tillhouse.operators import feeds
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -51,7 +52,7 @@ def _panel(shop: Shop) -> DataFrame:
         .where("price > 0 AND (version > 1 OR valid_to IS NOT NULL)")
         .withColumn("period", F.explode(runs))
         .where("(period < unix_micros(valid_from) OR period >= unix_micros(valid_to)) IS NOT TRUE")
-        .join(exposure, "period")
+        .join(as_lookup(exposure), "period")
         .join(sold, ["product_id", "period"], "left")
         .join(categories, F.expr("id = product_id"))
         .selectExpr(
@@ -69,7 +70,7 @@ def _newton_step(panel: DataFrame, fit: DataFrame) -> DataFrame:
     mean = "sum(weight * log_price) / sum(weight)"
     variance = f"sum(weight * log_price * log_price) / sum(weight) - pow({mean}, 2)"
     products = (
-        panel.join(fit.select("category", "elasticity"), "category")
+        panel.join(as_lookup(fit.select("category", "elasticity")), "category")
         .selectExpr("*", "exposure * exp(elasticity * log_price) AS weight")
         .groupBy("category", "elasticity", "product_id")
         .agg(

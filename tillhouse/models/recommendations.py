@@ -9,6 +9,7 @@ from tillhouse.analytics import sales
 from tillhouse.functions.dates import before_day
 from tillhouse.operators import overlap
 from tillhouse.operators.ordered import running_totals, top_per_group
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -34,16 +35,8 @@ def product_recommendations(shop: Shop, cutoff: date, limit: int = 10) -> DataFr
     suggested = owned.join(_companions(history), "product_id").selectExpr(
         "customer_id", "companion AS product_id", "affinity"
     )
-    # Among as many best sellers as a buyer has products, plus the limit, enough are new to them.
-    best_sellers = (
-        owned.groupBy("customer_id")
-        .count()
-        .selectExpr("customer_id", f"explode(sequence(1, count + {limit})) AS rank")
-        .join(popularity, "rank")
-        .selectExpr("customer_id", "product_id", "0D AS affinity")
-    )
     scored = (
-        suggested.unionByName(best_sellers)
+        suggested.unionByName(_best_sellers(owned, popularity, limit))
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
         .agg(F.sum("affinity").alias("affinity"), F.expr("bool_or(affinity IS NULL) AS owned"))
@@ -66,6 +59,28 @@ def _popularity(owned: DataFrame) -> DataFrame:
     )
 
 
+def _best_sellers(owned: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
+    """Enough of the most popular products for each buyer to find ``limit`` new ones among them.
+
+    The ranking is read in pages of that length: the first, and each one after a page on which
+    the buyer has something. Nobody needs more ranks than they have products, plus a page.
+    """
+    sizes = owned.groupBy("customer_id").count()
+    further_pages = (
+        owned.join(popularity, "product_id")
+        .join(as_lookup(sizes), "customer_id")
+        .where(f"rank < count + {limit}")
+        .selectExpr("customer_id", f"(rank - 1) DIV {limit} + 1 AS page")
+        .distinct()
+    )
+    return (
+        further_pages.unionByName(sizes.selectExpr("customer_id", "0L AS page"))
+        .selectExpr("*", f"explode(sequence(page * {limit} + 1, (page + 1) * {limit})) AS rank")
+        .join(popularity, "rank")
+        .selectExpr("customer_id", "product_id", "0D AS affinity")
+    )
+
+
 def _companions(history: DataFrame) -> DataFrame:
     members = overlap.memberships(history, "cart_id", "product_id")
     both_ways = f"""stack(2, item_a, item_b, shared / (groups_a + {SHRINKAGE}),

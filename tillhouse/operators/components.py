@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 
 # Bounds a task's memory: two million edges at Spark's default Arrow batch size.
@@ -30,7 +31,7 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
 
 
 def _smallest_parents(links: DataFrame) -> DataFrame:
-    return links.groupBy("node").agg(F.min("parent").alias("smallest"))
+    return as_lookup(links.groupBy("node").agg(F.min("parent").alias("smallest")))
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -25,7 +26,7 @@ def frequent_sets(rows: DataFrame, group: str, item: str, min_count: int, one_in
 
     common = members.groupBy("item").count().where(f"count >= {threshold}")
     baskets = materialize(
-        members.join(common, "item", "left_semi")
+        members.join(as_lookup(common), "item", "left_semi")
         .groupBy("group_id")
         .agg(F.sort_array(F.collect_set("item")).alias("rest"))
         .where("size(rest) > 1")

@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import as_lookup
+
 CHANGE_COLUMNS = "change_order ARRAY<BIGINT>, no_rows BOOLEAN"
 
 
@@ -80,5 +82,5 @@ def replace_groups(target: DataFrame, changes: DataFrame, key: str) -> DataFrame
 
 def replace_rows(target: DataFrame, keys: DataFrame, rows: DataFrame) -> DataFrame:
     """Take out the target's rows that match ``keys`` and put ``rows`` in."""
-    kept = target.join(keys, keys.columns, "left_anti")
+    kept = target.join(as_lookup(keys), keys.columns, "left_anti")
     return kept.select(*target.columns).unionByName(rows.select(*target.columns))

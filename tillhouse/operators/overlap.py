@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 
 # Up to this size, pairing a member with the rest of its group is cheaper than looking it up.
@@ -27,7 +28,7 @@ def memberships(rows: DataFrame, group: str, item: str) -> DataFrame:
         .distinct()
     )
     sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return materialize(members.join(sizes, "group_id"), "memberships")
+    return materialize(members.join(as_lookup(sizes), "group_id"), "memberships")
 
 
 def overlapping_pairs(
@@ -129,7 +130,7 @@ def partner_counts(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFr
         _join_in_tiles(words, others, "item", small_group)
         .groupBy("item", "word")
         .agg(F.bit_or("bits").alias("bits"))
-        .join(largest, "item", "left")
+        .join(as_lookup(largest), "item", "left")
         .join(masks, ["group_id", "word"], "left")
         .selectExpr("item", "bit_count(bits & ~ifnull(mask, 0)) AS reached")
     )

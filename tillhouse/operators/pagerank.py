@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.overlap import SMALL_GROUP
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 
 
@@ -66,7 +67,7 @@ def _with_effect(state: DataFrame, small: DataFrame, large: DataFrame, damping:
         "item", "sum(push) OVER (PARTITION BY group_id) - push AS drawn"
     )
     paid = large.join(pushes, "item")
-    pools = paid.groupBy("group_id").agg(F.sum("push").alias("pool"))
+    pools = as_lookup(paid.groupBy("group_id").agg(F.sum("push").alias("pool")))
     in_large = paid.join(pools, "group_id").selectExpr("item", "pool - push AS drawn")
     drawn = in_small.unionByName(in_large).groupBy("item").agg(F.sum("drawn").alias("drawn"))
     return state.join(drawn, "item").selectExpr("*", f"residual - {damping}D * drawn AS effect")

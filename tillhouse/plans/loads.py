@@ -45,11 +45,7 @@ def load_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_carts_and_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the recorded cart pages, and return every cart with its lines."""
     warehouse = working_warehouse(spark, data_dir, "carts", "cart_items")
-    loaded = Shop(_replay(warehouse, data_dir, stages=[stages.CARTS]).read)
-    lines = loaded.cart_items.selectExpr(
-        "cart_id", "product_id", "quantity", "updated_at AS line_updated_at"
-    )
-    return loaded.carts.withColumnRenamed("id", "cart_id").join(lines, "cart_id", "left")
+    return sales.carts_with_lines(Shop(_replay(warehouse, data_dir, stages=[stages.CARTS]).read))
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

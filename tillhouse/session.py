@@ -22,6 +22,8 @@ PREFERRED_SETTINGS = {
     # A few megabytes of Parquet hold millions of cart lines: split them, do not broadcast them.
     "spark.sql.files.openCostInBytes": "512k",
     "spark.sql.sources.fileCompressionFactor": "4",
+    # JSON pages shrink tenfold in a shuffle, but still take as long to parse.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Unlike the default encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Stream state grows with the ids seen, so it lives on disk and only its changes are uploaded.

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame
 from tillhouse.loads.from_feeds import feed_changes
 from tillhouse.operators import feeds, flatten, merge
 from tillhouse.operators.ordered import with_previous
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 from tillhouse.streaming.runner import Batch, StreamJob
 
@@ -56,7 +57,7 @@ def price_alerts(
     starting = products.where("price IS NOT NULL").selectExpr("id AS product_id", "price")
 
     def to_edits(batch: Batch) -> Edits:
-        touched = batch.rows.select("product_id").distinct()
+        touched = as_lookup(batch.rows.select("product_id").distinct())
         earlier = warehouse.read("price_records").unionByName(starting, allowMissingColumns=True)
         prices = earlier.join(touched, "product_id", "left_semi").unionByName(batch.rows).distinct()
         alerts = batch.replacing(touched, price_moves(prices, min_percent))

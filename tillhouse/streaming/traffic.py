@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.functions.dates import utc_hour
 from tillhouse.operators.decode import classify_answers
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 from tillhouse.streaming.runner import Batch, StreamJob
@@ -86,7 +87,8 @@ def watch_deadlines(requests: DataFrame, responses: DataFrame, warehouse: Wareho
         asked = with_new("open_requests", "attempt IS NULL")
         answers = with_new("open_answers", "attempt IS NOT NULL")
         successes = answers.where("status_code BETWEEN 200 AND 299")
-        served = successes.join(asked, "payload_id").where(_TIMELY).select("payload_id").distinct()
+        in_time = successes.join(asked, "payload_id").where(_TIMELY)
+        served = as_lookup(in_time.select("payload_id").distinct())
         return Edits(
             replace={
                 "open_requests": asked.join(served, "payload_id", "left_anti"),
