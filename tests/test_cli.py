@@ -17,6 +17,9 @@ def test_init_merge_query_and_publish(spark, awkward_dir, tmp_path, monkeypatch)
     expected = ask_duckdb(awkward_dir, duckdb_sql.statements()["maintain_daily_mart"])
     assert_same_rows(spark.read.parquet(output), expected)
 
+    assert cli.main(["export", root, str(tmp_path / "fact")]) == 0
+    assert (tmp_path / "fact" / "sales_month=2025-01").is_dir()
+
     monkeypatch.delenv(cli.URL_VARIABLE, raising=False)
     with pytest.raises(ValueError, match="JDBC URL"):
         cli.main(["publish", root])
@@ -28,9 +31,11 @@ def test_init_merge_query_and_publish(spark, awkward_dir, tmp_path, monkeypatch)
 
 
 def test_a_failed_stage_shows_in_the_exit_status(spark, awkward_dir, tmp_path, caplog):
-    root = str(tmp_path)
+    root, landed = str(tmp_path / "warehouse"), str(tmp_path / "landing")
     cli.main(["init", root])
-    assert cli.main(["load", root, "--recorded", awkward_dir]) == 1
+    assert cli.main(["land", landed, "--recorded", awkward_dir]) == 0
+    assert cli.main(["load", root, "--landed", landed]) == 1
+    assert cli.main(["load", root, "--recorded", awkward_dir]) == 0
     assert "customers failed (1 x request_failed)" in caplog.text
     assert rows_of(Warehouse(spark, root).read("products"))
 

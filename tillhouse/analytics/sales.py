@@ -81,8 +81,8 @@ def orders(shop: Shop) -> DataFrame:
 def fact_sales_line(shop: Shop) -> DataFrame:
     """Every sales line with its cart, customer and product. ``line_id`` is not unique."""
     carts = shop.carts.selectExpr("id AS cart_id", "cart_date", "customer_id")
-    items = shop.cart_items.join(with_customer(carts, shop, "username", "city"), "cart_id")
-    return with_product(items, shop).selectExpr(
+    lines = priced_items(shop).join(with_customer(carts, shop, "username", "city"), "cart_id")
+    return lines.selectExpr(
         "concat(cart_id, '-', product_id) AS line_id",
         "cart_id",
         "cart_date",
@@ -94,7 +94,7 @@ def fact_sales_line(shop: Shop) -> DataFrame:
         "category",
         "price",
         "quantity",
-        "price * quantity AS line_revenue",
+        "line_revenue",
     )
 
 

@@ -9,11 +9,12 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
+from tillhouse.analytics.sales import fact_sales_line
 from tillhouse.analytics.views import serve_views
-from tillhouse.loads import from_feeds, nightly
+from tillhouse.loads import export, from_feeds, nightly
 from tillhouse.loads.report import FAILED
 from tillhouse.plans.catalog import jobs
-from tillhouse.sources import api, database
+from tillhouse.sources import api, database, landing
 from tillhouse.sources.tables import Shop, table_path
 from tillhouse.sources.warehouse import Warehouse, shop_tables
 
@@ -56,6 +57,11 @@ def _load(args: Namespace) -> int:
     return int(any(report.status == FAILED for report in reports))
 
 
+def _land(args: Namespace) -> None:
+    """Fetch pages into a landing zone, to be loaded later or elsewhere."""
+    landing.land_payloads(api.fetch(*_traffic(_spark(), args)), args.landing_dir)
+
+
 def _traffic(spark: SparkSession, args: Namespace) -> tuple[DataFrame, api.Source]:
     if args.recorded:
         shop = Shop.in_folder(spark, args.recorded)
@@ -82,6 +88,15 @@ def _sql(args: Namespace) -> None:
     _deliver(_spark().sql(args.query), args.output)
 
 
+def _export(args: Namespace) -> None:
+    """Write the sales fact to one folder per month."""
+    fact = fact_sales_line(Shop(Warehouse(_spark(), args.warehouse).read))
+    if args.month:
+        export.export_month(fact, args.export_dir, args.month)
+    else:
+        export.export_fact(fact, args.export_dir)
+
+
 def _publish(args: Namespace) -> None:
     """Copy the four tables to the database whose JDBC URL is in TILLHOUSE_JDBC_URL."""
     target = database.Database(os.environ.get(URL_VARIABLE, ""), connections=args.connections)
@@ -127,19 +142,27 @@ def _parser() -> ArgumentParser:
     init = add("init", _init, "warehouse")
     init.add_argument("--start-from", metavar="DATA_DIR", help="copy this folder's stored tables")
 
+    def add_sources(sub: ArgumentParser):
+        sub.add_argument("--requests", help="a Parquet table of pages to fetch from --base-url")
+        one_of = sub.add_mutually_exclusive_group(required=True)
+        one_of.add_argument("--base-url", help="fetch from the live API at this address")
+        one_of.add_argument("--recorded", metavar="DATA_DIR", help="replay this folder's traffic")
+        return one_of
+
     load = add("load", _load, "warehouse")
-    source = load.add_mutually_exclusive_group(required=True)
-    source.add_argument("--base-url", help="fetch from the live API at this address")
-    source.add_argument("--recorded", metavar="DATA_DIR", help="replay this folder's API traffic")
-    source.add_argument("--landed", metavar="LANDING_DIR", help="read pages from a landing zone")
-    load.add_argument("--requests", help="a Parquet table of pages to fetch from --base-url")
+    add_sources(load).add_argument("--landed", metavar="LANDING_DIR", help="read a landing zone")
     load.add_argument("--tolerant", action="store_true", help="set bad input aside and go on")
 
+    add_sources(add("land", _land, "landing_dir"))
+
     merge = add("merge", _merge, "warehouse", "data_dir")
     merge.add_argument(
         "--keep-unlisted-carts", action="store_true", help="replace lines cart by cart, not all"
     )
 
+    monthly = add("export", _export, "warehouse", "export_dir")
+    monthly.add_argument("--month", help="replace only this month, YYYY-MM, of an earlier export")
+
     publish = add("publish", _publish, "warehouse")
     publish.add_argument("--connections", type=int, default=8, help="writers per table")
 

@@ -74,12 +74,16 @@ def check_shape(found: DataFrame) -> DataFrame:
 def decode_bodies(bodies: DataFrame) -> DataFrame:
     """Add ``route``, ``unwrapped``, ``shape``, ``element_count`` and ``payload`` to each ``body``.
 
-    Aggregate or write the result before filtering on these columns: Spark would push the filter
-    below the decoding and parse every body several times.
+    To filter on these columns before they are written, use ``where_parsed``.
     """
     return check_shape(unwrap(salvage(parse_plain(bodies))))
 
 
+def where_parsed(rows: DataFrame, condition: str) -> DataFrame:
+    """Filter on the results of parsing. A plain filter is pushed down and parses all over again."""
+    return rows.selectExpr("*", f"explode(IF({condition}, array(1), NULL)) AS kept").drop("kept")
+
+
 def classify_answers(answers: DataFrame) -> DataFrame:
     """Add the ``outcome`` of each API answer, and ``payload`` and ``element_count`` if accepted.
 

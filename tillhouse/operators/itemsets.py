@@ -36,24 +36,24 @@ def frequent_sets(rows: DataFrame, group: str, item: str, min_count: int, one_in
     )
     holders = _after_last_item(_extended(baskets.selectExpr("slice(rest, 1, 0) AS items", "*")))
     levels = []
-    while True:
+    while not levels or not holders.where("size(rest) > 0").isEmpty():
         grown = _extended(holders)
-        supports = grown.groupBy("items").agg(F.sum("weight").alias("support"))
-        levels.append(materialize(supports.where(f"support >= {threshold}"), "frequent"))
-        if levels[-1].isEmpty():
-            return reduce(DataFrame.unionByName, levels)
-        holders = _after_last_item(grown.join(levels[-1], "items", "left_semi"))
-        holders = materialize(holders, "holders")
+        frequent = as_lookup(_supports(grown).where(f"support >= {threshold}"))
+        holders = materialize(_after_last_item(grown.join(frequent, "items", "semi")), "holders")
+        levels.append(holders)
+    return _supports(reduce(DataFrame.unionByName, levels))
+
+
+def _supports(holders: DataFrame) -> DataFrame:
+    return holders.groupBy("items").agg(F.sum("weight").alias("support"))
 
 
 def _extended(holders: DataFrame) -> DataFrame:
-    """Each set of ``items`` with each of the later items of a group that holds it."""
+    """Each set of ``items`` with each one of the ``rest``, the later items of a group with it."""
     return holders.selectExpr("*", "posexplode(rest) AS (taken, item)").selectExpr(
         "concat(items, array(item)) AS items", "rest", "taken", "weight"
     )
 
 
 def _after_last_item(grown: DataFrame) -> DataFrame:
-    return grown.where("taken + 1 < size(rest)").selectExpr(
-        "items", "slice(rest, taken + 2, size(rest)) AS rest", "weight"
-    )
+    return grown.selectExpr("items", "slice(rest, taken + 2, size(rest)) AS rest", "weight")

@@ -31,10 +31,9 @@ def scan_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each fetched record that would fail a load into quarantine, and list the reasons."""
-    checked = materialize(stages.checked_rows(fetch_payloads(spark, data_dir)), "checked")
+    invalid = stages.bad_records(stages.checked_rows(fetch_payloads(spark, data_dir)))
     warehouse = working_warehouse(spark, data_dir)
     warehouse.declare("quarantine", StoredTable(stages.QUARANTINE))
-    invalid = stages.verdicts(checked).where("reason IS NOT NULL")
     warehouse.commit(Edits(append={"quarantine": invalid}))
     return warehouse.read("quarantine").drop("content")
 

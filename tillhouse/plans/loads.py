@@ -62,22 +62,22 @@ def resume_nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     warehouse = working_warehouse(spark, data_dir, *schemas.SHOP_TABLES)
     shop = Shop.in_folder(spark, data_dir)
-    source = api.RecordedSource(shop.api_responses)
-    if load := nightly.prepare_load(warehouse, shop.api_requests, source):
-        _stop_in_last_carts_stage(load)
+    load = nightly.NightlyLoad(warehouse)
+    prepared = load.prepare_from_api(shop.api_requests, api.RecordedSource(shop.api_responses))
+    _stop_in_last_carts_stage(load, prepared)
     stopped = _rows_by_stamp(Warehouse(spark, warehouse.root), "stopped")
     return stopped.unionByName(_rows_by_stamp(_replay(warehouse, data_dir), "resumed"))
 
 
-def _stop_in_last_carts_stage(load: nightly.PendingLoad) -> None:
-    last = next((stage for stage in reversed(load.reports) if stage.loads_carts), None)
+def _stop_in_last_carts_stage(load: nightly.NightlyLoad, prepared: nightly.Prepared) -> None:
+    last = next((stage for stage in reversed(prepared.reports) if stage.loads_carts), None)
 
     def stop(stage: report.StageReport, table: str) -> None:
         if stage is last and table == "carts":
             raise InterruptedError
 
     with suppress(InterruptedError):
-        load.commit(after_write=stop)
+        load.commit(prepared, after_write=stop)
 
 
 def _rows_by_stamp(warehouse: Warehouse, phase: str) -> DataFrame:

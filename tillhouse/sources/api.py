@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
-from tillhouse.operators.decode import classify_answers
+from tillhouse.operators.decode import classify_answers, where_parsed
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 
 # The retry policy: the seconds waited before each attempt, and the patience with one attempt.
@@ -44,7 +45,8 @@ class RecordedSource:
     responses: DataFrame
 
     def answers(self, requests: DataFrame) -> DataFrame:
-        return self.responses.where(f"attempt BETWEEN 1 AND {MAX_ATTEMPTS}")
+        made = self.responses.where(f"attempt BETWEEN 1 AND {MAX_ATTEMPTS}")
+        return made.join(as_lookup(requests), "payload_id", "left_semi")
 
 
 def http_get(url: str) -> Answer:
@@ -71,7 +73,7 @@ class LiveSource:
     """Requests ``base_url`` plus each path from the executors.
 
     Requests go out in waves, one per attempt. Each wave's answers are written before they are
-    classified, so a lost executor repeats only its own unfinished requests, and no task sleeps
+    decoded, so a lost executor repeats only its own unfinished requests, and no task sleeps
     through a back-off. The API sees at most ``tasks * connections_per_task`` requests at once.
     """
 
@@ -87,9 +89,8 @@ class LiveSource:
         waves = []
         for attempt, wait in enumerate(WAIT_BEFORE_ATTEMPT, start=1):
             if waves:
-                served = classify_answers(waves[-1]).select("payload_id", "outcome")
-                served = materialize(served, "outcomes").where("outcome = 'accepted'")
-                unanswered = unanswered.join(served, "payload_id", "left_anti")
+                served = where_parsed(classify_answers(waves[-1]), "outcome = 'accepted'")
+                unanswered = materialize(unanswered.join(served, "payload_id", "anti"), "retries")
                 if unanswered.isEmpty():
                     break
                 self.sleep(wait)

@@ -183,8 +183,7 @@ class Warehouse:
 
     def log(self, entry_schema: str) -> DataFrame:
         """The log entries of all commits so far."""
-        files = [f"{self._commits.path}/{_commit_name(n)}" for n in range(self.version + 1)]
-        commits = self.spark.read.schema(f"log {_array_of(entry_schema)}").json(files)
+        commits = self.spark.read.schema(f"log {_array_of(entry_schema)}").json(self._commits.path)
         return commits.select(F.inline("log"))
 
 

@@ -68,9 +68,8 @@ class StreamJob:
         )
 
     def catch_up(self) -> None:
-        """Process all that has arrived, then merge the pending changes into their tables."""
+        """Process all that has arrived so far, and stop."""
         self.start(availableNow=True).awaitTermination()
-        self.warehouse.compact(name for name in self.tables if self.warehouse.tables[name].changes)
 
     def _commit(self, rows: DataFrame, number: int) -> None:
         spark, bookmark = self.warehouse.spark, f"stream.{self.name}"
