@@ -40,6 +40,18 @@ DATE_TEXTS = [
     "1969-12-31T23:59:59.5Z",
 ]
 
+# The least that is not empty: one sale, with null wherever it may be.
+ONE_SALE = {
+    "products": [{"id": 1, "updated_at": LOADED}],
+    "customers": [{"id": 1, "updated_at": LOADED}],
+    "carts": [(1, 1, at("2024-02-29"), LOADED, LOADED)],
+    "cart_items": [(1, 1, None, LOADED, LOADED)],
+    "product_feed": [(1, LOADED, LOADED)],
+    "user_feed": [(1, LOADED, LOADED)],
+    "cart_feed": [(1, LOADED, LOADED, 1)],
+    "api_requests": [(1, LOADED, "products", "")],
+}
+
 
 def tables(seed: int) -> dict[str, list]:
     """All tables of a data folder, as rows."""

@@ -172,9 +172,12 @@ class Tables:
         names = (*self.keyed, "cart_items")
         return Counter((name, row[-1]) for name in names for row in self.rows(name))
 
+    def pages_of(self, run, resource) -> list[dict]:
+        return [p for p in self.pages if (p["run_at"], p["resource"]) == (run, resource)]
+
     def batch(self, run, resource) -> tuple[int, int, int, list]:
         """The numbers of pages, bad pages and bad records, and the good records."""
-        pages = [p for p in self.pages if (p["run_at"], p["resource"]) == (run, resource)]
+        pages = self.pages_of(run, resource)
         bad_pages = sum(not isinstance(p["value"], list) and p["value"] != {} for p in pages)
         read = [read_record(resource, record) for _, _, record in elements(pages)]
         good = [values for reason, values in read if not reason]

@@ -66,6 +66,11 @@ def awkward_dir(spark, tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("awkward"), **awkward.tables(seed=1))
 
 
+@pytest.fixture(scope="session")
+def one_sale_dir(spark, tmp_path_factory):
+    return write_folder(tmp_path_factory.mktemp("one-sale"), **awkward.ONE_SALE)
+
+
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("empty"))

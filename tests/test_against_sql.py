@@ -30,7 +30,7 @@ def results(request, spark):
         pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "one_sale_dir", "empty_dir"])
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_job_matches_its_sql(request, results, name, folder):
     result = results[name, folder].result()
@@ -39,7 +39,27 @@ def test_job_matches_its_sql(request, results, name, folder):
     assert_same_rows(result, expected)
 
 
-@pytest.mark.parametrize("folder", ["empty_dir"])
+ROWS_FOR_ONE_SALE = {
+    "nightly_load": 4,
+    "resume_nightly_load": 8,
+    "load_failures": 1,
+    "load_products": 1,
+    "load_customers": 1,
+    "load_carts_and_items": 1,
+    "load_with_quarantine": 1,
+    "nightly_sales_refresh": 1,
+    "customer_identity_clusters": 1,
+    "approx_distinct_buyers": 3,
+    "approx_bestsellers": 1,
+    "customer_segments": 1,
+    "predict_product_category": 1,
+    "predict_repeat_purchase": 1,
+    "forecast_category_orders": 28,
+}
+
+
+@pytest.mark.parametrize("folder", ["one_sale_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in jobs() if name not in STATEMENTS])
-def test_other_jobs_make_nothing_of_empty_tables(results, name, folder):
-    assert results[name, folder].result().num_rows == 0
+def test_other_jobs_cope_with_next_to_no_data(results, name, folder):
+    expected = ROWS_FOR_ONE_SALE.get(name, 0) if folder == "one_sale_dir" else 0
+    assert results[name, folder].result().num_rows == expected

@@ -2,6 +2,7 @@
 
 import json
 from collections import defaultdict
+from itertools import product
 
 from tests import brute_force
 from tests.brute_force import Tables
@@ -68,6 +69,26 @@ def test_nightly_load(spark, data_dir):
     assert_same_rows(loads.nightly_load(spark, data_dir), expected)
 
 
+def test_load_failures(spark, awkward_dir):
+    tables, expected = Tables(awkward_dir), []
+    failed = {(run, table) for run, table, status, *_ in tables.load() if status == "failed"}
+    for run, (resource, table) in product(tables.runs, brute_force.TABLE_BY_RESOURCE.items()):
+        if (run, table) not in failed:
+            continue
+        pages = tables.pages_of(run, resource)
+        culprits = defaultdict(list)
+        for page in pages:
+            if page["value"] != {} and not isinstance(page["value"], list):
+                reason = "unexpected_object" if page["value"] else "request_failed"
+                culprits[reason].append((page["payload_id"], None))
+        for page, position, record in brute_force.elements(pages):
+            if reason := brute_force.read_record(resource, record)[0]:
+                culprits[reason].append((page["payload_id"], position))
+        found = [(reason, len(places), *places[0]) for reason, places in culprits.items()]
+        expected += [(run, resource, *row) for row in found or [("no_request", 0, None, None)]]
+    assert_same_rows(loads.load_failures(spark, awkward_dir), expected)
+
+
 def test_load_products(spark, data_dir):
     tables = Tables(data_dir)
     tables.load("products")

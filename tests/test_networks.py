@@ -8,10 +8,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, frame, read_dicts, rows_of, sales_lines
 from tillhouse.operators import overlap
 from tillhouse.operators.components import connected_components
+from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.pagerank import group_pagerank
 from tillhouse.plans import reports
 
@@ -114,6 +116,13 @@ def test_frequent_product_sets(spark, data_dir):
     assert_same_rows(reports.frequent_product_sets(spark, data_dir), expected)
 
 
+def test_frequent_sets_with_a_giant_group_of_frequent_items(spread_out):
+    giant = spread_out.range(1500).selectExpr("-1L AS g", "id AS i")
+    triples = spread_out.range(3000).selectExpr("id DIV 3 AS g", "id % 1500 AS i")
+    found = frequent_sets(giant.unionByName(triples), "g", "i", min_count=1, one_in=400)
+    assert_same_rows(found.groupBy(F.size("items"), "support").count(), [(2, 3, 1500), (3, 3, 500)])
+
+
 def test_components_of_a_long_chain_and_a_large_star(spread_out):
     chain = Random(1).sample(range(-150, 150), 300)
     star = [(2**62, leaf) for leaf in range(1000, 1200)]

@@ -22,10 +22,10 @@ def customer_segments(shop: Shop, segments: int = 5) -> DataFrame:
     the guest account alone would take up a segment and flatten all other differences.
     """
     buyers = buyer_measures(shop)
-    buyer_count = buyers.count()
-    if not buyer_count:
-        return buyers.withColumn("segment", F.lit(0))
     logarithms = F.array(*(F.expr(f"log1p(greatest({name}, 0))") for name in MEASURES))
+    buyer_count, differ = buyers.agg(F.count("*"), F.min(logarithms) < F.max(logarithms)).first()
+    if not differ:
+        return buyers.withColumn("segment", F.lit(0))
     points = buyers.withColumn("logarithms", array_to_vector(logarithms))
     scaler = StandardScaler(withMean=True, inputCol="logarithms", outputCol="features")
     points = scaler.fit(points).transform(points)

@@ -1,8 +1,9 @@
 """Frequent item sets, grown by one item per pass.
 
-A set can be frequent only if the set without its last item is, so each pass extends just the
-frequent sets, within the groups that hold them. Counting is an ordinary aggregation that can
-spill, whereas FP-growth needs each task's tree in memory and recurses as deep as a group is long.
+A set can be frequent only if it still is without either of its last two items. So each pass
+extends just the frequent sets, within the groups that hold them, by items that survived the pass
+before (Zaki, 2000). Counting is an ordinary aggregation that can spill, whereas FP-growth needs
+each task's tree in memory and recurses as deep as a group is long.
 """
 
 from functools import reduce
@@ -25,35 +26,32 @@ def frequent_sets(rows: DataFrame, group: str, item: str, min_count: int, one_in
     threshold = max(min_count, -(-group_count // one_in))
 
     common = members.groupBy("item").count().where(f"count >= {threshold}")
-    baskets = materialize(
+    equal_groups = (
         members.join(as_lookup(common), "item", "left_semi")
         .groupBy("group_id")
         .agg(F.sort_array(F.collect_set("item")).alias("rest"))
-        .where("size(rest) > 1")
         .groupBy("rest")
-        .agg(F.count("*").alias("weight")),
-        "baskets",
+        .agg(F.min("group_id").alias("group_id"), F.count("*").alias("weight"))
     )
-    holders = _after_last_item(_extended(baskets.selectExpr("slice(rest, 1, 0) AS items", "*")))
+    holders = _take_one(equal_groups.selectExpr("*", "slice(rest, 1, 0) AS items"))
     levels = []
-    while not levels or not holders.where("size(rest) > 0").isEmpty():
-        grown = _extended(holders)
-        frequent = as_lookup(_supports(grown).where(f"support >= {threshold}"))
-        holders = materialize(_after_last_item(grown.join(frequent, "items", "semi")), "holders")
-        levels.append(holders)
-    return _supports(reduce(DataFrame.unionByName, levels))
-
-
-def _supports(holders: DataFrame) -> DataFrame:
-    return holders.groupBy("items").agg(F.sum("weight").alias("support"))
-
-
-def _extended(holders: DataFrame) -> DataFrame:
-    """Each set of ``items`` with each one of the ``rest``, the later items of a group with it."""
-    return holders.selectExpr("*", "posexplode(rest) AS (taken, item)").selectExpr(
-        "concat(items, array(item)) AS items", "rest", "taken", "weight"
+    while not levels or not holders.isEmpty():
+        offers = holders.selectExpr("group_id", "weight", "items", "explode(rest) AS item")
+        supports = offers.groupBy("items", "item").agg(F.sum("weight").alias("support"))
+        levels.append(materialize(supports.where(f"support >= {threshold}"), "frequent"))
+        holders = _take_one(
+            offers.join(levels[-1], ["items", "item"], "left_semi")
+            .groupBy("group_id", "weight", "items")
+            .agg(F.sort_array(F.collect_list("item")).alias("rest"))
+        )
+    found = reduce(DataFrame.unionByName, levels)
+    return found.selectExpr("concat(items, array(item)) AS items", "support")
+
+
+def _take_one(holders: DataFrame) -> DataFrame:
+    """Move each item of a group's ``rest`` in turn to its ``items``, leaving the later ones."""
+    taken = holders.where("size(rest) > 1").selectExpr(
+        "*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (position, item)"
     )
-
-
-def _after_last_item(grown: DataFrame) -> DataFrame:
-    return grown.selectExpr("items", "slice(rest, taken + 2, size(rest)) AS rest", "weight")
+    moved = ("concat(items, array(item)) AS items", "slice(rest, position + 2, size(rest)) AS rest")
+    return materialize(taken.selectExpr("group_id", "weight", *moved), "holders")

@@ -40,6 +40,11 @@ def integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.integrity_audit(Shop.in_folder(spark, data_dir))
 
 
+def category_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of categories, and the revenue that they split off in the marts."""
+    return stored.category_spellings(Shop.in_folder(spark, data_dir))
+
+
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null, blank and distinct counts for each column of the four tables."""
     return stored.table_profile(Shop.in_folder(spark, data_dir))

@@ -30,6 +30,11 @@ def nightly_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return report.table_log(_replay(warehouse, data_dir))
 
 
+def load_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all recorded runs, and say why each failed stage failed and which page to look at."""
+    return report.failure_log(_replay(working_warehouse(spark, data_dir), data_dir))
+
+
 def load_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the recorded product pages, and return the products table."""
     warehouse = working_warehouse(spark, data_dir, "products")
