@@ -75,7 +75,9 @@ def test_stops_before_and_after_a_commit_change_nothing(
 
     monkeypatch.setattr(streams, "working_warehouse", same_warehouse)
     deliveries.deliver(0)
-    run()
+    with monkeypatch.context() as compacting_at_once:
+        compacting_at_once.setattr("tillhouse.sources.warehouse.MAX_CHANGE_SETS", 0)
+        run()
     deliveries.deliver(1)
     run_until("commit")
     run_until("compact_when_due")

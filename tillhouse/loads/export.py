@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
+from tillhouse.sources.files import Folder
 
 UNDATED = "unknown"
 
@@ -37,6 +38,12 @@ def export_month(fact: DataFrame, export_dir: str, month: str) -> None:
     writer.mode("overwrite").parquet(export_dir)
 
 
+def exported_months(spark: SparkSession, export_dir: str) -> list[str]:
+    """The dated months that have a folder, in order."""
+    folders = Folder(spark, export_dir).subfolders("sales_month=*")
+    return sorted({folder.rpartition("=")[2] for folder in folders} - {UNDATED})
+
+
 def read_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """The exported fact. A filter on ``sales_month`` skips the other folders."""
     return spark.read.schema(_EXPORTED).parquet(export_dir)
