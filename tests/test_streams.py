@@ -1,5 +1,6 @@
 """A stream's result does not depend on arrival order, batching or where it is stopped."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from random import Random
 
@@ -12,7 +13,7 @@ from tillhouse import schemas
 from tillhouse.plans import duckdb_sql, streams
 from tillhouse.plans.working import working_warehouse
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import traffic
+from tillhouse.streaming import carts, products, traffic
 from tillhouse.streaming.runner import read_stream
 
 STREAMED_TABLES = {
@@ -89,6 +90,26 @@ def lose_power(*_):
     raise InterruptedError
 
 
+def test_two_running_streams_feed_one_warehouse(spark, awkward_dir, tmp_path):
+    deliveries = Deliveries(awkward_dir, tmp_path, ["product_feed", "cart_feed"])
+    for part in range(PARTS):
+        deliveries.deliver(part)
+    warehouse = working_warehouse(spark, awkward_dir, *schemas.SHOP_TABLES)
+    jobs = {"product_feed": products.upsert_products, "cart_feed": carts.load_carts}
+    with ExitStack() as running:
+        for feed, job in jobs.items():
+            files = read_stream(spark, str(tmp_path), feed, maxFilesPerTrigger="1")
+            running.callback(job(files, warehouse).start(processingTime="1 second").stop)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+
+    reopened = Warehouse(spark, warehouse.root)
+    assert reopened.progress["stream.products"] == reopened.progress["stream.carts"] == PARTS - 1
+    for job in ("upsert_products", "upsert_carts", "refresh_cart_items"):
+        expected = ask_duckdb(awkward_dir, duckdb_sql.statements()[job])
+        assert_same_rows(reopened.read(job.partition("_")[2]), expected)
+
+
 def test_a_request_is_not_overdue_before_its_hour_is_over(spark, tmp_path):
     requests = [(1, at("2025-01-01T02:00"), "carts", ""), (2, at("2025-01-01T03:00"), "carts", "")]
     folder = write_folder(tmp_path, api_requests=requests)

@@ -34,6 +34,13 @@ PREFERRED_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# Spark's idea of a skewed partition is made for clusters. One machine's few never reach it.
+LOCAL_SETTINGS = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4m",
+}
+
 
 def prepare(spark: SparkSession) -> SparkSession:
     """Apply the library's settings to a running session and return it."""
@@ -41,6 +48,7 @@ def prepare(spark: SparkSession) -> SparkSession:
         spark.conf.set(key, value)
     preferred = dict(PREFERRED_SETTINGS)
     if is_local(spark):
+        preferred |= LOCAL_SETTINGS
         preferred["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     for key, value in preferred.items():
         if spark.conf.get(key, None) is None:
