@@ -112,7 +112,7 @@ def test_repeat_purchases_are_ranked_without_seeing_them(spark, data_dir):
 
     past = without_carts_from(Shop.in_folder(spark, data_dir), QUARTER_START)
     blind = {row[0]: row[3] for row in rows_of(predict_repeat_purchase(past, QUARTER_START))}
-    assert blind == pytest.approx({row[0]: row[3] for row in found}, rel=1e-9)
+    assert blind == {row[0]: row[3] for row in found}
 
 
 @on_both

@@ -41,6 +41,17 @@ def is_empty(value: str) -> str:
         IN ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{{}}')"""
 
 
+def to_text(value: str) -> str:
+    """The content of a variant that is a string, the JSON text of any other, or null for null.
+
+    Spark would write 2.0 as 2. Its type still tells that it was no integer.
+    """
+    text = f"CAST({value} AS STRING)"
+    lost_fraction = f"""schema_of_variant({value}) LIKE 'DECIMAL%,0)'
+                        AND try_cast({value} AS BIGINT) IS NOT NULL"""
+    return f"IF({lost_fraction}, concat({text}, '.0'), {text})"
+
+
 def _approximately(text: str) -> str:
     return f"IF({text} RLIKE {_NUMBER}, CAST({text} AS DOUBLE), NULL)"
 

@@ -18,6 +18,8 @@ MIN_SHARED_CARTS = 3
 MIN_AFFINITY = 0.06
 # Added to a product's carts, so that a few lucky carts of a rare product count for less.
 SHRINKAGE = 5
+# Affinities are added up as whole points, so that the order of adding cannot break a tie.
+_POINTS = 10**9
 
 
 def product_recommendations(shop: Shop, cutoff: date, limit: int = 10) -> DataFrame:
@@ -33,16 +35,16 @@ def product_recommendations(shop: Shop, cutoff: date, limit: int = 10) -> DataFr
     popularity = _popularity(owned)
 
     suggested = owned.join(_companions(history), "product_id").selectExpr(
-        "customer_id", "companion AS product_id", "affinity"
+        "customer_id", "companion AS product_id", f"floor(affinity * {_POINTS}) AS points"
     )
     scored = (
         suggested.unionByName(_best_sellers(owned, popularity, limit))
         .unionByName(owned, allowMissingColumns=True)
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("affinity").alias("affinity"), F.expr("bool_or(affinity IS NULL) AS owned"))
+        .agg(F.sum("points").alias("points"), F.expr("bool_or(points IS NULL) AS owned"))
         .where("NOT owned")
         .join(popularity, "product_id")
-        .selectExpr("customer_id", "product_id", "affinity + share AS score")
+        .selectExpr("customer_id", "product_id", f"points / {_POINTS} + share AS score")
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], limit)
     return best.select("customer_id", "place", "product_id", "score")
@@ -77,7 +79,7 @@ def _best_sellers(owned: DataFrame, popularity: DataFrame, limit: int) -> DataFr
         further_pages.unionByName(sizes.selectExpr("customer_id", "0L AS page"))
         .selectExpr("*", f"explode(sequence(page * {limit} + 1, (page + 1) * {limit})) AS rank")
         .join(popularity, "rank")
-        .selectExpr("customer_id", "product_id", "0D AS affinity")
+        .selectExpr("customer_id", "product_id", "0L AS points")
     )
 
 

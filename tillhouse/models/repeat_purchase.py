@@ -3,8 +3,8 @@
 from datetime import date, timedelta
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import sales
@@ -12,6 +12,9 @@ from tillhouse.functions.dates import utc_day
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
+# The model sees the logarithms of these.
+FEATURES = ("idle_days", "known_days", "past_orders", "recent_orders")
+
 
 def predict_repeat_purchase(shop: Shop, cutoff: date, horizon_days: int = 92) -> DataFrame:
     """For each buyer before ``cutoff``, the ``probability`` of an order within the horizon.
@@ -22,21 +25,27 @@ def predict_repeat_purchase(shop: Shop, cutoff: date, horizon_days: int = 92) ->
     orders = sales.orders(shop).where(sales.ATTRIBUTED)
     earlier = cutoff - timedelta(days=horizon_days)
     buyers = materialize(_buyers_as_of(orders, [earlier, cutoff], horizon_days), "buyers")
-    buyers = buyers.withColumn("features", array_to_vector("features"))
-    training = buyers.where(F.col("as_of") == earlier).selectExpr("*", "INT(bought_again) AS label")
-    current = buyers.where(F.col("as_of") == cutoff)
-
-    examples, repeats = training.selectExpr("count(*)", "count_if(bought_again)").first()
-    if 0 < repeats < examples:
-        model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
-        current, probability = model.transform(current), vector_to_array("probability")[1]
-    else:
+    probability = _learn(buyers.where(F.col("as_of") == earlier), horizon_days)
+    return buyers.where(F.col("as_of") == cutoff).select(
+        "customer_id", "past_orders", "bought_again", probability.alias("probability")
+    )
+
+
+def _learn(buyers: DataFrame, horizon_days: int) -> Column:
+    """The probability of ``bought_again`` as an expression over the features."""
+    examples, repeats = buyers.selectExpr("count(*)", "count_if(bought_again)").first()
+    if repeats in (0, examples):
         # With one outcome or none there is nothing to fit, so a base rate fades with idle time.
         rate = (repeats + 1) / (examples + 2)
-        probability = F.expr(f"{rate}D * {horizon_days} / ({horizon_days} + idle_days)")
-    return current.select(
-        "customer_id", "past_orders", "bought_again", probability.alias("probability")
+        return F.expr(f"{rate}D * {horizon_days} / ({horizon_days} + idle_days)")
+    training = buyers.select(
+        array_to_vector(F.array(*map(F.log1p, FEATURES))).alias("features"),
+        F.col("bought_again").cast("int").alias("label"),
     )
+    model = LogisticRegression(regParam=0.01, tol=1e-4).fit(training)
+    # Further digits would only tell in which order the rows were added up.
+    terms = (f"{weight:.5f} * log1p({name})" for weight, name in zip(model.coefficients, FEATURES))
+    return F.expr(f"1 / (1 + exp(-({model.intercept:.5f} + {' + '.join(terms)})))")
 
 
 def _buyers_as_of(orders: DataFrame, days: list[date], horizon_days: int) -> DataFrame:
@@ -44,7 +53,6 @@ def _buyers_as_of(orders: DataFrame, days: list[date], horizon_days: int) -> Dat
     aged = orders.withColumn("as_of", F.explode(F.lit(days))).withColumn(
         "age", F.datediff("as_of", utc_day("cart_date"))
     )
-    features = ("idle_days", "known_days", "past_orders", "recent_orders")
     return (
         aged.groupBy("customer_id", "as_of")
         .agg(
@@ -55,5 +63,4 @@ def _buyers_as_of(orders: DataFrame, days: list[date], horizon_days: int) -> Dat
             F.expr(f"bool_or(age <= 0 AND -age < {horizon_days}) AS bought_again"),
         )
         .where("past_orders > 0")
-        .withColumn("features", F.array(*map(F.log1p, features)))
     )
