@@ -71,8 +71,11 @@ def figures(mart: DataFrame) -> DataFrame:
     )
 
 
-def build_daily_mart(warehouse: Warehouse) -> None:
-    """Store the mart of the warehouse's tables as they are now."""
+def ensure_daily_mart(warehouse: Warehouse) -> None:
+    """Build the mart in full if there is none, or if another job has since written its inputs."""
+    inputs = max(warehouse.tables[name].version for name in ("products", "carts", "cart_items"))
+    if TABLE in warehouse.tables and warehouse.tables[TABLE].version >= inputs:
+        return
     shop = Shop(warehouse.read)
     per_cart = sales.priced_items(shop).groupBy("cart_id").agg(*line_totals())
     dated = sales.with_cart(per_cart, shop).withColumns(
@@ -83,11 +86,12 @@ def build_daily_mart(warehouse: Warehouse) -> None:
 
 
 def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFrame) -> None:
-    """Apply each new run to products, carts and cart_items and correct the mart, in one commit.
+    """Apply new runs to products, carts and cart_items, each in one commit with the mart.
 
     Runs up to the last one applied are ignored, so pass a run only once all of it has landed.
     The corrections of all new runs are worked out in a single pass over the stored lines.
     """
+    ensure_daily_mart(warehouse)
     is_new = feeds.later_than(warehouse.progress.get(_BOOKMARK, BEFORE_ALL_RUNS))
     products = feeds.identified(product_feed.where(is_new))
     cart_records = feeds.newest_per_run(cart_feed.where(is_new))
@@ -124,7 +128,8 @@ def _corrections(stored: Shop, product_records: DataFrame, carts: DataFrame) ->
 
     A line is worth one price from the run that brings it or that price (``starts``) to the run
     that replaces either (``ends``), so it is added by the first and taken back by the second.
-    A version of a cart is an order from its earliest line's start until it is replaced.
+    A version of a cart is an order from its earliest line's start until it is replaced. Lines
+    without a ``cart_id`` are those of carts that are orders throughout.
     """
     prices = price_history(stored.products, product_records).selectExpr(
         "product_id",

@@ -148,6 +148,5 @@ def maintain_daily_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily mart, correct it after each run of the feeds, and return it."""
     warehouse = working_warehouse(spark, data_dir, "products", "carts", "cart_items")
     shop = Shop.in_folder(spark, data_dir)
-    daily_mart.build_daily_mart(warehouse)
     daily_mart.apply_runs(warehouse, shop.product_feed, shop.cart_feed)
     return daily_mart.figures(warehouse.read(daily_mart.TABLE))

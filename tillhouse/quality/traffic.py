@@ -93,6 +93,7 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
 def _open_one_level(values: DataFrame) -> DataFrame:
     """Keep each row, now with nothing ``inside``, and add a row for each value that was."""
     members = "map_entries(try_cast(inside AS MAP<STRING, VARIANT>))"
+    # Zipping pads the shorter list, which gives every element a null key.
     elements = "arrays_zip(array(STRING(NULL)), try_cast(inside AS ARRAY<VARIANT>))"
     entries = "ARRAY<STRUCT<key: STRING, value: VARIANT>>"
     children = f"coalesce({members}, CAST({elements} AS {entries}), array())"

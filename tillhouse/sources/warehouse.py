@@ -33,6 +33,7 @@ class StoredTable:
     """A table's layout, the folders of its rows and those of changes not yet merged into them.
 
     A change replaces the row with its ``key``, or all such rows if the key is not unique.
+    ``version`` is that of the last commit that wrote to the table.
     """
 
     schema: str
@@ -40,6 +41,7 @@ class StoredTable:
     unique_key: bool = True
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
+    version: int = 0
 
     @property
     def is_due_for_compaction(self) -> bool:
@@ -140,6 +142,8 @@ class Warehouse:
                 tables[name].folders.append(folders["append", name])
             for name in edits.merge:
                 tables[name].changes.append(folders["merge", name])
+            for _, name in folders:
+                tables[name].version = self.version + 1
             progress = self.progress | edits.progress
             _publish(self._commits, self.version + 1, tables, progress, edits.log)
             self._move_to(self.version + 1, tables, progress)

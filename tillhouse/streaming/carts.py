@@ -128,7 +128,9 @@ def trending_products(
         leaders = top_per_group(contenders, ["window_start"], order, limit)
         return Edits(replace={"trending_products": leaders})
 
-    carts = flatten.cart_rows(feeds.identified(feed), "product_list")
+    # A stream's distinct has no partial step. Salting first thins out a flood of copies evenly.
+    salted = feeds.identified(feed).withColumn("salt", F.spark_partition_id())
+    carts = flatten.cart_rows(salted.dropDuplicates(["record_id", "salt"]), "product_list")
     windowed = carts.withColumn("window_start", F.window("cart_date", length, slide).start)
     counts = (
         flatten.cart_lines(windowed, "window_start")
