@@ -28,6 +28,8 @@ def test_init_merge_query_and_publish(spark, awkward_dir, tmp_path, monkeypatch)
         assert cli.main(["publish", root, "--connections", "1"]) == 0
         published = database.read_published(spark, target, "carts")
         assert_same_rows(published, Warehouse(spark, root).read("carts"))
+        assert cli.main(["publish", root, "--connections", "1", "--marts"]) == 0
+        assert_same_rows(database.read_published(spark, target, "mart_sales_daily"), expected)
 
 
 def test_a_failed_stage_shows_in_the_exit_status(spark, awkward_dir, tmp_path, caplog):

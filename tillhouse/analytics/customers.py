@@ -1,6 +1,6 @@
 """Who buys: rankings, scores, cohorts, and accounts that belong to one shopper."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import sales
@@ -15,9 +15,14 @@ from tillhouse.sources.tables import Shop
 
 def top_customers_ranked(shop: Shop, limit: int = 100) -> DataFrame:
     """The customers with the most revenue, numbered from 1; ties go to the smaller id."""
-    order = (F.desc("total_revenue"), "customer_id")
-    best = sales.customer_totals(shop).dropna().orderBy(*order).limit(limit)
-    placed = best.withColumn("place", F.row_number().over(Window.orderBy(*order)))
+    totals = sales.customer_totals(shop).dropna()
+    best = totals.orderBy(F.desc("total_revenue"), "customer_id").limit(limit)
+    entry = "struct(-total_revenue, customer_id, orders, total_revenue)"
+    placed = (
+        best.selectExpr(f"sort_array(collect_list({entry})) AS ranking")
+        .selectExpr("posexplode(ranking) AS (above, customer)")
+        .selectExpr("above + 1 AS place", "customer.*")
+    )
     return sales.with_customer(placed, shop, "username").select(
         "place", "customer_id", "username", "orders", "total_revenue"
     )

@@ -11,35 +11,43 @@ from tillhouse.analytics import sales
 from tillhouse.functions.dates import utc_day, utc_month
 from tillhouse.functions.numbers import MONEY_TOTAL, money_or_zero, money_sum, ratio
 from tillhouse.operators.ordered import running_totals
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
 
 def daily_series(shop: Shop) -> DataFrame:
     """``orders`` and ``revenue`` of every day from the first sale to the last, idle ones too."""
-    last_idle_day = "coalesce(lead(sales_date) OVER (ORDER BY sales_date) - 1, sales_date)"
+    daily = materialize(sales.mart_sales_daily(shop), "daily")
+    calendar = daily.selectExpr("sequence(min(sales_date), max(sales_date)) AS days")
     return (
-        sales.mart_sales_daily(shop)
-        .where("sales_date IS NOT NULL")
-        .selectExpr("*", f"sequence(sales_date, {last_idle_day}) AS days")
-        .selectExpr("orders", "revenue", "posexplode(days) AS (days_idle, sales_date)")
+        calendar.selectExpr("explode(days) AS sales_date")
+        .join(daily, "sales_date", "left")
         .select(
             "sales_date",
-            F.expr("IF(days_idle = 0, orders, 0) AS orders"),
-            money_or_zero(F.expr("IF(days_idle = 0, revenue, 0)")).alias("revenue"),
+            F.zeroifnull("orders").alias("orders"),
+            money_or_zero("revenue").alias("revenue"),
         )
     )
 
 
 def daily_sales_trend(shop: Shop) -> DataFrame:
     """The daily series with 7-day and year-to-date revenue, and that of 52 weeks earlier."""
-    by_day = Window.orderBy("sales_date")
-    this_year = by_day.partitionBy(F.year("sales_date"))
-    return daily_series(shop).withColumns(
-        {
-            "revenue_7d": F.sum("revenue").over(by_day.rowsBetween(-6, 0)).cast(MONEY_TOTAL),
-            "revenue_ytd": F.sum("revenue").over(this_year).cast(MONEY_TOTAL),
-            "revenue_year_ago": F.lag("revenue", 52 * 7).over(by_day),
-        }
+    # Each day is handed to the days that look back on it.
+    looks_back = "explode(concat(sequence(0, 6), array(364))) AS age"
+    this_year = Window.partitionBy(F.year("sales_date")).orderBy("sales_date")
+    return (
+        daily_series(shop)
+        .selectExpr("*", looks_back)
+        .groupBy(F.expr("sales_date + age AS sales_date"))
+        .agg(
+            F.expr("max(orders) FILTER (WHERE age = 0) AS orders"),
+            F.expr("max(revenue) FILTER (WHERE age = 0) AS revenue"),
+            money_sum(F.expr("IF(age < 7, revenue, 0)")).alias("revenue_7d"),
+            F.expr("max(revenue) FILTER (WHERE age = 364) AS revenue_year_ago"),
+        )
+        .where("orders IS NOT NULL")
+        .withColumn("revenue_ytd", F.sum("revenue").over(this_year).cast(MONEY_TOTAL))
+        .select("sales_date", "orders", "revenue", "revenue_7d", "revenue_ytd", "revenue_year_ago")
     )
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.analytics.sales import fact_sales_line
-from tillhouse.analytics.views import serve_views
+from tillhouse.analytics.views import MARTS, serve_views
 from tillhouse.loads import export, from_feeds, nightly
 from tillhouse.loads.report import FAILED
 from tillhouse.plans.catalog import jobs
@@ -100,8 +100,12 @@ def _export(args: Namespace) -> None:
 def _publish(args: Namespace) -> None:
     """Copy the four tables to the database whose JDBC URL is in TILLHOUSE_JDBC_URL."""
     target = database.Database(os.environ.get(URL_VARIABLE, ""), connections=args.connections)
-    warehouse = Warehouse(_spark(), args.warehouse)
-    database.publish(_spark(), {name: warehouse.read(name) for name in schemas.SHOP_TABLES}, target)
+    shop = Shop(Warehouse(_spark(), args.warehouse).read)
+    if args.marts:
+        tables = {name: build(shop) for name, build in MARTS.items()}
+    else:
+        tables = {name: shop.read(name) for name in schemas.SHOP_TABLES}
+    database.publish(_spark(), tables, target)
 
 
 def _unused(args: Namespace) -> None:
@@ -165,6 +169,7 @@ def _parser() -> ArgumentParser:
 
     publish = add("publish", _publish, "warehouse")
     publish.add_argument("--connections", type=int, default=8, help="writers per table")
+    publish.add_argument("--marts", action="store_true", help="copy the three marts instead")
 
     sql = add("sql", _sql, "warehouse", "query")
     run = add("run", _run)
