@@ -44,8 +44,13 @@ def overlapping_pairs(
     and each item's own number of groups as ``groups_a`` and ``groups_b``.
     """
     part, whole = min_jaccard.as_integer_ratio()
-    least_overlap = f"greatest({min_shared}, ceil({part} * groups / {whole}))"
-    needed = f"greatest({min_shared}, ceil({part} * (groups_a + groups_b) / {part + whole}))"
+
+    def needed_between(size: str, other_size: str) -> str:
+        return f"greatest({min_shared}, ceil({part} * ({size} + {other_size}) / {part + whole}))"
+
+    needed = needed_between("groups_a", "groups_b")
+    smallest_partner = f"greatest({min_groups}, ceil({part} * groups / {whole}))"
+    least_overlap = needed_between("groups", smallest_partner)
     # A relative threshold rules out most pairs on a partial count, so it pays to hold back more.
     hold_above = 1 if min_jaccard else small_group
     items = _cutoffs(members, least_overlap, hold_above)
