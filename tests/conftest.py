@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -7,6 +8,7 @@ from pyspark.sql import SparkSession
 import tillhouse
 from tests import awkward
 from tests.support import write_folder
+from tillhouse.plans.catalog import jobs
 
 
 SETTINGS = {
@@ -37,6 +39,18 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(scope="module")
+def start_job(spark):
+    """Start a job in the background, because on tiny tables none can fill the machine alone."""
+
+    def start(name: str, data_dir: str) -> Future:
+        return pool.submit(lambda: jobs()[name](spark.newSession(), data_dir).toArrow())
+
+    pool = ThreadPoolExecutor(4)
+    yield start
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.fixture
 def spread_out(spark):
     """Keep tiny inputs in many partitions and forbid broadcasts, as large inputs would."""

@@ -1,7 +1,5 @@
 """Every job that has a SQL statement returns what DuckDB computes from it."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from tests.support import ask_duckdb, assert_same_rows
@@ -12,22 +10,11 @@ STATEMENTS = duckdb_sql.statements()
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
-    """The selected jobs' results, computed side by side because none can fill the machine."""
-
-    def run(name: str, data_dir: str):
-        return jobs()[name](spark.newSession(), data_dir).toArrow()
-
-    selected = request.session.items
-    cases = [test.callspec.params for test in selected if test.module is request.module]
-    with ThreadPoolExecutor(4) as pool:
-        yield {
-            (case["name"], case["folder"]): pool.submit(
-                run, case["name"], request.getfixturevalue(case["folder"])
-            )
-            for case in cases
-        }
-        pool.shutdown(cancel_futures=True)
+def results(request, start_job):
+    """The coming results of all selected cases."""
+    selected = (test for test in request.session.items if test.module is request.module)
+    cases = [(test.callspec.params["name"], test.callspec.params["folder"]) for test in selected]
+    return {(job, data): start_job(job, request.getfixturevalue(data)) for job, data in cases}
 
 
 @pytest.mark.parametrize("folder", ["small_dir", "awkward_dir", "one_sale_dir", "empty_dir"])

@@ -4,11 +4,29 @@ import json
 from collections import defaultdict
 from itertools import product
 
+import pytest
+
 from tests import brute_force
 from tests.brute_force import Tables
 from tests.support import ask_duckdb, assert_same_rows, rows_of, write_folder
 from tillhouse import schemas
-from tillhouse.plans import audits, duckdb_sql, ingest, loads
+from tillhouse.plans import duckdb_sql
+
+
+def job_of(test) -> str:
+    return test.originalname.removeprefix("test_")
+
+
+@pytest.fixture(scope="module")
+def results(request, start_job, data_dir):
+    selected = {job_of(test) for test in request.session.items if test.module is request.module}
+    return {name: start_job(name, data_dir) for name in selected}
+
+
+@pytest.fixture
+def result(request, results):
+    """What the job that the test is named after returns."""
+    return results[job_of(request.node)].result()
 
 
 def origin(page, position):
@@ -20,7 +38,7 @@ def ask_loaded(tables: Tables, folder, job: str):
     return ask_duckdb(loaded, duckdb_sql.statements()[job])
 
 
-def test_scan_records(spark, data_dir):
+def test_scan_records(result, data_dir):
     def id_of(record):
         sent = record.get("id") if isinstance(record, dict) else None
         return brute_force.Reader().whole(sent, 64)
@@ -29,11 +47,11 @@ def test_scan_records(spark, data_dir):
         (*origin(page, position), brute_force.type_name(record), id_of(record), json.dumps(record))
         for page, position, record in brute_force.elements(brute_force.fetched_pages(data_dir))
     ]
-    found = rows_of(ingest.scan_records(spark, data_dir))
+    found = rows_of(result)
     assert_same_rows([(*row[:-1], json.dumps(json.loads(row[-1]))) for row in found], expected)
 
 
-def test_validate_records(spark, data_dir):
+def test_validate_records(result, data_dir):
     expected = [
         (*origin(page, position), reason)
         for page, position, record in brute_force.elements(brute_force.fetched_pages(data_dir))
@@ -41,10 +59,10 @@ def test_validate_records(spark, data_dir):
         and (reason := brute_force.read_record(page["resource"], record)[0])
     ]
     assert expected
-    assert_same_rows(ingest.validate_records(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_payload_schema_drift(spark, data_dir):
+def test_payload_schema_drift(result, data_dir):
     runs = defaultdict(list)
 
     def visit(page, path, value):
@@ -60,17 +78,17 @@ def test_payload_schema_drift(spark, data_dir):
         for key, value in record.items() if isinstance(record, dict) else ():
             visit(page, key, value)
     expected = [(*field, len(seen), min(seen), max(seen)) for field, seen in runs.items()]
-    assert_same_rows(audits.payload_schema_drift(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_nightly_load(spark, data_dir):
+def test_nightly_load(result, data_dir):
     expected = Tables(data_dir).load()
     assert {row[2] for row in expected} == {"loaded", "failed", "skipped"}
-    assert_same_rows(loads.nightly_load(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_failures(spark, awkward_dir):
-    tables, expected = Tables(awkward_dir), []
+def test_load_failures(result, data_dir):
+    tables, expected = Tables(data_dir), []
     failed = {(run, table) for run, table, status, *_ in tables.load() if status == "failed"}
     for run, (resource, table) in product(tables.runs, brute_force.TABLE_BY_RESOURCE.items()):
         if (run, table) not in failed:
@@ -86,22 +104,22 @@ def test_load_failures(spark, awkward_dir):
                 culprits[reason].append((page["payload_id"], position))
         found = [(reason, len(places), *places[0]) for reason, places in culprits.items()]
         expected += [(run, resource, *row) for row in found or [("no_request", 0, None, None)]]
-    assert_same_rows(loads.load_failures(spark, awkward_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_products(spark, data_dir):
+def test_load_products(result, data_dir):
     tables = Tables(data_dir)
     tables.load("products")
-    assert_same_rows(loads.load_products(spark, data_dir), tables.rows("products"))
+    assert_same_rows(result, tables.rows("products"))
 
 
-def test_load_customers(spark, data_dir):
+def test_load_customers(result, data_dir):
     tables = Tables(data_dir)
     tables.load("users")
-    assert_same_rows(loads.load_customers(spark, data_dir), tables.rows("customers"))
+    assert_same_rows(result, tables.rows("customers"))
 
 
-def test_load_carts_and_items(spark, data_dir):
+def test_load_carts_and_items(result, data_dir):
     tables = Tables(data_dir)
     tables.load("carts")
     lines = defaultdict(list)
@@ -110,33 +128,33 @@ def test_load_carts_and_items(spark, data_dir):
     expected = [
         cart + line for cart in tables.rows("carts") for line in lines[cart[0]] or [(None,) * 3]
     ]
-    assert_same_rows(loads.load_carts_and_items(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_load_with_quarantine(spark, data_dir):
+def test_load_with_quarantine(result, data_dir):
     expected = Tables(data_dir).load_tolerantly()
-    assert_same_rows(loads.load_with_quarantine(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_resume_nightly_load(spark, data_dir):
+def test_resume_nightly_load(result, data_dir):
     tables = Tables(data_dir)
     tables.load()
     phases = {"stopped": tables.before_last_carts, "resumed": tables.stamps()}
     expected = [(phase, *key, n) for phase, stamps in phases.items() for key, n in stamps.items()]
-    assert_same_rows(loads.resume_nightly_load(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_nightly_sales_refresh(spark, data_dir, tmp_path):
+def test_nightly_sales_refresh(result, data_dir, tmp_path):
     tables = Tables(data_dir)
     tables.load()
     expected = ask_loaded(tables, tmp_path, "mart_sales_daily")
     assert expected.num_rows
-    assert_same_rows(loads.nightly_sales_refresh(spark, data_dir), expected)
+    assert_same_rows(result, expected)
 
 
-def test_first_load_from_files(spark, data_dir, tmp_path):
+def test_first_load_from_files(result, data_dir, tmp_path):
     tables = Tables(data_dir, empty=True)
     tables.load()
     expected = ask_loaded(tables, tmp_path, "fact_sales_line")
     assert expected.num_rows
-    assert_same_rows(loads.first_load_from_files(spark, data_dir), expected)
+    assert_same_rows(result, expected)

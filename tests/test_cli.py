@@ -1,10 +1,14 @@
 """The commands, from an empty folder to a published database."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from tests.support import ask_duckdb, assert_same_rows, rows_of
 from tillhouse import cli
 from tillhouse.plans import duckdb_sql
+from tillhouse.plans.catalog import jobs
 from tillhouse.sources import database
 from tillhouse.sources.warehouse import Warehouse
 
@@ -47,3 +51,9 @@ def test_jobs_are_listed_and_run(spark, awkward_dir, capsys):
     assert "mart_sales_by_category" in capsys.readouterr().out
     cli.main(["run", "mart_sales_by_category", awkward_dir])
     assert "CAFÉ" in capsys.readouterr().out
+
+
+def test_the_list_of_jobs_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text()
+    described = dict(re.findall(r"^\| `(\w+)` \| (.*) \|$", listed, re.MULTILINE))
+    assert described == {name: job.__doc__.splitlines()[0] for name, job in jobs().items()}
