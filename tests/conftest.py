@@ -18,12 +18,17 @@ SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     # No result may depend on the session's time zone.
     "spark.sql.session.timeZone": "America/St_Johns",
-    # Thousands of tiny queries spend more time on being compiled than on running.
+    # Thousands of tiny queries spend more time on being set up than on running.
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),
     "spark.sql.codegen.wholeStage": "false",
     "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "5",
+    "spark.buffer.pageSize": "1m",
+    "spark.broadcast.compress": "false",
+    "spark.shuffle.sort.bypassMergeThreshold": "1",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
