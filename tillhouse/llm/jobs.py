@@ -5,7 +5,18 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, mixing, near_duplicates, repeats, toxicity
+from tillhouse.llm import (
+    bpe,
+    chat,
+    hash_forest,
+    html_extraction,
+    licenses,
+    mixing,
+    near_duplicates,
+    repeats,
+    toxicity,
+    vector_duplicates,
+)
 from tillhouse.llm.corpus import read_table
 
 SOURCE_WEIGHTS = (1, 2, 3)
@@ -77,3 +88,31 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def formatted_chats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation with its roles repaired, rendered as ChatML."""
+    return chat.format_chats(read_table(spark, data_dir, "conversations"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licence that each document states, if any, and where."""
+    scanned = licenses.scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "license", "dice", "matches")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings for each one whose id is divisible by 100."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return hash_forest.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links of cosine 0.9 or more, its component, and whether to keep it."""
+    return vector_duplicates.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = html_extraction.extract_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
