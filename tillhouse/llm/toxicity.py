@@ -9,6 +9,7 @@ The kernel tolerates inserted and missing letters. Words that are broken up by s
 as in ``i.di.ot`` or ``i d i o t``, are also read in one piece.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -28,6 +29,7 @@ _WINDOW = 24
 _WORST = 2
 _MINING_PASSES = 3
 _CLEAN_WORDS_PER_PASS = 4000
+_UNTRAINED = [], [], -1.0, [0.0] * _WORST + [-10.0]
 
 # What is assumed when a text's label is put down to single words: few words are insults, and a few
 # texts with an insult are labelled clean.
@@ -97,24 +99,40 @@ def train(
     cost: float = 3.0,
     kernel: SubsequenceKernel = SubsequenceKernel(),
 ) -> ToxicityModel:
-    """Fit a model to sentences or documents (``text``, ``toxic``) in this process.
+    """Fit a model to sentences or documents (``text``, ``toxic``).
 
-    The sample must be of bounded size, as that of ``training_sample`` is. ``cost`` weighs errors
-    against a wide margin. Without both classes nothing can be learned, and every score is near 0.
+    One task does this, so the sample must be of bounded size, as that of ``training_sample`` is.
+    ``cost`` weighs errors against a wide margin. Without both classes nothing can be learned, and
+    every score is near 0.
     """
-    table = sample.dropna(subset="toxic").select(
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = list(batches)
+        if held and (model := _fit(pa.Table.from_batches(held), landmarks, cost, kernel)):
+            parts = (model.words.slots, model.words.weights, model.words.bias, model.curve)
+            yield pa.record_batch([[part] for part in parts], ["slots", "weights", "bias", "curve"])
+
+    rows = sample.dropna(subset="toxic").select(
         whole_text().alias("text"), F.col("toxic").cast("boolean")
     )
-    table = table.toArrow().sort_by([("toxic", "ascending"), ("text", "ascending")])
-    bags, toxic = _Bags.of(table["text"].combine_chunks()), table["toxic"].to_numpy()
+    schema = "slots ARRAY<INT>, weights ARRAY<FLOAT>, bias DOUBLE, curve ARRAY<DOUBLE>"
+    slots, weights, bias, curve = rows.repartition(1).mapInArrow(fit, schema).first() or _UNTRAINED
+    words = StringClassifier(kernel, np.array(slots, np.int32), np.array(weights, np.float32), bias)
+    return ToxicityModel(words, np.array(curve))
+
+
+def _fit(
+    sample: pa.Table, landmarks: int, cost: float, kernel: SubsequenceKernel
+) -> ToxicityModel | None:
+    sample = sample.sort_by([("toxic", "ascending"), ("text", "ascending")])
+    bags, toxic = _Bags.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
     in_toxic, in_clean = bags.text_counts(toxic), bags.text_counts(~toxic)
     evidence = _evidence(bags.words, in_toxic, in_clean)
     votes = np.bincount(bags.best_words(evidence, toxic), minlength=len(bags.words))
     insults = _highest(votes, landmarks // 2)
     clean = np.flatnonzero((in_clean > 0) & (votes == 0) & (evidence <= 0))
     if not len(insults) or not len(clean):
-        nothing = StringClassifier(kernel, np.empty(0, int), np.empty(0), -1.0)
-        return ToxicityModel(nothing, np.append(np.zeros(_WORST), -10.0))
+        return None
 
     # Most clean words are far from any insult, so each pass adds those that come nearest.
     harmless = np.random.default_rng(0).permutation(clean)[:_CLEAN_WORDS_PER_PASS]
