@@ -31,9 +31,10 @@ _MINING_PASSES = 3
 _CLEAN_WORDS_PER_PASS = 4000
 _UNTRAINED = [], [], -1.0, [0.0] * _WORST + [-10.0]
 
-# What is assumed when a text's label is put down to single words: few words are insults, and a few
-# texts with an insult are labelled clean.
-_PRIOR_LOG_ODDS = -8.0
+# What is assumed when a text's label is put down to single words: about so many of all words are
+# insults, a text has a few of them, and a few texts with an insult are labelled clean.
+_EXPECTED_INSULTS = 50
+_SUSPECTS_PER_TEXT = 3
 _WRONG_LABELS = 0.05
 _STEM_LETTERS = 5
 
@@ -180,9 +181,10 @@ class _Bags:
         return counts
 
     def best_words(self, merit: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The two words of each chosen text that have the most merit, if they have any."""
+        """The few words of each chosen text that have the most merit, if they have any."""
         bags = (np.unique(self.numbers[text]) for text in np.flatnonzero(chosen))
-        return np.array([word for bag in bags for word in bag[_highest(merit[bag], _WORST)]], int)
+        best = (bag[_highest(merit[bag], _SUSPECTS_PER_TEXT)] for bag in bags)
+        return np.array([word for words in best for word in words], int)
 
     def worst_margins(self, margins: np.ndarray) -> np.ndarray:
         """Per text the highest margins, held between -1 and 1, and a constant."""
@@ -232,7 +234,8 @@ def _evidence(words: pa.Array, in_toxic: np.ndarray, in_clean: np.ndarray) -> np
     stems = pc.binary_slice(words, 0, 4 * _STEM_LETTERS).dictionary_encode().indices.to_numpy()
     opinion = own.clip(-3, 3)
     kin = np.bincount(stems, opinion)[stems] - opinion
-    return _PRIOR_LOG_ODDS + own + np.where(own > 0, kin.clip(0, -_PRIOR_LOG_ODDS - 1), 0)
+    doubt = np.log(np.e + len(words) / _EXPECTED_INSULTS)
+    return own + np.where(own > 0, kin.clip(0, doubt - 1), 0) - doubt
 
 
 def _highest(values: np.ndarray, count: int) -> np.ndarray:
