@@ -14,11 +14,12 @@ from tillhouse.sources.scratch import materialize
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a model trained on ``labels`` rejects.
+    """Drop what a model trained on the data folder's labelled documents rejects.
 
     Null and empty texts stay, and so does everything if the labels lack one of the two classes.
     """
-    model = jobs.toxicity_model(docs, read_table(spark, sf_dir, "labels"))
+    labelled = (read_table(spark, sf_dir, name) for name in ("documents", "labels"))
+    model = jobs.toxicity_model(*labelled)
     return toxicity.drop_toxic(docs, model, jobs.TOXIC_FROM)
 
 
