@@ -5,9 +5,10 @@ threshold; a shingle's weight is the number of times that it occurs. A class is
 Every link is checked on the shingles themselves.
 
 Texts that agree in a band of their signatures share a bucket. A bucket's members are not paired
-with each other, only with its shortest one, which settles any group of close copies in linear work.
-The texts of buckets that are still divided after that go through an exact prefix filter, so every
-link between texts that share a bucket has its effect on the classes.
+with each other. Each text is checked against its *hub* alone, the most central text that it meets
+in any bucket, which settles a group of close copies with one check per copy. The texts of buckets
+that are still divided after that go through an exact prefix filter, so every link between texts
+that share a bucket has its effect on the classes.
 """
 
 from collections.abc import Iterator
@@ -86,12 +87,12 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     """The input rows, each numbered as a ``node``, and the ``keeper`` for each distinct text."""
     docs = docs.select("doc_id", document_key().alias("doc"), whole_text().alias("text"))
     shingler = _Shingler(similarity)
-    signed = map_texts(F.col("text"), shingler.buckets, "weight BIGINT, buckets ARRAY<BIGINT>")
+    signed = map_texts(F.col("text"), shingler.buckets, "buckets ARRAY<BIGINT>")
     rows = with_fields(docs.withColumn("fingerprint", fingerprint(F.col("text"))), signed)
     rows = materialize(rows.drop("text").withColumn("node", F.monotonically_increasing_id()), "rows")
 
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc", "node")
-    texts = rows.groupBy("fingerprint", "weight", "buckets").agg(F.min(precedence).alias("first"))
+    texts = rows.groupBy("fingerprint", "buckets").agg(F.min(precedence).alias("first"))
     texts = materialize(texts.withColumn("node", F.col("first.node")), "texts")
 
     members = _bucket_members(texts)
@@ -100,12 +101,9 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     shingled = docs.join(materialize(candidates, "candidates"), "doc").dropDuplicates(["doc"])
     shingled = materialize(with_fields(shingled, shingles).select("node", "shingles"), "shingles")
 
-    least = similarity.threshold * _SLACK
-    stars = members.where(f"node <> pivot.node AND pivot.weight >= {least} * weight").selectExpr(
-        "node AS one", "pivot.node AS other"
-    )
-    classes = connected_components(_links(stars, shingled, similarity), "one", "other")
-    remaining = _prefix_filter(_unsettled(members, classes).join(shingled, "node"), least)
+    classes = connected_components(_links(_hubs(members), shingled, similarity), "one", "other")
+    unsettled = _unsettled(members, classes).join(shingled, "node")
+    remaining = _prefix_filter(unsettled, similarity.threshold * _SLACK)
     late_links = materialize(_links(remaining, shingled, similarity), "links")
     if not late_links.isEmpty():
         classes = connected_components(late_links.union(classes), "one", "other")
@@ -133,15 +131,14 @@ class _Shingler:
             places = (words[start + k : end - width + k + 1] for k in range(width))
             yield np.unique(_combined(places), return_counts=True)
 
-    def buckets(self, texts: pa.Array) -> tuple[list, list]:
-        """Each text's total weight, and one hash per band of its signature."""
+    def buckets(self, texts: pa.Array) -> list[list]:
+        """For each text one hash per band of its signature."""
         bands, band_size = self.similarity.bands, self.similarity.band_size
-        weights, buckets = [], []
+        buckets = []
         for shingles, counts in self._weighted_sets(texts):
             darts = signature(shingles, counts, bands * band_size) if len(counts) else shingles
-            weights.append(counts.sum())
             buckets.append(_combined(darts.reshape(band_size, -1)).view(np.int64))
-        return weights, buckets
+        return [buckets]
 
     def occurrences(self, texts: pa.Array) -> list[list]:
         """Each text as a plain set, in which every repeat of a shingle is a member of its own."""
@@ -158,12 +155,22 @@ def _combined(hashes) -> np.ndarray:
 
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
-    """The members of buckets with several, each with the bucket's ``size`` and its ``pivot``."""
-    members = texts.select("node", "weight", F.explode("buckets").alias("bucket"))
-    buckets = members.groupBy("bucket").agg(
-        F.count("*").alias("size"), F.min(F.struct("weight", "node")).alias("pivot")
+    """The members of buckets with several. A text's ``reach`` sums the sizes of its buckets."""
+    members = texts.select("node", F.explode("buckets").alias("bucket"))
+    sizes = as_lookup(members.groupBy("bucket").count().where("count > 1"))
+    reach = F.sum("count").over(Window.partitionBy("node")).alias("reach")
+    return materialize(members.join(sizes, "bucket").select("bucket", "node", reach), "members")
+
+
+def _hubs(members: DataFrame) -> DataFrame:
+    """Each text as ``one`` with the ``other`` of greatest reach that shares a bucket with it."""
+    pivots = members.groupBy("bucket").agg(F.max(F.struct("reach", "node")).alias("pivot"))
+    return (
+        members.join(as_lookup(pivots), "bucket")
+        .groupBy(F.col("node").alias("one"))
+        .agg(F.max("pivot")["node"].alias("other"))
+        .where("one <> other")
     )
-    return materialize(members.join(as_lookup(buckets.where("size > 1")), "bucket"), "members")
 
 
 def _links(pairs: DataFrame, shingled: DataFrame, similarity: Similarity) -> DataFrame:
@@ -183,8 +190,8 @@ def _with_class(nodes: DataFrame, classes: DataFrame) -> DataFrame:
 
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The texts of buckets that hold pairs which are neither checked nor in one class yet."""
-    members = _with_class(members.where("size > 2"), classes)
+    """The texts of buckets whose members are not all in one class yet."""
+    members = _with_class(members, classes)
     divided = members.groupBy("bucket").agg(F.expr("min(class) < max(class) AS divided"))
     unsettled = members.join(as_lookup(divided.where("divided")), "bucket", "left_semi")
     return materialize(unsettled.select("node", "class").distinct(), "unsettled")
@@ -194,31 +201,39 @@ def _prefix_filter(texts: DataFrame, least: float) -> DataFrame:
     """All pairs from different classes that can be ``least`` similar (Xiao et al., 2008).
 
     With shingles ordered from rare to common, two texts have no more in common than either has
-    ``left`` at their first common shingle. So texts meet on their rarest shingles only, and not on
-    a passage that many share. The largest class on a shingle is never paired with itself.
+    left at their first common shingle. That leaves ``room`` for partners up to some weight only.
+    So texts meet on their rarest shingles, and not on a passage that many share. A text without
+    room for a shingle's lightest text is not joined on it, nor is its largest class with itself.
     """
     shingles = texts.select(
         "node", "class", F.size("shingles").alias("weight"), F.explode("shingles").alias("shingle")
     )
     shared = as_lookup(shingles.groupBy("shingle").count().where("count > 1"))
-    common_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    left = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("count"), "shingle"))
     prefixes = (
         shingles.join(shared, "shingle")
-        .withColumn("left", F.row_number().over(common_first))
-        .where(f"left >= {least} * weight")
+        .withColumn("room", left * (1 + 1 / least) - F.col("weight"))
+        .where(F.col("room") >= least * F.col("weight"))
     )
-    prefixes = materialize(prefixes, "prefixes")
-    largest = (
+    prefixes = materialize(prefixes.drop("count"), "prefixes")
+    contested = (
         prefixes.groupBy("shingle", "class")
-        .count()
+        .agg(F.count("*").alias("texts"), F.min("weight").alias("weight"))
         .groupBy("shingle")
-        .agg(F.max(F.struct("count", "class"))["class"].alias("largest"))
+        .agg(
+            F.count("*").alias("classes"),
+            F.min("weight").alias("lightest"),
+            F.max(F.struct("texts", "class"))["class"].alias("largest"),
+        )
+        .where("classes > 1")
     )
-    outsiders = prefixes.join(as_lookup(largest), "shingle").where("class <> largest")
+    entries = prefixes.join(as_lookup(contested), "shingle").where("room >= lightest")
+    entries = materialize(entries, "entries")
     return (
-        outsiders.alias("a")
-        .join(prefixes.alias("b"), "shingle")
-        .where("b.class = a.largest OR a.class < b.class")
-        .where(f"least(a.left, b.left) >= {least / (1 + least)} * (a.weight + b.weight)")
+        entries.where("class <> largest")
+        .alias("a")
+        .join(entries.alias("b"), "shingle")
+        .where("b.class = b.largest OR a.class < b.class")
+        .where("a.room >= b.weight AND b.room >= a.weight")
         .selectExpr("a.node AS one", "b.node AS other")
     )
