@@ -16,12 +16,13 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import code_points, cut_bytes, in_slices, map_texts, offsets_of, ranges
 from tillhouse.llm.corpus import private_name, whole_text
 from tillhouse.llm.string_kernel import Landmarks, StringClassifier, SubsequenceKernel
+from tillhouse.operators.ordered import running_totals
 from tillhouse.sources.scratch import materialize
 
 # Longer words are read in windows of this many letters, which overlap by half.
@@ -85,13 +86,9 @@ def training_sample(
     )
     texts = docs.select("doc_id", whole_text().alias("text"))
     texts = texts.join(F.broadcast(toxic.union(clean)), "doc_id").select("text", "toxic").distinct()
-    by_text = Window.partitionBy("toxic").orderBy(F.xxhash64("text"))
-    return (
-        materialize(texts.where(F.octet_length("text") <= max_bytes), "labelled")
-        .withColumn("so_far", F.sum(F.octet_length("text")).over(by_text))
-        .where(F.col("so_far") <= max_bytes)
-        .drop("so_far")
-    )
+    texts = materialize(texts.where(F.octet_length("text") <= max_bytes), "labelled")
+    counted = running_totals(texts, ["toxic"], [F.xxhash64("text")], bytes="octet_length(text)")
+    return counted.where(F.col("running_bytes") <= max_bytes).select("text", "toxic")
 
 
 def train(
