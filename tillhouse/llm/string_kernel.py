@@ -14,7 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 
-from tillhouse.llm.batches import flat_bytes, scramble
+from tillhouse.llm.batches import flat_bytes, offsets_of, ranges, scramble
 
 _SLOT_BITS = 20
 _STRINGS_AT_ONCE = 512
@@ -88,25 +88,26 @@ class Landmarks:
     """Nyström coordinates: dot products in them are kernel values, projected on the landmarks."""
 
     def __init__(self, kernel: SubsequenceKernel, strings: pa.Array):
-        self.kernel = kernel
-        features = list(kernel.features(strings))
-        self._slots = np.unique(np.concatenate([slots.ravel() for _, slots, _ in features]))
-        # One row per subsequence of the landmarks, after a row of zeros for all others.
-        self._row_of = np.zeros(1 << _SLOT_BITS, np.int32)
-        self._row_of[self._slots] = np.arange(1, len(self._slots) + 1)
-        self._vectors = np.zeros((len(self._slots) + 1, len(strings)), np.float32)
-        for numbers, slots, weights in features:
-            np.add.at(self._vectors, (self._row_of[slots], numbers), weights[:, None])
+        self.kernel, self._count = kernel, len(strings)
+        features = (np.broadcast_arrays(n, s, w[:, None]) for n, s, w in kernel.features(strings))
+        owners, slots, weights = (np.concatenate(parts, axis=None) for parts in zip(*features))
+        # An inverted index: for each subsequence, the landmarks that have it and with what weight.
+        order = np.argsort(slots, kind="stable")
+        self._owners, self._slots, self._weights = owners[order], slots[order], weights[order]
+        self._starts = offsets_of(np.bincount(slots, minlength=1 << _SLOT_BITS))
         values, axes = np.linalg.eigh(self.kernel_values(strings).astype(float))
         usable = values > 1e-4
         self._whitening = (axes[:, usable] / np.sqrt(values[usable])).astype(np.float32)
 
     def kernel_values(self, strings: pa.Array) -> np.ndarray:
         """The kernel between each string and each landmark."""
-        values = np.empty((len(strings), self._vectors.shape[1]), np.float32)
+        values = np.empty((len(strings), self._count), np.float32)
         for numbers, slots, weights in self.kernel.features(strings):
-            for number, rows in zip(numbers, self._row_of[slots.T]):
-                values[number] = weights @ self._vectors[rows]
+            for number, own in zip(numbers, slots.T):
+                holders = self._starts[own + 1] - self._starts[own]
+                entries = ranges(self._starts[own], holders)
+                products = np.repeat(weights, holders) * self._weights[entries]
+                values[number] = np.bincount(self._owners[entries], products, self._count)
         return values
 
     def coordinates(self, strings: pa.Array) -> np.ndarray:
@@ -115,8 +116,10 @@ class Landmarks:
     def fit(self, points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> StringClassifier:
         """The machine for points in these coordinates, labelled 1 or -1."""
         plane = _least_squared_hinge(points, signs, costs)
-        weights = self._vectors[1:] @ (self._whitening @ plane[:-1].astype(np.float32))
-        return StringClassifier(self.kernel, self._slots, weights, float(plane[-1]))
+        per_landmark = self._whitening @ plane[:-1].astype(np.float32)
+        slots, firsts = np.unique(self._slots, return_index=True)
+        weights = np.add.reduceat(self._weights * per_landmark[self._owners], firsts)
+        return StringClassifier(self.kernel, slots, weights, float(plane[-1]))
 
 
 def _least_squared_hinge(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:

@@ -161,12 +161,12 @@ class _Bags:
 
     @classmethod
     def of(cls, texts: pa.Array) -> "_Bags":
-        words, counts = [pa.array([], pa.large_binary())], []
+        words, counts = [pa.array([], pa.large_binary()).dictionary_encode()], []
         for part in in_slices(texts, 1 << 18):
             found, per_text = _words_of(part)
-            words.append(found)
+            words.append(found.dictionary_encode())
             counts.extend(per_text)
-        encoded = pa.concat_arrays(words).dictionary_encode()
+        encoded = pa.concat_arrays(words)
         numbers = encoded.indices.to_numpy()
         return cls(encoded.dictionary, [numbers[a:b] for a, b in pairwise(offsets_of(counts))])
 
