@@ -178,10 +178,13 @@ class _Bags:
         return counts
 
     def best_words(self, merit: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-        """The few words of each chosen text that have the most merit, if they have any."""
-        bags = (np.unique(self.numbers[text]) for text in np.flatnonzero(chosen))
-        best = (bag[_highest(merit[bag], _SUSPECTS_PER_TEXT)] for bag in bags)
-        return np.array([word for words in best for word in words], int)
+        """The few words of each chosen text that have merit, and not far less than its best."""
+        found = []
+        for text in np.flatnonzero(chosen):
+            bag = np.unique(self.numbers[text])
+            best = bag[_highest(merit[bag], _SUSPECTS_PER_TEXT)]
+            found.extend(best[merit[best] >= merit[best[:1]] / 4])
+        return np.array(found, int)
 
     def worst_margins(self, margins: np.ndarray) -> np.ndarray:
         """Per text the highest margins, held between -1 and 1, and a constant."""
