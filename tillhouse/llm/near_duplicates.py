@@ -103,8 +103,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
     classes = connected_components(_links(_hubs(members), shingled, similarity), "one", "other")
     unsettled = _unsettled(members, classes).join(shingled, "node")
-    remaining = _prefix_filter(unsettled, similarity.threshold * _SLACK)
-    late_links = materialize(_links(remaining, shingled, similarity), "links")
+    entries = _prefix_entries(unsettled, similarity.threshold * _SLACK)
+    late_links = materialize(_links_between_classes(entries, shingled, similarity), "links")
     if not late_links.isEmpty():
         classes = connected_components(late_links.union(classes), "one", "other")
 
@@ -181,7 +181,7 @@ def _links(pairs: DataFrame, shingled: DataFrame, similarity: Similarity) -> Dat
         .join(shingled.toDF("other", "those"), "other")
         .withColumn("common", F.size(F.array_intersect("these", "those")))
         .where(F.expr("common / (size(these) + size(those) - common)") >= similarity.threshold)
-        .select("one", "other")
+        .select(pairs.columns)
     )
 
 
@@ -197,13 +197,13 @@ def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     return materialize(unsettled.select("node", "class").distinct(), "unsettled")
 
 
-def _prefix_filter(texts: DataFrame, least: float) -> DataFrame:
-    """All pairs from different classes that can be ``least`` similar (Xiao et al., 2008).
+def _prefix_entries(texts: DataFrame, least: float) -> DataFrame:
+    """The shingles on which ``least`` similar texts of different classes meet (Xiao et al., 2008).
 
     With shingles ordered from rare to common, two texts have no more in common than either has
     left at their first common shingle. That leaves ``room`` for partners up to some weight only.
     So texts meet on their rarest shingles, and not on a passage that many share. A text without
-    room for a shingle's lightest text is not joined on it, nor is its largest class with itself.
+    room for a shingle's lightest text is left out there.
     """
     shingles = texts.select(
         "node", "class", F.size("shingles").alias("weight"), F.explode("shingles").alias("shingle")
@@ -218,22 +218,44 @@ def _prefix_filter(texts: DataFrame, least: float) -> DataFrame:
     prefixes = materialize(prefixes.drop("count"), "prefixes")
     contested = (
         prefixes.groupBy("shingle", "class")
-        .agg(F.count("*").alias("texts"), F.min("weight").alias("weight"))
+        .agg(
+            F.count("*").alias("texts"),
+            F.min("weight").alias("weight"),
+            F.max(F.struct("room", "node"))["node"].alias("roomiest"),
+        )
         .groupBy("shingle")
         .agg(
             F.count("*").alias("classes"),
             F.min("weight").alias("lightest"),
-            F.max(F.struct("texts", "class"))["class"].alias("largest"),
+            F.max(F.struct("texts", "class", "roomiest")).alias("largest"),
         )
         .where("classes > 1")
     )
     entries = prefixes.join(as_lookup(contested), "shingle").where("room >= lightest")
-    entries = materialize(entries, "entries")
-    return (
-        entries.where("class <> largest")
+    return materialize(entries, "entries")
+
+
+def _links_between_classes(
+    entries: DataFrame, shingled: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Links that join all classes between which there is any, among texts that meet on a shingle.
+
+    One link to a shingle's largest class is enough, so other texts first try its likeliest member.
+    Only those that stay outside it are paired with the rest, and it is never paired with itself.
+    """
+    outside = F.col("class") != F.col("largest.class")
+    tries = entries.where(outside).selectExpr(
+        "node AS one", "largest.roomiest AS other", "class", "largest.class AS joined"
+    )
+    bridges = _links(tries, shingled, similarity).groupBy("class").agg(F.min("joined").alias("to"))
+    bridges = materialize(bridges, "bridges")
+    entries = entries.join(bridges, "class", "left").withColumn("class", F.coalesce("to", "class"))
+    pairs = (
+        entries.where(outside)
         .alias("a")
         .join(entries.alias("b"), "shingle")
-        .where("b.class = b.largest OR a.class < b.class")
+        .where("b.class = b.largest.class OR a.class < b.class")
         .where("a.room >= b.weight AND b.room >= a.weight")
         .selectExpr("a.node AS one", "b.node AS other")
     )
+    return _links(pairs, shingled, similarity).union(bridges)
