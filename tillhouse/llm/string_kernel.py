@@ -18,6 +18,7 @@ from tillhouse.llm.batches import flat_bytes, offsets_of, ranges, scramble
 
 _SLOT_BITS = 20
 _STRINGS_AT_ONCE = 512
+_POINTS_AT_ONCE = 2048
 _START, _END = 1, 2
 
 
@@ -111,7 +112,11 @@ class Landmarks:
         return values
 
     def coordinates(self, strings: pa.Array) -> np.ndarray:
-        return self.kernel_values(strings) @ self._whitening
+        points = np.empty((len(strings), self._whitening.shape[1]), np.float32)
+        for first in range(0, len(strings), _POINTS_AT_ONCE):
+            part = slice(first, first + _POINTS_AT_ONCE)
+            points[part] = self.kernel_values(strings[part]) @ self._whitening
+        return points
 
     def fit(self, points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> StringClassifier:
         """The machine for points in these coordinates, labelled 1 or -1."""
@@ -124,21 +129,23 @@ class Landmarks:
 
 def _least_squared_hinge(points: np.ndarray, signs: np.ndarray, costs: np.ndarray) -> np.ndarray:
     """The normal and bias of a linear support vector machine, by Newton steps in the primal."""
-    signed = np.pad(points, ((0, 0), (0, 1)), constant_values=1)
-    signed *= signs[:, None]
 
     def slack(plane: np.ndarray) -> np.ndarray:
-        return np.maximum(1 - signed @ plane.astype(np.float32), 0)
+        return np.maximum(1 - signs * (points @ plane[:-1].astype(np.float32) + plane[-1]), 0)
 
     def loss(plane: np.ndarray) -> float:
         return plane @ plane + costs @ slack(plane) ** 2
 
     plane = np.append(np.zeros(points.shape[1]), -1.0)
     while True:
-        inside = slack(plane) > 0
-        roots = np.sqrt(costs[inside], dtype=np.float32)
-        scaled = signed[inside] * roots[:, None]
-        step = np.linalg.solve(np.eye(len(plane)) + scaled.T @ scaled, scaled.T @ roots) - plane
+        inside = np.flatnonzero(slack(plane))
+        curvature, pull = np.eye(len(plane)), np.zeros(len(plane))
+        for rows in np.array_split(inside, len(inside) // _POINTS_AT_ONCE + 1):
+            roots = np.sqrt(costs[rows], dtype=np.float32)
+            scaled = np.pad(points[rows], ((0, 0), (0, 1)), constant_values=1) * roots[:, None]
+            curvature += scaled.T @ scaled
+            pull += scaled.T @ (roots * signs[rows]).astype(np.float32)
+        step = np.linalg.solve(curvature, pull) - plane
         before = loss(plane)
         plane = min((plane + step / 2**halvings for halvings in range(10)), key=loss)
         if loss(plane) > before * (1 - 1e-4):

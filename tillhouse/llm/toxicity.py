@@ -9,7 +9,7 @@ The kernel tolerates inserted and missing letters. Words that are broken up by s
 as in ``i.di.ot`` or ``i d i o t``, are also read in one piece.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -48,7 +48,7 @@ class ToxicityModel:
     curve: np.ndarray
 
     def scores(self, texts: pa.Array) -> np.ndarray:
-        bags = _Bags.of(texts)
+        bags = _Bags.of([texts])
         return _logistic(bags.worst_margins(self.words.margins(bags.words)) @ self.curve)
 
 
@@ -105,8 +105,9 @@ def train(
     """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = list(batches)
-        if held and (model := _fit(pa.Table.from_batches(held), landmarks, cost, kernel)):
+        bags, toxic = _labelled_bags(batches)
+        pa.default_memory_pool().release_unused()
+        if model := _fit(bags, toxic, landmarks, cost, kernel):
             parts = (model.words.slots, model.words.weights, model.words.bias, model.curve)
             yield pa.record_batch([[part] for part in parts], ["slots", "weights", "bias", "curve"])
 
@@ -114,16 +115,27 @@ def train(
         whole_text().alias("text"), F.col("toxic").cast("boolean")
     )
     schema = "slots ARRAY<INT>, weights ARRAY<FLOAT>, bias DOUBLE, curve ARRAY<DOUBLE>"
-    slots, weights, bias, curve = rows.repartition(1).mapInArrow(fit, schema).first() or _UNTRAINED
+    in_order = rows.repartition(1).sortWithinPartitions("toxic", "text")
+    slots, weights, bias, curve = in_order.mapInArrow(fit, schema).first() or _UNTRAINED
     words = StringClassifier(kernel, np.array(slots, np.int32), np.array(weights, np.float32), bias)
     return ToxicityModel(words, np.array(curve))
 
 
+def _labelled_bags(batches: Iterator[pa.RecordBatch]) -> tuple["_Bags", np.ndarray]:
+    """The words and the labels of a sample. Its texts are let go as soon as they are read."""
+    toxic = []
+
+    def texts() -> Iterator[pa.Array]:
+        for batch in batches:
+            toxic.extend(batch["toxic"].to_pylist())
+            yield batch["text"]
+
+    return _Bags.of(texts()), np.array(toxic, bool)
+
+
 def _fit(
-    sample: pa.Table, landmarks: int, cost: float, kernel: SubsequenceKernel
+    bags: "_Bags", toxic: np.ndarray, landmarks: int, cost: float, kernel: SubsequenceKernel
 ) -> ToxicityModel | None:
-    sample = sample.sort_by([("toxic", "ascending"), ("text", "ascending")])
-    bags, toxic = _Bags.of(sample["text"].combine_chunks()), sample["toxic"].to_numpy()
     in_toxic, in_clean = bags.text_counts(toxic), bags.text_counts(~toxic)
     evidence = _evidence(bags.words, in_toxic, in_clean)
     votes = np.bincount(bags.best_words(evidence, toxic), minlength=len(bags.words))
@@ -160,9 +172,9 @@ class _Bags:
     numbers: list[np.ndarray]
 
     @classmethod
-    def of(cls, texts: pa.Array) -> "_Bags":
+    def of(cls, batches: Iterable[pa.Array]) -> "_Bags":
         words, counts = [pa.array([], pa.large_binary()).dictionary_encode()], []
-        for part in in_slices(texts, 1 << 18):
+        for part in (part for texts in batches for part in in_slices(texts, 1 << 18)):
             found, per_text = _words_of(part)
             words.append(found.dictionary_encode())
             counts.extend(per_text)
