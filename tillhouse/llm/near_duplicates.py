@@ -37,6 +37,7 @@ from tillhouse.sources.scratch import materialize
 
 # Filters before the exact check are this much more lenient, so that rounding loses no tie.
 _SLACK = 1 - 1e-9
+_PARITY_WORDS = 16
 
 
 @dataclass(frozen=True)
@@ -97,9 +98,10 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
 
     members = _bucket_members(texts)
     candidates = texts.join(members, "node", "left_semi").select("node", "first.doc")
-    shingles = map_texts(F.col("text"), shingler.occurrences, "shingles ARRAY<BIGINT>")
+    columns = "shingles ARRAY<BIGINT>, parities ARRAY<BIGINT>"
+    shingles = map_texts(F.col("text"), shingler.occurrences, columns)
     shingled = docs.join(materialize(candidates, "candidates"), "doc").dropDuplicates(["doc"])
-    shingled = materialize(with_fields(shingled, shingles).select("node", "shingles"), "shingles")
+    shingled = materialize(with_fields(shingled, shingles).drop("doc_id", "doc", "text"), "shingles")
 
     classes = connected_components(_links(_hubs(members), shingled, similarity), "one", "other")
     unsettled = _unsettled(members, classes).join(shingled, "node")
@@ -141,9 +143,15 @@ class _Shingler:
         return [buckets]
 
     def occurrences(self, texts: pa.Array) -> list[list]:
-        """Each text as a plain set, in which every repeat of a shingle is a member of its own."""
-        sets = self._weighted_sets(texts)
-        return [[ranges(shingles.view(np.int64), counts) for shingles, counts in sets]]
+        """Each text as a plain set, in which every repeat of a shingle is a member of its own.
+
+        Members are also dealt into bins, with one bit per bin for an odd count. Two sets differ in
+        at least as many members as such bits (Sandes et al., 2020).
+        """
+        sets = [ranges(found.view(np.int64), counts) for found, counts in self._weighted_sets(texts)]
+        bins = 64 * _PARITY_WORDS
+        counted = (np.bincount(members % bins, minlength=bins) for members in sets)
+        return [sets, [np.packbits(counts & 1).view(np.int64) for counts in counted]]
 
 
 def _combined(hashes) -> np.ndarray:
@@ -175,6 +183,7 @@ def _hubs(members: DataFrame) -> DataFrame:
 
 def _links(pairs: DataFrame, shingled: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of ``one`` and ``other`` that reach the threshold."""
+    shingled = shingled.select("node", "shingles")
     return (
         pairs.distinct()
         .join(shingled.toDF("one", "these"), "one")
@@ -250,12 +259,16 @@ def _links_between_classes(
     bridges = _links(tries, shingled, similarity).groupBy("class").agg(F.min("joined").alias("to"))
     bridges = materialize(bridges, "bridges")
     entries = entries.join(bridges, "class", "left").withColumn("class", F.coalesce("to", "class"))
+    entries = entries.join(shingled.select("node", "parities"), "node")
+    apart = " + ".join(f"bit_count(a.parities[{i}] ^ b.parities[{i}])" for i in range(_PARITY_WORDS))
+    at_best = F.expr(f"2 / (1 + ({apart}) / (a.weight + b.weight)) - 1")
     pairs = (
         entries.where(outside)
         .alias("a")
         .join(entries.alias("b"), "shingle")
         .where("b.class = b.largest.class OR a.class < b.class")
         .where("a.room >= b.weight AND b.room >= a.weight")
+        .where(at_best >= similarity.threshold * _SLACK)
         .selectExpr("a.node AS one", "b.node AS other")
     )
     return _links(pairs, shingled, similarity).union(bridges)
