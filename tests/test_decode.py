@@ -75,6 +75,13 @@ def test_a_long_body_is_decoded_whole(spark):
     assert decode(spark, [body]) == {body: ("salvaged", False, "array", 50, page)}
 
 
+def test_an_envelope_of_25_million_characters_is_opened(spark):
+    page = """concat('[', repeat('1234567890123456789012345,', 1000000), '1]')"""
+    bodies = spark.sql(f"""SELECT concat('{{"data":{{"content":"', {page}, '"}}}}') AS body""")
+    found = decode_bodies(bodies).select("route", "unwrapped", "element_count").first()
+    assert found == ("plain", True, 1_000_001)
+
+
 FRAGMENTS = [*'[]{},: \n"', '"a"', "1", "[1]", '{"a":1}', "null", "x"]
 FRAGMENTS += ["Markdown Content:\n", '{"data":{"content":"', '"}}', "\u2003"]
 

@@ -58,5 +58,5 @@ def test_top_lists_are_cut_before_the_shuffle(spread_out, small_dir, capsys):
 def test_fetching_parses_in_the_jvm_and_once_per_route(spark, small_dir, capsys):
     shop = Shop.in_folder(spark, small_dir)
     plan = plan_of(api.fetch(shop.api_requests, api.RecordedSource(shop.api_responses)), capsys)
-    assert plan.count("parseJson") == 3
+    assert plan.count("from_json") == 3
     assert "Python" not in plan

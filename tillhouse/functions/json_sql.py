@@ -2,12 +2,46 @@
 
 These functions take and return SQL text, so that they nest inside each other and inside the
 lambdas of array functions.
+
+Spark's parsers round a number with an exponent or many digits to a double. ``mark_long_numbers``
+therefore passes such numbers through them as marked strings, which the other functions here treat
+as the numbers that they were.
 """
 
 _NUMBER = r"r'^-?(0|[1-9]\d*)(\.\d+)?([eE][+-]?\d+)?\z'"
 _INTEGER = r"r'^-?(0|[1-9]\d*)\z'"
 _ZERO = r"r'^-?0(\.0+)?([eE][+-]?\d+)?\z'"
 
+# A Unicode noncharacter, which is set aside for a program's own use.
+_MARK = "﷐"
+_STRING_OR_SIGNS = r'"(?:[^"\\]++|\\.)*+"|[^"\d-]++'
+_SHORT_NUMBER = r"-?[\d.]{1,15}+(?![\d.eE])"
+_ANY_NUMBER = r"[-+.\deE]++"
+
+_STANDARD_JSON = f"""map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+                         'maxStringLen', '{2**31 - 1}')"""
+
+
+def parse(text: str, data_type: str = "VARIANT") -> str:
+    """The standard JSON value that a text begins with, whatever the length of its strings."""
+    return f"from_json({text}, '{data_type}', {_STANDARD_JSON})"
+
+
+def mark_long_numbers(text: str) -> str:
+    """Valid JSON in which each number that a double might not hold is a marked string."""
+    up_to_next = rf"\G((?:{_STRING_OR_SIGNS}|{_SHORT_NUMBER})*+)({_ANY_NUMBER})"
+    return f"""regexp_replace({text}, r'{up_to_next}', '$1"{_MARK}$2"')"""
+
+
+def unmarked(text: str) -> str:
+    """JSON text, or the content of a string, with marked numbers spelled as they were sent."""
+    marked = rf'"{_MARK}({_ANY_NUMBER})"|^{_MARK}(?={_ANY_NUMBER}\z)'
+    return f"IF(contains({text}, '{_MARK}'), regexp_replace({text}, r'{marked}', '$1'), {text})"
+
+
+def _bare(number: str) -> str:
+    return f"trim(LEADING '{_MARK}' FROM {number})"
+
 
 def parse_strictly(text: str) -> str:
     """A variant if the text is exactly one standard JSON value, else null.
@@ -15,8 +49,9 @@ def parse_strictly(text: str) -> str:
     Spark's parsers stop at the end of the first value and ignore what follows. So the text is
     parsed once between square brackets and once between braces: no trailing text closes both.
     """
+    in_braces = parse(f"""concat('{{"value":', {text}, '}}')""")
     return f"""CASE WHEN json_array_length(concat('[', {text}, ']')) = 1
-        THEN variant_get(try_parse_json(concat('{{"value":', {text}, '}}')), '$.value') END"""
+        THEN variant_get({in_braces}, '$.value') END"""
 
 
 def trim_space(text: str) -> str:
@@ -30,15 +65,16 @@ def type_name(value: str) -> str:
         WHEN try_cast({value} AS STRUCT<any_field: VARIANT>) IS NOT NULL THEN 'object'
         WHEN try_cast({value} AS ARRAY<VARIANT>) IS NOT NULL THEN 'array'
         ELSE CASE schema_of_variant({value})
-            WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null'
-            ELSE 'number' END
+            WHEN 'STRING' THEN IF(startswith(STRING({value}), '{_MARK}'), 'number', 'string')
+            WHEN 'BOOLEAN' THEN 'boolean' WHEN 'VOID' THEN 'null' ELSE 'number' END
         END"""
 
 
 def is_empty(value: str) -> str:
     """Whether a variant is missing or holds null, false, 0, "", [] or {}."""
-    return f"""coalesce(to_json({value}), 'null')
-        IN ('null', 'false', '0', '0.0', '-0.0', '""', '[]', '{{}}')"""
+    text = f"coalesce(to_json({value}), 'null')"
+    is_zero = f"{unmarked(text)} RLIKE {_ZERO}"
+    return f"""({text} IN ('null', 'false', '""', '[]', '{{}}') OR {is_zero})"""
 
 
 def to_text(value: str) -> str:
@@ -49,7 +85,7 @@ def to_text(value: str) -> str:
     text = f"CAST({value} AS STRING)"
     lost_fraction = f"""schema_of_variant({value}) LIKE 'DECIMAL%,0)'
                         AND try_cast({value} AS BIGINT) IS NOT NULL"""
-    return f"IF({lost_fraction}, concat({text}, '.0'), {text})"
+    return f"IF({lost_fraction}, concat({text}, '.0'), {unmarked(text)})"
 
 
 def _approximately(text: str) -> str:
@@ -58,12 +94,12 @@ def _approximately(text: str) -> str:
 
 def to_double(value: str) -> str:
     """The value of a variant that is a number or a string spelling a JSON number, else null."""
-    spelled = _approximately(f"CAST({value} AS STRING)")
-    return f"IF(schema_of_variant({value}) = 'DOUBLE', CAST({value} AS DOUBLE), {spelled})"
+    return _approximately(_bare(f"CAST({value} AS STRING)"))
 
 
 def to_whole(text: str, integer_type: str) -> str:
     """The JSON number that a text spells if it is whole, as 2.0 is, and fits; else null."""
+    text = _bare(text)
     exact = f"try_cast({text} AS DECIMAL(38,19))"
     digits = f"length(btrim(regexp_replace({text}, '[-.]|[eE].*', ''), '0'))"
     return f"""CASE
@@ -80,6 +116,7 @@ def to_decimal(text: str, decimal_type: str) -> str:
     The magnitude is tested as a double first, so that an exponent such as that of
     1e-999999999 never reaches the arbitrary-precision cast.
     """
+    text = _bare(text)
     magnitude = f"abs({_approximately(text)})"
     return f"""CASE WHEN {magnitude} < 1e-39 THEN CAST(0 AS {decimal_type})
                     WHEN {magnitude} < 1e39 THEN try_cast({text} AS {decimal_type}) END"""

@@ -77,7 +77,7 @@ def schema_drift(payloads: DataFrame) -> DataFrame:
         )
         passes.append(materialize(counted, "fields"))
         unopened = passes[-1].where("inside IS NOT NULL").drop("json_type")
-        unopened = unopened.withColumn("inside", F.parse_json("inside"))
+        unopened = unopened.withColumn("inside", F.expr(json_sql.parse("inside")))
     return (
         reduce(DataFrame.unionByName, passes)
         .where("json_type IS NOT NULL")
