@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter, defaultdict
+from datetime import date
 from fractions import Fraction
 from itertools import combinations, pairwise
 from random import Random
@@ -10,12 +11,15 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, frame, read_dicts, rows_of, sales_lines
+from tests.support import assert_same_rows, at, frame, read_dicts, rows_of, sales_lines
+from tillhouse import schemas
+from tillhouse.models.recommendations import product_recommendations
 from tillhouse.operators import overlap
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.pagerank import group_pagerank
 from tillhouse.plans import reports
+from tillhouse.sources.tables import Shop
 
 
 @pytest.fixture(scope="module")
@@ -87,6 +91,24 @@ def test_a_giant_group_is_never_paired_up(spark):
     assert rows_of(partners) == [(99_999, 100_000)]
 
 
+def test_overlapping_bulk_orders_of_sparse_ids_are_never_paired_up(spark):
+    """Five carts of 20,000 products each hold two billion pairs. Each starts 5,000 further on."""
+    lines = spark.range(100_000).selectExpr(
+        "id DIV 20000 AS cart_id",
+        "(id DIV 20000 * 5000 + id % 20000) * 1000 AS product_id",
+        "1 AS quantity",
+    )
+    shop = Shop.of(
+        cart_items=lines,
+        carts=frame(spark, schemas.CARTS, [(n, n, at("2024-01-01")) for n in range(5)]),
+        products=frame(spark, schemas.PRODUCTS, [(n * 1000,) for n in range(40_000)]),
+    )
+    counts = overlap.partner_counts(overlap.memberships(lines, "cart_id", "product_id"))
+    expected = [(partners - 1, 10_000) for partners in (20_000, 25_000, 30_000, 35_000)]
+    assert_same_rows(counts.groupBy("partners").count(), expected)
+    assert product_recommendations(shop, date(2025, 1, 1)).count() == 5 * 10
+
+
 def test_pagerank_of_a_network_that_mixes_slowly(spark):
     chain = [set(pair) for pair in pairwise(range(6))]
     network = chain + [{0, 1}] * 40 + [{10, 11}, {10, 12}, {13}, set(range(20, 29)), {20, 5}]

@@ -18,6 +18,8 @@ MIN_SHARED_CARTS = 3
 MIN_AFFINITY = 0.06
 # Added to a product's carts, so that a few lucky carts of a rare product count for less.
 SHRINKAGE = 5
+# A cart counts in full with up to so many other products, and less in proportion beyond that.
+ORDINARY_CART = 12
 # Affinities are added up as whole points, so that the order of adding cannot break a tie.
 _POINTS = 10**9
 
@@ -84,11 +86,39 @@ def _best_sellers(owned: DataFrame, popularity: DataFrame, limit: int) -> DataFr
 
 
 def _companions(history: DataFrame) -> DataFrame:
-    members = overlap.memberships(history, "cart_id", "product_id")
-    both_ways = f"""stack(2, item_a, item_b, shared / (groups_a + {SHRINKAGE}),
-                             item_b, item_a, shared / (groups_b + {SHRINKAGE}))"""
+    """Each product's companions, of which it can have at most ``ORDINARY_CART / MIN_AFFINITY``.
+
+    A *bulk* cart counts for less than ``MIN_AFFINITY``, so any number of them alone make no
+    companion. They are therefore never paired up, only looked up for pairs that can still qualify.
+    """
+    members = overlap.memberships(history, "cart_id", "product_id").withColumn(
+        "points", F.expr(f"{_POINTS}L * {ORDINARY_CART} DIV greatest(group_size - 1, {ORDINARY_CART})")
+    )
+    is_bulk = F.col("points") < MIN_AFFINITY * _POINTS
+    products = members.groupBy("item").agg(
+        (F.count("*") + SHRINKAGE).alias("carts"),
+        F.sum(F.when(is_bulk, F.col("points")).otherwise(0)).alias("bulk_points"),
+    )
+    needed = F.greatest(F.lit(MIN_SHARED_CARTS), F.col("carts") * MIN_AFFINITY) * _POINTS
+    ordinary, bulk = members.where(~is_bulk), members.where(is_bulk)
+    candidates = materialize(
+        ordinary.join(ordinary.selectExpr("group_id", "item AS companion"), "group_id")
+        .where("item <> companion")
+        .groupBy("item", "companion")
+        .agg(F.sum("points").alias("met"))
+        .join(as_lookup(products), "item")
+        .where(F.col("met") + F.col("bulk_points") >= needed),
+        "companions",
+    )
+    looked_up = (
+        candidates.join(bulk, "item")
+        .join(bulk.selectExpr("group_id", "item AS companion"), ["group_id", "companion"], "semi")
+        .groupBy("item", "companion")
+        .agg(F.sum("points").alias("found"))
+    )
     return (
-        overlap.overlapping_pairs(members, min_shared=MIN_SHARED_CARTS)
-        .selectExpr(f"{both_ways} AS (product_id, companion, affinity)")
-        .where(f"affinity >= {MIN_AFFINITY}")
+        candidates.join(looked_up, ["item", "companion"], "left")
+        .withColumn("shared", F.col("met") + F.zeroifnull("found"))
+        .where(F.col("shared") >= needed)
+        .selectExpr("item AS product_id", "companion", f"shared / carts / {_POINTS} AS affinity")
     )

@@ -11,6 +11,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.ordered import running_totals
 from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 
@@ -116,31 +117,36 @@ def _cutoffs(members: DataFrame, least_overlap: str, hold_above: int) -> DataFra
 def partner_counts(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """The exact number of ``partners``, other items in a common group, of each item with any.
 
-    Groups are united as bitmaps of 64 item ids per word. An item's largest group, if it is not
-    small, is counted by its size and only masked out of the others.
+    Items are numbered without gaps, and groups are united as bitmaps of 64 items per word. Items
+    with the same large groups are of one ``kind``, known by a 128-bit fingerprint. Those groups
+    are united once per kind, and only masked out of each item's small ones.
     """
-    linked = members.where("group_size > 1")
-    words = linked.groupBy("group_id", "group_size", F.expr("shiftright(item, 6) AS word")).agg(
-        F.expr("bit_or(shiftleft(1L, CAST(item & 63 AS INT))) AS bits")
-    )
-    largest = (
-        linked.where(f"group_size > {small_group}")
-        .groupBy("item")
-        .agg(F.max(F.struct("group_size", "group_id")).alias("largest"))
-        .select("item", "largest.*")
-    )
-    masks = words.where(f"group_size > {small_group}").withColumnRenamed("bits", "mask")
-    others = linked.join(largest, ["item", "group_id"], "left_anti")
-    elsewhere = (
-        _join_in_tiles(words, others, "item", small_group)
-        .groupBy("item", "word")
-        .agg(F.bit_or("bits").alias("bits"))
-        .join(as_lookup(largest), "item", "left")
-        .join(masks, ["group_id", "word"], "left")
-        .selectExpr("item", "bit_count(bits & ~ifnull(mask, 0)) AS reached")
-    )
+    linked, is_large = members.where("group_size > 1"), f"group_size > {small_group}"
+    halves = (f"bit_xor(IF({is_large}, xxhash64({n}, group_id), 0)) AS half_{n}" for n in (1, 2))
+    kinds = linked.groupBy("item").agg(F.expr(f"struct({', '.join(halves)}) AS kind"))
+    numbered = running_totals(kinds, [], ["kind", "item"], place="1")
+    items = materialize(numbered.selectExpr("item", "kind", "running_place AS place"), "items")
+    linked = linked.join(items, "item")
+
+    def united(rows: DataFrame, owners: DataFrame, by: str) -> DataFrame:
+        words = rows.groupBy("group_id", "group_size", F.expr("place DIV 64 AS word")).agg(
+            F.expr("bit_or(shiftleft(1L, INT(place % 64))) AS bits")
+        )
+        met = _join_in_tiles(words, owners, by, small_group)
+        return met.groupBy(*{by, "kind"}, "word").agg(F.bit_or("bits").alias("bits"))
+
+    large, small = linked.where(is_large).drop("group_size"), linked.where(f"NOT {is_large}")
+    owners = large.select("group_id", "kind").distinct()
+    # A large group's work is shared out by how many kinds it holds, not by how many items.
+    sizes = as_lookup(owners.groupBy("group_id").agg(F.count("*").alias("group_size")))
+    masks = united(large.join(sizes, "group_id"), owners.join(sizes, "group_id"), "kind")
+    masks = materialize(masks.withColumnRenamed("bits", "mask"), "masks")
+    in_large = masks.groupBy("kind").agg(F.expr("sum(bit_count(mask)) AS reached"))
     return (
-        elsewhere.unionByName(largest.selectExpr("item", "group_size AS reached"))
+        united(small, small, "item")
+        .join(masks, ["kind", "word"], "left")
+        .selectExpr("item", "bit_count(bits & ~ifnull(mask, 0)) AS reached")
+        .unionByName(items.join(as_lookup(in_large), "kind").select("item", "reached"))
         .groupBy("item")
         .agg(F.expr("sum(reached) - 1 AS partners"))
     )
