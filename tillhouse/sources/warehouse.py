@@ -21,19 +21,23 @@ from pyspark.sql import functions as F
 from tillhouse import schemas
 from tillhouse.operators import merge
 from tillhouse.session import prepare, run_together
+from tillhouse.sources.catalog import show_commit
 from tillhouse.sources.files import Folder
 
 # Reading a table gets slower with each of its folders, and much slower with each change set.
 MAX_CHANGE_SETS = 16
 MAX_FOLDERS = 512
 
+_SHOWN_IN = "shown_in."
+
 
 @dataclass
 class StoredTable:
     """A table's layout, the folders of its rows and those of changes not yet merged into them.
 
     A change replaces the row with its ``key``, or all such rows if the key is not unique.
-    ``version`` is that of the last commit that wrote to the table.
+    ``version`` is that of the last commit that wrote to the table. Compaction keeps the rows in the
+    order of ``sorted_by``, so that a filter on that column skips most of them.
     """
 
     schema: str
@@ -42,6 +46,7 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     version: int = 0
+    sorted_by: str | None = None
 
     @property
     def is_due_for_compaction(self) -> bool:
@@ -56,7 +61,7 @@ class Edits:
     """
 
     replace: dict[str, DataFrame | str] = field(default_factory=dict)
-    append: dict[str, DataFrame | str] = field(default_factory=dict)
+    append: dict[str, DataFrame | str | list[str]] = field(default_factory=dict)
     merge: dict[str, DataFrame | str] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     log: list[dict] = field(default_factory=list)
@@ -139,7 +144,8 @@ class Warehouse:
             for name in edits.replace:
                 tables[name].folders, tables[name].changes = [folders["replace", name]], []
             for name in edits.append:
-                tables[name].folders.append(folders["append", name])
+                added = folders["append", name]
+                tables[name].folders += [added] if isinstance(added, str) else added
             for name in edits.merge:
                 tables[name].changes.append(folders["merge", name])
             for _, name in folders:
@@ -147,6 +153,16 @@ class Warehouse:
             progress = self.progress | edits.progress
             _publish(self._commits, self.version + 1, tables, progress, edits.log)
             self._move_to(self.version + 1, tables, progress)
+            if any(name in schemas.SHOP_TABLES for _, name in folders):
+                for key in (key for key in progress if key.startswith(_SHOWN_IN)):
+                    show_commit(self.spark, key.removeprefix(_SHOWN_IN), tables)
+
+    def show_in(self, namespace: str) -> None:
+        """Keep the shop tables current in a catalog namespace, whichever job commits to them."""
+        with self._committing:
+            show_commit(self.spark, namespace, self.tables)
+            if _SHOWN_IN + namespace not in self.progress:
+                self.commit(Edits(progress={_SHOWN_IN + namespace: self.version}))
 
     def _folders_of(self, edits: Edits) -> dict[tuple[str, str], str]:
         given = {
@@ -163,10 +179,14 @@ class Warehouse:
 
     def compact(self, names: Iterable[str]) -> None:
         """Rewrite each named table as one folder of this warehouse, unless it already is one."""
-        scattered = {name: self.read(name) for name in names if not self._is_compact(name)}
+        scattered = {name: self._in_order(name) for name in names if not self._is_compact(name)}
         if scattered:
             self.commit(Edits(replace=scattered))
 
+    def _in_order(self, name: str) -> DataFrame:
+        rows, column = self.read(name), self.tables[name].sorted_by
+        return rows.orderBy(column) if column else rows
+
     def _is_compact(self, name: str) -> bool:
         table = self.tables[name]
         own = all(folder.startswith(f"{self.root}/") for folder in table.folders)
