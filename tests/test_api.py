@@ -1,8 +1,10 @@
 """Fetching from a live API, through stand-ins for the network. The addresses are made up."""
 
 import io
+import json
 from email.message import Message
 from pathlib import Path
+from socket import gaierror
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 from uuid import uuid4
@@ -11,6 +13,7 @@ import pytest
 
 from tests.support import assert_same_rows, at, frame, rows_of
 from tillhouse import schemas
+from tillhouse.loads.stages import bad_pages
 from tillhouse.sources import api
 
 RUN = at("2025-01-01")
@@ -94,16 +97,26 @@ def test_a_request_asks_for_json_and_has_a_timeout(monkeypatch, content_type, en
     assert api.http_get("https://shop.example/products") == (200, '["é"]')
 
 
-@pytest.mark.parametrize(
-    ("error", "answer"),
-    [
-        (TimeoutError(), (None, None)),
-        (HTTPError("", 429, "", headers("text/plain"), io.BytesIO(b"slow")), (429, "slow")),
-    ],
-)
-def test_failures_become_answers(monkeypatch, error, answer):
+def test_a_refusal_is_an_answer(monkeypatch):
     def urlopen(request, timeout):
-        raise error
+        raise HTTPError("", 429, "", headers("text/plain"), io.BytesIO(b"slow"))
 
     monkeypatch.setattr(api, "urlopen", urlopen)
-    assert api.http_get("https://shop.example/products") == answer
+    assert api.http_get("https://shop.example/products") == (429, "slow")
+
+
+@pytest.mark.parametrize("error", [TimeoutError("timed out"), gaierror("name not known")])
+def test_a_request_without_an_answer_keeps_its_address_and_error(spark, error):
+    def get(url):
+        raise error
+
+    source = api.LiveSource("https://shop.example", tasks=1, get=get, sleep=lambda seconds: None)
+    requests = frame(spark, schemas.API_REQUESTS, [(1, RUN, "users", "users")])
+    fetched = api.fetch_with_errors(requests, source)
+    url, text = "https://shop.example/users", f"{type(error).__name__}: {error}"
+    assert_same_rows(
+        api.error_log(fetched).drop("payload_id", "run_at", "resource", "path"),
+        [(attempt, None, "timeout", None, attempt == 5, url, text) for attempt in range(1, 6)],
+    )
+    noted = json.loads(bad_pages(fetched).first().content)
+    assert noted == {"path": "users", "cause": "timeout", "url": url, "error": text}

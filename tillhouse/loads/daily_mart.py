@@ -4,7 +4,7 @@ The table holds sums that can be added to and subtracted from. Beside each sum i
 lines that went into it, because a total over no values is null and not zero.
 """
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ TOTALS = (
     "unit_lines BIGINT, revenue_lines BIGINT"
 )
 _LINE_FIGURES = ("units_sold", "revenue", "unit_lines", "revenue_lines")
-_BOOKMARK = "daily_mart.run"
+_APPLIED = "daily_sales_records"
 
 
 def line_totals() -> list[Column]:
@@ -86,41 +86,90 @@ def ensure_daily_mart(warehouse: Warehouse) -> None:
 
 
 def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFrame) -> None:
-    """Apply new runs to products, carts and cart_items, each in one commit with the mart.
+    """Apply new records to products, carts and cart_items, each run in one commit with the mart.
 
-    Runs up to the last one applied are ignored, so pass a run only once all of it has landed.
-    The corrections of all new runs are worked out in a single pass over the stored lines.
+    The commit notes its records, so they may come again, late or in any order: the tables end up
+    as after one call with all of them. The corrections of all runs are worked out in a single pass
+    over the stored lines.
     """
     ensure_daily_mart(warehouse)
-    is_new = feeds.later_than(warehouse.progress.get(_BOOKMARK, BEFORE_ALL_RUNS))
-    products = feeds.identified(product_feed.where(is_new))
-    cart_records = feeds.newest_per_run(cart_feed.where(is_new))
-    carts = materialize(flatten.cart_rows(cart_records, "run_at", "product_list"), "carts")
-    product_runs, cart_runs = feeds.runs_of(products), feeds.runs_of(carts)
-    if not product_runs and not cart_runs:
+    new = _new_records(warehouse, products=product_feed, carts=cart_feed)
+    by_run = new.groupBy("feed", F.unix_micros("run_at").alias("run"))
+    arrivals = by_run.agg(F.bool_or("is_newest").alias("has_effect")).collect()
+    if not arrivals:
         return
 
-    def stage(table: str, changes: DataFrame) -> str:
-        by_run = changes.withColumn("run", F.unix_micros("updated_at"))
-        return warehouse.write(table, by_run, partition_by=["run"])
+    def taking_effect(feed: DataFrame, name: str) -> DataFrame:
+        return feed.join(new.where(f"feed = '{name}' AND is_newest"), "record_id", "left_semi")
 
-    customer = schemas.customer_column(warehouse.read("carts").columns)
+    def stage(table: str, rows: DataFrame, stamp: str = "updated_at") -> str:
+        return warehouse.write(table, rows.withColumn("run", F.unix_micros(stamp)), ["run"])
+
+    products = taking_effect(product_feed, "products")
+    cart_records = feeds.newest_per_run(taking_effect(cart_feed, "carts"))
+    carts = flatten.cart_rows(cart_records, "run_at", "record_id", "product_list")
+    carts = materialize(carts, "carts")
+    backdated = materialize(_backdated(warehouse.read("carts"), new), "backdated")
+    customer = schemas.customer_column(backdated.columns)
     headers = carts.drop("product_list").withColumnRenamed("customer_id", customer)
+    headers = merge.as_changes(headers, "record_id").unionByName(backdated, allowMissingColumns=True)
     staged = run_together(
         warehouse.spark,
         {
             TABLE: partial(_corrections, Shop(warehouse.read), products, carts),
+            _APPLIED: partial(stage, _APPLIED, new, "run_at"),
             "products": partial(stage, "products", feed_changes(products, flatten.product_rows)),
-            "carts": partial(stage, "carts", merge.as_changes(headers)),
-            "cart_items": partial(stage, "cart_items", flatten.cart_item_changes(carts)),
+            "carts": partial(stage, "carts", headers, "run_at"),
+            "cart_items": partial(stage, "cart_items", flatten.cart_item_changes(carts, "record_id")),
         },
     )
-    runs_by_table = {"products": product_runs, "carts": cart_runs, "cart_items": cart_runs}
-    for run in sorted({*product_runs, *cart_runs}):
+    changing = {(feed, run) for feed, run, has_effect in arrivals if has_effect}
+    changing |= {("cart_items", run) for feed, run in changing if feed == "carts"}
+    changing |= {("carts", run) for run in feeds.runs_of(backdated)}
+    for run in sorted({arrival.run for arrival in arrivals}):
         mart = corrected(warehouse.read(TABLE), staged[TABLE].where(f"run = {run}"))
-        changes = {t: f"{staged[t]}/run={run}" for t, runs in runs_by_table.items() if run in runs}
-        warehouse.commit(Edits(replace={TABLE: mart}, merge=changes, progress={_BOOKMARK: run}))
-    warehouse.compact_when_due(runs_by_table)
+        changes = {table: f"{staged[table]}/run={run}" for table, its in changing if its == run}
+        noted = {_APPLIED: f"{staged[_APPLIED]}/run={run}"}
+        warehouse.commit(Edits(replace={TABLE: mart}, append=noted, merge=changes))
+    if due := [name for name in staged if warehouse.tables[name].is_due_for_compaction]:
+        # The mart is committed along, or it would look older than its inputs and be rebuilt.
+        warehouse.commit(Edits(replace={name: warehouse.read(name) for name in (*due, TABLE)}))
+
+
+def _new_records(warehouse: Warehouse, **named_feeds: DataFrame) -> DataFrame:
+    """The records not yet applied.
+
+    One ``is_newest`` if it is later than all applied for its id, and ``adds`` its id if the feed's
+    table lacks it. ``first_run_at`` is the earliest applied run of an id that a record has added.
+    """
+    columns = "feed STRING, record_id BIGINT, id BIGINT, run_at TIMESTAMP, adds BOOLEAN"
+    warehouse.declare(_APPLIED, StoredTable(columns))
+    applied = warehouse.read(_APPLIED)
+    given = (
+        feeds.identified(feed)
+        .join(warehouse.read(name).selectExpr("id", "true AS stored"), "id", "left")
+        .selectExpr(f"'{name}' AS feed", "record_id", "id", "run_at", "stored IS NULL AS adds")
+        for name, feed in named_feeds.items()
+    )
+    given = reduce(DataFrame.unionByName, given).distinct()
+    applied = applied.join(as_lookup(given.select("feed", "id").distinct()), ["feed", "id"], "semi")
+    so_far = applied.groupBy("feed", "id").agg(
+        F.expr("IF(bool_or(adds), min(run_at), NULL) AS first_run_at"),
+        F.expr("max(struct(run_at, record_id)) AS last"),
+    )
+    is_newest = F.expr("last IS NULL OR struct(run_at, record_id) > last")
+    new = given.join(applied, ["feed", "record_id"], "left_anti")
+    new = new.join(as_lookup(so_far), ["feed", "id"], "left").withColumn("is_newest", is_newest)
+    return materialize(new.drop("last"), "records")
+
+
+def _backdated(carts: DataFrame, new: DataFrame) -> DataFrame:
+    """Changes that only move ``inserted_at``, for added carts whose first record came late."""
+    earlier = new.where("feed = 'carts' AND run_at < first_run_at")
+    earlier = earlier.selectExpr("id", "run_at", "first_run_at AS inserted_at").distinct()
+    return carts.join(earlier, ["id", "inserted_at"]).withColumns(
+        {"inserted_at": F.col("run_at"), "change_order": F.array(F.lit(BEFORE_ALL_RUNS))}
+    )
 
 
 def _corrections(stored: Shop, product_records: DataFrame, carts: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def where_parsed(rows: DataFrame, condition: str) -> DataFrame:
 
 
 def classify_answers(answers: DataFrame) -> DataFrame:
-    """Add the ``outcome`` of each API answer, and ``payload`` and ``element_count`` if accepted.
+    """Add each answer's ``outcome``, ``shape``, and ``payload`` and ``element_count`` if accepted.
 
     The outcome is 'timeout', 'http_error', 'bad_body' or 'accepted'. The bodies of the first
     two are not parsed.
@@ -98,6 +98,7 @@ def classify_answers(answers: DataFrame) -> DataFrame:
     return decode_bodies(to_decode).selectExpr(
         "answer.*",
         "coalesce(refusal, IF(payload IS NULL, 'bad_body', 'accepted')) AS outcome",
+        "shape",
         "element_count",
         "payload",
     )

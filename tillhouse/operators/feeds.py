@@ -35,11 +35,6 @@ def latest_snapshot(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("run_at") == feed.select(F.max("run_at")).scalar())
 
 
-def later_than(run: int) -> str:
-    """The condition that a row belongs to a later run, in a form that Parquet scans can use."""
-    return "true" if run == BEFORE_ALL_RUNS else f"run_at > timestamp_micros({run})"
-
-
 def runs_of(rows: DataFrame) -> list[int]:
     """The runs that occur in ``run_at``, in ascending order.
 

@@ -70,8 +70,8 @@ def cart_item_rows(records: DataFrame, *keep: str) -> DataFrame:
     )
 
 
-def cart_item_changes(records: DataFrame) -> DataFrame:
+def cart_item_changes(records: DataFrame, *order_in_run: str) -> DataFrame:
     """The change set with which each run replaces the lines of the carts that it lists."""
-    ordered = merge.as_changes(records)
+    ordered = merge.as_changes(records, *order_in_run)
     listed = ordered.selectExpr("id AS cart_id", "updated_at", "change_order")
     return merge.group_changes(listed, cart_item_rows(ordered, "change_order"))

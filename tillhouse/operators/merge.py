@@ -43,29 +43,17 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     first change. Changes that carry an ``inserted_at`` of their own override both.
     """
     changes = changes.select("change_order", *(c for c in target.columns if c in changes.columns))
-    if "inserted_at" not in target.columns:
-        latest = newest(changes, [key], ["change_order"]).select(*target.columns)
-        return target.join(latest, key, "left_anti").unionByName(latest)
-
-    stated = F.min("inserted_at") if "inserted_at" in changes.columns else F.lit(None)
-    latest = newest(
-        changes,
-        [key],
-        ["change_order"],
-        stated.alias("stated_insert"),
-        F.min("updated_at").alias("first_change"),
-    )
-    replaced = [name for name in target.columns if name not in (key, "inserted_at")]
-    return (
-        target.alias("old")
-        .join(latest.alias("new"), key, "full")
-        .selectExpr(
-            key,
-            "coalesce(stated_insert, old.inserted_at, first_change) AS inserted_at",
-            *(f"IF(change_order IS NULL, old.{name}, new.{name}) AS {name}" for name in replaced),
-        )
-        .select(*target.columns)
-    )
+    # The target only ever meets the changed keys, so it is not shuffled while those are few.
+    keys = changes.select(key).distinct()
+    if "inserted_at" in target.columns:
+        stated = F.min("inserted_at") if "inserted_at" in changes.columns else F.lit(None)
+        stamps = stated.alias("stated"), F.min("updated_at").alias("first_change")
+        stored = target.join(keys, key, "left_semi").selectExpr(key, "inserted_at AS stored")
+        latest = newest(changes, [key], ["change_order"], *stamps).join(stored, key, "left")
+        latest = latest.withColumn("inserted_at", F.coalesce("stated", "stored", "first_change"))
+    else:
+        latest = newest(changes, [key], ["change_order"])
+    return target.join(keys, key, "left_anti").unionByName(latest.select(*target.columns))
 
 
 def group_changes(keys: DataFrame, rows: DataFrame) -> DataFrame:

@@ -18,6 +18,17 @@ def fetch_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(fetched, "payloads")
 
 
+def fetch_error_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every failed attempt with its cause, and put given-up requests into quarantine."""
+    shop = Shop.in_folder(spark, data_dir)
+    fetched = api.fetch_with_errors(shop.api_requests, api.RecordedSource(shop.api_responses))
+    fetched = materialize(fetched, "payloads")
+    warehouse = working_warehouse(spark, data_dir)
+    warehouse.declare("quarantine", StoredTable(stages.QUARANTINE))
+    warehouse.commit(Edits(append={"quarantine": stages.bad_pages(fetched.where("NOT ok"))}))
+    return api.error_log(fetched).drop("url", "error")
+
+
 def decode_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recover the JSON of every logged answer, and say how it was found and what shape it has."""
     bodies = Shop.in_folder(spark, data_dir).api_responses.select("payload_id", "attempt", "body")

@@ -41,9 +41,9 @@ def unwrap_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_shape(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per status code, how many answers hold an array or object and how many are refused."""
+    """Per status code and shape, how many answers are accepted and how many are refused."""
     classified = decode.classify_answers(_answers(spark, data_dir))
-    return classified.groupBy("status_code", "outcome").agg(F.count("*").alias("answers"))
+    return classified.groupBy("status_code", "outcome", "shape").agg(F.count("*").alias("answers"))
 
 
 def clean_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,7 @@ API_RESPONSES = (
 )
 PAYLOADS = (
     "payload_id BIGINT, run_at TIMESTAMP, resource STRING, ok BOOLEAN, attempts INT, "
-    "wait_seconds INT, element_count INT, payload STRING"
+    "wait_seconds INT, element_count INT, payload STRING, last_error STRING"
 )
 
 SHOP_TABLES = ("products", "customers", "carts", "cart_items")
@@ -69,6 +69,8 @@ BY_TABLE = {
     "product_feed": PRODUCT_FEED,
     "user_feed": USER_FEED,
     "cart_feed": CART_FEED,
+    "trial_product_feed": PRODUCT_FEED,
+    "trial_cart_feed": CART_FEED,
     "api_requests": API_REQUESTS,
     "api_responses": API_RESPONSES,
 }

@@ -29,13 +29,14 @@ RESOURCES = ("products", "users", "carts")
 HEADERS = {"Accept": "application/json", "User-Agent": "tillhouse"}
 
 Answer = tuple[int | None, str | None]
+_ANSWERS = f"{schemas.API_RESPONSES}, url STRING, error STRING"
 
 
 class Source(Protocol):
     """Something that answers page requests."""
 
     def answers(self, requests: DataFrame) -> DataFrame:
-        """The attempts made for the requests, in the layout of ``schemas.API_RESPONSES``."""
+        """The attempts made, as ``schemas.API_RESPONSES`` with ``url`` and ``error`` if known."""
 
 
 @dataclass(frozen=True)
@@ -46,20 +47,18 @@ class RecordedSource:
 
     def answers(self, requests: DataFrame) -> DataFrame:
         made = self.responses.where(f"attempt BETWEEN 1 AND {MAX_ATTEMPTS}")
+        made = made.selectExpr("*", "STRING(NULL) AS url", "STRING(NULL) AS error")
         return made.join(as_lookup(requests), "payload_id", "left_semi")
 
 
 def http_get(url: str) -> Answer:
-    """The status and body of one GET; both are None if no complete answer came."""
+    """The status and body of one GET; raises if no complete answer came."""
     try:
-        try:
-            response = urlopen(Request(url, headers=HEADERS), timeout=TIMEOUT_SECONDS)
-        except HTTPError as refusal:
-            response = refusal
-        with response:
-            content = response.read()
-    except (OSError, HTTPException):
-        return None, None
+        response = urlopen(Request(url, headers=HEADERS), timeout=TIMEOUT_SECONDS)
+    except HTTPError as refusal:
+        response = refusal
+    with response:
+        content = response.read()
     try:
         return response.status, content.decode(
             response.headers.get_content_charset("utf-8-sig"), "replace"
@@ -96,7 +95,7 @@ class LiveSource:
                 self.sleep(wait)
             send = partial(_send, self.get, attempt, self.connections_per_task)
             wave = unanswered.repartition(self.tasks, "payload_id")
-            waves.append(materialize(wave.mapInPandas(send, schemas.API_RESPONSES), "answers"))
+            waves.append(materialize(wave.mapInPandas(send, _ANSWERS), "answers"))
         return reduce(DataFrame.unionByName, waves)
 
 
@@ -106,8 +105,11 @@ def _send(
     """Send one task's requests, holding only a few bodies per connection in memory."""
 
     def ask(payload_id: int, url: str) -> tuple:
-        status, body = get(url)
-        return payload_id, attempt, datetime.now(UTC), status, body
+        try:
+            answer, error = get(url), None
+        except (OSError, HTTPException) as failure:
+            answer, error = (None, None), f"{type(failure).__name__}: {failure}"
+        return payload_id, attempt, datetime.now(UTC), *answer, url, error
 
     step = 8 * connections
     with ThreadPoolExecutor(connections) as pool:
@@ -139,22 +141,62 @@ def fetch(requests: DataFrame, source: Source) -> DataFrame:
 
     Every kind of failure is retried, including a body that does not decode.
     """
+    return fetch_with_errors(requests, source).drop("last_error", "path", "failures")
+
+
+def fetch_with_errors(requests: DataFrame, source: Source) -> DataFrame:
+    """The rows of ``fetch`` with their ``path`` and the list of their ``failures``.
+
+    A request that was given up also has ``last_error``: its path and last failure, as JSON.
+    """
     first_accepted = F.expr(
         """min_by(struct(attempt, element_count, payload), IF(payload IS NULL, NULL, attempt))
            AS accepted"""
     )
-    served = classify_answers(source.answers(requests)).groupBy("payload_id").agg(first_accepted)
+    cause = "IF(outcome = 'bad_body', IF(shape IS NULL, 'not_json', 'bad_shape'), outcome)"
+    refused = F.expr(
+        f"""collect_set(struct(attempt, status_code, {cause} AS cause, body, url, error))
+            FILTER (WHERE payload IS NULL) AS refused"""
+    )
+    answers = classify_answers(source.answers(requests))
+    failures = """transform(array_repeat(0, attempts - INT(ok)),
+                            (_, place) -> get(filter(refused, r -> r.attempt = place + 1), 0))"""
+    last = "get(failures, attempts - 1)"
+    last_error = f"""to_json(struct(path, ifnull({last}.cause, 'timeout') AS cause,
+        {last}.status_code AS status_code, {last}.url AS url, {last}.error AS error))"""
     return (
-        requests.join(served, "payload_id", "left")
+        requests.join(answers.groupBy("payload_id").agg(first_accepted, refused), "payload_id", "left")
         .withColumn("attempts", F.coalesce("accepted.attempt", F.lit(MAX_ATTEMPTS)))
+        .withColumn("ok", F.isnotnull("accepted"))
+        .withColumn("failures", F.expr(failures))
         .select(
             "payload_id",
             "run_at",
             "resource",
-            F.isnotnull("accepted").alias("ok"),
+            "ok",
             "attempts",
             total_wait("attempts").alias("wait_seconds"),
             "accepted.element_count",
             "accepted.payload",
+            F.expr(f"IF(ok, NULL, {last_error}) AS last_error"),
+            "path",
+            "failures",
         )
     )
+
+
+def error_log(fetched: DataFrame) -> DataFrame:
+    """One row per failed attempt of ``fetch_with_errors``. One without an answer is a timeout."""
+    return fetched.selectExpr("*", "posexplode(failures) AS (place, failure)").selectExpr(
+        "payload_id",
+        "place + 1 AS attempt",
+        "run_at",
+        "resource",
+        "path",
+        "failure.status_code",
+        "ifnull(failure.cause, 'timeout') AS cause",
+        "failure.body",
+        f"place + 1 = {MAX_ATTEMPTS} AS gave_up",
+        "failure.url",
+        "failure.error",
+    )

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,6 +15,7 @@ from tillhouse.sources.tables import table_path
 from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 
 _DEFAULT_BATCH_LIMIT = {"maxBytesPerTrigger": str(64 * 2**30)}
+_MAX_RANGES = 32
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
@@ -35,6 +36,26 @@ class Batch:
     number: int
     rows: DataFrame
 
+    def covering(self, column: str, until: str | None = None, margin: int = 0) -> Column:
+        """A filter for stored rows near this batch's values of an integer or timestamp column.
+
+        It is a few ranges, which lets Parquet scans skip the rest of a table that is in about that
+        order. A stored row may reach from ``column`` ``until`` another, and be a ``margin`` away.
+        """
+        is_time = dict(self.rows.dtypes)[column] == "timestamp"
+        number, value = ("unix_micros", "timestamp_micros") if is_time else ("BIGINT", "BIGINT")
+        numbers = self.rows.selectExpr(f"{number}({column}) AS n").dropna()
+        low, high = numbers.agg(F.min("n"), F.max("n")).first()
+        if low is None:
+            return F.lit(False)
+        slots = numbers.groupBy(F.expr(f"n DIV {(high - low) // _MAX_RANGES + 1}"))
+        ranges = (
+            f"""({until or column} >= {value}({first - margin}L)
+                 AND {column} <= {value}({last + margin}L))"""
+            for _, first, last in slots.agg(F.min("n"), F.max("n")).collect()
+        )
+        return F.expr(" OR ".join(ranges))
+
     def replacing(self, keys: DataFrame, rows: DataFrame) -> DataFrame:
         """The change set with which this batch gives each of ``keys`` exactly its ``rows``."""
         order = F.array(F.lit(self.number).cast("bigint"))

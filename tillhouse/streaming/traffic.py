@@ -27,6 +27,7 @@ DEADLINE_TABLES = {
     "open_answers": StoredTable(
         "payload_id BIGINT, attempt INT, received_at TIMESTAMP, status_code INT"
     ),
+    "served_requests": StoredTable("payload_id BIGINT", sorted_by="payload_id"),
 }
 
 _ANSWER_KEY = ["payload_id", "attempt"]
@@ -50,7 +51,8 @@ def payload_intake(responses: DataFrame, warehouse: Warehouse) -> StreamJob:
             seen = warehouse.read(table).where(f"received_at >= timestamp_micros({earliest})")
             new = new.join(seen, _ANSWER_KEY, "left_anti")
         unless_accepted = F.expr("IF(payload IS NULL, body, NULL)")
-        classified = materialize(classify_answers(new).withColumn("body", unless_accepted), "new")
+        classified = classify_answers(new).withColumn("body", unless_accepted).drop("shape")
+        classified = materialize(classified, "new")
         counted = classified.select(
             utc_hour("received_at").alias("hour_start"),
             "outcome",
@@ -76,13 +78,17 @@ def watch_deadlines(requests: DataFrame, responses: DataFrame, warehouse: Wareho
     """Keep the requests that have no successful answer within their hour in ``open_requests``.
 
     ``open_answers`` keeps their answers, and those whose request may be yet to come. A request
-    that is served leaves both tables, so they hold the backlog and not the history.
+    that is served leaves both tables, so they hold the backlog and not the history. Only its id
+    stays, in ``served_requests``, by which anything that still comes for it is turned away.
     """
 
     def to_edits(batch: Batch) -> Edits:
+        closed = warehouse.read("served_requests").where(batch.covering("payload_id"))
+        new = batch.rows.join(closed, "payload_id", "left_anti")
+
         def with_new(table: str, condition: str) -> DataFrame:
             stored = warehouse.read(table)
-            return stored.unionByName(batch.rows.where(condition).select(*stored.columns))
+            return stored.unionByName(new.where(condition).select(*stored.columns))
 
         asked = with_new("open_requests", "attempt IS NULL")
         answers = with_new("open_answers", "attempt IS NOT NULL")
@@ -93,7 +99,8 @@ def watch_deadlines(requests: DataFrame, responses: DataFrame, warehouse: Wareho
             replace={
                 "open_requests": asked.join(served, "payload_id", "left_anti"),
                 "open_answers": answers.distinct().join(served, "payload_id", "left_anti"),
-            }
+            },
+            append={"served_requests": served.sortWithinPartitions("payload_id")},
         )
 
     events = requests.drop("path").unionByName(responses.drop("body"), allowMissingColumns=True)
