@@ -1,20 +1,22 @@
 """A stream's result does not depend on arrival order, batching or where it is stopped."""
 
 from contextlib import ExitStack
+from functools import partial
 from pathlib import Path
 from random import Random
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import ask_duckdb, assert_same_rows, at, rows_of, write_folder
+from tests.support import ask_duckdb, assert_same_rows, at, frame, rows_of, write_folder
 from tillhouse import schemas
 from tillhouse.plans import duckdb_sql, streams
 from tillhouse.plans.working import working_warehouse
 from tillhouse.sources.warehouse import Warehouse
-from tillhouse.streaming import carts, products, traffic
-from tillhouse.streaming.runner import read_stream
+from tillhouse.streaming import carts, products, sessions, traffic
+from tillhouse.streaming.runner import Batch, read_stream
 
 STREAMED_TABLES = {
     "stream_payload_intake": ["api_responses"],
@@ -118,3 +120,53 @@ def test_a_request_is_not_overdue_before_its_hour_is_over(spark, tmp_path):
     traffic.watch_deadlines(*both, warehouse).catch_up()
     overdue = traffic.overdue_requests(warehouse, now=at("2025-01-01T04:00"))
     assert rows_of(overdue) == [(*requests[0][:3], 0)]
+
+
+def rows_scanned(spark, action) -> int:
+    """The rows that all tasks of an action take from files."""
+    context, group = spark.sparkContext, uuid4().hex
+    context.setJobGroup(group, "")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
+HOUR = "timestamp_seconds(3600 * id)"
+BATCH_COLUMNS = {
+    "sessions": f"1L customer_id, {HOUR} session_start, {HOUR} session_end, 1L cart_count",
+    "alerts": f"id product_id, {HOUR} run_at, id record_id, CAST(1 AS DECIMAL(12,2)) price",
+    "sales": "id, now() cart_date, array(struct(1L product_id, 1 quantity)) product_list",
+    "deadlines": f"""id payload_id, {HOUR} run_at, '' resource, {HOUR} received_at, 200 status_code,
+                     explode(IF(id = 7 AND :again, array(1), array(1, NULL))) attempt""",
+}
+
+
+@pytest.mark.parametrize("name", BATCH_COLUMNS)
+def test_a_small_batch_reads_little_of_a_long_history(spark, empty_dir, name):
+    session, history = spark.newSession(), 50_000
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 1000)
+    warehouse, stream = working_warehouse(session, empty_dir), partial(read_stream, session, empty_dir)
+    catalogue = frame(session, schemas.PRODUCTS, [(1,)])
+    job = {
+        "sessions": sessions.customer_sessions(stream("carts"), warehouse),
+        "alerts": products.price_alerts(stream("product_feed"), catalogue, warehouse),
+        "sales": carts.sales_daily(stream("cart_feed"), catalogue, warehouse),
+        "deadlines": traffic.watch_deadlines(
+            stream("api_requests"), stream("api_responses"), warehouse
+        ),
+    }[name]
+
+    def apply(number: int, start: int, end: int) -> None:
+        rows = f"SELECT {BATCH_COLUMNS[name]} FROM range({start}, {end})"
+        warehouse.commit(job.to_edits(Batch(number, session.sql(rows, {"again": number > 0}))))
+
+    for table in job.tables.items():
+        warehouse.declare(*table)
+    apply(0, 0, history)
+    warehouse.compact(job.tables)
+    assert 0 < rows_scanned(session, lambda: apply(1, 7, 8)) < history / 2
+    assert name != "deadlines" or warehouse.read("open_answers").isEmpty()

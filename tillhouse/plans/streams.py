@@ -72,4 +72,4 @@ def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each customer's streamed carts, grouped into visits with pauses of up to half an hour."""
     warehouse = working_warehouse(spark, data_dir)
     sessions.customer_sessions(read_stream(spark, data_dir, "carts"), warehouse).catch_up()
-    return warehouse.read("customer_sessions")
+    return warehouse.read("customer_sessions").drop("session_id")

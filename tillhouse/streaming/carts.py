@@ -17,7 +17,7 @@ from tillhouse.streaming.runner import Batch, StreamJob
 SALES_TABLES = {
     "live_daily_sales": StoredTable(daily_mart.TOTALS),
     "cart_sales": StoredTable(
-        f"cart_id BIGINT, {daily_mart.TOTALS}", key="cart_id", unique_key=False
+        f"cart_id BIGINT, {daily_mart.TOTALS}", key="cart_id", unique_key=False, sorted_by="cart_id"
     ),
 }
 TRENDING_TABLES = {
@@ -94,7 +94,8 @@ def sales_daily(feed: DataFrame, products: DataFrame, warehouse: Warehouse) -> S
             .groupBy("cart_id", utc_day("cart_date").alias("sales_date"))
             .agg(F.expr("1L AS orders"), *daily_mart.line_totals())
         )
-        before = warehouse.read("cart_sales").join(touched, "cart_id", "left_semi")
+        nearby = warehouse.read("cart_sales").withColumn("id", F.col("cart_id"))
+        before = nearby.where(batch.covering("id")).join(touched, "cart_id", "left_semi")
         corrections = daily_mart.taken_back(before).unionByName(now.drop("cart_id"))
         mart = daily_mart.corrected(warehouse.read("live_daily_sales"), corrections)
         return Edits(
@@ -128,9 +129,7 @@ def trending_products(
         leaders = top_per_group(contenders, ["window_start"], order, limit)
         return Edits(replace={"trending_products": leaders})
 
-    # A stream's distinct has no partial step. Salting first thins out a flood of copies evenly.
-    salted = feeds.identified(feed).withColumn("salt", F.spark_partition_id())
-    carts = flatten.cart_rows(salted.dropDuplicates(["record_id", "salt"]), "product_list")
+    carts = flatten.cart_rows(feeds.identified(feed), "product_list")
     windowed = carts.withColumn("window_start", F.window("cart_date", length, slide).start)
     counts = (
         flatten.cart_lines(windowed, "window_start")

@@ -11,7 +11,8 @@ from tillhouse.streaming.runner import Batch, StreamJob
 
 ALERT_TABLES = {
     "price_records": StoredTable(
-        "product_id BIGINT, run_at TIMESTAMP, record_id BIGINT, price DECIMAL(12,2)"
+        "product_id BIGINT, run_at TIMESTAMP, record_id BIGINT, price DECIMAL(12,2)",
+        sorted_by="product_id",
     ),
     "price_alerts": StoredTable(
         "record_id BIGINT, product_id BIGINT, run_at TIMESTAMP, "
@@ -59,9 +60,11 @@ def price_alerts(
     def to_edits(batch: Batch) -> Edits:
         touched = as_lookup(batch.rows.select("product_id").distinct())
         earlier = warehouse.read("price_records").unionByName(starting, allowMissingColumns=True)
+        earlier = earlier.where(batch.covering("product_id"))
         prices = earlier.join(touched, "product_id", "left_semi").unionByName(batch.rows).distinct()
         alerts = batch.replacing(touched, price_moves(prices, min_percent))
-        return Edits(append={"price_records": batch.rows}, merge={"price_alerts": alerts})
+        in_order = batch.rows.sortWithinPartitions("product_id")
+        return Edits(append={"price_records": in_order}, merge={"price_alerts": alerts})
 
     priced = feeds.identified(feed).where("price IS NOT NULL")
     records = priced.selectExpr("id AS product_id", "run_at", "record_id", "price")

@@ -9,14 +9,17 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics import sales
 from tillhouse.functions.dates import time_slot
+from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 from tillhouse.streaming.runner import Batch, StreamJob
 
 SESSION_TABLES = {
     "customer_sessions": StoredTable(
-        "customer_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, cart_count BIGINT",
-        key="customer_id",
+        "customer_id BIGINT, session_start TIMESTAMP, session_end TIMESTAMP, cart_count BIGINT, "
+        "session_id STRING",
+        key="session_id",
         unique_key=False,
+        sorted_by="session_start",
     )
 }
 
@@ -24,14 +27,19 @@ SESSION_TABLES = {
 def customer_sessions(carts: DataFrame, warehouse: Warehouse, gap_seconds: int = 1800) -> StreamJob:
     """Keep ``customer_sessions``: runs of a customer's carts that are at most a gap apart.
 
-    A batch is joined to the stored sessions of its customers, so a late cart can bridge two.
+    A batch is joined to its customers' stored sessions from around the same times, so a late cart
+    can bridge two. No other session is read or written.
     """
 
     def to_edits(batch: Batch) -> Edits:
         touched = batch.rows.select("customer_id").distinct()
-        stored = warehouse.read("customer_sessions").join(touched, "customer_id", "left_semi")
-        sessions = join_spans(stored.unionByName(batch.rows), gap_seconds)
-        return Edits(merge={"customer_sessions": batch.replacing(touched, sessions)})
+        in_reach = batch.covering("session_start", "session_end", gap_seconds * 10**6)
+        stored = warehouse.read("customer_sessions").where(in_reach)
+        stored = stored.join(as_lookup(touched), "customer_id", "left_semi")
+        sessions = join_spans(stored.drop("session_id").unionByName(batch.rows), gap_seconds)
+        name = F.concat_ws("@", "customer_id", F.unix_micros("session_start"))
+        changes = batch.replacing(stored.select("session_id"), sessions.withColumn("session_id", name))
+        return Edits(merge={"customer_sessions": changes})
 
     spans = carts.where(sales.ATTRIBUTED).selectExpr(
         "customer_id", "cart_date AS session_start", "cart_date AS session_end", "1L AS cart_count"
