@@ -153,3 +153,25 @@ def test_a_planted_elasticity_is_recovered(spark, tmp_path):
     found = dicts_of(learning.price_elasticity(spark, folder))
     assert {row["category"]: row["elasticity"] for row in found} == pytest.approx(planted, abs=0.15)
     assert all(0 < row["std_error"] < 0.1 for row in found)
+
+
+@pytest.mark.parametrize(
+    ("unchanged", "visitors", "compared_with"),
+    [(["tea"] * 20, 3, "category"), (["salt"] * 20, 1, "shop"), ([], 1, None)],
+)
+def test_a_sale_on_one_day_needs_unchanged_products(
+    spark, tmp_path, unchanged, visitors, compared_with
+):
+    ids, product_feed, cart_feed = count(), [], []
+    for day in range(1, 5):
+        run = at(f"2025-01-0{day}")
+        for product, category in enumerate(["tea"] * 20 + unchanged):
+            markup = 2 if day == 3 and product < 20 else 1
+            units = 40 * day * (visitors if day == 3 else 1) // markup**2
+            price = Decimal(markup * (product + 1))
+            product_feed.append((next(ids), run, run, product, None, price, None, category))
+            cart_feed.append((next(ids), run, run, next(ids), 1, f"{run:%F}", [(product, units)]))
+    folder = write_folder(tmp_path, product_feed=product_feed, cart_feed=cart_feed)
+    tea = learning.price_elasticity(spark, folder).where("category = 'tea'").first()
+    assert (tea.products, tea.compared_with) == (20, compared_with)
+    assert tea.elasticity == (pytest.approx(-2, abs=0.05) if unchanged else None)

@@ -50,7 +50,7 @@ def price_history(products: DataFrame, product_feed: DataFrame) -> DataFrame:
     )
 
 
-def _price_lists(shop: Shop) -> DataFrame:
+def price_lists(shop: Shop) -> DataFrame:
     """Each product's price history as one list of ``versions``, with its ``current_price``."""
     return (
         price_history(shop.products, shop.product_feed)
@@ -153,7 +153,7 @@ def revenue_at_sale_price(shop: Shop) -> DataFrame:
     in_force = "filter(versions, v -> v.valid_from IS NULL OR v.valid_from <= cart_date)"
     return (
         current_feed_lines(shop.cart_feed)
-        .join(as_lookup(_price_lists(shop)), "product_id")
+        .join(as_lookup(price_lists(shop)), "product_id")
         .selectExpr("*", f"try_element_at({in_force}, -1).price AS sale_price")
         .groupBy(utc_day("cart_date").alias("sales_date"))
         .agg(

@@ -1,99 +1,157 @@
 """How units sold respond to price changes.
 
-Per category, a Poisson regression explains a product's units between two runs by the logarithm
-of its price then. Every product has a level of its own, so only changes within a product count,
-and the shop's total sales in the period are the exposure, so busy days do not pass for an effect.
+Per category, a Poisson regression explains a product's units between two runs by the logarithm of
+its price then. Every product and every period has a level of its own. So only price changes against
+the category's other products count, and neither a busy day nor the visitors that a sale draws pass
+for an effect. A category whose prices all move together is compared with the shop's unchanged
+products instead. Where there are none, the effect cannot be told from the period.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.history import current_feed_lines, price_history
+from tillhouse.analytics.history import current_feed_lines, price_lists
 from tillhouse.loads.from_feeds import upserted_products
 from tillhouse.operators import feeds
-from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
-NEWTON_STEPS = 6
-# A weak prior around zero keeps the estimate finite where all sales fall on one price.
+# Weak priors around zero keep the estimates finite where all sales fall on one price or period.
 PRIOR_STD = 3.0
+_PERIOD_PRIOR_STD = 100.0
+# The fit ends when a step promises less gain in log likelihood than this, and fails after so many.
+TOLERANCE = 1e-3
+MAX_STEPS = 100
+
+_SUMS = "products BIGINT, observations BIGINT, units BIGINT"
+_TERMS = f"category STRING, {_SUMS}, estimate ARRAY<DOUBLE>, moments ARRAY<DOUBLE>"
+_FIT = f"category STRING, {_SUMS}, estimate ARRAY<DOUBLE>, std_error DOUBLE, gain DOUBLE"
 
 
 def price_elasticity(shop: Shop) -> DataFrame:
-    """Per cleaned category, the percent change in units for a one percent rise in price.
+    """Per cleaned category with sales, the percent change in units for one percent more in price.
 
-    ``products``, ``observations`` and ``units`` say how much evidence there is. ``std_error``
-    allows for sales that come in lumps, and is never below the Poisson one.
+    ``products``, ``observations`` and ``units`` count the repriced products, their periods and
+    their sales. ``std_error`` allows for sales that come in lumps, and is never below the Poisson
+    one. ``compared_with`` is 'category' or 'shop', and null like the estimate if neither will do.
     """
     panel = materialize(_panel(shop), "panel")
-    fit = panel.select("category").distinct().withColumn("elasticity", F.lit(0.0))
-    for _ in range(NEWTON_STEPS):
-        fit = _newton_step(panel, fit)
-    return fit.withColumn("category", F.expr("nullif(category, '')"))
+    result = _fit(panel).withColumn("compared_with", F.lit("category"))
+    in_step = result.where("products > 0 AND std_error IS NULL").select("category")
+    if not in_step.isEmpty():
+        steady = panel.where("array_min(prices) = array_max(prices) AND array_min(prices) > 0")
+        totals = steady.select(F.posexplode("units")).groupBy("pos").sum("col").collect()
+        units = F.lit([total for _, total in sorted(totals)]).cast("ARRAY<BIGINT>")
+        control = in_step.select("category", F.lit([1.0] * len(totals)), units)
+        if totals:
+            again = _fit(panel.join(in_step, "category").union(control))
+            again = again.withColumn("compared_with", F.lit("shop"))
+            result = result.join(in_step, "category", "left_anti").unionByName(again)
+    return result.selectExpr(
+        "nullif(category, '') AS category",
+        "products",
+        "observations",
+        "units",
+        "IF(std_error IS NULL, NULL, estimate[0]) AS elasticity",
+        "std_error",
+        "IF(std_error IS NULL, NULL, compared_with) AS compared_with",
+    )
 
 
 def _panel(shop: Shop) -> DataFrame:
-    """One row per repriced product and period between runs, also where it sold nothing."""
-    runs = F.lit(feeds.runs_of(shop.product_feed)).cast("ARRAY<BIGINT>")
-    sold = materialize(
+    """Each sold product's ``prices`` and ``units`` in the periods between runs that saw sales.
+
+    Both are 0 where it had no valid price. The lists grow with the calendar, not with the data.
+    """
+    starts = [feeds.BEFORE_ALL_RUNS, *feeds.runs_of(shop.product_feed)]
+    starts = F.lit(starts).cast("ARRAY<BIGINT>")
+    period = F.array_max(F.filter(starts, lambda start: start <= F.unix_micros("cart_date")))
+    sold = (
         current_feed_lines(shop.cart_feed)
         .where("quantity > 0")
-        .withColumn("runs", runs)
-        .selectExpr("*", "array_max(filter(runs, run -> run <= unix_micros(cart_date))) AS period")
-        .groupBy("product_id", "period")
-        .agg(F.sum("quantity").alias("units")),
-        "sold",
+        .groupBy("product_id", period.alias("period"))
+        .agg(F.sum("quantity").alias("units"))
     )
-    exposure = sold.groupBy("period").agg(F.sum("units").alias("exposure"))
+    sold = materialize(sold, "sold")
+    with_sales = sorted(start for (start,) in sold.select("period").distinct().collect())
+    by_period = F.expr("map_from_entries(collect_list(struct(period, units))) AS sold")
     categories = upserted_products(shop.products.select("id", "category"), shop.product_feed)
+    in_force = "filter(versions, v -> v.valid_from IS NULL OR unix_micros(v.valid_from) <= start)"
+    price = f"greatest(DOUBLE(try_element_at({in_force}, -1).price), 0)"
     return (
-        price_history(shop.products, shop.product_feed)
-        .where("price > 0 AND (version > 1 OR valid_to IS NOT NULL)")
-        .withColumn("period", F.explode(runs))
-        .where("(period < unix_micros(valid_from) OR period >= unix_micros(valid_to)) IS NOT TRUE")
-        .join(as_lookup(exposure), "period")
-        .join(sold, ["product_id", "period"], "left")
+        sold.groupBy("product_id")
+        .agg(by_period)
+        .join(price_lists(shop), "product_id")
         .join(categories, F.expr("id = product_id"))
+        .withColumn("starts", F.lit(with_sales).cast("ARRAY<BIGINT>"))
+        .withColumn("prices", F.expr(f"transform(starts, start -> {price})"))
         .selectExpr(
             "lower(trim(ifnull(category, ''))) AS category",
-            "product_id",
-            "ln(price) AS log_price",
-            "exposure",
-            "ifnull(units, 0) AS units",
+            "prices",
+            "zip_with(starts, prices, (start, price) -> IF(price > 0, nvl(sold[start], 0), 0)) units",
         )
+        .where("array_max(units) > 0")
     )
 
 
-def _newton_step(panel: DataFrame, fit: DataFrame) -> DataFrame:
-    """One step on the likelihood given each product's total, from which its level drops out."""
-    mean = "sum(weight * log_price) / sum(weight)"
-    variance = f"sum(weight * log_price * log_price) / sum(weight) - pow({mean}, 2)"
-    products = (
-        panel.join(as_lookup(fit.select("category", "elasticity")), "category")
-        .selectExpr("*", "exposure * exp(elasticity * log_price) AS weight")
-        .groupBy("category", "elasticity", "product_id")
-        .agg(
-            F.expr(f"sum(units * log_price) - sum(units) * {mean} AS slope"),
-            F.expr(f"sum(units) * ({variance}) AS curvature"),
-            F.expr("min(log_price) < max(log_price) AS repriced"),
-            F.count("*").alias("observations"),
-            F.sum("units").alias("units"),
-        )
-        .where("repriced AND units > 0")
-    )
-    prior = f"{PRIOR_STD**-2}D"
-    curvature = f"(sum(curvature) + {prior})"
-    step = f"greatest(-2, least(2, (sum(slope) - {prior} * elasticity) / {curvature}))"
-    return (
-        products.groupBy("category", "elasticity")
-        .agg(
-            F.count("*").alias("products"),
-            F.sum("observations").alias("observations"),
-            F.sum("units").alias("units"),
-            F.expr(f"elasticity + {step} AS improved"),
-            F.expr(f"sqrt(greatest(sum(slope * slope), {curvature})) / {curvature} AS std_error"),
-        )
-        .drop("elasticity")
-        .withColumnRenamed("improved", "elasticity")
+def _fit(panel: DataFrame) -> DataFrame:
+    """Newton steps on the likelihood given each product's total, from which its level drops out.
+
+    ``estimate`` is the elasticity followed by the levels of the periods. Each task sums its own
+    products' terms, so a category may be of any size.
+    """
+
+    def terms(products: pd.DataFrame) -> tuple:
+        prices, units = np.stack(products["prices"]), np.stack(products["units"])
+        estimate, priced = products["estimate"].iloc[0], prices > 0
+        log_prices = np.log(np.where(priced, prices / prices.max(axis=1, keepdims=True), 1))
+        shares = priced * np.exp(estimate[0] * log_prices + estimate[1:])
+        shares /= shares.sum(axis=1, keepdims=True)
+        expected = shares * units.sum(axis=1, keepdims=True)
+        centred = log_prices - (shares * log_prices).sum(axis=1, keepdims=True)
+        slopes = np.column_stack([(units * centred).sum(axis=1), units - expected])
+        curvature = np.diag(np.append((expected * centred**2).sum(), expected.sum(axis=0)))
+        curvature[0, 1:] = curvature[1:, 0] = (expected * centred).sum(axis=0)
+        curvature[1:, 1:] -= expected.T @ shares
+        moments = np.vstack([slopes.sum(axis=0), curvature, slopes.T @ slopes]).ravel()
+        repriced = log_prices.any(axis=1)
+        counts = repriced.sum(), priced[repriced].sum(), units[repriced].sum()
+        return products["category"].iloc[0], *counts, estimate, moments
+
+    def sum_terms(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in filter(len, batches):
+            yield pd.DataFrame(terms(products) for _, products in batch.groupby("category"))
+
+    def improve(parts: pd.DataFrame) -> pd.DataFrame:
+        estimate = parts["estimate"].iloc[0]
+        moments = parts["moments"].sum().reshape(-1, len(estimate))
+        curvature, spread = np.split(moments[1:], 2)
+        prior = np.append(PRIOR_STD, np.full(len(estimate) - 1, _PERIOD_PRIOR_STD)) ** -2
+        slope, inverse = moments[0] - prior * estimate, np.linalg.inv(curvature + np.diag(prior))
+        step = inverse @ slope
+        by_periods = curvature[0, 1:] @ np.linalg.lstsq(curvature[1:, 1:], curvature[0, 1:], 1e-10)[0]
+        is_known = parts["products"].any() and by_periods < curvature[0, 0] * (1 - 1e-3)
+        error = max(inverse[0, 0], inverse[0] @ spread @ inverse[0]) ** 0.5 if is_known else None
+        counts = parts[["products", "observations", "units"]].sum()
+        estimate = estimate + step / max(1, np.abs(step).max() / 2)
+        return pd.DataFrame([(parts["category"].iloc[0], *counts, estimate, error, slope @ step)])
+
+    fit = (
+        panel.select("category", F.posexplode("units"))
+        .groupBy("category", "pos")
+        .agg(F.expr("ln(sum(col) + 1e-4D) AS level"))
+        .groupBy("category")
+        .agg(F.expr("array(0D) || sort_array(collect_list(struct(pos, level))).level AS estimate"))
     )
+    fit = materialize(fit, "fit")
+    for _ in range(MAX_STEPS):
+        parts = panel.join(fit.select("category", "estimate"), "category")
+        parts = parts.mapInPandas(sum_terms, _TERMS)
+        fit = materialize(parts.groupBy("category").applyInPandas(improve, _FIT), "fit")
+        if fit.where(F.col("gain") > TOLERANCE).isEmpty():
+            return fit
+    raise ArithmeticError(f"the elasticities have not converged after {MAX_STEPS} steps")

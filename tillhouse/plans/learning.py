@@ -55,3 +55,10 @@ def forecast_category_orders(
 def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How strongly each category's sales react to the price changes in the feeds."""
     return elasticity.price_elasticity(Shop.in_folder(spark, data_dir))
+
+
+def trial_price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each category's sales reacted to the prices tried out in the pricing trial."""
+    shop = Shop.in_folder(spark, data_dir)
+    trial = {name: shop.read(f"trial_{name}") for name in ("product_feed", "cart_feed")}
+    return elasticity.price_elasticity(Shop.of(products=shop.products, **trial))
