@@ -30,6 +30,8 @@ ROWS_FOR_ONE_SALE = {
     "nightly_load": 4,
     "resume_nightly_load": 8,
     "load_failures": 1,
+    "load_into_database": 4,
+    "lasting_dashboard_views": 8,
     "load_products": 1,
     "load_customers": 1,
     "load_carts_and_items": 1,
@@ -43,10 +45,11 @@ ROWS_FOR_ONE_SALE = {
     "predict_repeat_purchase": 1,
     "forecast_category_orders": 28,
 }
+ROWS_FOR_NO_DATA = {"lasting_dashboard_views": 1}
 
 
 @pytest.mark.parametrize("folder", ["one_sale_dir", "empty_dir"])
 @pytest.mark.parametrize("name", [name for name in jobs() if name not in STATEMENTS])
 def test_other_jobs_cope_with_next_to_no_data(results, name, folder):
-    expected = ROWS_FOR_ONE_SALE.get(name, 0) if folder == "one_sale_dir" else 0
+    expected = (ROWS_FOR_ONE_SALE if folder == "one_sale_dir" else ROWS_FOR_NO_DATA).get(name, 0)
     assert results[name, folder].result().num_rows == expected

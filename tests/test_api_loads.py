@@ -1,14 +1,16 @@
 """The jobs on raw API traffic agree with their row-by-row versions."""
 
 import json
+import math
 from collections import defaultdict
 from itertools import product
 
 import pytest
+from pyspark.sql.types import StructType
 
 from tests import brute_force
 from tests.brute_force import Tables
-from tests.support import ask_duckdb, assert_same_rows, rows_of, write_folder
+from tests.support import ask_duckdb, assert_same_rows, dicts_of, rows_of, write_folder
 from tillhouse import schemas
 from tillhouse.plans import duckdb_sql
 
@@ -158,3 +160,29 @@ def test_first_load_from_files(result, data_dir, tmp_path):
     expected = ask_loaded(tables, tmp_path, "fact_sales_line")
     assert expected.num_rows
     assert_same_rows(result, expected)
+
+
+def test_load_into_database(result, data_dir):
+    tables, expected = Tables(data_dir), []
+    tables.load()
+    for name in schemas.SHOP_TABLES:
+        columns = StructType.fromDDL(schemas.BY_TABLE[name]).names
+        for row in tables.rows(name):
+            finite = (None if isinstance(v, float) and not math.isfinite(v) else v for v in row)
+            values = dict(zip(columns, finite), table_name=name)
+            expected.append([values.get(column) for column in result.column_names])
+    assert_same_rows(result, expected)
+
+
+def test_lasting_dashboard_views(result, data_dir, tmp_path):
+    def shown(run) -> list[tuple]:
+        rows = (row for row in dicts_of(result) if row["view_name"] == "mart_sales_daily")
+        columns = ("sales_date", "orders", "units_sold", "revenue")
+        return [[row[name] for name in columns] for row in rows if row["run_at"] == run]
+
+    tables = Tables(data_dir)
+    assert_same_rows(shown(None), ask_loaded(tables, tmp_path / "before", "mart_sales_daily"))
+    tables.load()
+    assert_same_rows(shown(max(tables.runs)), ask_loaded(tables, tmp_path, "mart_sales_daily"))
+    readings = [row[:1] for row in rows_of(result) if row[1] == "fact_sales_line"]
+    assert_same_rows(readings, zip([None, *tables.runs]))

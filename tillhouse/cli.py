@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse import schemas
 from tillhouse.analytics.sales import fact_sales_line
-from tillhouse.analytics.views import MARTS, serve_views
-from tillhouse.loads import export, from_feeds, nightly
+from tillhouse.analytics.views import MARTS, install_views, serve_views
+from tillhouse.loads import export, from_feeds, into_database, nightly
 from tillhouse.loads.report import FAILED
 from tillhouse.plans.catalog import jobs
 from tillhouse.sources import api, database, landing
@@ -48,18 +48,26 @@ def _load(args: Namespace) -> int:
     spark = _spark()
     if args.landed:
         warehouse = Warehouse(spark, args.warehouse)
-        reports = nightly.load_landed_files(warehouse, args.landed, args.tolerant)
+        reports = nightly.load_landed_files(warehouse, args.landed, args.tolerant, args.retry)
     else:
         requests, source = _traffic(spark, args)
         reports = nightly.run_nightly_load(
-            spark, requests, source, args.warehouse, tolerant=args.tolerant
+            spark, requests, source, args.warehouse, tolerant=args.tolerant, retry=args.retry
         )
     return int(any(report.status == FAILED for report in reports))
 
 
+def _load_database(args: Namespace) -> int:
+    """Run the nightly load in the database whose JDBC URL is in TILLHOUSE_JDBC_URL."""
+    target = database.Database(os.environ.get(URL_VARIABLE, ""), connections=args.connections)
+    reports = into_database.load_into_database(_spark(), *_traffic(_spark(), args), target)
+    return int(any(report.status == FAILED for report in reports))
+
+
 def _land(args: Namespace) -> None:
     """Fetch pages into a landing zone, to be loaded later or elsewhere."""
-    landing.land_payloads(api.fetch(*_traffic(_spark(), args)), args.landing_dir)
+    fetched = api.fetch_with_errors(*_traffic(_spark(), args))
+    landing.land_payloads(fetched.drop("failures"), args.landing_dir)
 
 
 def _traffic(spark: SparkSession, args: Namespace) -> tuple[DataFrame, api.Source]:
@@ -70,7 +78,7 @@ def _traffic(spark: SparkSession, args: Namespace) -> tuple[DataFrame, api.Sourc
         requests = spark.read.schema(schemas.API_REQUESTS).parquet(args.requests)
     else:
         requests = api.new_run(spark, datetime.now(UTC))
-    return requests, api.LiveSource(args.base_url)
+    return requests, api.LiveSource(args.base_url, args.tasks)
 
 
 def _merge(args: Namespace) -> None:
@@ -88,6 +96,11 @@ def _sql(args: Namespace) -> None:
     _deliver(_spark().sql(args.query), args.output)
 
 
+def _views(args: Namespace) -> None:
+    """Store the fact and the marts as views in a namespace of the session's catalog."""
+    install_views(Warehouse(_spark(), args.warehouse), args.namespace)
+
+
 def _export(args: Namespace) -> None:
     """Write the sales fact to one folder per month."""
     fact = fact_sales_line(Shop(Warehouse(_spark(), args.warehouse).read))
@@ -148,6 +161,7 @@ def _parser() -> ArgumentParser:
 
     def add_sources(sub: ArgumentParser):
         sub.add_argument("--requests", help="a Parquet table of pages to fetch from --base-url")
+        sub.add_argument("--tasks", type=int, default=8, help="tasks that share a wave of requests")
         one_of = sub.add_mutually_exclusive_group(required=True)
         one_of.add_argument("--base-url", help="fetch from the live API at this address")
         one_of.add_argument("--recorded", metavar="DATA_DIR", help="replay this folder's traffic")
@@ -156,7 +170,13 @@ def _parser() -> ArgumentParser:
     load = add("load", _load, "warehouse")
     add_sources(load).add_argument("--landed", metavar="LANDING_DIR", help="read a landing zone")
     load.add_argument("--tolerant", action="store_true", help="set bad input aside and go on")
+    load.add_argument("--retry", action="store_true", help="try failed and skipped stages again")
+
+    load_database = add("load-database", _load_database)
+    add_sources(load_database)
+    load_database.add_argument("--connections", type=int, default=8, help="writers per table")
 
+    add("views", _views, "warehouse", "namespace")
     add_sources(add("land", _land, "landing_dir"))
 
     merge = add("merge", _merge, "warehouse", "data_dir")

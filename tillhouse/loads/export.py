@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.sources.files import Folder
+from tillhouse.sources.scratch import materialize
 
 UNDATED = "unknown"
 
@@ -26,16 +27,20 @@ def export_fact(fact: DataFrame, export_dir: str) -> None:
 def export_month(fact: DataFrame, export_dir: str, month: str) -> None:
     """Replace one month ('YYYY-MM' or 'unknown') once its new files are complete.
 
-    The files of other months are not touched, nor are those of a month without lines.
+    A month that has lost all its lines is left without rows. Other months are not touched.
     """
     if month == UNDATED:
         in_month = F.isnull("cart_date")
     else:
         start = datetime.strptime(month, "%Y-%m").replace(tzinfo=UTC)
         days = timedelta(days=monthrange(start.year, start.month)[1], microseconds=-1)
-        in_month = F.col("cart_date").between(start, start + days)
-    writer = _monthly_writer(fact.where(in_month)).option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").parquet(export_dir)
+        in_month, month = F.col("cart_date").between(start, start + days), start.isoformat()[:7]
+    lines = materialize(fact.where(in_month), "month")
+    if lines.isEmpty():
+        lines.write.mode("overwrite").parquet(f"{export_dir}/sales_month={month}")
+    else:
+        writer = _monthly_writer(lines).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(export_dir)
 
 
 def exported_months(spark: SparkSession, export_dir: str) -> list[str]:
