@@ -37,7 +37,7 @@ from tillhouse.sources.scratch import materialize
 
 # Filters before the exact check are this much more lenient, so that rounding loses no tie.
 _SLACK = 1 - 1e-9
-_PARITY_WORDS = 16
+_PARITY_WORDS = 8
 
 
 @dataclass(frozen=True)
@@ -103,7 +103,7 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     shingled = docs.join(materialize(candidates, "candidates"), "doc").dropDuplicates(["doc"])
     shingled = materialize(with_fields(shingled, shingles).drop("doc_id", "doc", "text"), "shingles")
 
-    classes = connected_components(_links(_hubs(members), shingled, similarity), "one", "other")
+    classes = _roots(_links(_hubs(members), shingled, similarity))
     unsettled = _unsettled(members, classes).join(shingled, "node")
     entries = _prefix_entries(unsettled, similarity.threshold * _SLACK)
     late_links = materialize(_links_between_classes(entries, shingled, similarity), "links")
@@ -181,6 +181,20 @@ def _hubs(members: DataFrame) -> DataFrame:
     )
 
 
+def _roots(hub_links: DataFrame) -> DataFrame:
+    """Each linked ``node`` with the last hub that it leads to, as its ``component``.
+
+    A text has one hub, of greater reach, so the links form trees. Each pass halves their depth.
+    """
+    parents = materialize(hub_links.toDF("node", "component"), "hubs")
+    while True:
+        above = parents.toDF("component", "above")
+        if parents.join(above, "component", "left_semi").isEmpty():
+            return parents
+        jumped = parents.join(above, "component", "left")
+        parents = materialize(jumped.selectExpr("node", "nvl(above, component) component"), "hubs")
+
+
 def _links(pairs: DataFrame, shingled: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct pairs of ``one`` and ``other`` that reach the threshold."""
     shingled = shingled.select("node", "shingles")
