@@ -13,7 +13,7 @@ ROLES = ["system", "user", "assistant", "tool"]
 
 
 def messages(spark, conversations):
-    rows = [(i, t, r, f"m{t}.") for i, roles in enumerate(conversations) for t, r in enumerate(roles)]
+    rows = [(i, t, r, f"m{t}.") for i, own in enumerate(conversations) for t, r in enumerate(own)]
     return frame(spark, MESSAGES, rows).repartition(3)
 
 
@@ -94,6 +94,6 @@ def test_a_message_cannot_forge_a_turn(spark):
 
 
 def test_the_job_keeps_every_message(spark, small_dir):
-    texts = {row["conv_id"]: row["text"] for row in dicts_of(jobs.formatted_chats(spark, small_dir))}
+    texts = dict(jobs.formatted_chats(spark, small_dir).select("conv_id", "text").collect())
     for row in read_dicts(small_dir, "conversations"):
         assert f"<|im_start|>{row['role']}\n{row['text']}<|im_end|>" in texts[row["conv_id"]]

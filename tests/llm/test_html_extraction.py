@@ -97,9 +97,10 @@ def test_copies_and_versions_of_one_article_are_not_a_template(spark):
 def test_odd_rows(spark):
     blocks = [f"block {number}" for number in range(30_000)]
     long = "".join(f"<h2>{a}</h2><p>{b}</p>" for a, b in zip(blocks[::2], blocks[1::2]))
-    rows = [(1, "http://a.example", None), (2, "http://a.example", ""), (3, "http://a.example", long)]
+    rows = [(i, "http://a.example", page) for i, page in enumerate([None, "", long], start=1)]
     rows += [(None, None, "<p>x"), (None, None, "<p>x"), (4, "no url", "<p>y")]
-    pages = frame(spark, PAGES, rows).withColumns({c: F.lit(c) for c in ("text", "host", "wrapper")})
+    clashing = {name: F.lit(name) for name in ("text", "host", "wrapper")}
+    pages = frame(spark, PAGES, rows).withColumns(clashing)
     texts = ["", "", "\n".join(blocks), "x", "x", "y"]
     assert_same_rows(
         extract_text(pages).select("page_id", "text", "host"),

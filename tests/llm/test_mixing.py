@@ -67,8 +67,10 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
 def test_the_job_meets_its_targets_without_python(spark, small_dir):
     result = jobs.source_mix(spark, small_dir)
     rows = dicts_of(result)
-    assert not re.search("Python|Arrow|Sort", result._jdf.queryExecution().executedPlan().toString())
-    sizes = {d["doc_id"]: len(d["text"].encode().split()) for d in read_dicts(small_dir, "documents")}
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    assert not re.search("Python|Arrow|Sort", plan)
+    given = read_dicts(small_dir, "documents")
+    sizes = {row["doc_id"]: len(row["text"].encode().split()) for row in given}
     assert {row["doc_id"]: row["size"] for row in rows} == sizes
     targets = {row["source"]: row["target"] for row in rows}
     assert sum(targets.values()) == pytest.approx(sum(sizes.values()))

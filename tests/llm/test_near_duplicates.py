@@ -58,7 +58,7 @@ def test_families_around_the_threshold_match_brute_force(spread_out):
     assert_same_rows(near_duplicate_classes(documents(spread_out, rows)), expected)
 
 
-def test_a_link_between_two_members_is_found_when_the_shortest_is_like_neither(spark, monkeypatch):
+def test_a_link_between_two_members_is_found_when_a_third_is_like_neither(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "signature", lambda *_: np.zeros(125, np.uint64))
     rng = random.Random(3)
     texts = [words(rng, 100) for _ in range(20)]

@@ -24,7 +24,7 @@ def by_brute_force(texts: list[str | None], length: int) -> list[tuple[list, byt
         for i in range(len(text) - length + 1):
             if seen[hash(text[i : i + length])] > 1:
                 gone[i : i + length] = b"\1" * length
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__getitem__) if is_gone]
+        runs = [list(run) for cut, run in groupby(range(len(text)), gone.__getitem__) if cut]
         kept = bytes(byte for byte, is_gone in zip(text, gone) if not is_gone)
         results.append(([{"start": run[0], "end": run[-1] + 1} for run in runs], kept))
     return results
@@ -71,7 +71,8 @@ def test_a_passage_in_a_third_of_the_documents_is_split_without_loss(spread_out)
     rows += [(200 + i, prose(rng, 9) + passage[-300:] + rare + prose(rng, 9)) for i in range(2)]
     check(spread_out, rows, 400, pieces_per_shard=4)
     pieces = repeats._candidate_pieces(documents(spread_out, rows), 400, 4)
-    assert pieces.groupBy("shard").agg(F.count_distinct("piece").alias("n")).where("n > 4").isEmpty()
+    variety = pieces.groupBy("shard").agg(F.count_distinct("piece").alias("n"))
+    assert variety.where("n > 4").isEmpty()
 
 
 def test_odd_rows_and_the_edge_of_400_bytes(spark):
@@ -111,7 +112,8 @@ def test_groups_hold_whole_passages_with_all_their_occurrences(spark):
     rows = [(1, f"A{long}B{short}"), (2, f"CC{long}D{long}"), (3, f"{short}E"), (4, prose(rng, 99))]
     groups = defaultdict(set)
     for row in dicts_of(repeats.repeat_groups(documents(spark, rows))):
-        groups[row["group_id"], row["length"], row["n_occurrences"]].add((row["doc_id"], row["start"]))
+        group = row["group_id"], row["length"], row["n_occurrences"]
+        groups[group].add((row["doc_id"], row["start"]))
     assert {key[1:]: places for key, places in groups.items()} == {
         (3000, 3): {(1, 1), (2, 2), (2, 3003)},
         (420, 2): {(1, 3002), (3, 0)},

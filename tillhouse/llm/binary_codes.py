@@ -110,7 +110,7 @@ def _at_angle(units: np.ndarray, cosine: float, rng: np.random.Generator) -> np.
 
 
 def _substrings(bits: int, rng: np.random.Generator) -> np.ndarray:
-    """Masks that cut the code into disjoint substrings, over and over in a new order of its bits."""
+    """Masks that cut the code into disjoint substrings, again and again with its bits reordered."""
     masks, unused = np.zeros((_MAX_TABLES, CODE_BITS), bool), np.arange(CODE_BITS)
     for mask in masks:
         if len(unused) < bits:

@@ -201,7 +201,7 @@ def _in_parts(messages: DataFrame, rules: RepairRules, messages_per_part: int) -
 
 
 def _cheapest(entry: str, steps: Iterable, moves: Callable) -> dict[str, tuple[int, tuple]]:
-    """The least cost of ending in each state, with the moves there as a chain of (earlier, last)."""
+    """The least cost of ending in each state, with its moves as a chain of (earlier, last)."""
     best: dict[str, tuple[int, tuple]] = {entry: (0, ())}
     for step in steps:
         before, best = best, {}

@@ -64,7 +64,7 @@ class Block:
 
 
 def parse(html: str) -> Block:
-    """The blocks of a page that hold text. ``unlinked`` counts a leaf's characters outside links."""
+    """A page's blocks that hold text. ``unlinked`` counts a leaf's characters outside links."""
     builder = _TreeBuilder()
     builder.feed(html)
     # What the parser still holds of a page that breaks off inside a tag is not text.

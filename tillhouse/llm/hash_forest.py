@@ -53,7 +53,7 @@ def nearest_neighbours(
     """The ``k`` nearest vectors found for each query; both tables are (``vec_id``, ``embedding``).
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the Euclidean distance in
-    double precision. Ties go to the smaller id, and a query never finds its own id. Rows with a null
+    double precision. Ties go to the smaller id, and no query finds its own id. Rows with a null
     id, or with a vector that is null, zero or not finite, take no part. Only vectors of one length
     are compared. An id with several rows is as near as the nearest of them.
     """
@@ -86,7 +86,7 @@ class HashForest:
         self._normals = rng.standard_normal((settings.trees, _BITS, points.shape[1]))
         # A plane passes through the mean of a few vectors, so it cuts the data wherever that lies.
         through = rng.integers(len(points), size=(_ROWS_PER_PLANE, settings.trees, _BITS))
-        self._offsets = np.mean([(points[rows] * self._normals).sum(-1) for rows in through], axis=0)
+        self._offsets = np.mean([(points[rows] * self._normals).sum(-1) for rows in through], 0)
         strings = self._strings_of(points)
         self._rows = np.argsort(strings, kind="stable")
         self._strings = np.take_along_axis(strings, self._rows, axis=1)
@@ -125,7 +125,8 @@ class HashForest:
         """How many candidates give the probes the recall that the settings ask for."""
         probes = self._points[:: math.ceil(len(self._points) / self._settings.probes)]
         k = min(k, len(self._points) - 1)
-        is_near = [d <= np.partition(d, k)[k] for d in (_distances(self._points, p) for p in probes)]
+        distances = (_distances(self._points, probe) for probe in probes)
+        is_near = [own <= np.partition(own, k)[k] for own in distances]
         wanted = 4 * (k + 1)
         while True:
             found = zip(is_near, self.candidates(probes, wanted))

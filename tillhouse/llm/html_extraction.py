@@ -56,7 +56,7 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def extract_text(pages: DataFrame, host_wrappers: DataFrame | None = None) -> DataFrame:
-    """Add the main ``text`` of each whole ``html``, one block per line, in place of any such column.
+    """Add the main ``text`` of each whole ``html``, a block per line, in place of any such column.
 
     Character references are decoded, and white space within a block is one blank. The text is empty
     if the page is null or has no article. The wrappers are induced from these pages unless given.
@@ -148,7 +148,8 @@ def _article(block: Block) -> Block:
         marked = [child for child in block.children if _has(child, "article", "main")]
         marked = [child for child in marked if child in titled or _size(child) >= total / 5]
         storied = [child for child in titled if child.children and _size(child) >= total / 4]
-        inner = max([c for c in marked if c in titled] or marked or storied or block.children, key=_size)
+        likeliest = [child for child in marked if child in titled] or marked or storied
+        inner = max(likeliest or block.children, key=_size)
         beside = [child for child in block.children if child is not inner]
         if not marked:
             has_prose = any(child.tag in wrappers.PROSE and not child.name for child in beside)

@@ -116,7 +116,10 @@ _NAMES = [
         (f"CC-{short}-{version}", name)
         for short, full in _CREATIVE_COMMONS.items()
         for version, reach in (("3.0", "Unported"), ("4.0", "International"))
-        for name in (f"CC {short} {version}", f"a Creative Commons {full} {version} {reach} License")
+        for name in (
+            f"CC {short} {version}",
+            f"a Creative Commons {full} {version} {reach} License",
+        )
     ),
 ]
 

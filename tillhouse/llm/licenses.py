@@ -117,7 +117,7 @@ class _Scanner:
         return chosen
 
     def _passages(self, text: str, templates: list[_Template]) -> Iterator[tuple[int, int, Match]]:
-        """Every passage that is like one of the templates, behind a key that sorts the best first."""
+        """Every passage that is like a template, behind a key that sorts the best first."""
         words, spans, first_words = [], [], [0]
         for span in pairwise([0, *(m.end() for m in _PASSAGE_BREAK.finditer(text)), len(text)]):
             if found := normalised_words(text[slice(*span)]):
@@ -137,7 +137,8 @@ class _Scanner:
                     continue
                 bigrams = Counter(pairwise(words[begin:end]))
                 largest = known / self._least_share
-                for template in templates[bisect_left(sizes, smallest) : bisect_right(sizes, largest)]:
+                in_bounds = slice(bisect_left(sizes, smallest), bisect_right(sizes, largest))
+                for template in templates[in_bounds]:
                     shared, both = (bigrams & template.bigrams).total(), size + template.size
                     if (dice := 2 * shared / both) >= self._threshold:
                         match = Match(template.license, dice, shared, start, spans[last][1])

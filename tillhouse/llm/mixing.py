@@ -47,7 +47,9 @@ def plan_mix(
     longest one. Rows with equal id and text share their hash, and count as one long document.
     """
     sized = docs.select(
-        F.struct("source").alias("key"), _hash(F.lit(seed)).alias("hash"), word_count().alias("size")
+        F.struct("source").alias("key"),
+        _hash(F.lit(seed)).alias("hash"),
+        word_count().alias("size"),
     )
     sized = materialize(sized, "sizes")
     sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"))

@@ -90,7 +90,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     shingler = _Shingler(similarity)
     signed = map_texts(F.col("text"), shingler.buckets, "buckets ARRAY<BIGINT>")
     rows = with_fields(docs.withColumn("fingerprint", fingerprint(F.col("text"))), signed)
-    rows = materialize(rows.drop("text").withColumn("node", F.monotonically_increasing_id()), "rows")
+    rows = rows.drop("text").withColumn("node", F.monotonically_increasing_id())
+    rows = materialize(rows, "rows")
 
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "doc", "node")
     texts = rows.groupBy("fingerprint", "buckets").agg(F.min(precedence).alias("first"))
@@ -101,7 +102,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataF
     columns = "shingles ARRAY<BIGINT>, parities ARRAY<BIGINT>"
     shingles = map_texts(F.col("text"), shingler.occurrences, columns)
     shingled = docs.join(materialize(candidates, "candidates"), "doc").dropDuplicates(["doc"])
-    shingled = materialize(with_fields(shingled, shingles).drop("doc_id", "doc", "text"), "shingles")
+    shingled = with_fields(shingled, shingles).select("node", "shingles", "parities")
+    shingled = materialize(shingled, "shingles")
 
     classes = _roots(_links(_hubs(members), shingled, similarity))
     unsettled = _unsettled(members, classes).join(shingled, "node")
@@ -148,7 +150,8 @@ class _Shingler:
         Members are also dealt into bins, with one bit per bin for an odd count. Two sets differ in
         at least as many members as such bits (Sandes et al., 2020).
         """
-        sets = [ranges(found.view(np.int64), counts) for found, counts in self._weighted_sets(texts)]
+        weighted = self._weighted_sets(texts)
+        sets = [ranges(shingles.view(np.int64), counts) for shingles, counts in weighted]
         bins = 64 * _PARITY_WORDS
         counted = (np.bincount(members % bins, minlength=bins) for members in sets)
         return [sets, [np.packbits(counts & 1).view(np.int64) for counts in counted]]
@@ -274,7 +277,8 @@ def _links_between_classes(
     bridges = materialize(bridges, "bridges")
     entries = entries.join(bridges, "class", "left").withColumn("class", F.coalesce("to", "class"))
     entries = entries.join(shingled.select("node", "parities"), "node")
-    apart = " + ".join(f"bit_count(a.parities[{i}] ^ b.parities[{i}])" for i in range(_PARITY_WORDS))
+    words = range(_PARITY_WORDS)
+    apart = " + ".join(f"bit_count(a.parities[{word}] ^ b.parities[{word}])" for word in words)
     at_best = F.expr(f"2 / (1 + ({apart}) / (a.weight + b.weight)) - 1")
     pairs = (
         entries.where(outside)

@@ -74,7 +74,7 @@ def near_duplicate_vectors(
         _links(distinct.where(F.col("length") == length), count, threshold, settings)
         for length, count in distinct.groupBy("length").count().where("count > 1").collect()
     ]
-    none = vectors.sparkSession.range(0).selectExpr("id AS node", "id AS n_links", "id AS linked_to")
+    none = distinct.limit(0).selectExpr("node", "copies AS n_links", "node AS linked_to")
     links = materialize(reduce(DataFrame.unionByName, by_length, none), "vector-links")
 
     nodes = (
@@ -195,15 +195,16 @@ def _tile_members(coded: DataFrame, tile_rows: int) -> DataFrame:
             f"ceil(zeroifnull(largest.count) / {tile_rows}) AS closed",
         )
     )
-    lot = "xxhash64(node)"
+    crowded = broadcast_if_small(materialize(crowded, "crowded"))
+    lot, both_blocks = "xxhash64(node)", "least(own, other), greatest(own, other)"
     return (
-        entries.join(broadcast_if_small(materialize(crowded, "crowded")), ["table", "bucket"], "left")
+        entries.join(crowded, ["table", "bucket"], "left")
         .fillna({"open": 1, "closed": 0})
-        .selectExpr("*", f"IF(core = largest, open + pmod({lot}, closed), pmod({lot}, open)) AS own")
+        .selectExpr("*", f"IF(core = largest, open + pmod({lot}, closed), pmod({lot}, open)) own")
         .where("open > 0")
         .selectExpr("*", "explode(sequence(0, IF(own < open, open + closed, open) - 1)) AS other")
         .selectExpr(
-            "binary(concat_ws(' ', table, hex(bucket), least(own, other), greatest(own, other))) tile",
+            f"binary(concat_ws(' ', table, hex(bucket), {both_blocks})) AS tile",
             "table",
             "int(sign(own - other)) AS side",
             "core",

@@ -9,6 +9,7 @@ import json
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import groupby
+from operator import attrgetter
 from zlib import crc32
 
 from tillhouse.llm.dom import Block
@@ -49,7 +50,7 @@ class Node:
 
 
 def of_page(block: Block) -> Node:
-    """The wrapper of one page. A run of like leaves is its first, its last, and one for the rest."""
+    """One page's wrapper. A run of like leaves is its first, its last, and one for the rest."""
     children = []
     nodes = map(of_page, block.children)
     for (_, is_leaf), run in groupby(nodes, lambda node: (node.label, not node.children)):
@@ -154,7 +155,8 @@ def matched_nodes(page: Node, wrapper: Node) -> Iterator[tuple[Node, Node]]:
 
 
 def to_json(wrapper: Node) -> str:
-    return json.dumps(wrapper, default=lambda n: [n.label, n.pages, n.digest, n.unlinked, n.children])
+    fields = attrgetter("label", "pages", "digest", "unlinked", "children")
+    return json.dumps(wrapper, default=fields)
 
 
 def from_json(text: str) -> Node:
