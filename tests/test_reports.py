@@ -56,7 +56,8 @@ def test_daily_sales_anomalies(run):
 
 
 def test_daily_sales_trend(run):
-    shop = sold(*((1, T1 - timedelta(ago), n) for ago, n in [(364, 1), (7, 20), (6, 300), (0, 4000)]))
+    days_ago = {364: 1, 7: 20, 6: 300, 0: 4000}
+    shop = sold(*((1, T1 - timedelta(ago), units) for ago, units in days_ago.items()))
     expected = [(date(2024, 12, 31), 0, 0, 320, 321, None), (D1, 1, 4000, 4300, 4000, 1)]
     assert_same_rows(run(shop).where("sales_date >= '2024-12-31'"), expected)
 
@@ -77,7 +78,8 @@ def test_category_monthly_growth(run):
 
 
 def test_cohort_retention(run):
-    shop = sold((1, T1, 2), (2, at("2025-02-01") - TICK, 3), (2, at("2025-02-01"), None), (None, T1, 9))
+    february = at("2025-02-01")
+    shop = sold((1, T1, 2), (2, february - TICK, 3), (2, february, None), (None, T1, 9))
     assert_same_rows(run(shop), [(D1, 0, 2, 2, 1.0, 5), (D1, 1, 2, 1, 0.5, None)])
 
 
@@ -202,7 +204,8 @@ def test_delisted_records(run):
 
 
 def test_load_counts(run):
-    feed = [carted(1, T1, 1, (1, 1)), carted(2, T1, 1), carted(3, T1, 2), carted(4, T1, None, (1, 1))]
+    feed = [carted(1, T1, 1, (1, 1)), carted(2, T1, 1), carted(3, T1, 2)]
+    feed += [carted(4, T1, None, (1, 1))]
     expected = [("carts", 4, 1, 1, 1, 1), ("cart_items", 2, 1, 0, 1, 0)]
     expected += [(name, 0, 0, 0, 0, 0) for name in ("products", "customers")]
     assert_same_rows(run(carts=[(2,)], cart_feed=feed * 2).drop("run_at"), expected)

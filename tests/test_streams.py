@@ -149,7 +149,8 @@ BATCH_COLUMNS = {
 def test_a_small_batch_reads_little_of_a_long_history(spark, empty_dir, name):
     session, history = spark.newSession(), 50_000
     session.conf.set("spark.sql.files.maxRecordsPerFile", 1000)
-    warehouse, stream = working_warehouse(session, empty_dir), partial(read_stream, session, empty_dir)
+    warehouse = working_warehouse(session, empty_dir)
+    stream = partial(read_stream, session, empty_dir)
     catalogue = frame(session, schemas.PRODUCTS, [(1,)])
     job = {
         "sessions": sessions.customer_sessions(stream("carts"), warehouse),

@@ -112,7 +112,9 @@ def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFra
     backdated = materialize(_backdated(warehouse.read("carts"), new), "backdated")
     customer = schemas.customer_column(backdated.columns)
     headers = carts.drop("product_list").withColumnRenamed("customer_id", customer)
-    headers = merge.as_changes(headers, "record_id").unionByName(backdated, allowMissingColumns=True)
+    headers = merge.as_changes(headers, "record_id")
+    headers = headers.unionByName(backdated, allowMissingColumns=True)
+    lines = flatten.cart_item_changes(carts, "record_id")
     staged = run_together(
         warehouse.spark,
         {
@@ -120,7 +122,7 @@ def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFra
             _APPLIED: partial(stage, _APPLIED, new, "run_at"),
             "products": partial(stage, "products", feed_changes(products, flatten.product_rows)),
             "carts": partial(stage, "carts", headers, "run_at"),
-            "cart_items": partial(stage, "cart_items", flatten.cart_item_changes(carts, "record_id")),
+            "cart_items": partial(stage, "cart_items", lines),
         },
     )
     changing = {(feed, run) for feed, run, has_effect in arrivals if has_effect}

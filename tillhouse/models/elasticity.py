@@ -92,7 +92,7 @@ def _panel(shop: Shop) -> DataFrame:
         .selectExpr(
             "lower(trim(ifnull(category, ''))) AS category",
             "prices",
-            "zip_with(starts, prices, (start, price) -> IF(price > 0, nvl(sold[start], 0), 0)) units",
+            "zip_with(starts, prices, (start, p) -> IF(p > 0, nvl(sold[start], 0), 0)) AS units",
         )
         .where("array_max(units) > 0")
     )
@@ -133,7 +133,8 @@ def _fit(panel: DataFrame) -> DataFrame:
         prior = np.append(PRIOR_STD, np.full(len(estimate) - 1, _PERIOD_PRIOR_STD)) ** -2
         slope, inverse = moments[0] - prior * estimate, np.linalg.inv(curvature + np.diag(prior))
         step = inverse @ slope
-        by_periods = curvature[0, 1:] @ np.linalg.lstsq(curvature[1:, 1:], curvature[0, 1:], 1e-10)[0]
+        mixed = curvature[0, 1:]
+        by_periods = mixed @ np.linalg.lstsq(curvature[1:, 1:], mixed, rcond=1e-10)[0]
         is_known = parts["products"].any() and by_periods < curvature[0, 0] * (1 - 1e-3)
         error = max(inverse[0, 0], inverse[0] @ spread @ inverse[0]) ** 0.5 if is_known else None
         counts = parts[["products", "observations", "units"]].sum()

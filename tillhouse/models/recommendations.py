@@ -91,8 +91,9 @@ def _companions(history: DataFrame) -> DataFrame:
     A *bulk* cart counts for less than ``MIN_AFFINITY``, so any number of them alone make no
     companion. They are therefore never paired up, only looked up for pairs that can still qualify.
     """
+    others = "greatest(group_size - 1, 1)"
     members = overlap.memberships(history, "cart_id", "product_id").withColumn(
-        "points", F.expr(f"{_POINTS}L * {ORDINARY_CART} DIV greatest(group_size - 1, {ORDINARY_CART})")
+        "points", F.expr(f"least({_POINTS}, {_POINTS * ORDINARY_CART} DIV {others})")
     )
     is_bulk = F.col("points") < MIN_AFFINITY * _POINTS
     products = members.groupBy("item").agg(

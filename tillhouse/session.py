@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 K = TypeVar("K")
 T = TypeVar("T")
 
+_ACTIONS_AT_ONCE = 6
+
 # Results depend on these. JSON may repeat a key, and the last value counts.
 REQUIRED_SETTINGS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
@@ -69,7 +71,7 @@ def run_together(spark: SparkSession, actions: Mapping[K, Callable[[], T]]) -> d
     """
     if len(actions) < 2:
         return {name: action() for name, action in actions.items()}
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(_ACTIONS_AT_ONCE) as pool:
         running = {
             name: pool.submit(inheritable_thread_target(spark)(action))
             for name, action in actions.items()

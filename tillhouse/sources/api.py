@@ -159,13 +159,14 @@ def fetch_with_errors(requests: DataFrame, source: Source) -> DataFrame:
             FILTER (WHERE payload IS NULL) AS refused"""
     )
     answers = classify_answers(source.answers(requests))
+    answers = answers.groupBy("payload_id").agg(first_accepted, refused)
     failures = """transform(array_repeat(0, attempts - INT(ok)),
                             (_, place) -> get(filter(refused, r -> r.attempt = place + 1), 0))"""
     last = "get(failures, attempts - 1)"
     last_error = f"""to_json(struct(path, ifnull({last}.cause, 'timeout') AS cause,
         {last}.status_code AS status_code, {last}.url AS url, {last}.error AS error))"""
     return (
-        requests.join(answers.groupBy("payload_id").agg(first_accepted, refused), "payload_id", "left")
+        requests.join(answers, "payload_id", "left")
         .withColumn("attempts", F.coalesce("accepted.attempt", F.lit(MAX_ATTEMPTS)))
         .withColumn("ok", F.isnotnull("accepted"))
         .withColumn("failures", F.expr(failures))

@@ -45,7 +45,7 @@ def show_commit(spark: SparkSession, namespace: str, tables: Mapping[str, "Store
         if not table.changes:
             return f"({stored})"
         changes = rows_in(table.changes, f"{table.schema}, {CHANGE_COLUMNS}")
-        latest = f"(SELECT {table.key}, max(change_order) AS change_order FROM {changes} GROUP BY 1)"
+        latest = f"(SELECT {table.key}, max(change_order) change_order FROM {changes} GROUP BY 1)"
         return f"""(
             {stored} ANTI JOIN (SELECT DISTINCT {table.key} FROM {changes}) USING ({table.key})
             UNION ALL

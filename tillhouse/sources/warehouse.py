@@ -8,10 +8,12 @@ keep to different tables.
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from copy import deepcopy
 from dataclasses import asdict, dataclass, field
 from functools import partial
+from itertools import count
 from threading import RLock
 from uuid import uuid4
 
@@ -94,8 +96,13 @@ class Warehouse:
         return cls(spark, root)
 
     def refresh(self) -> None:
-        """Catch up with commits made elsewhere."""
-        version = self._commits.count("*.json") - 1
+        """Catch up with commits made elsewhere. Their numbers have no gaps, so none is listed."""
+
+        def is_missing(version: int) -> bool:
+            return not self._commits.has(_commit_name(version))
+
+        beyond = next(filter(is_missing, (2**bits for bits in count())))
+        version = bisect_left(range(beyond), True, key=is_missing) - 1
         if version < 0:
             raise FileNotFoundError(f"there is no warehouse at {self.root}")
         state = json.loads(self._commits.read_text(_commit_name(version)))

@@ -38,7 +38,8 @@ def customer_sessions(carts: DataFrame, warehouse: Warehouse, gap_seconds: int =
         stored = stored.join(as_lookup(touched), "customer_id", "left_semi")
         sessions = join_spans(stored.drop("session_id").unionByName(batch.rows), gap_seconds)
         name = F.concat_ws("@", "customer_id", F.unix_micros("session_start"))
-        changes = batch.replacing(stored.select("session_id"), sessions.withColumn("session_id", name))
+        named = sessions.withColumn("session_id", name)
+        changes = batch.replacing(stored.select("session_id"), named)
         return Edits(merge={"customer_sessions": changes})
 
     spans = carts.where(sales.ATTRIBUTED).selectExpr(
