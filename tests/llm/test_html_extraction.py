@@ -79,6 +79,19 @@ def test_the_template_is_learned_where_markup_says_nothing(spread_out):
     assert_same_rows(extract_text(pages, induced).select("page_id", "text"), expected)
 
 
+@pytest.mark.parametrize("caption", ["", "<h3>Was Leser sagen</h3>", "<h3>{} comments</h3>"])
+def test_unmarked_comments_and_adverts_are_left_out(spark, caption):
+    rng, rows, expected = random.Random(3), [], []
+    for number in range(12):
+        story, count = [prose(rng, 20) for _ in range(3)], rng.randint(1 if caption else 2, 9)
+        posts = (f"<div><b>{prose(rng, 1)}</b><p>{prose(rng, 50)}</div>" for _ in range(count))
+        page = f"""<div><h1>{story[0]}</h1><p>{story[1]}<div>Ad <a>{prose(rng, 6)}</a></div>
+                   <p>{story[2]}<div>{caption.format(count)}{"".join(posts)}</div></div>"""
+        rows.append((number, "//news.example", page))
+        expected.append((number, "\n".join(story)))
+    assert_same_rows(extract_text(frame(spark, PAGES, rows)).select("page_id", "text"), expected)
+
+
 def test_copies_and_versions_of_one_article_are_not_a_template(spark):
     rng = random.Random(2)
     story = [prose(rng, 30) for _ in range(6)]

@@ -3,9 +3,11 @@
 Each task merges the pages that it reads into one wrapper per host, and only those are shuffled, so
 a host may be of any size. Then each page is aligned with its host's wrapper. What matches the
 template is dropped. Menus, adverts and comments vary too, so the article is taken to be the slot
-that holds most of the host's varying text, apart from what the markup itself calls furniture.
+that holds most of the host's varying text, apart from what the markup, a caption or its shape
+marks as furniture.
 """
 
+import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import groupby
@@ -25,6 +27,15 @@ _HOSTS_PER_TASK = 256
 _MERGING_TASKS_PER_HOST = 64
 _WRAPPERS = "host STRING, wrapper STRING"
 
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
+_WORDS_IN_A_BYLINE = 6
+# The captions with which sites announce comments, adverts and further reading.
+_CAPTION = re.compile(
+    r"[\W\d]*((reader|user)s?'? )?(comments?|replies|responses|advertisement|sponsored"
+    r"|related( articles| posts| stories)?|leave a (comment|reply))[\W\d]*",
+    re.IGNORECASE,
+)
+
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
     """One row per ``host`` of the pages' ``url``, with the ``wrapper`` of all its pages as JSON."""
@@ -114,6 +125,28 @@ def _size(block: Block) -> float:
     return sum(inner.unlinked for inner in block.walk())
 
 
+def _is_box(block: Block, template: set[Block]) -> bool:
+    """Whether a block is furniture by its looks: a link, a captioned box or a list of posts."""
+    if block.tag not in ("div", "section"):
+        return False
+    if not block.children:
+        return block.unlinked < len(block.text) / 2 or bool(_CAPTION.fullmatch(block.text))
+    first, *rest = block.children
+    if _CAPTION.fullmatch(first.text):
+        return True
+    if first in template and first.tag in _HEADINGS and all(child.tag == "div" for child in rest):
+        return True
+    posts = rest if first.tag in _HEADINGS else block.children
+    return len(posts) > 1 and all(_is_post(post) and post.name == posts[0].name for post in posts)
+
+
+def _is_post(block: Block) -> bool:
+    """Whether a block opens with a byline, where a part of an article would have a heading."""
+    if block.tag != "div" or len(block.children) < 2 or block.children[0].tag in (*_HEADINGS, "p"):
+        return False
+    return 0 < len(block.children[0].text.split()) <= _WORDS_IN_A_BYLINE
+
+
 def _slots(page: Block, template: set[Block], usual_sizes: dict[Block, float]) -> Block | None:
     """The page without template and furniture, with each leaf sized as is usual on its host."""
     half = _size(page) / 2
@@ -124,6 +157,8 @@ def _slots(page: Block, template: set[Block], usual_sizes: dict[Block, float]) -
     def kept(block: Block, in_article: bool) -> Block | None:
         if block in template and not holds_article(block):
             return None
+        if _is_box(block, template) and not _has(block, "h1", "article", "main"):
+            return None
         if block.is_furniture and not _has(block, "main"):
             is_titled = _has(block, "h1")
             if not (is_titled and (in_article or _has(block, "article") or _size(block) > half)):
