@@ -1,6 +1,6 @@
 """A stream's result does not depend on arrival order, batching or where it is stopped."""
 
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 from functools import partial
 from pathlib import Path
 from random import Random
@@ -8,6 +8,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import StreamingQueryException
 
 from tests.support import ask_duckdb, assert_same_rows, at, frame, rows_of, write_folder
@@ -131,8 +132,12 @@ def rows_scanned(spark, action) -> int:
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages = {stage for job in jobs for stage in job.stageIds}
-    return sum(store.lastStageAttempt(stage).inputRecords() for stage in stages)
+    total = 0
+    for stage in {stage for job in jobs for stage in job.stageIds}:
+        # A long session soon forgets the stages that it skipped. Those have read nothing.
+        with suppress(Py4JJavaError):
+            total += store.lastStageAttempt(stage).inputRecords()
+    return total
 
 
 HOUR = "timestamp_seconds(3600 * id)"
