@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import groupby
 
@@ -106,6 +107,64 @@ def test_other_columns_stay_and_cut_characters_are_left_out_of_the_text(spark):
     )
 
 
+def test_a_long_text_with_thousands_of_cuts(spark):
+    rng = random.Random(5)
+    passage = rng.randbytes(40).hex()
+    check(spark, [(1, passage.join(rng.randbytes(100).hex() for _ in range(8000)))], 80)
+
+
+def words_by_brute_force(texts: list[str | None], count: int) -> list[str]:
+    """What is left of each text, from a count of all sequences of ``count`` words."""
+    found = [list(re.finditer(r"\S+", text or "", re.ASCII)) for text in texts]
+    windows = [list(zip(*([word[0] for word in own[k:]] for k in range(count)))) for own in found]
+    seen = Counter(window for own in windows for window in own)
+    results = []
+    for text, words, own in zip(texts, found, windows):
+        gone = {i + k for i, window in enumerate(own) if seen[window] > 1 for k in range(count)}
+        kept = list(text or "")
+        for i in gone:
+            start, end = words[i].start(), words[i + 1].start() if i + 1 in gone else words[i].end()
+            kept[start:end] = [""] * (end - start)
+        results.append("".join(kept))
+    return results
+
+
+def check_words(spark, rows, count, **options) -> list[str]:
+    result = repeats.remove_repeated_words(documents(spark, rows), count, **options)
+    expected = words_by_brute_force([text for _, text in rows], count)
+    assert_same_rows(
+        result.select("doc_id", "kept_text"), [(row[0], kept) for row, kept in zip(rows, expected)]
+    )
+    return expected
+
+
+@pytest.mark.parametrize("count, pieces_per_shard", [(7, 512), (7, 1)])
+def test_texts_of_few_words_match_brute_force(spark, count, pieces_per_shard):
+    rng = random.Random(6)
+    spelled = [word + blank for word in ("a", "bé", "a" * 30) for blank in (" ", "\n", " \t")]
+    rows = [(i, "".join(rng.choices(spelled, k=rng.randrange(40)))) for i in range(80)]
+    check_words(spark, rows, count, pieces_per_shard=pieces_per_shard)
+
+
+def test_odd_rows_and_the_edge_of_50_words(spark):
+    rng = random.Random(7)
+    fifty, fewer = (" ".join(rng.choices("abcdefgh", k=count)) for count in (50, 49))
+    twice = prose(rng, 60)
+    rows = [
+        (1, f"one {fifty} two"),
+        (None, fifty.replace(" ", "\n")),
+        (2, f"one {fewer} two"),
+        (2, f"six {fewer} ten"),
+        (3, None),
+        (4, " " * 200),
+        (5, twice),
+        (5, twice),
+        (6, f"{prose(rng, 9_000)} {'to and fro ' * 5_000} {'x' * 100_000}"),
+    ]
+    assert check_words(spark, rows, 50)[:4] == ["one  two", "", rows[2][1], rows[3][1]]
+    check_words(spark, [], 50)
+
+
 def test_groups_hold_whole_passages_with_all_their_occurrences(spark):
     rng = random.Random(4)
     long, short = rng.randbytes(1500).hex(), rng.randbytes(210).hex()

@@ -8,9 +8,11 @@ are decided on the bytes.
 
 Only pieces whose anchor occurs twice are cut out, equal pieces are scanned once, and a shard with
 too many different pieces is cut again by longer anchors, down to single windows if need be.
+
+Repeats of a number of words are found in the same way, in texts respelled by ``word_codes``.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
 from hashlib import blake2b
 from itertools import groupby
@@ -21,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.llm import word_codes
 from tillhouse.llm.batches import SubstringHasher, map_rows, map_texts, run_bounds
 from tillhouse.llm.corpus import document_key, private_name
 from tillhouse.llm.suffix_array import Interval, maximal_repeats
@@ -28,12 +31,16 @@ from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 
 MIN_LENGTH = 400
+MIN_WORDS = 50
 PIECES_PER_SHARD = 512
 
 _WINDOWS_AT_ONCE = 1 << 15
 _POSITION_BITS = np.uint64((1 << 24) - 1)
 _NARROWING = 8
 _PIECES = "shard BIGINT, piece BINARY, bytes BINARY, anchor INT, doc BINARY, starts ARRAY<INT>"
+_RUNS = "ARRAY<STRUCT<start INT, end INT>>"
+
+Spelling = Callable[[bytes], bytes]
 
 
 def remove_repeats(
@@ -51,34 +58,35 @@ def remove_repeats(
     A null text is empty. Ids may be null or repeat, and a repeated row repeats its text.
     ``pieces_per_shard`` bounds the memory of a task and has no effect on the result.
     """
-    pieces = _candidate_pieces(docs, min_length, pieces_per_shard)
-    covered = _scan(pieces, _covered_ranges, "offset INT, length INT", min_length)
-    ranges = _place(covered, pieces).select(
-        "doc", F.struct("start", (F.col("start") + F.col("length")).alias("end")).alias("range")
-    )
-    key, runs = private_name("doc"), private_name("runs")
-    per_doc = ranges.groupBy(F.col("doc").alias(key)).agg(
-        F.sort_array(F.collect_set("range")).alias("ranges")
-    )
-    per_doc = materialize(per_doc.select(key, _merged(F.col("ranges")).alias(runs)), "removed")
+    pieces = _candidate_pieces(_at_least(docs, min_length), min_length, pieces_per_shard)
+    return _cut_out(docs, _covered_runs(pieces, min_length), lambda text, runs: runs)
 
-    text = _text_bytes()
-    removed = F.coalesce(F.col(runs), F.array())
-    starts = F.array_prepend(removed["end"], 0)
-    ends = F.array_append(removed["start"], F.length(text))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
-    return (
-        docs.withColumn(key, document_key())
-        .join(per_doc, key, "left")
-        .withColumns(
-            {
-                "removed": removed,
-                "kept_bytes": F.array_join(parts.cast("array<string>"), "").cast("binary"),
-                "kept_text": F.array_join(F.transform(parts, _whole_characters), ""),
-            }
-        )
-        .drop(key, runs)
-    )
+
+def remove_repeated_words(
+    docs: DataFrame, min_words: int = MIN_WORDS, pieces_per_shard: int = PIECES_PER_SHARD
+) -> DataFrame:
+    """Cut every word out of ``text`` that lies in a sequence of ``min_words`` words found twice.
+
+    Words are what ASCII white space sets apart, so a passage is found however short its words are
+    and however its lines are wrapped. The white space around a removed run stays. The added columns
+    and the treatment of odd rows are those of ``remove_repeats``.
+    """
+
+    @F.arrow_udf(_RUNS)
+    def in_bytes(texts: pa.Array, runs: pa.Array) -> pa.Array:
+        ranges = [
+            word_codes.text_ranges(text, map(itemgetter("start", "end"), own)) if own else []
+            for text, own in zip(texts.to_pylist(), runs.to_pylist())
+        ]
+        return pa.array(ranges, runs.type)
+
+    def located(text: Column, runs: Column) -> Column:
+        return in_bytes.asNondeterministic()(F.when(F.size(runs) > 0, text), runs)
+
+    min_length, coder = min_words * word_codes.WIDTH, word_codes.WordCoder()
+    long_enough = _at_least(docs, 2 * min_words - 1)
+    pieces = _candidate_pieces(long_enough, min_length, pieces_per_shard, coder)
+    return _cut_out(docs, _covered_runs(pieces, min_length), located)
 
 
 def repeat_groups(
@@ -91,7 +99,7 @@ def repeat_groups(
     occurs elsewhere too, that stretch is a group of its own and the passage may be listed as the
     parts around it. Odd rows are treated as in ``remove_repeats``.
     """
-    pieces = _candidate_pieces(docs, min_length, pieces_per_shard)
+    pieces = _candidate_pieces(_at_least(docs, min_length), min_length, pieces_per_shard)
     found = _scan(pieces, _occurrences, "offset INT, length INT, number INT", min_length)
     places = _place(found, pieces).select(
         F.concat_ws("-", F.hex("shard"), "number").alias("group_id"), "length", "doc", "start"
@@ -110,6 +118,52 @@ def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def _at_least(docs: DataFrame, n_bytes: int) -> DataFrame:
+    return docs.where(F.octet_length("text") >= n_bytes)
+
+
+def _covered_runs(pieces: DataFrame, min_length: int) -> DataFrame:
+    """Each ``doc`` that has repeats, with the maximal ``runs`` that they cover.
+
+    With starts and ends sorted apart, a run stops wherever an end lies before the next start.
+    """
+    covered = _scan(pieces, _covered_ranges, "offset INT, length INT", min_length)
+    openings = "filter(starts, (start, i) -> ifnull(get(ends, i - 1) < start, true))"
+    closings = "filter(ends, (stop, i) -> ifnull(stop < get(starts, i + 1), true))"
+    runs = (
+        _place(covered, pieces)
+        .groupBy("doc")
+        .agg(F.expr("collect_set(struct(start, start + length AS end)) AS ranges"))
+        .selectExpr("doc", "sort_array(ranges.start) AS starts", "sort_array(ranges.end) AS ends")
+        .selectExpr("doc", f"CAST(arrays_zip({openings}, {closings}) AS {_RUNS}) AS runs")
+    )
+    return materialize(runs, "removed")
+
+
+def _cut_out(
+    docs: DataFrame, covered: DataFrame, located: Callable[[Column, Column], Column]
+) -> DataFrame:
+    """Remove covered runs from their texts. ``located`` says which bytes of a text they mean."""
+    key, runs, data = private_name("doc"), private_name("runs"), private_name("bytes")
+    text, removed = F.col(data), F.col("removed")
+    starts = F.array_prepend(removed["end"], 0)
+    ends = F.array_append(removed["start"], F.length(text))
+    parts = F.zip_with(starts, ends, lambda start, end: F.substring(text, start + 1, end - start))
+    return (
+        docs.withColumn(key, document_key())
+        .join(covered.toDF(key, runs), key, "left")
+        .withColumn(data, _text_bytes())
+        .withColumn("removed", located(text, F.coalesce(runs, F.array())))
+        .withColumns(
+            {
+                "kept_bytes": F.array_join(parts.cast("array<string>"), "").cast("binary"),
+                "kept_text": F.array_join(F.transform(parts, _whole_characters), ""),
+            }
+        )
+        .drop(key, runs, data)
+    )
+
+
 class _Cutter:
     """Cuts texts into pieces by anchors of one length."""
 
@@ -159,13 +213,15 @@ class _Cutter:
             yield shard, blake2b(piece, digest_size=16).digest(), piece, anchor, doc, starts
 
 
-def _candidate_pieces(docs: DataFrame, min_length: int, pieces_per_shard: int) -> DataFrame:
-    """All pieces that may hold a repeat, in shards of bounded variety."""
+def _candidate_pieces(
+    docs: DataFrame, min_length: int, pieces_per_shard: int, spelling: Spelling = bytes
+) -> DataFrame:
+    """All pieces of the respelled texts that may hold a repeat, in shards of bounded variety."""
     if min_length < 1:
         raise ValueError("min_length must be positive")
     cutter = _Cutter(min_length, anchor_length=max(min_length // 4, 1))
     texts = docs.select(document_key().alias("doc"), _text_bytes().alias("bytes"))
-    pieces = _pieces_with_shared_anchors(texts.where(F.length("bytes") >= min_length), cutter)
+    pieces = _pieces_with_shared_anchors(texts, cutter, spelling)
     settled = []
     while cutter.choices > 1:
         variety = pieces.groupBy("shard").agg(F.count_distinct("piece").alias("pieces"))
@@ -178,13 +234,13 @@ def _candidate_pieces(docs: DataFrame, min_length: int, pieces_per_shard: int) -
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
-def _pieces_with_shared_anchors(texts: DataFrame, cutter: _Cutter) -> DataFrame:
+def _pieces_with_shared_anchors(texts: DataFrame, cutter: _Cutter, spelling: Spelling) -> DataFrame:
     def shards_of(batch: pa.Array) -> list:
-        return [[cutter.layout(text)[:, 0] for text in batch.to_pylist()]]
+        return [[cutter.layout(spelling(text))[:, 0] for text in batch.to_pylist()]]
 
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
         for doc, text, numbers in rows:
-            yield from cutter.pieces(doc, text, [0], numbers)
+            yield from cutter.pieces(doc, spelling(text), [0], numbers)
 
     shards = map_texts(F.col("bytes"), shards_of, "shards ARRAY<BIGINT>")["shards"]
     anchors = materialize(texts.select("doc", shards.alias("shards")), "anchors").select(
@@ -248,20 +304,6 @@ def _place(found: DataFrame, pieces: DataFrame) -> DataFrame:
     return found.join(places, ["shard", "piece"]).withColumn("start", F.expr("origin + offset"))
 
 
-def _merged(ranges: Column) -> Column:
-    """Join sorted ranges that overlap or touch."""
-
-    def add(runs: Column, following: Column) -> Column:
-        last = F.try_element_at(runs, F.lit(-1))
-        longer = last.withField("end", F.greatest(last["end"], following["end"]))
-        return F.when(
-            following["start"] <= last["end"],
-            F.array_append(F.slice(runs, 1, F.size(runs) - 1), longer),
-        ).otherwise(F.array_append(runs, following))
-
-    return F.aggregate(ranges, F.array().cast("array<struct<start: int, end: int>>"), add)
-
-
 def _whole_characters(part: Column) -> Column:
     """Bytes as text. A broken character can only be at either end, and is left out."""
     text = part.cast("string")
