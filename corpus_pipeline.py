@@ -30,12 +30,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut repeated passages out of the texts, and drop documents that are left blank by it.
+    """Cut repeated passages of 50 words or more, and drop documents that are left blank by it.
 
     Documents without such a passage stay as they are, null and empty ones too.
     """
     prepare_for_texts(spark)
-    cleaned = repeats.remove_repeats(docs.select("doc_id", "text", F.struct("*").alias("row")))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    cleaned = repeats.remove_repeated_words(rows)
     shorter = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:
         n_chars = F.length("kept_text").cast(docs.schema["n_chars"].dataType)
