@@ -20,9 +20,9 @@ def texts() -> dict[int, str]:
     rng = random.Random(1)
     texts = {number: prose(rng, 120) for number in range(100)}
     texts |= {n: f"{prose(rng, 60)} grawlix {prose(rng, 60)} quogwump" for n in range(100, 140)}
-    passage = f"<{prose(rng, 80)}>"
+    passage = " ".join(rng.choices("abcdefgh", k=51))
     texts |= {200: texts[0], 201: f"{texts[1]} postscript"}
-    return texts | {202: f"six{passage}two", 203: OPENING + passage, 204: passage * 2}
+    return texts | {202: f"six {passage} two", 203: f"{OPENING} {passage}", 204: f"{passage} " * 2}
 
 
 @pytest.fixture(scope="module")
@@ -40,7 +40,7 @@ def test_every_stages_decisions_reach_the_tokens(spark, texts, folder):
     result = dicts_of(corpus_pipeline.run(spark, folder))
     spelled = [(row["doc_id"], b"".join(tokens[i] for i in row["ids"]).decode()) for row in result]
     expected = [(number, texts[number]) for number in range(100)]
-    assert_same_rows(spelled, [*expected, (202, "sixtwo"), (203, OPENING)])
+    assert_same_rows(spelled, [*expected, (202, "six  two"), (203, f"{OPENING} ")])
     assert all(row["decodes_to_text"] for row in result)
 
 
