@@ -5,12 +5,14 @@ in a sorted array, where a prefix is a range. A query descends in each tree to t
 that it shares with any vector. Then all trees ascend together, a bit at a time, until they hold
 enough candidates, whose distances are computed exactly.
 
-Vectors are dealt into shards of bounded size by id, so copies of one vector crowd no task. Every
-shard has its own forest, and is searched by the queries in blocks.
+The strings of all trees begin with the same few bits (``hash_cells``), by which the arrays are
+spread over the cluster. A query searches its own cell first. What it finds there bounds the
+distance of its neighbours, and so says how far it must ascend into other cells. A crowded cell is
+dealt into shards by id and searched by blocks of queries, so copies of one vector crowd no task.
 """
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from itertools import repeat
 
@@ -19,11 +21,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.batches import ranges
+from tillhouse.llm.batches import map_rows, ranges
+from tillhouse.llm.corpus import broadcast_if_small
+from tillhouse.llm.hash_cells import Cells
 from tillhouse.llm.vectors import as_matrix, is_usable
 from tillhouse.operators.ordered import top_per_group
+from tillhouse.sources.scratch import materialize
 
 _BITS = 32
+_CELL = ["length", "cell"]
 _MIN_SHARDS = 8
 _QUERIES_AT_ONCE = 256
 _ROWS_PER_PLANE = 16
@@ -37,13 +43,17 @@ class ForestSettings:
 
     A forest takes ``probes`` of its own vectors as trial queries, and gathers as many candidates as
     it needs to find the share ``recall`` of their true neighbours. ``numbers_per_shard`` is the
-    size, in vector components, of a shard and of a block of queries.
+    size, in vector components, of a shard and of a block of queries. Cells are centred on at most
+    ``sample_rows`` vectors, and a query visits enough of them to meet a neighbour with the
+    probability ``coverage``. Every vector is indexed.
     """
 
     trees: int = 64
     recall: float = 0.95
     probes: int = 48
     numbers_per_shard: int = 1 << 22
+    sample_rows: int = 1024
+    coverage: float = 0.99
     seed: int = 0
 
 
@@ -62,7 +72,23 @@ def nearest_neighbours(
         forest = HashForest(points, settings)
         return forest.candidates(asked, forest.candidates_needed(k))
 
-    return _search(vectors, queries, k, candidates, settings.numbers_per_shard)
+    vectors, queries = _taking_part(vectors), _taking_part(queries)
+    shards, shard_size = _shards(vectors, settings.numbers_per_shard)
+    sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows)
+    cells = Cells(sample.toArrow()["embedding"], shards, settings.seed)
+
+    @F.arrow_udf("long")
+    def cell_of(embeddings: pa.Array) -> pa.Array:
+        return pa.array(cells.of(embeddings))
+
+    def search(asked: DataFrame) -> DataFrame:
+        return _search(vectors, asked, k, candidates, shard_size, settings.numbers_per_shard)
+
+    vectors = materialize(vectors.withColumn("cell", cell_of("embedding")), "vectors")
+    queries = materialize(queries.withColumn("cell", cell_of("embedding")), "queries")
+    at_home = materialize(_ranked(search(queries.withColumn("radius", F.lit(math.inf))), k), "home")
+    elsewhere = search(_further_visits(queries, at_home, k, cells, settings.coverage))
+    return _ranked(elsewhere.unionByName(at_home.drop("rank")), k)
 
 
 def measure_recall(vectors: DataFrame, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
@@ -71,7 +97,10 @@ def measure_recall(vectors: DataFrame, queries: DataFrame, found: DataFrame, k:
     def everything(points: np.ndarray, asked: np.ndarray) -> Iterator[np.ndarray]:
         return repeat(np.arange(len(points)), len(asked))
 
-    true = _search(vectors, queries, k, everything, ForestSettings.numbers_per_shard)
+    vectors = _taking_part(vectors).withColumn("cell", F.lit(0))
+    queries = _taking_part(queries).withColumns({"cell": F.lit(0), "radius": F.lit(math.inf)})
+    size = ForestSettings.numbers_per_shard
+    true = _ranked(_search(vectors, queries, k, everything, _shards(vectors, size)[1], size), k)
     hits = found.select("query_id", "vec_id", F.lit(1.0).alias("hit"))
     share = F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))
     return true.join(hits, ["query_id", "vec_id"], "left").agg(share).first()[0]
@@ -140,10 +169,27 @@ def _distances(points: np.ndarray, query: np.ndarray) -> np.ndarray:
     return np.sqrt(np.square(points - query).sum(axis=1))
 
 
+def _further_visits(
+    queries: DataFrame, at_home: DataFrame, k: int, cells: Cells, coverage: float
+) -> DataFrame:
+    """Each query with every other ``cell`` that it needs, and the ``radius`` to improve on."""
+
+    def visits(rows: Iterable[tuple]) -> Iterator[tuple]:
+        for vec_id, embedding, length, home, radius in rows:
+            for cell in cells.around(embedding, home, radius, coverage):
+                yield vec_id, embedding, length, cell, radius
+
+    radii = at_home.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score")
+    bounded = queries.join(radii, "vec_id", "left").select(
+        "vec_id", "embedding", *_CELL, F.coalesce("score", F.lit(math.inf)).alias("radius")
+    )
+    return map_rows(bounded, visits, ", ".join(map(" ".join, bounded.dtypes)))
+
+
 def _search(
-    vectors: DataFrame, queries: DataFrame, k: int, finder: Finder, numbers_per_shard: int
+    vectors: DataFrame, queries: DataFrame, k: int, finder: Finder, shard_size: int, block_size: int
 ) -> DataFrame:
-    """Rank the candidates that ``finder`` names for each block of queries in each shard."""
+    """Each query's ``k`` best candidates within its ``radius``, from each shard of its ``cell``."""
     schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
     def search_shard(stored: pa.Table, asked: pa.Table) -> pa.Table:
@@ -152,30 +198,36 @@ def _search(
         stored = stored.sort_by("vec_id")
         ids, points = stored["vec_id"].to_numpy(), as_matrix(stored["embedding"])
         query_ids, targets = asked["vec_id"].to_numpy(), as_matrix(asked["embedding"])
-        results = []
-        for query_id, target, rows in zip(query_ids, targets, finder(points, targets)):
+        results, searches = [], zip(query_ids, targets, asked["radius"].to_numpy())
+        for (query_id, target, radius), rows in zip(searches, finder(points, targets)):
             rows = rows[ids[rows] != query_id]
             scores = _distances(points[rows], target)
             firsts = np.flatnonzero(np.diff(ids[rows], prepend=ids[rows[:1]] - 1))
             found, scores = ids[rows[firsts]], np.minimum.reduceat(scores, firsts)
             best = _smallest(scores, k)
+            best = best[scores[best] <= radius]
             results.append((np.full(len(best), query_id), found[best], scores[best]))
-        pairs = pa.table([np.concatenate(column) for column in zip(*results)], schema)
-        nearest = pairs.group_by(["query_id", "vec_id"]).aggregate([("score", "min")])
-        return nearest.rename_columns({"score_min": "score"})
+        return pa.table([np.concatenate(column) for column in zip(*results)], schema)
 
-    vectors, queries = _taking_part(vectors), _taking_part(queries)
-    shards = max(_count_parts(vectors, numbers_per_shard), _MIN_SHARDS)
-    blocks = _count_parts(queries, numbers_per_shard)
-    stored = vectors.withColumn("shard", _one_of(shards)).withColumn("block", _each_of(blocks))
-    asked = queries.withColumn("shard", _each_of(shards)).withColumn("block", _one_of(blocks))
-    keys = ("length", "shard", "block")
-    found = (
+    shards, blocks = _parts(vectors, shard_size, "shards"), _parts(queries, block_size, "blocks")
+    layout = broadcast_if_small(materialize(shards.join(blocks, _CELL), "cells"))
+    stored = vectors.join(layout, _CELL).select(
+        *vectors.columns, _one_of("shards").alias("shard"), _each_of("blocks").alias("block")
+    )
+    asked = queries.join(layout, _CELL).select(
+        *queries.columns, _each_of("shards").alias("shard"), _one_of("blocks").alias("block")
+    )
+    keys = (*_CELL, "shard", "block")
+    return (
         stored.groupBy(*keys)
         .cogroup(asked.groupBy(*keys))
         .applyInArrow(search_shard, "query_id BIGINT, vec_id BIGINT, score DOUBLE")
     )
-    ranked = top_per_group(found, ["query_id"], ["score", "vec_id"], k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    nearest = found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score"))
+    ranked = top_per_group(nearest, ["query_id"], ["score", "vec_id"], k)
     return ranked.select("query_id", F.col("place").alias("rank"), "vec_id", "score")
 
 
@@ -191,13 +243,21 @@ def _taking_part(rows: DataFrame) -> DataFrame:
     )
 
 
-def _count_parts(rows: DataFrame, numbers_per_part: int) -> int:
-    return math.ceil((rows.agg(F.sum("length")).first()[0] or 1) / numbers_per_part)
+def _shards(vectors: DataFrame, numbers_per_shard: int) -> tuple[int, int]:
+    """How many shards the vectors fill if they are spread evenly, and the size of one."""
+    numbers = vectors.agg(F.sum("length")).first()[0] or 1
+    count = max(math.ceil(numbers / numbers_per_shard), _MIN_SHARDS)
+    return count, math.ceil(numbers / count)
+
+
+def _parts(rows: DataFrame, numbers_per_part: int, name: str) -> DataFrame:
+    count = F.ceil(F.sum("length") / numbers_per_part).cast("int")
+    return rows.groupBy(*_CELL).agg(count.alias(name))
 
 
-def _one_of(count: int) -> Column:
-    return F.pmod(F.xxhash64("vec_id"), F.lit(count)).cast("int")
+def _one_of(count: str) -> Column:
+    return F.pmod(F.xxhash64("vec_id"), count).cast("int")
 
 
-def _each_of(count: int) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+def _each_of(count: str) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.col(count) - 1))
