@@ -33,13 +33,13 @@ def frequent_sets(rows: DataFrame, group: str, item: str, min_count: int, one_in
         .groupBy("rest")
         .agg(F.min("group_id").alias("group_id"), F.count("*").alias("weight"))
     )
-    holders = _take_one(equal_groups.selectExpr("*", "slice(rest, 1, 0) AS items"))
+    holders = _extensible(equal_groups.selectExpr("*", "slice(rest, 1, 0) AS items"))
     levels = []
     while not levels or not holders.isEmpty():
-        offers = holders.selectExpr("group_id", "weight", "items", "explode(rest) AS item")
+        offers = _offers(holders)
         supports = offers.groupBy("items", "item").agg(F.sum("weight").alias("support"))
         levels.append(materialize(supports.where(f"support >= {threshold}"), "frequent"))
-        holders = _take_one(
+        holders = _extensible(
             offers.join(levels[-1], ["items", "item"], "left_semi")
             .groupBy("group_id", "weight", "items")
             .agg(F.sort_array(F.collect_list("item")).alias("rest"))
@@ -48,10 +48,19 @@ def frequent_sets(rows: DataFrame, group: str, item: str, min_count: int, one_in
     return found.selectExpr("concat(items, array(item)) AS items", "support")
 
 
-def _take_one(holders: DataFrame) -> DataFrame:
-    """Move each item of a group's ``rest`` in turn to its ``items``, leaving the later ones."""
-    taken = holders.where("size(rest) > 1").selectExpr(
-        "*", "posexplode(slice(rest, 1, size(rest) - 1)) AS (position, item)"
+def _extensible(holders: DataFrame) -> DataFrame:
+    return materialize(holders.where("size(rest) > 1"), "holders")
+
+
+def _offers(holders: DataFrame) -> DataFrame:
+    """Add each item of a group's ``rest`` in turn to its ``items``, beside each later ``item``.
+
+    These rows are counted and filtered as they are made. Only the frequent ones are ever written.
+    """
+    taken = holders.selectExpr("*", "posexplode(rest) AS (position, taken)")
+    return taken.selectExpr(
+        "group_id",
+        "weight",
+        "concat(items, array(taken)) AS items",
+        "explode(slice(rest, position + 2, size(rest))) AS item",
     )
-    moved = ("concat(items, array(item)) AS items", "slice(rest, position + 2, size(rest)) AS rest")
-    return materialize(taken.selectExpr("group_id", "weight", *moved), "holders")
