@@ -15,6 +15,7 @@ from tests.support import ask_duckdb, assert_same_rows, at, frame, rows_of, writ
 from tillhouse import schemas
 from tillhouse.plans import duckdb_sql, streams
 from tillhouse.plans.working import working_warehouse
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 from tillhouse.streaming import carts, products, sessions, traffic
 from tillhouse.streaming.runner import Batch, read_stream
@@ -176,3 +177,29 @@ def test_a_small_batch_reads_little_of_a_long_history(spark, empty_dir, name):
     warehouse.compact(job.tables)
     assert 0 < rows_scanned(session, lambda: apply(1, 7, 8)) < history / 2
     assert name != "deadlines" or warehouse.read("open_answers").isEmpty()
+
+
+def test_a_batch_of_every_product_reads_only_recent_prices(spark, empty_dir):
+    session, runs = spark.newSession(), 1000
+    session.conf.set("spark.sql.files.maxRecordsPerFile", 1000)
+    warehouse = working_warehouse(session, empty_dir)
+    feed = read_stream(session, empty_dir, "product_feed")
+    job = products.price_alerts(feed, frame(session, schemas.PRODUCTS, []), warehouse)
+
+    def batch(number: int, condition: str) -> Batch:
+        rows = session.range(50 * runs).selectExpr(
+            "id % 50 AS product_id",
+            "timestamp_seconds(id DIV 50) AS run_at",
+            "id AS record_id",
+            "CAST(CASE id DIV 50 WHEN 998 THEN 11 WHEN 999 THEN 12 ELSE 10 END AS DEC(12,2)) price",
+        )
+        return Batch(number, materialize(rows.where(f"record_id DIV 50 {condition}"), "batch"))
+
+    for table in job.tables.items():
+        warehouse.declare(*table)
+    warehouse.commit(job.to_edits(batch(0, "<> 998")))
+    assert warehouse.read("price_alerts").count() == 50
+    late = batch(1, "IN (997, 998)")
+    assert rows_scanned(session, lambda: warehouse.commit(job.to_edits(late))) < 50 * runs / 10
+    assert warehouse.read("price_alerts").isEmpty()
+    assert warehouse.read("past_prices").count() == 50 * (runs - 1)

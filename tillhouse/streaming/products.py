@@ -1,23 +1,26 @@
 """Streams of product records."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillhouse.loads.from_feeds import feed_changes
 from tillhouse.operators import feeds, flatten, merge
 from tillhouse.operators.ordered import with_previous
 from tillhouse.operators.skew import as_lookup
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Edits, StoredTable, Warehouse
 from tillhouse.streaming.runner import Batch, StreamJob
 
+_PRICE = "product_id BIGINT, run_at TIMESTAMP, record_id BIGINT, price DECIMAL(12,2)"
+_IN_ORDER = ["run_at", "record_id"]
+
 ALERT_TABLES = {
-    "price_records": StoredTable(
-        "product_id BIGINT, run_at TIMESTAMP, record_id BIGINT, price DECIMAL(12,2)",
-        sorted_by="product_id",
-    ),
+    "latest_prices": StoredTable(_PRICE, key="product_id", sorted_by="product_id"),
+    "past_prices": StoredTable(f"{_PRICE}, replaced_by TIMESTAMP", sorted_by="replaced_by"),
     "price_alerts": StoredTable(
         "record_id BIGINT, product_id BIGINT, run_at TIMESTAMP, "
         "old_price DECIMAL(12,2), new_price DECIMAL(12,2)",
-        key="product_id",
+        key="record_id",
         unique_key=False,
     ),
 }
@@ -38,34 +41,61 @@ def upsert_products(feed: DataFrame, warehouse: Warehouse) -> StreamJob:
     return StreamJob("products", newest, warehouse, tables, to_edits)
 
 
-def price_moves(prices: DataFrame, min_percent: int) -> DataFrame:
-    """The prices that differ from their product's price before by at least ``min_percent``."""
-    return (
-        with_previous(prices, ["product_id"], ["run_at", "record_id"], old_price="price")
-        .where(f"old_price > 0 AND 100 * abs(price - old_price) >= {min_percent} * old_price")
-        .withColumnRenamed("price", "new_price")
-    )
-
-
 def price_alerts(
     feed: DataFrame, products: DataFrame, warehouse: Warehouse, min_percent: int = 20
 ) -> StreamJob:
     """Keep the large price moves in ``price_alerts``, starting from the prices in ``products``.
 
-    A late record can slip between two earlier ones and raise, change or withdraw an alert. So
-    all prices are kept in ``price_records``, and a batch redoes the products that it touches.
+    A late record can slip between two earlier ones and raise, change or withdraw an alert, so no
+    price is forgotten. Each product's newest is in ``latest_prices``. Any other is filed once in
+    ``past_prices``, with a time by which it had been replaced. A batch reads only the prices that
+    may have been in force since its earliest run, however long the history is.
     """
     starting = products.where("price IS NOT NULL").selectExpr("id AS product_id", "price")
 
     def to_edits(batch: Batch) -> Edits:
+        earliest = batch.rows.selectExpr("unix_micros(min(run_at))").first()[0]
+        if earliest is None:
+            return Edits()
+        since = F.timestamp_micros(F.lit(earliest))
         touched = as_lookup(batch.rows.select("product_id").distinct())
-        earlier = warehouse.read("price_records").unionByName(starting, allowMissingColumns=True)
-        earlier = earlier.where(batch.covering("product_id"))
-        prices = earlier.join(touched, "product_id", "left_semi").unionByName(batch.rows).distinct()
-        alerts = batch.replacing(touched, price_moves(prices, min_percent))
-        in_order = batch.rows.sortWithinPartitions("product_id")
-        return Edits(append={"price_records": in_order}, merge={"price_alerts": alerts})
+        prices = (
+            warehouse.read("past_prices")
+            .where(F.col("replaced_by") >= since)
+            .unionByName(warehouse.read("latest_prices"), allowMissingColumns=True)
+            .unionByName(starting, allowMissingColumns=True)
+            .where(batch.covering("product_id"))
+            .join(touched, "product_id", "left_semi")
+            .unionByName(batch.rows, allowMissingColumns=True)
+            .groupBy("product_id", *_IN_ORDER, "price")
+            .agg(F.bool_or(F.isnotnull("replaced_by")).alias("filed"))
+        )
+        before = {f"old_{name}": name for name in (*_IN_ORDER, "price", "filed")}
+        moves = with_previous(prices, ["product_id"], _IN_ORDER, **before)
+        moves = materialize(moves.where(F.col("run_at") >= since), "moves")
+        return _price_edits(batch, moves, min_percent)
 
     priced = feeds.identified(feed).where("price IS NOT NULL")
     records = priced.selectExpr("id AS product_id", "run_at", "record_id", "price")
     return StreamJob("price_alerts", records, warehouse, ALERT_TABLES, to_edits)
+
+
+def _price_edits(batch: Batch, moves: DataFrame, min_percent: int) -> Edits:
+    """Judge records anew against the ``old_`` ones before them, and file what they replace."""
+    large = f"old_price > 0 AND 100 * abs(price - old_price) >= {min_percent} * old_price"
+    alerts = moves.where(large).selectExpr(
+        "record_id", "product_id", "run_at", "old_price", "price AS new_price"
+    )
+    replaced = moves.where("old_run_at IS NOT NULL AND NOT old_filed").selectExpr(
+        "product_id",
+        *(f"old_{name} AS {name}" for name in (*_IN_ORDER, "price")),
+        "run_at AS replaced_by",
+    )
+    latest = merge.newest(moves.select(batch.rows.columns), ["product_id"], _IN_ORDER)
+    return Edits(
+        append={"past_prices": replaced.orderBy("replaced_by")},
+        merge={
+            "latest_prices": merge.as_changes(latest, "record_id").drop("updated_at"),
+            "price_alerts": batch.replacing(moves.select("record_id"), alerts),
+        },
+    )
