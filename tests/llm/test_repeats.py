@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import documents, prose
 from tests.support import assert_same_rows, dicts_of, read_dicts
 from tillhouse.llm import jobs, repeats
+from tillhouse.llm.piece_cutter import PieceCutter
 from tillhouse.llm.suffix_array import maximal_repeats
 
 
@@ -113,6 +114,32 @@ def test_a_long_text_with_thousands_of_cuts(spark):
     check(spark, [(1, passage.join(rng.randbytes(100).hex() for _ in range(8000)))], 80)
 
 
+def stutters(rng: random.Random, count: int) -> str:
+    """Runs of short units, some too short to repeat a window and some far longer."""
+    units = ("".join(rng.choices("ab\0é", k=rng.randint(1, 6))) for _ in range(count))
+    return "".join(unit * rng.choice([1, 3, 7, 30]) for unit in units)
+
+
+@pytest.mark.parametrize("pieces_per_shard", [512, 1])
+def test_periodic_stretches_match_brute_force(spark, pieces_per_shard):
+    rng = random.Random(8)
+    rows = [(i, stutters(rng, 5)) for i in range(40)] + [(40, stutters(rng, 2000))]
+    check(spark, rows, 24, pieces_per_shard=pieces_per_shard)
+
+
+@pytest.mark.parametrize("unit", [b"\0", b"a", b"ha ", b"to and fro "])
+def test_a_run_of_megabytes_has_few_places_that_cover_each_window_once(unit):
+    text, cutter = b"<" + unit * (3_000_000 // len(unit)) + b">", PieceCutter(400, 100)
+    assert len(cutter.shards(text)) < 1000
+    places = ((start, piece) for piece in cutter.pieces(text) for start in piece.starts)
+    windows = 0
+    for start, piece in sorted(places):
+        assert start == windows
+        windows += piece.step * piece.times
+        assert text.startswith(piece.data, start) and text.endswith(piece.data, 0, windows + 399)
+    assert windows == len(text) - 399
+
+
 def words_by_brute_force(texts: list[str | None], count: int) -> list[str]:
     """What is left of each text, from a count of all sequences of ``count`` words."""
     found = [list(re.finditer(r"\S+", text or "", re.ASCII)) for text in texts]

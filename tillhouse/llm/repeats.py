@@ -14,18 +14,17 @@ Repeats of a number of words are found in the same way, in texts respelled by ``
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import reduce
-from hashlib import blake2b
 from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.llm import word_codes
-from tillhouse.llm.batches import SubstringHasher, map_rows, map_texts, run_bounds
+from tillhouse.llm.batches import map_rows, map_texts
 from tillhouse.llm.corpus import document_key, private_name
+from tillhouse.llm.piece_cutter import Piece, PieceCutter
 from tillhouse.llm.suffix_array import Interval, maximal_repeats
 from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
@@ -34,10 +33,11 @@ MIN_LENGTH = 400
 MIN_WORDS = 50
 PIECES_PER_SHARD = 512
 
-_WINDOWS_AT_ONCE = 1 << 15
-_POSITION_BITS = np.uint64((1 << 24) - 1)
-_NARROWING = 8
-_PIECES = "shard BIGINT, piece BINARY, bytes BINARY, anchor INT, doc BINARY, starts ARRAY<INT>"
+_PIECES = (
+    "doc BINARY, shard BIGINT, piece BINARY, bytes BINARY, anchor INT, "
+    "starts ARRAY<INT>, step INT, times INT"
+)
+_PIECE_COLUMNS = [column.split()[0] for column in _PIECES.split(", ")]
 _RUNS = "ARRAY<STRUCT<start INT, end INT>>"
 
 Spelling = Callable[[bytes], bytes]
@@ -102,7 +102,10 @@ def repeat_groups(
     pieces = _candidate_pieces(_at_least(docs, min_length), min_length, pieces_per_shard)
     found = _scan(pieces, _occurrences, "offset INT, length INT, number INT", min_length)
     places = _place(found, pieces).select(
-        F.concat_ws("-", F.hex("shard"), "number").alias("group_id"), "length", "doc", "start"
+        F.concat_ws("-", F.hex("shard"), "number").alias("group_id"),
+        "length",
+        "doc",
+        F.explode(F.sequence("start", "last_start", "step")).alias("start"),
     )
     places = materialize(places, "occurrences")
     ids = docs.select(document_key().alias("doc"), "doc_id").distinct()
@@ -133,7 +136,7 @@ def _covered_runs(pieces: DataFrame, min_length: int) -> DataFrame:
     runs = (
         _place(covered, pieces)
         .groupBy("doc")
-        .agg(F.expr("collect_set(struct(start, start + length AS end)) AS ranges"))
+        .agg(F.expr("collect_set(struct(start, last_start + length AS end)) AS ranges"))
         .selectExpr("doc", "sort_array(ranges.start) AS starts", "sort_array(ranges.end) AS ends")
         .selectExpr("doc", f"CAST(arrays_zip({openings}, {closings}) AS {_RUNS}) AS runs")
     )
@@ -164,62 +167,13 @@ def _cut_out(
     )
 
 
-class _Cutter:
-    """Cuts texts into pieces by anchors of one length."""
-
-    def __init__(self, min_length: int, anchor_length: int):
-        self.min_length, self.anchor_length = min_length, anchor_length
-        self.choices = min_length - anchor_length + 1
-        self._hashes = SubstringHasher()
-
-    def narrower(self) -> "_Cutter":
-        """A cutter whose anchors fill more of a window, so that fewer pieces share one."""
-        return _Cutter(self.min_length, self.min_length - (self.choices - 1) // _NARROWING)
-
-    def layout(self, text: bytes) -> np.ndarray:
-        """One row per piece: its shard, its start, its end and the start of its anchor."""
-        windows = len(text) - self.min_length + 1
-        if windows < 1:
-            return np.empty((0, 4), np.int64)
-        data = np.frombuffer(text, np.uint8)
-        blocks = [self._anchors(data, first) for first in range(0, windows, _WINDOWS_AT_ONCE)]
-        shards, starts, anchors = np.concatenate(blocks, axis=1)
-        new = run_bounds(anchors)[:-1]
-        ends = np.append(starts[new[1:]], windows) + self.min_length - 1
-        return np.column_stack([shards[new], starts[new], ends, anchors[new]])
-
-    def _anchors(self, data: np.ndarray, first: int) -> list[np.ndarray]:
-        data = data[first : first + _WINDOWS_AT_ONCE + self.min_length - 1]
-        count = len(data) - self.anchor_length + 1
-        hashes = self._hashes(data, slice(count), slice(self.anchor_length, None))
-        least = hashes & ~_POSITION_BITS | np.arange(count, dtype=np.uint64)
-        reach = 1
-        while step := min(reach, self.choices - reach):
-            least, reach = np.minimum(least[:-step], least[step:]), reach + step
-        starts = run_bounds(least)[:-1]
-        anchors = (least[starts] & _POSITION_BITS).astype(np.int64)
-        shards = (hashes[anchors] + self.anchor_length).view(np.int64)
-        return [shards, starts + first, anchors + first]
-
-    def pieces(
-        self, doc: bytes, text: bytes, origins: list[int], numbers: list[int] | slice = slice(None)
-    ) -> Iterator[tuple]:
-        """The different pieces of a text that its document holds at each of the ``origins``."""
-        places: dict[tuple, list[int]] = {}
-        for shard, start, end, anchor in self.layout(text)[numbers].tolist():
-            starts = places.setdefault((shard, text[start:end], anchor - start), [])
-            starts.extend([origin + start for origin in origins])
-        for (shard, piece, anchor), starts in places.items():
-            yield shard, blake2b(piece, digest_size=16).digest(), piece, anchor, doc, starts
-
-
 def _candidate_pieces(
     docs: DataFrame, min_length: int, pieces_per_shard: int, spelling: Spelling = bytes
 ) -> DataFrame:
     """All pieces of the respelled texts that may hold a repeat, in shards of bounded variety."""
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    cutter = _Cutter(min_length, anchor_length=max(min_length // 4, 1))
+    cutter = PieceCutter(min_length, anchor_length=max(min_length // 4, 1))
     texts = docs.select(document_key().alias("doc"), _text_bytes().alias("bytes"))
     pieces = _pieces_with_shared_anchors(texts, cutter, spelling)
     settled = []
@@ -234,13 +188,15 @@ def _candidate_pieces(
     return reduce(DataFrame.unionByName, settled, pieces)
 
 
-def _pieces_with_shared_anchors(texts: DataFrame, cutter: _Cutter, spelling: Spelling) -> DataFrame:
+def _pieces_with_shared_anchors(
+    texts: DataFrame, cutter: PieceCutter, spelling: Spelling
+) -> DataFrame:
     def shards_of(batch: pa.Array) -> list:
-        return [[cutter.layout(spelling(text))[:, 0] for text in batch.to_pylist()]]
+        return [[cutter.shards(spelling(text)) for text in batch.to_pylist()]]
 
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
         for doc, text, numbers in rows:
-            yield from cutter.pieces(doc, spelling(text), [0], numbers)
+            yield from ((doc, *piece) for piece in cutter.pieces(spelling(text), numbers))
 
     shards = map_texts(F.col("bytes"), shards_of, "shards ARRAY<BIGINT>")["shards"]
     anchors = materialize(texts.select("doc", shards.alias("shards")), "anchors").select(
@@ -256,12 +212,12 @@ def _pieces_with_shared_anchors(texts: DataFrame, cutter: _Cutter, spelling: Spe
     return materialize(map_rows(touched, cut, _PIECES), "pieces")
 
 
-def _cut_again(pieces: DataFrame, cutter: _Cutter) -> DataFrame:
+def _cut_again(pieces: DataFrame, cutter: PieceCutter) -> DataFrame:
     def cut(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for doc, text, starts in rows:
-            yield from cutter.pieces(doc, text, starts)
+        for doc, *piece in rows:
+            yield from ((doc, *part) for part in cutter.parts(Piece(*piece)))
 
-    return materialize(map_rows(pieces.select("doc", "bytes", "starts"), cut, _PIECES), "pieces")
+    return materialize(map_rows(pieces.select(_PIECE_COLUMNS), cut, _PIECES), "pieces")
 
 
 def _scan(pieces: DataFrame, report, columns: str, min_length: int) -> DataFrame:
@@ -299,9 +255,16 @@ def _occurrences(array: list[tuple], repeats: list[Interval]) -> Iterator[tuple]
 
 
 def _place(found: DataFrame, pieces: DataFrame) -> DataFrame:
-    """Turn an ``offset`` within a piece into a ``start`` in every ``doc`` that holds the piece."""
-    places = pieces.select("shard", "piece", "doc", F.explode("starts").alias("origin"))
-    return found.join(places, ["shard", "piece"]).withColumn("start", F.expr("origin + offset"))
+    """Turn an ``offset`` within a piece into its places in every ``doc`` that holds the piece.
+
+    A row stands for the places from ``start`` to ``last_start``, a ``step`` apart.
+    """
+    places = pieces.selectExpr("shard", "piece", "doc", "step", "times", "explode(starts) origin")
+    return (
+        found.join(places, ["shard", "piece"])
+        .withColumn("start", F.expr("origin + offset"))
+        .withColumn("last_start", F.expr("start + step * (times - 1)"))
+    )
 
 
 def _whole_characters(part: Column) -> Column:
