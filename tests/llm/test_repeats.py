@@ -206,6 +206,55 @@ def test_groups_hold_whole_passages_with_all_their_occurrences(spark):
     }
 
 
+def groups_of(spark, texts: list[str | None], length: int, **options) -> list[tuple]:
+    """Each listed group as its length and its occurrences in order."""
+    groups = defaultdict(list)
+    found = repeats.repeat_groups(documents(spark, enumerate(texts)), length, **options)
+    for row in dicts_of(found):
+        group = row["group_id"], row["length"], row["n_occurrences"]
+        groups[group].append((row["doc_id"], row["start"]))
+    assert all(count == len(places) for (_, _, count), places in groups.items())
+    return sorted((size, tuple(sorted(places))) for (_, size, _), places in groups.items())
+
+
+def test_a_passage_stays_whole_around_a_stretch_that_occurs_elsewhere(spark):
+    passage = random.Random(9).randbytes(3000).hex()
+    texts = [f"<{passage}>", passage, f"({passage[500:3000]})", f"[{passage[-900:]}]", None, ""]
+    assert groups_of(spark, texts, 400) == [
+        (900, ((0, 5101), (1, 5100), (3, 1))),
+        (2500, ((0, 501), (1, 500), (2, 1))),
+        (6000, ((0, 1), (1, 0))),
+    ]
+    assert groups_of(spark, [], 400) == []
+
+
+def test_groups_match_the_maximal_repeats_by_brute_force(spread_out):
+    rng = random.Random(10)
+    common = "".join(rng.choices("ab", k=90))
+    cuts = (sorted(rng.sample(range(90), 2)) for _ in range(25))
+    texts = [stutters(rng, 1)[:40] + common[a:b] + stutters(rng, 1)[:40] for a, b in cuts]
+    data, places = [text.encode() for text in texts], defaultdict(list)
+    for number, text in enumerate(data):
+        for start in range(len(text)):
+            for end in range(start + 12, len(text) + 1):
+                places[text[start:end]].append((number, start))
+
+    def is_maximal(found: bytes, where: list[tuple]) -> bool:
+        before = {data[n][:start][-1:] or n for n, start in where}
+        after = {data[n][start + len(found) :][:1] or n for n, start in where}
+        return len(before) > 1 and len(after) > 1
+
+    maximal = {(len(f), tuple(where)): f for f, where in places.items() if is_maximal(f, where)}
+    with_own_window = {
+        (size, where)
+        for (size, where), found in maximal.items()
+        if any(len(places[found[i : i + 12]]) == len(where) for i in range(size - 11))
+    }
+    listed = groups_of(spread_out, texts, 12, pieces_per_shard=8)
+    assert len(set(listed)) == len(listed) >= 30
+    assert with_own_window <= set(listed) <= set(maximal)
+
+
 def test_the_job_matches_brute_force(spark, small_dir):
     docs = read_dicts(small_dir, "documents")
     expected = [

@@ -18,7 +18,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm import word_codes
@@ -26,6 +26,7 @@ from tillhouse.llm.batches import map_rows, map_texts
 from tillhouse.llm.corpus import document_key, private_name
 from tillhouse.llm.piece_cutter import Piece, PieceCutter
 from tillhouse.llm.suffix_array import Interval, maximal_repeats
+from tillhouse.llm.whole_repeats import whole_repeats
 from tillhouse.operators.skew import as_lookup
 from tillhouse.sources.scratch import materialize
 
@@ -92,12 +93,13 @@ def remove_repeated_words(
 def repeat_groups(
     docs: DataFrame, min_length: int = MIN_LENGTH, pieces_per_shard: int = PIECES_PER_SHARD
 ) -> DataFrame:
-    """Each repeated passage with all of its occurrences, one row per occurrence.
+    """Maximal repeats with all of their occurrences, one row per occurrence.
 
     Returns ``group_id``, ``length``, ``n_occurrences``, ``doc_id`` and ``start``, in UTF-8 bytes.
-    A passage reaches as far both ways as all of its occurrences agree. If a long stretch of it
-    occurs elsewhere too, that stretch is a group of its own and the passage may be listed as the
-    parts around it. Odd rows are treated as in ``remove_repeats``.
+    A repeat reaches as far both ways as all of its occurrences agree. Every one is listed that has
+    ``min_length`` bytes in a row which occur nowhere else. Other repeats lie wholly within listed
+    ones and may be left out: a run of one sign has as many as it has bytes. Odd rows are treated
+    as in ``remove_repeats``.
     """
     pieces = _candidate_pieces(_at_least(docs, min_length), min_length, pieces_per_shard)
     found = _scan(pieces, _occurrences, "offset INT, length INT, number INT", min_length)
@@ -107,11 +109,9 @@ def repeat_groups(
         "doc",
         F.explode(F.sequence("start", "last_start", "step")).alias("start"),
     )
-    places = materialize(places, "occurrences")
     ids = docs.select(document_key().alias("doc"), "doc_id").distinct()
     return (
-        places.drop("length")
-        .join(_chained(places), "group_id")
+        whole_repeats(materialize(places, "occurrences"), _keyed_texts(docs))
         .join(ids, "doc")
         .select("group_id", "length", "n_occurrences", "doc_id", "start")
     )
@@ -121,6 +121,10 @@ def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def _keyed_texts(docs: DataFrame) -> DataFrame:
+    return docs.select(document_key().alias("doc"), _text_bytes().alias("bytes"))
+
+
 def _at_least(docs: DataFrame, n_bytes: int) -> DataFrame:
     return docs.where(F.octet_length("text") >= n_bytes)
 
@@ -174,8 +178,7 @@ def _candidate_pieces(
     if min_length < 1:
         raise ValueError("min_length must be positive")
     cutter = PieceCutter(min_length, anchor_length=max(min_length // 4, 1))
-    texts = docs.select(document_key().alias("doc"), _text_bytes().alias("bytes"))
-    pieces = _pieces_with_shared_anchors(texts, cutter, spelling)
+    pieces = _pieces_with_shared_anchors(_keyed_texts(docs), cutter, spelling)
     settled = []
     while cutter.choices > 1:
         variety = pieces.groupBy("shard").agg(F.count_distinct("piece").alias("pieces"))
@@ -272,27 +275,3 @@ def _whole_characters(part: Column) -> Column:
     text = part.cast("string")
     mended = F.btrim(F.make_valid_utf8(text), F.lit("\N{REPLACEMENT CHARACTER}"))
     return F.when(F.is_valid_utf8(text), text).otherwise(mended)
-
-
-def _chained(places: DataFrame) -> DataFrame:
-    """Join repeats that continue each other from shard to shard, under the first one's id.
-
-    They overlap, and their occurrences are in the same documents at the same distances.
-    """
-    origins = places.groupBy("group_id").agg(F.min("start").alias("origin"))
-    place = F.xxhash64("doc", F.col("start") - F.col("origin")).cast("decimal(20)")
-    parts = (
-        places.join(as_lookup(origins), "group_id")
-        .groupBy("group_id", "origin", (F.col("origin") + F.col("length")).alias("end"))
-        .agg(F.sum(place).alias("pattern"), F.count("*").alias("n_occurrences"))
-    )
-    along = Window.partitionBy("pattern", "n_occurrences").orderBy("origin")
-    is_first = F.coalesce(F.lag("end").over(along) < F.col("origin"), F.lit(True))
-    return (
-        parts.withColumn("chain", F.count_if(is_first).over(along))
-        .groupBy("pattern", "n_occurrences", "chain")
-        .agg(
-            F.min_by("group_id", "origin").alias("group_id"),
-            (F.max("end") - F.min("origin")).alias("length"),
-        )
-    )
