@@ -8,7 +8,8 @@ enough candidates, whose distances are computed exactly.
 The strings of all trees begin with the same few bits (``hash_cells``), by which the arrays are
 spread over the cluster. A query searches its own cell first. What it finds there bounds the
 distance of its neighbours, and so says how far it must ascend into other cells. A crowded cell is
-dealt into shards by id and searched by blocks of queries, so copies of one vector crowd no task.
+dealt into shards by id and searched by blocks of queries, so near copies crowd no task. Exact
+copies are represented by their smallest ids, which win every tie with the others.
 """
 
 import math
@@ -22,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import map_rows, ranges
-from tillhouse.llm.corpus import broadcast_if_small
+from tillhouse.llm.corpus import broadcast_if_small, fingerprint
 from tillhouse.llm.hash_cells import Cells
 from tillhouse.llm.vectors import as_matrix, is_usable
 from tillhouse.operators.ordered import top_per_group
@@ -45,7 +46,7 @@ class ForestSettings:
     it needs to find the share ``recall`` of their true neighbours. ``numbers_per_shard`` is the
     size, in vector components, of a shard and of a block of queries. Cells are centred on at most
     ``sample_rows`` vectors, and a query visits enough of them to meet a neighbour with the
-    probability ``coverage``. Every vector is indexed.
+    probability ``coverage``. Every distinct vector is indexed.
     """
 
     trees: int = 64
@@ -72,7 +73,7 @@ def nearest_neighbours(
         forest = HashForest(points, settings)
         return forest.candidates(asked, forest.candidates_needed(k))
 
-    vectors, queries = _taking_part(vectors), _taking_part(queries)
+    vectors, queries = _tie_winners(_taking_part(vectors), k), _taking_part(queries)
     shards, shard_size = _shards(vectors, settings.numbers_per_shard)
     sample = vectors.orderBy(F.xxhash64("vec_id", "embedding")).limit(settings.sample_rows)
     cells = Cells(sample.toArrow()["embedding"], shards, settings.seed)
@@ -243,6 +244,22 @@ def _taking_part(rows: DataFrame) -> DataFrame:
     )
 
 
+def _tie_winners(vectors: DataFrame, k: int) -> DataFrame:
+    """The rows that can be among a query's ``k`` nearest.
+
+    Equal vectors tie for every query, and a query rules out one id. So their ``k`` + 1 smallest ids
+    give the same results as all of them, and a group of copies costs a query the same at any size.
+    """
+    keyed = vectors.withColumn("key", fingerprint(F.col("embedding").cast("string")))
+    ranked = top_per_group(keyed.select("key", "vec_id").distinct(), ["key"], ["vec_id"], k + 2)
+    beaten = ranked.where(F.col("place") == k + 2).selectExpr("key", "vec_id AS first_beaten")
+    return (
+        keyed.join(broadcast_if_small(materialize(beaten, "copies")), "key", "left")
+        .where("first_beaten IS NULL OR vec_id < first_beaten")
+        .select(vectors.columns)
+    )
+
+
 def _shards(vectors: DataFrame, numbers_per_shard: int) -> tuple[int, int]:
     """How many shards the vectors fill if they are spread evenly, and the size of one."""
     numbers = vectors.agg(F.sum("length")).first()[0] or 1
