@@ -13,6 +13,7 @@ from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,10 @@ ROLE_ALIASES = {
     "function": "tool",
 }
 
+_PART = "chat STRUCT<conv_id BIGINT>, part INT"
+_REPORTS = f"{_PART}, member INT, ways ARRAY<STRUCT<entry STRING, exit STRING, cost BIGINT>>"
+_STATES = f"{_PART}, entry STRING, exit STRING"
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -137,8 +142,8 @@ def format_chats(
     )
     long = messages.groupBy("chat").count().where(F.col("count") > messages_per_part)
     long = broadcast_if_small(materialize(long, "long-chats"))
-    parts = _gathered(messages.join(long, "chat", "left_anti").withColumn("part", F.lit(0)))
-    parts = parts.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+    short = messages.join(long, "chat", "left_anti")
+    parts = _as_wholes(_gathered(short.withColumn("part", F.lit(0))))
     if not long.isEmpty():
         cut = _in_parts(messages.join(long, "chat", "left_semi"), rules, messages_per_part)
         parts = parts.unionByName(cut)
@@ -162,44 +167,56 @@ def _gathered(messages: DataFrame) -> DataFrame:
 
 def _in_parts(messages: DataFrame, rules: RepairRules, messages_per_part: int) -> DataFrame:
     """Long conversations in parts, each with its ``entry`` and ``exit`` in the cheapest repair."""
+    numbered = running_totals(messages.distinct(), ["chat"], ["message"], place="1")
+    part = F.expr(f"CAST((running_place - 1) DIV {messages_per_part} AS INT)")
+    parts = _gathered(numbered.withColumn("part", part))
+    return _with_states(parts, "messages.role", rules.moves, rules, max(messages_per_part, 2))
+
+
+def _with_states(
+    parts: DataFrame, steps: str, moves: Callable, rules: RepairRules, per_group: int
+) -> DataFrame:
+    """Add ``entry`` and ``exit`` to parts, whose column ``steps`` is taken in by ``moves``.
+
+    The reports of ``per_group`` neighbouring parts are the steps of one larger part, whose states
+    are found in the same way. So no row holds more reports than that, however many there are.
+    """
 
     def report(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, part, roles in rows:
+        for chat, part, own in rows:
             ways = [
                 (entry, state, cost)
                 for entry in rules.legal
-                for state, (cost, _) in _cheapest(entry, roles, rules.moves).items()
+                for state, (cost, _) in _cheapest(entry, own, moves).items()
             ]
-            yield conv_id, part, ways
+            yield chat, part // per_group, part, ways
 
-    def moves(state: str, ways: list[dict] | str) -> Iterable[tuple]:
+    def crossings(state: str, ways: list[dict] | str) -> Iterable[tuple]:
         if ways == END:
             return rules.moves(state, END)
         return ((way["exit"], way["cost"], state) for way in ways if way["entry"] == state)
 
     def choose(rows: Iterable[tuple]) -> Iterator[tuple]:
-        for conv_id, reports in rows:
-            *entries, _ = _unwound(_cheapest(START, [*reports, END], moves)[END][1])
-            for part, states in enumerate(zip(entries, [*entries[1:], END])):
-                yield (conv_id,), part, *states
-
-    numbered = running_totals(messages.distinct(), ["chat"], ["message"], place="1")
-    part = F.expr(f"CAST((running_place - 1) DIV {messages_per_part} AS INT)")
-    parts = materialize(_gathered(numbered.withColumn("part", part)), "parts")
-    reports = map_rows(
-        parts.select("chat.conv_id", "part", "messages.role"),
-        report,
-        "conv_id BIGINT, part INT, ways ARRAY<STRUCT<entry STRING, exit STRING, cost BIGINT>>",
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("part", "ways")))["ways"]
-    states = map_rows(
-        reports.groupBy("conv_id").agg(in_order.alias("reports")),
-        choose,
-        "chat STRUCT<conv_id BIGINT>, part INT, entry STRING, exit STRING",
-    )
+        for chat, group, reports, entry, last in rows:
+            _, chain = _cheapest(entry, reports + [END] * (last == END), crossings)[last]
+            states = pairwise([*_unwound(chain)[: len(reports)], last])
+            yield from ((chat, part, *ends) for part, ends in enumerate(states, group * per_group))
+
+    parts = materialize(parts, "parts")
+    if parts.where("part > 0").isEmpty():
+        return _as_wholes(parts)
+    reports = map_rows(parts.select("chat", "part", steps), report, _REPORTS)
+    in_order = F.sort_array(F.collect_list(F.struct("member", "ways")))["ways"]
+    groups = reports.groupBy("chat", "part").agg(in_order.alias("reports"))
+    groups = _with_states(groups, "reports", crossings, rules, per_group)
+    states = map_rows(groups.select("chat", "part", "reports", "entry", "exit"), choose, _STATES)
     return parts.join(states, ["chat", "part"])
 
 
+def _as_wholes(parts: DataFrame) -> DataFrame:
+    return parts.withColumns({"entry": F.lit(START), "exit": F.lit(END)})
+
+
 def _cheapest(entry: str, steps: Iterable, moves: Callable) -> dict[str, tuple[int, tuple]]:
     """The least cost of ending in each state, with its moves as a chain of (earlier, last)."""
     best: dict[str, tuple[int, tuple]] = {entry: (0, ())}
