@@ -120,3 +120,13 @@ def test_a_request_without_an_answer_keeps_its_address_and_error(spark, error):
     )
     noted = json.loads(bad_pages(fetched).first().content)
     assert noted == {"path": "users", "cause": "timeout", "url": url, "error": text}
+
+
+def test_blanks_and_accents_in_an_address_are_escaped_once(monkeypatch):
+    def refuse(request, timeout):
+        raise ConnectionError(request.selector)
+
+    monkeypatch.setattr(api, "urlopen", refuse)
+    with pytest.raises(ConnectionError) as refusal:
+        api.http_get("https://shop.example/products/category/men's café?tag=a%20b&page=2")
+    assert refusal.value.args == ("/products/category/men's%20caf%C3%A9?tag=a%20b&page=2",)

@@ -7,8 +7,10 @@ from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
 from http.client import HTTPException
+from string import punctuation
 from typing import Protocol
 from urllib.error import HTTPError
+from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 import pandas as pd
@@ -53,8 +55,9 @@ class RecordedSource:
 
 def http_get(url: str) -> Answer:
     """The status and body of one GET; raises if no complete answer came."""
+    request = Request(quote(url, safe=punctuation), headers=HEADERS)
     try:
-        response = urlopen(Request(url, headers=HEADERS), timeout=TIMEOUT_SECONDS)
+        response = urlopen(request, timeout=TIMEOUT_SECONDS)
     except HTTPError as refusal:
         response = refusal
     with response:
