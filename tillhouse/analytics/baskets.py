@@ -9,6 +9,7 @@ from tillhouse.analytics import sales
 from tillhouse.operators import overlap
 from tillhouse.operators.itemsets import frequent_sets
 from tillhouse.operators.pagerank import group_pagerank
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
 
@@ -44,7 +45,7 @@ def frequent_product_sets(shop: Shop, min_carts: int = 20, one_in: int = 2000) -
 
 def product_centrality(shop: Shop) -> DataFrame:
     """Each product's number of neighbours and PageRank in the network of shared baskets."""
-    members = overlap.memberships(sales.sales_lines(shop), "cart_id", "product_id")
+    members = overlap.memberships(sales.sold_items(shop), "cart_id", "product_id")
     return (
         overlap.partner_counts(members)
         .join(group_pagerank(members), "item")
@@ -56,7 +57,8 @@ def similar_products(
     shop: Shop, min_similarity: Fraction = Fraction(2, 5), min_buyers: int = 5
 ) -> DataFrame:
     """All product pairs whose sets of buyers have at least the given Jaccard similarity."""
-    members = overlap.memberships(sales.sales_lines(shop), "customer_id", "product_id")
+    bought = materialize(sales.sales_lines(shop).select("customer_id", "product_id"), "bought")
+    members = overlap.memberships(bought, "customer_id", "product_id")
     pairs = overlap.overlapping_pairs(members, min_jaccard=min_similarity, min_groups=min_buyers)
     return pairs.selectExpr(
         "item_a AS product_a",

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
 DATED = "cart_date IS NOT NULL"
@@ -63,6 +64,22 @@ def sales_lines(shop: Shop) -> DataFrame:
     return with_cart(priced_items(shop), shop)
 
 
+def sold_items(shop: Shop) -> DataFrame:
+    """The ``cart_id`` and ``product_id`` of the sales lines.
+
+    Only distinct ids are looked up. The unknown ones are written down and taken out of the lines,
+    which therefore need no shuffle while those are few.
+    """
+    items = shop.cart_items.select("cart_id", "product_id").dropna()
+    sold = items
+    for key, table in (("product_id", shop.products), ("cart_id", shop.carts)):
+        # Spark would move an anti join below the distinct, and shuffle every line for it.
+        looked_up = items.select(key).distinct().join(table, F.expr(f"id = {key}"), "left")
+        unknown = looked_up.where("id IS NULL").select(key)
+        sold = sold.join(materialize(unknown, "unknown"), key, "anti")
+    return sold
+
+
 def orders(shop: Shop) -> DataFrame:
     """One row per order, with its ``units_sold`` and ``revenue``.
 

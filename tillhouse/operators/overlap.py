@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.ordered import running_totals
-from tillhouse.operators.skew import as_lookup
+from tillhouse.operators.skew import as_lookup, task_count
 from tillhouse.sources.scratch import materialize
 
 # Up to this size, pairing a member with the rest of its group is cheaper than looking it up.
@@ -22,14 +22,40 @@ _NO_CUTOFF = 2**63 - 1
 
 
 def memberships(rows: DataFrame, group: str, item: str) -> DataFrame:
-    """The distinct ``(group_id, item)`` pairs of two columns, with ``group_size``, on disk."""
-    members = (
-        rows.where(f"{group} IS NOT NULL AND {item} IS NOT NULL")
-        .selectExpr(f"{group} AS group_id", f"{item} AS item")
-        .distinct()
+    """The distinct ``(group_id, item)`` pairs of two columns, with ``group_size``, on disk.
+
+    A group of few rows is settled in one shuffle; the others stay spread over many tasks. The
+    rows are read several times, so those that are costly to make should be written down first.
+    """
+    listed = rows.where(f"{group} IS NOT NULL AND {item} IS NOT NULL").selectExpr(
+        f"{group} AS group_id", f"{item} AS item"
+    )
+    crowded = listed.groupBy("group_id").count().where(f"count > {SMALL_GROUP}")
+    crowded = materialize(crowded.select("group_id"), "crowded")
+    in_small = (
+        listed.join(crowded, "group_id", "anti")
+        .repartition(task_count(listed), "group_id")
+        .groupBy("group_id")
+        .agg(F.collect_set("item").alias("items"))
+        .selectExpr("*", "BIGINT(size(items)) AS group_size")
+        .selectExpr("group_id", "explode(items) AS item", "group_size")
+    )
+    others = listed.join(crowded, "group_id", "semi").distinct()
+    sizes = others.groupBy("group_id").agg(F.count("*").alias("group_size"))
+    in_crowded = others.join(as_lookup(sizes), "group_id")
+    return materialize(in_small.unionByName(in_crowded), "memberships")
+
+
+def pairs_within(members: DataFrame) -> DataFrame:
+    """Each ``item_a`` < ``item_b`` of each group, with ``group_size``. For small groups only."""
+    return (
+        members.select("group_id", "item")
+        .repartition(task_count(members, "group_size / 2"), "group_id")
+        .groupBy("group_id")
+        .agg(F.sort_array(F.collect_list("item")).alias("items"))
+        .selectExpr("*", "size(items) AS group_size", "posexplode(items) AS (before, item_a)")
+        .selectExpr("item_a", "explode(slice(items, before + 2, group_size)) item_b", "group_size")
     )
-    sizes = members.groupBy("group_id").agg(F.count("*").alias("group_size"))
-    return materialize(members.join(as_lookup(sizes), "group_id"), "memberships")
 
 
 def overlapping_pairs(
@@ -117,38 +143,44 @@ def _cutoffs(members: DataFrame, least_overlap: str, hold_above: int) -> DataFra
 def partner_counts(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFrame:
     """The exact number of ``partners``, other items in a common group, of each item with any.
 
-    Items are numbered without gaps, and groups are united as bitmaps of 64 items per word. Items
-    with the same large groups are of one ``kind``, known by a 128-bit fingerprint. Those groups
-    are united once per kind, and only masked out of each item's small ones.
+    The items of large groups are numbered without gaps, and those groups are united as bitmaps of
+    64 items per word. Items with the same large groups are of one ``kind``, known by a 128-bit
+    fingerprint, and share one bitmap. A pair from small groups is listed once, and counts for both
+    of its items unless the bitmap has it.
     """
     linked, is_large = members.where("group_size > 1"), f"group_size > {small_group}"
-    halves = (f"bit_xor(IF({is_large}, xxhash64({n}, group_id), 0)) AS half_{n}" for n in (1, 2))
-    kinds = linked.groupBy("item").agg(F.expr(f"struct({', '.join(halves)}) AS kind"))
+    large = linked.where(is_large).drop("group_size")
+    halves = (f"bit_xor(xxhash64({n}, group_id)) AS half_{n}" for n in (1, 2))
+    kinds = large.groupBy("item").agg(F.expr(f"struct({', '.join(halves)}) AS kind"))
     numbered = running_totals(kinds, [], ["kind", "item"], place="1")
     items = materialize(numbered.selectExpr("item", "kind", "running_place AS place"), "items")
-    linked = linked.join(items, "item")
-
-    def united(rows: DataFrame, owners: DataFrame, by: str) -> DataFrame:
-        words = rows.groupBy("group_id", "group_size", F.expr("place DIV 64 AS word")).agg(
-            F.expr("bit_or(shiftleft(1L, INT(place % 64))) AS bits")
-        )
-        met = _join_in_tiles(words, owners, by, small_group)
-        return met.groupBy(*{by, "kind"}, "word").agg(F.bit_or("bits").alias("bits"))
+    bit = "shiftleft(1L, INT(place % 64))"
 
-    large, small = linked.where(is_large).drop("group_size"), linked.where(f"NOT {is_large}")
+    large = large.join(items, "item")
     owners = large.select("group_id", "kind").distinct()
     # A large group's work is shared out by how many kinds it holds, not by how many items.
     sizes = as_lookup(owners.groupBy("group_id").agg(F.count("*").alias("group_size")))
-    masks = united(large.join(sizes, "group_id"), owners.join(sizes, "group_id"), "kind")
-    masks = materialize(masks.withColumnRenamed("bits", "mask"), "masks")
-    in_large = masks.groupBy("kind").agg(F.expr("sum(bit_count(mask)) AS reached"))
+    words = (
+        large.join(sizes, "group_id")
+        .groupBy("group_id", "group_size", F.expr("place DIV 64 AS word"))
+        .agg(F.expr(f"bit_or({bit}) AS bits"))
+    )
+    met = _join_in_tiles(words, owners.join(sizes, "group_id"), "kind", small_group)
+    masks = materialize(met.groupBy("kind", "word").agg(F.bit_or("bits").alias("mask")), "masks")
+    in_large = masks.groupBy("kind").agg(F.expr("sum(bit_count(mask)) - 1 AS reached"))
+    bits = items.selectExpr("item AS item_b", "place DIV 64 AS word", f"{bit} AS bit")
     return (
-        united(small, small, "item")
+        pairs_within(linked.where(f"NOT {is_large}"))
+        .select("item_a", "item_b")
+        .distinct()
+        .join(items.selectExpr("item AS item_a", "kind"), "item_a", "left")
+        .join(bits, "item_b", "left")
         .join(masks, ["kind", "word"], "left")
-        .selectExpr("item", "bit_count(bits & ~ifnull(mask, 0)) AS reached")
+        .where("ifnull(mask & bit, 0) = 0")
+        .selectExpr("explode(array(item_a, item_b)) AS item", "1L AS reached")
         .unionByName(items.join(as_lookup(in_large), "kind").select("item", "reached"))
         .groupBy("item")
-        .agg(F.expr("sum(reached) - 1 AS partners"))
+        .agg(F.sum("reached").alias("partners"))
     )
 
 

@@ -2,17 +2,22 @@
 
 The links are never listed. Items pay into their groups and every member draws the group's pool,
 so spreading a value over all links costs one pass over the memberships, however large a group is.
+Small groups are dealt once into shards of bounded size and stay there: a pass sends each shard one
+value per item in it, and gets one back.
 
 Links go both ways. In terms of ``share``, an item's score per unit of link weight, PageRank is
 therefore a symmetric linear system, and conjugate gradients solve it in about half the passes of
 power iteration. The arrangement is that of Chronopoulos and Gear (1989).
 """
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.overlap import SMALL_GROUP
-from tillhouse.operators.skew import as_lookup
+from tillhouse.operators.skew import as_lookup, task_count
 from tillhouse.sources.scratch import materialize
 
 
@@ -39,11 +44,17 @@ def group_pagerank(
     )
     large = linked.where(f"group_size > {small_group}")
     small = linked.where(f"group_size <= {small_group}").select("group_id", "item")
-    small = small.repartition("group_id").sortWithinPartitions("group_id").persist()
+    # In arrays, a membership needs less than half the room of a row in a hash table.
+    shards = task_count(small, "0.5")
+    small = small.withColumn("shard", F.expr(f"INT(pmod(xxhash64(group_id), {shards}))"))
+    # With spare partitions, few shards fall into the same one.
+    small = small.repartition(4 * shards, "shard").sortWithinPartitions("shard").persist()
     try:
+        held = small.select("item", "shard").distinct().groupBy("item")
+        routes = materialize(held.agg(F.sort_array(F.collect_list("shard")).alias("to")), "routes")
         last_norm, step = float("inf"), 1.0
         while not _is_close(state, damping, tolerance):
-            state = materialize(_with_effect(state, small, large, damping), "scores")
+            state = materialize(_with_effect(state, small, routes, large, damping), "scores")
             norm, curvature = state.selectExpr("sum(residual * push)", "sum(effect * push)").first()
             carry = norm / last_norm
             last_norm, step = norm, norm / (curvature - carry * norm / step)
@@ -59,13 +70,14 @@ def _is_close(state: DataFrame, damping: float, tolerance: float) -> bool:
     return state.selectExpr(f"{error} <= {tolerance}D * (min(share) - {error})").first()[0]
 
 
-def _with_effect(state: DataFrame, small: DataFrame, large: DataFrame, damping: float) -> DataFrame:
+def _with_effect(
+    state: DataFrame, small: DataFrame, routes: DataFrame, large: DataFrame, damping: float
+) -> DataFrame:
     """Add ``push``, the change of share that each residual asks for, and its ``effect`` on all."""
     state = state.selectExpr("*", "residual / weight AS push")
     pushes = state.select("item", "push")
-    in_small = small.join(pushes, "item").selectExpr(
-        "item", "sum(push) OVER (PARTITION BY group_id) - push AS drawn"
-    )
+    sent = routes.join(pushes, "item").selectExpr("explode(to) AS shard", "item", "push")
+    in_small = _drawn_in_shards(small, sent)
     paid = large.join(pushes, "item")
     pools = as_lookup(paid.groupBy("group_id").agg(F.sum("push").alias("pool")))
     in_large = paid.join(pools, "group_id").selectExpr("item", "pool - push AS drawn")
@@ -73,6 +85,20 @@ def _with_effect(state: DataFrame, small: DataFrame, large: DataFrame, damping:
     return state.join(drawn, "item").selectExpr("*", f"residual - {damping}D * drawn AS effect")
 
 
+def _drawn_in_shards(members: DataFrame, pushes: DataFrame) -> DataFrame:
+    """Per shard and item, the summed pushes of the other members of its groups."""
+
+    def draw(held: pa.Table, sent: pa.Table) -> pa.Table:
+        item = pc.index_in(held["item"], sent["item"].combine_chunks()).to_numpy()
+        group = held["group_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        paid = sent["push"].to_numpy()[item]
+        drawn = np.bincount(item, np.bincount(group, paid)[group] - paid, len(sent))
+        return pa.table({"item": sent["item"], "drawn": drawn})
+
+    schema = pushes.selectExpr("item", "push AS drawn").schema.toNullable()
+    return members.groupBy("shard").cogroup(pushes.groupBy("shard")).applyInArrow(draw, schema)
+
+
 def _advance(state: DataFrame, carry: float, step: float) -> DataFrame:
     direction = f"(push + {carry}D * direction)"
     effect = f"(effect + {carry}D * direction_effect)"

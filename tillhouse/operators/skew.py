@@ -1,8 +1,10 @@
-"""Keeping joins splittable when one key holds a large share of the rows."""
+"""Keeping tasks small when rows multiply, or when one key holds a large share of them."""
 
 from pyspark.sql import DataFrame
 
 _MORE_THAN_ANY_SHUFFLE_HAS = 2**24
+# A hash table of this many narrow rows takes about 200 MB.
+ROWS_PER_TASK = 2_000_000
 
 
 def as_lookup(per_key: DataFrame) -> DataFrame:
@@ -13,3 +15,12 @@ def as_lookup(per_key: DataFrame) -> DataFrame:
     moves no data, but makes Spark forget that partitioning.
     """
     return per_key.coalesce(_MORE_THAN_ANY_SHUFFLE_HAS)
+
+
+def task_count(rows: DataFrame, work: str = "1") -> int:
+    """How many tasks to use if each of the rows turns into ``work`` rows, a SQL expression.
+
+    Spark sizes a task by the compressed bytes that it reads, whatever they become inside it.
+    """
+    total = rows.selectExpr(f"BIGINT(sum({work}))").first()[0] or 0
+    return max(rows.sparkSession.sparkContext.defaultParallelism, total // ROWS_PER_TASK + 1)
