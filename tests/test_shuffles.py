@@ -73,3 +73,7 @@ def rows_shuffled(stages: list) -> int:
 
 def test_centrality_does_not_shuffle_the_lines_in_every_pass(session, shop_dir):
     assert rows_shuffled(job_stages(session, "product_centrality", shop_dir)) < 13 * LINES
+
+
+def test_recommendations_shuffle_each_pair_once_and_candidates_in_lists(session, shop_dir):
+    assert rows_shuffled(job_stages(session, "product_recommendations", shop_dir)) < 13 * LINES

@@ -1,5 +1,6 @@
 """Item-to-item recommendations (Linden, Smith and York, 2003), topped up with best sellers."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from tillhouse.analytics import sales
 from tillhouse.functions.dates import before_day
 from tillhouse.operators import overlap
 from tillhouse.operators.ordered import running_totals, top_per_group
-from tillhouse.operators.skew import as_lookup
+from tillhouse.operators.skew import as_lookup, task_count
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -22,6 +23,8 @@ SHRINKAGE = 5
 ORDINARY_CART = 12
 # Affinities are added up as whole points, so that the order of adding cannot break a tie.
 _POINTS = 10**9
+# The candidates of a buyer are ranked in one piece for every so many products that they have.
+_OWNED_PER_PIECE = 2000
 
 
 def product_recommendations(shop: Shop, cutoff: date, limit: int = 10) -> DataFrame:
@@ -31,58 +34,90 @@ def product_recommendations(shop: Shop, cutoff: date, limit: int = 10) -> DataFr
     has, the share of that product's carts in which it came along. Buyers are never paired with
     the whole catalogue: candidates are the companions of their products and the best sellers.
     """
-    lines = sales.sales_lines(shop).where(sales.ATTRIBUTED).where(before_day("cart_date", cutoff))
+    lines = sales.with_cart(sales.sold_items(shop), shop)
+    lines = lines.where(sales.ATTRIBUTED).where(before_day("cart_date", cutoff))
     history = materialize(lines.select("cart_id", "customer_id", "product_id"), "history")
-    owned = materialize(history.select("customer_id", "product_id").distinct(), "owned")
+    owned = overlap.memberships(history, "customer_id", "product_id").selectExpr(
+        "group_id AS customer_id", "item AS product_id", "group_size AS owns"
+    )
+    customers = materialize(owned.select("customer_id", "owns").distinct(), "customers")
     popularity = _popularity(owned)
 
-    suggested = owned.join(_companions(history), "product_id").selectExpr(
-        "customer_id", "companion AS product_id", f"floor(affinity * {_POINTS}) AS points"
-    )
+    # In the order of their products, the equal offers to many buyers take little room in a shuffle.
+    suggested = owned.join(_offers(history, popularity).hint("merge"), "product_id")
+    lots = f"IF(owns <= {_OWNED_PER_PIECE}, array(offers), transform(offers, one -> array(one)))"
+    piece = f"pmod(xxhash64(offers[0].product_id), ceil(owns / {_OWNED_PER_PIECE})) AS piece"
+    score = f"points / {_POINTS} + buyers / {customers.count()} AS score"
     scored = (
-        suggested.unionByName(_best_sellers(owned, popularity, limit))
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("points").alias("points"), F.expr("bool_or(points IS NULL) AS owned"))
+        suggested.drop("product_id")
+        .unionByName(_best_sellers(owned, customers, popularity, limit))
+        .selectExpr("customer_id", "owns", f"explode({lots}) AS offers")
+        .selectExpr("customer_id", piece, "offers")
+        .repartition(task_count(customers, f"4 * owns + {2 * limit}"), "customer_id", "piece")
+        .selectExpr("customer_id", "piece", "inline(offers)")
+        .groupBy("customer_id", "piece", "product_id")
+        .agg(
+            F.sum("points").alias("points"),
+            F.max("buyers").alias("buyers"),
+            F.expr("bool_or(points IS NULL) AS owned"),
+        )
         .where("NOT owned")
-        .join(popularity, "product_id")
-        .selectExpr("customer_id", "product_id", f"points / {_POINTS} + share AS score")
+        .selectExpr("customer_id", "product_id", score)
     )
     best = top_per_group(scored, ["customer_id"], [F.desc("score"), "product_id"], limit)
     return best.select("customer_id", "place", "product_id", "score")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
-    """Each product's ``share`` of all buyers and its ``rank`` by that."""
-    buyers = owned.select("customer_id").distinct().count()
+    """Each product's number of ``buyers`` and its ``rank`` by that."""
     counts = owned.groupBy("product_id").count()
     ranked = running_totals(counts, [], [F.desc("count"), "product_id"], products="1")
     return materialize(
-        ranked.selectExpr("product_id", "running_products AS rank", f"count / {buyers} AS share"),
-        "popularity",
+        ranked.selectExpr("product_id", "running_products AS rank", "count AS buyers"), "popularity"
+    )
+
+
+def _offers(history: DataFrame, popularity: DataFrame) -> DataFrame:
+    """Per product, the ``offers`` to its buyers: its companions, and itself with null points."""
+    companions = (
+        _companions(history)
+        .join(popularity.selectExpr("product_id AS companion", "buyers"), "companion")
+        .selectExpr("product_id", "companion", "buyers", f"floor(affinity * {_POINTS}) AS points")
     )
+    itself = popularity.selectExpr("product_id", "product_id AS companion")
+    offered = companions.unionByName(itself, allowMissingColumns=True).groupBy("product_id")
+    offers = F.expr("collect_list(struct(companion AS product_id, buyers, points)) AS offers")
+    return materialize(offered.agg(offers), "offers")
 
 
-def _best_sellers(owned: DataFrame, popularity: DataFrame, limit: int) -> DataFrame:
+def _best_sellers(
+    owned: DataFrame, customers: DataFrame, popularity: DataFrame, limit: int
+) -> DataFrame:
     """Enough of the most popular products for each buyer to find ``limit`` new ones among them.
 
     The ranking is read in pages of that length: the first, and each one after a page on which
-    the buyer has something. Nobody needs more ranks than they have products, plus a page.
+    the buyer has something. Nobody needs more ranks than they have products, plus a page. So all
+    but the largest buyers are served from the head of the ranking, whose length is fixed.
     """
-    sizes = owned.groupBy("customer_id").count()
-    further_pages = (
-        owned.join(popularity, "product_id")
-        .join(as_lookup(sizes), "customer_id")
-        .where(f"rank < count + {limit}")
-        .selectExpr("customer_id", f"(rank - 1) DIV {limit} + 1 AS page")
-        .distinct()
-    )
-    return (
-        further_pages.unionByName(sizes.selectExpr("customer_id", "0L AS page"))
-        .selectExpr("*", f"explode(sequence(page * {limit} + 1, (page + 1) * {limit})) AS rank")
-        .join(popularity, "rank")
-        .selectExpr("customer_id", "product_id", "0L AS points")
-    )
+
+    def served(who: str, ranking: DataFrame, shipped: Callable) -> DataFrame:
+        further_pages = (
+            owned.where(who)
+            .join(shipped(ranking), "product_id")
+            .where(f"rank < owns + {limit}")
+            .selectExpr("customer_id", "owns", f"(rank - 1) DIV {limit} + 1 AS page")
+            .distinct()
+        )
+        pages = ranking.groupBy(F.expr(f"(rank - 1) DIV {limit} AS page")).agg(
+            F.expr("collect_list(struct(product_id, buyers, 0L AS points)) AS offers")
+        )
+        first_pages = customers.where(who).selectExpr("*", "0L AS page")
+        return further_pages.unionByName(first_pages).join(shipped(pages), "page").drop("page")
+
+    head = popularity.where(f"rank <= {_OWNED_PER_PIECE + limit}")
+    is_small = f"owns <= {_OWNED_PER_PIECE}"
+    largest = served(f"NOT {is_small}", popularity, as_lookup)
+    return served(is_small, head, F.broadcast).unionByName(largest)
 
 
 def _companions(history: DataFrame) -> DataFrame:
@@ -92,22 +127,26 @@ def _companions(history: DataFrame) -> DataFrame:
     companion. They are therefore never paired up, only looked up for pairs that can still qualify.
     """
     others = "greatest(group_size - 1, 1)"
-    members = overlap.memberships(history, "cart_id", "product_id").withColumn(
-        "points", F.expr(f"least({_POINTS}, {_POINTS * ORDINARY_CART} DIV {others})")
-    )
+    points = F.expr(f"least({_POINTS}, {_POINTS * ORDINARY_CART} DIV {others})")
+    members = overlap.memberships(history, "cart_id", "product_id").withColumn("points", points)
     is_bulk = F.col("points") < MIN_AFFINITY * _POINTS
     products = members.groupBy("item").agg(
         (F.count("*") + SHRINKAGE).alias("carts"),
         F.sum(F.when(is_bulk, F.col("points")).otherwise(0)).alias("bulk_points"),
     )
+    products = materialize(products, "products")
     needed = F.greatest(F.lit(MIN_SHARED_CARTS), F.col("carts") * MIN_AFFINITY) * _POINTS
+    # Most pairs fall short of what any product needs, and go no further than being counted.
+    least_needed = products.select(F.min(F.floor(needed) - F.col("bulk_points"))).first()[0] or 0
+    both_ways = "stack(2, item_a, item_b, item_b, item_a) AS (item, companion)"
     ordinary, bulk = members.where(~is_bulk), members.where(is_bulk)
     candidates = materialize(
-        ordinary.join(ordinary.selectExpr("group_id", "item AS companion"), "group_id")
-        .where("item <> companion")
-        .groupBy("item", "companion")
-        .agg(F.sum("points").alias("met"))
-        .join(as_lookup(products), "item")
+        overlap.pairs_within(ordinary.where("group_size > 1"))
+        .groupBy("item_a", "item_b")
+        .agg(F.sum(points).alias("met"))
+        .where(F.col("met") >= least_needed)
+        .selectExpr(both_ways, "met")
+        .join(products, "item")
         .where(F.col("met") + F.col("bulk_points") >= needed),
         "companions",
     )
