@@ -77,3 +77,7 @@ def test_centrality_does_not_shuffle_the_lines_in_every_pass(session, shop_dir):
 
 def test_recommendations_shuffle_each_pair_once_and_candidates_in_lists(session, shop_dir):
     assert rows_shuffled(job_stages(session, "product_recommendations", shop_dir)) < 13 * LINES
+
+
+def test_the_export_neither_shuffles_finished_lines_nor_prices_them_twice(session, shop_dir):
+    assert rows_shuffled(job_stages(session, "export_fact_by_month", shop_dir)) < 4.5 * LINES

@@ -18,6 +18,8 @@ from tillhouse.sources.tables import Shop
 DATED = "cart_date IS NOT NULL"
 # Lines and orders that can be placed in some customer's history.
 ATTRIBUTED = "cart_date IS NOT NULL AND customer_id IS NOT NULL"
+# Cheaper to work out again after a shuffle than to carry through it.
+LINE_REVENUE = "price * quantity AS line_revenue"
 
 
 def with_product(rows: DataFrame, shop: Shop) -> DataFrame:
@@ -42,6 +44,13 @@ def with_customer(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
     return rows.join(customers, "customer_id", "left")
 
 
+def only_carts(shop: Shop, condition: Column) -> Shop:
+    """The shop with just the carts that meet a condition, so that only their lines are priced."""
+    carts = shop.carts.where(condition)
+    items = shop.cart_items.join(carts.selectExpr("id AS cart_id"), "cart_id", "semi")
+    return Shop.of(products=shop.products, customers=shop.customers, carts=carts, cart_items=items)
+
+
 def carts_with_lines(shop: Shop) -> DataFrame:
     """Each cart once per cart_items row, or once with nulls if it has none.
 
@@ -56,7 +65,7 @@ def carts_with_lines(shop: Shop) -> DataFrame:
 def priced_items(shop: Shop) -> DataFrame:
     """The cart_items rows of known products, with their ``line_revenue``."""
     items = shop.cart_items.select("cart_id", "product_id", "quantity")
-    return with_product(items, shop).selectExpr("*", "price * quantity AS line_revenue")
+    return with_product(items, shop).selectExpr("*", LINE_REVENUE)
 
 
 def sales_lines(shop: Shop) -> DataFrame:
@@ -98,7 +107,8 @@ def orders(shop: Shop) -> DataFrame:
 def fact_sales_line(shop: Shop) -> DataFrame:
     """Every sales line with its cart, customer and product. ``line_id`` is not unique."""
     carts = shop.carts.selectExpr("id AS cart_id", "cart_date", "customer_id")
-    lines = priced_items(shop).join(with_customer(carts, shop, "username", "city"), "cart_id")
+    items = priced_items(shop).drop("line_revenue")
+    lines = items.join(with_customer(carts, shop, "username", "city"), "cart_id")
     return lines.selectExpr(
         "concat(cart_id, '-', product_id) AS line_id",
         "cart_id",
@@ -111,7 +121,7 @@ def fact_sales_line(shop: Shop) -> DataFrame:
         "category",
         "price",
         "quantity",
-        "line_revenue",
+        LINE_REVENUE,
     )
 
 
