@@ -81,3 +81,7 @@ def test_recommendations_shuffle_each_pair_once_and_candidates_in_lists(session,
 
 def test_the_export_neither_shuffles_finished_lines_nor_prices_them_twice(session, shop_dir):
     assert rows_shuffled(job_stages(session, "export_fact_by_month", shop_dir)) < 4.5 * LINES
+
+
+def test_the_cube_copies_only_finished_cells_into_subtotals(session, shop_dir):
+    assert rows_shuffled(job_stages(session, "sales_cube", shop_dir)) < 4 * LINES

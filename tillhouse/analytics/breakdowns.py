@@ -1,6 +1,6 @@
 """Sales by several dimensions at once: the dashboard cube and the map."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics import sales
@@ -12,29 +12,48 @@ from tillhouse.sources.tables import Shop
 def sales_cube(shop: Shop) -> DataFrame:
     """Sales for every subset of month, category and city, with exact orders and buyers.
 
-    A cart has one month and one customer, and a customer has one city. So the cube is built
-    from the inside out, per cart, per customer and then overall, and each level only counts the
-    rows of the level below. No distinct count is needed, and lines are not copied eightfold.
+    A cart has one month and one customer, and a customer has one city. Each cart, and each buyer,
+    is marked in the first of the finest cells that it has within a subtotal. Distinct counts are
+    then sums of marks, and only finished cells are copied into their subtotals.
     """
     sums = (F.sum("units_sold").alias("units_sold"), money_sum("revenue").alias("revenue"))
-    lines = sales.priced_items(shop).selectExpr(
-        "cart_id", "category", "quantity AS units_sold", "line_revenue AS revenue"
+    per_cart = (
+        sales.sales_lines(shop)
+        .selectExpr("*", "quantity AS units_sold", "price * quantity AS revenue")
+        .groupBy("cart_id", "customer_id", utc_month("cart_date").alias("sales_month"), "category")
+        .agg(*sums)
+        .withColumn("opens_cart", _is_first("cart_id, customer_id, sales_month", "category"))
     )
-    by_category = ("by_category", "category")
-    per_cart = _with_subtotal(lines, *by_category).groupBy("cart_id", *by_category).agg(*sums)
-
-    by_month = ("by_month", "sales_month")
-    carts = sales.with_cart(per_cart, shop).withColumn("sales_month", utc_month("cart_date"))
     per_customer = (
-        _with_subtotal(carts, *by_month)
-        .groupBy("customer_id", *by_category, *by_month)
-        .agg(F.count("*").alias("orders"), *sums)
+        per_cart.groupBy("customer_id", "sales_month", "category")
+        .agg(F.count("*").alias("orders"), F.count_if("opens_cart").alias("carts"), *sums)
+        .withColumn("of_all", _is_first("customer_id", "sales_month, category"))
+        .withColumn("of_month", _is_first("customer_id, sales_month", "category"))
+        .withColumn("of_category", _is_first("customer_id, category", "sales_month"))
+        .withColumn("of_cell", F.lit(True))
     )
-    return (
-        _with_subtotal(sales.with_customer(per_customer, shop, "city"), "by_city", "city")
-        .groupBy("by_month", "by_category", "by_city", "sales_month", "category", "city")
-        .agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("buyers"), *sums)
+    marks = (
+        F.expr(f"count_if({mark} AND customer_id IS NOT NULL) AS {mark}")
+        for mark in ("of_all", "of_month", "of_category", "of_cell")
+    )
+    cells = (
+        sales.with_customer(per_customer, shop, "city")
+        .groupBy("sales_month", "category", "city")
+        .agg(F.sum("orders").alias("orders"), F.sum("carts").alias("carts"), *marks, *sums)
     )
+    dimensions = {"by_month": "sales_month", "by_category": "category", "by_city": "city"}
+    for flag, dimension in dimensions.items():
+        cells = _with_subtotal(cells, flag, dimension)
+    buyers = "IF(by_category, IF(by_month, of_cell, of_category), IF(by_month, of_month, of_all))"
+    return cells.groupBy(*dimensions, *dimensions.values()).agg(
+        F.expr("sum(IF(by_category, orders, carts)) AS orders"),
+        F.expr(f"sum({buyers}) AS buyers"),
+        *sums,
+    )
+
+
+def _is_first(group: str, order: str) -> Column:
+    return F.expr(f"row_number() OVER (PARTITION BY {group} ORDER BY {order}) = 1")
 
 
 def _with_subtotal(rows: DataFrame, flag: str, dimension: str) -> DataFrame:
