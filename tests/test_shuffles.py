@@ -85,3 +85,15 @@ def test_the_export_neither_shuffles_finished_lines_nor_prices_them_twice(sessio
 
 def test_the_cube_copies_only_finished_cells_into_subtotals(session, shop_dir):
     assert rows_shuffled(job_stages(session, "sales_cube", shop_dir)) < 4 * LINES
+
+
+JOBS_ON_ORDERS = [
+    "approx_order_value_quantiles",
+]
+
+
+@pytest.mark.parametrize("name", JOBS_ON_ORDERS)
+def test_tasks_that_total_lines_hold_one_entry_per_cart(session, shop_dir, name):
+    stages = job_stages(session, name, shop_dir)
+    flows = [(stage.shuffleReadRecords(), stage.shuffleWriteRecords()) for stage in stages]
+    assert (LINES, CARTS) in flows

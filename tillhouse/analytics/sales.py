@@ -7,11 +7,12 @@ No join carries a broadcast hint, as every table grows with the shop. Spark broa
 only when it measures it as small, and otherwise splits the partitions of hot keys.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum
+from tillhouse.operators.skew import gathered
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -89,13 +90,19 @@ def sold_items(shop: Shop) -> DataFrame:
     return sold
 
 
+def items_by_cart(shop: Shop) -> GroupedData:
+    """The priced items, grouped by cart after the join to products has scattered them."""
+    items = gathered(priced_items(shop).drop("line_revenue"), "cart_id")
+    return items.selectExpr("*", LINE_REVENUE).groupBy("cart_id")
+
+
 def orders(shop: Shop) -> DataFrame:
     """One row per order, with its ``units_sold`` and ``revenue``.
 
-    Lines are summed before they are shuffled to their cart, and reports count these rows
+    Lines are summed before they are joined to their cart, and reports count these rows
     instead of counting distinct carts.
     """
-    totals = priced_items(shop).groupBy("cart_id")
+    totals = items_by_cart(shop)
     return with_cart(
         totals.agg(
             F.sum("quantity").alias("units_sold"), money_sum("line_revenue").alias("revenue")

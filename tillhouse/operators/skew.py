@@ -17,6 +17,15 @@ def as_lookup(per_key: DataFrame) -> DataFrame:
     return per_key.coalesce(_MORE_THAN_ANY_SHUFFLE_HAS)
 
 
+def gathered(rows: DataFrame, key: str) -> DataFrame:
+    """Prepare rows that are scattered over all tasks for grouping by a key of few rows each.
+
+    Spark groups within each task first, which for such rows takes a hash table entry per row.
+    Here a key's rows are brought together beforehand, while a hot key is still split.
+    """
+    return as_lookup(rows.hint("rebalance", key))
+
+
 def task_count(rows: DataFrame, work: str = "1") -> int:
     """How many tasks to use if each of the rows turns into ``work`` rows, a SQL expression.
 
