@@ -9,6 +9,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import at, write_folder
+from tillhouse.operators import skew
 from tillhouse.plans.catalog import jobs
 from tillhouse.session import prepare
 
@@ -97,3 +98,10 @@ def test_tasks_that_total_lines_hold_one_entry_per_cart(session, shop_dir, name)
     stages = job_stages(session, name, shop_dir)
     flows = [(stage.shuffleReadRecords(), stage.shuffleWriteRecords()) for stage in stages]
     assert (LINES, CARTS) in flows
+
+
+def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monkeypatch):
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
+    stages = job_stages(session, "products_bought_together", shop_dir)
+    counting = max(stages, key=lambda stage: stage.shuffleWriteRecords())
+    assert LINES < counting.shuffleWriteRecords() <= 2000 * counting.numTasks()

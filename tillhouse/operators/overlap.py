@@ -88,7 +88,9 @@ def overlapping_pairs(
         return rows.withColumnsRenamed({name: f"{name}_{side}" for name in items.columns})
 
     paired = described.where("group_size < cutoff")
-    meetings = _join_in_tiles(as_side(paired, "a"), as_side(paired, "b"), "item_b", small_group)
+    tasks = task_count(members, f"least(group_size, {small_group}) / 2")
+    sides = as_side(paired, "a"), as_side(paired, "b")
+    meetings = _join_in_tiles(*sides, "item_b", small_group, tasks)
     to_reach = f"{needed} - IF(cutoff_a <= cutoff_b, held_a, held_b) AS to_reach"
     candidates = materialize(
         meetings.where(f"item_a < item_b AND least(groups_a, groups_b) >= {needed}")
@@ -184,9 +186,17 @@ def partner_counts(members: DataFrame, small_group: int = SMALL_GROUP) -> DataFr
     )
 
 
-def _join_in_tiles(copied: DataFrame, spread: DataFrame, by: str, tile_size: int) -> DataFrame:
-    """Join on ``group_id``, splitting each group of ``spread`` into tiles of bounded size."""
+def _join_in_tiles(
+    copied: DataFrame, spread: DataFrame, by: str, tile_size: int, tasks: int | None = None
+) -> DataFrame:
+    """Join on ``group_id``, splitting each group of ``spread`` into tiles of bounded size.
+
+    A join that makes many more rows than it reads should be given its number of ``tasks``.
+    """
     tiles = f"ceil(group_size / {tile_size})"
     every_tile = copied.selectExpr("*", f"explode(sequence(1, {tiles})) AS tile").drop("group_size")
     one_tile = spread.selectExpr("*", f"1 + pmod(xxhash64({by}), {tiles}) AS tile")
-    return every_tile.join(one_tile, ["group_id", "tile"])
+    keys = ["group_id", "tile"]
+    if tasks:
+        every_tile, one_tile = (side.repartition(tasks, *keys) for side in (every_tile, one_tile))
+    return every_tile.join(one_tile, keys)
