@@ -91,6 +91,7 @@ def test_the_cube_copies_only_finished_cells_into_subtotals(session, shop_dir):
 JOBS_ON_ORDERS = [
     "approx_order_value_quantiles",
     "mart_sales_daily",
+    "daily_sales_anomalies",
 ]
 
 
