@@ -9,9 +9,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import at, write_folder
-from tillhouse.operators import skew
+from tillhouse.analytics import sales
+from tillhouse.operators import merge, skew
 from tillhouse.plans.catalog import jobs
 from tillhouse.session import prepare
+from tillhouse.sources.tables import Shop
 
 PRODUCTS, CUSTOMERS, CARTS, CART_SIZE = 1000, 300, 6000, 5
 LINES = CARTS * CART_SIZE
@@ -107,3 +109,15 @@ def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monk
     stages = job_stages(session, "products_bought_together", shop_dir)
     counting = max(stages, key=lambda stage: stage.shuffleWriteRecords())
     assert LINES < counting.shuffleWriteRecords() <= 2000 * counting.numTasks()
+
+
+def test_stored_carts_are_not_sorted_to_meet_their_changes_and_lines(session, shop_dir, capsys):
+    shop = Shop.in_folder(session, shop_dir)
+    changes = shop.carts.where("id % 3 = 0").selectExpr("*", "array(1L) AS change_order")
+    merged = Shop.of(carts=merge.upsert(shop.carts, changes), cart_items=shop.cart_items)
+    result = sales.carts_with_lines(merged)
+    assert result.toArrow().num_rows == LINES
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    sorting = [line for line in final_plan.splitlines() if "SortMergeJoin" in line]
+    assert not [line for line in sorting if "LeftAnti" in line or "LeftSemi" in line]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum
-from tillhouse.operators.skew import gathered
+from tillhouse.operators.skew import as_lookup, gathered
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -59,7 +59,7 @@ def carts_with_lines(shop: Shop) -> DataFrame:
     """
     carts = shop.carts.withColumnRenamed("id", "cart_id")
     lines = shop.cart_items.drop("inserted_at").withColumnRenamed("updated_at", "line_updated_at")
-    empty = carts.join(lines.select("cart_id").distinct(), "cart_id", "left_anti")
+    empty = carts.join(as_lookup(lines.select("cart_id").distinct()), "cart_id", "left_anti")
     return carts.join(lines, "cart_id").unionByName(empty, allowMissingColumns=True)
 
 

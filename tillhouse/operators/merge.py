@@ -44,7 +44,8 @@ def upsert(target: DataFrame, changes: DataFrame, key: str = "id") -> DataFrame:
     """
     changes = changes.select("change_order", *(c for c in target.columns if c in changes.columns))
     # The target only ever meets the changed keys, so it is not shuffled while those are few.
-    keys = changes.select(key).distinct()
+    # As a lookup they are measured, and then hashed, which spares the target a sort.
+    keys = as_lookup(changes.select(key).distinct())
     if "inserted_at" in target.columns:
         stated = F.min("inserted_at") if "inserted_at" in changes.columns else F.lit(None)
         stamps = stated.alias("stated"), F.min("updated_at").alias("first_change")
