@@ -94,6 +94,7 @@ JOBS_ON_ORDERS = [
     "approx_order_value_quantiles",
     "mart_sales_daily",
     "daily_sales_anomalies",
+    "late_carts",
 ]
 
 
