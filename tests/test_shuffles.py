@@ -95,6 +95,7 @@ JOBS_ON_ORDERS = [
     "mart_sales_daily",
     "daily_sales_anomalies",
     "late_carts",
+    "order_value_monthly",
 ]
 
 
