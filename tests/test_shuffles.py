@@ -96,6 +96,7 @@ JOBS_ON_ORDERS = [
     "daily_sales_anomalies",
     "late_carts",
     "order_value_monthly",
+    "cohort_retention",
 ]
 
 
