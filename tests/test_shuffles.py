@@ -98,6 +98,7 @@ JOBS_ON_ORDERS = [
     "order_value_monthly",
     "cohort_retention",
     "mart_top_customers",
+    "top_customers_ranked",
 ]
 
 
