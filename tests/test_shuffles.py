@@ -99,6 +99,7 @@ JOBS_ON_ORDERS = [
     "cohort_retention",
     "mart_top_customers",
     "top_customers_ranked",
+    "sales_map_grid",
 ]
 
 
