@@ -9,11 +9,14 @@ import pytest
 from py4j.protocol import Py4JJavaError
 
 from tests.support import at, write_folder
-from tillhouse.analytics import sales
+from tillhouse import schemas
+from tillhouse.analytics import sales, views
 from tillhouse.operators import merge, skew
 from tillhouse.plans.catalog import jobs
+from tillhouse.plans.working import working_warehouse
 from tillhouse.session import prepare
 from tillhouse.sources.tables import Shop
+from tillhouse.sources.warehouse import Edits
 
 PRODUCTS, CUSTOMERS, CARTS, CART_SIZE = 1000, 300, 6000, 5
 LINES = CARTS * CART_SIZE
@@ -127,3 +130,13 @@ def test_stored_carts_are_not_sorted_to_meet_their_changes_and_lines(session, sh
     final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
     sorting = [line for line in final_plan.splitlines() if "SortMergeJoin" in line]
     assert not [line for line in sorting if "LeftAnti" in line or "LeftSemi" in line]
+
+
+def test_lasting_views_shuffle_no_carts_without_lines(session, shop_dir):
+    warehouse = working_warehouse(session, shop_dir, *schemas.SHOP_TABLES)
+    views.install_views(warehouse, "few_lines")
+    few = warehouse.read("cart_items").where("cart_id % 100 = 0")
+    warehouse.commit(Edits(replace={"cart_items": few}))
+    fact = session.table("few_lines.fact_sales_line")
+    assert rows_shuffled(stages_of(session, lambda: fact)) < CARTS / 2
+    assert fact.count() == LINES / 100
