@@ -103,6 +103,7 @@ JOBS_ON_ORDERS = [
     "mart_top_customers",
     "top_customers_ranked",
     "sales_map_grid",
+    "maintain_daily_mart",
 ]
 
 
