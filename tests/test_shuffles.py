@@ -104,6 +104,7 @@ JOBS_ON_ORDERS = [
     "top_customers_ranked",
     "sales_map_grid",
     "maintain_daily_mart",
+    "customer_segments",
 ]
 
 
