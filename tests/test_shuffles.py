@@ -105,6 +105,7 @@ JOBS_ON_ORDERS = [
     "sales_map_grid",
     "maintain_daily_mart",
     "customer_segments",
+    "forecast_category_orders",
 ]
 
 

@@ -25,9 +25,12 @@ def forecast_category_orders(shop: Shop, start: date, weeks: int = 4) -> DataFra
     year, times the weekday's share of the week. It uses only orders from before ``start``.
     """
     first_day = f"DATE '{start.isoformat()}'"
+    # Inside a struct, a null category is collected like any other.
+    per_cart = sales.items_by_cart(shop).agg(F.expr("collect_set(struct(category)) AS categories"))
     daily = (
-        sales.with_cart(sales.priced_items(shop).select("cart_id", "category").distinct(), shop)
+        sales.with_cart(per_cart, shop)
         .where(sales.DATED)
+        .selectExpr("cart_date", "inline(categories)")
         .groupBy("category", F.datediff(utc_day("cart_date"), F.expr(first_day)).alias("day"))
         .count()
     )
