@@ -106,6 +106,7 @@ JOBS_ON_ORDERS = [
     "maintain_daily_mart",
     "customer_segments",
     "forecast_category_orders",
+    "sql_views",
 ]
 
 
