@@ -2,17 +2,20 @@
 
 from contextlib import suppress
 from decimal import Decimal
+from functools import partial
 from random import Random
 from uuid import uuid4
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import at, write_folder
+from tests.support import assert_same_rows, at, write_folder
 from tillhouse import schemas
 from tillhouse.analytics import sales, views
+from tillhouse.models import forecast
 from tillhouse.operators import merge, skew
 from tillhouse.plans.catalog import jobs
+from tillhouse.plans.learning import FORECAST_START
 from tillhouse.plans.working import working_warehouse
 from tillhouse.session import prepare
 from tillhouse.sources.tables import Shop
@@ -117,6 +120,52 @@ def test_tasks_that_total_lines_hold_one_entry_per_cart(session, shop_dir, name)
     assert (LINES, CARTS) in flows
 
 
+JOBS_ON_A_GROWN_SHOP = [
+    "mart_sales_daily",
+    "maintain_daily_mart",
+]
+
+
+def outgrow(session, monkeypatch, rows_per_task: int) -> None:
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", rows_per_task)
+
+
+@pytest.mark.parametrize("name", JOBS_ON_A_GROWN_SHOP)
+def test_totals_meet_their_carts_in_enough_tasks(session, shop_dir, monkeypatch, name):
+    outgrow(session, monkeypatch, 2000)
+    stages = job_stages(session, name, shop_dir)
+    tasks = [stage.numTasks() for stage in stages if stage.shuffleReadRecords() == 2 * CARTS]
+    assert min(tasks) * 2000 >= LINES + CARTS
+
+
+@pytest.mark.parametrize(
+    "report", [sales.orders, partial(forecast.forecast_category_orders, start=FORECAST_START)]
+)
+def test_carts_totalled_in_parts_give_the_same_rows(session, data_dir, monkeypatch, report):
+    stored = Shop.in_folder(session, data_dir)
+    scattered = stored.cart_items.repartition(5)
+    shop = Shop.of(products=stored.products, carts=stored.carts, cart_items=scattered)
+    whole = report(shop).toArrow()
+    outgrow(session, monkeypatch, scattered.count() // 3)
+    in_parts = report(shop).toArrow()
+    assert in_parts.schema == whole.schema
+    assert_same_rows(in_parts, whole)
+
+
+def test_a_huge_cart_is_totalled_in_parts(session, shop_dir, monkeypatch):
+    outgrow(session, monkeypatch, 2000)
+    stored = Shop.in_folder(session, shop_dir)
+    lines = session.range(0, LINES, 1, 10).selectExpr(
+        f"id DIV {LINES} AS cart_id", f"id % {PRODUCTS} AS product_id", "1 AS quantity"
+    )
+    orders = sales.orders(Shop.of(products=stored.products, carts=stored.carts, cart_items=lines))
+    stages = stages_of(session, lambda: orders)
+    flows = [(stage.shuffleReadRecords(), stage.shuffleWriteRecords()) for stage in stages]
+    assert (LINES, 10) in flows
+    assert_same_rows(orders.select("cart_id", "units_sold"), [(0, LINES)])
+
+
 def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
     stages = job_stages(session, "products_bought_together", shop_dir)

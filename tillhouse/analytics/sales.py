@@ -7,12 +7,14 @@ No join carries a broadcast hint, as every table grows with the shop. Spark broa
 only when it measures it as small, and otherwise splits the partitions of hot keys.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum
-from tillhouse.operators.skew import as_lookup, gathered
+from tillhouse.operators.skew import as_lookup, gathered, task_count
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -96,18 +98,36 @@ def items_by_cart(shop: Shop) -> GroupedData:
     return items.selectExpr("*", LINE_REVENUE).groupBy("cart_id")
 
 
+def cart_totals(shop: Shop, *totals: Column, merge: Callable[[str], Column] = F.sum) -> DataFrame:
+    """Each order's cart with ``totals`` over its lines. ``merge`` combines the parts of a total.
+
+    Spark never groups in more tasks than the session has shuffle partitions. So lines and carts
+    are counted at once, and a shop that has outgrown those gets as many tasks as it needs. Its
+    lines are totalled per input split first, which keeps a huge cart out of any single task.
+    """
+    tasks = task_count(shop.cart_items.select("cart_id").union(shop.carts.select("id")))
+    if tasks <= int(shop.carts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        return with_cart(items_by_cart(shop).agg(*totals), shop)
+    split = F.spark_partition_id().alias("split")
+    parts = (
+        with_product(shop.cart_items.select("cart_id", "product_id", "quantity", split), shop)
+        .repartition(tasks, "cart_id", "split")
+        .selectExpr("*", LINE_REVENUE)
+        .groupBy("cart_id", "split")
+        .agg(*totals)
+    )
+    merged = (merge(part.name).cast(part.dataType).alias(part.name) for part in parts.schema[2:])
+    return with_cart(parts.repartition(tasks, "cart_id").groupBy("cart_id").agg(*merged), shop)
+
+
 def orders(shop: Shop) -> DataFrame:
     """One row per order, with its ``units_sold`` and ``revenue``.
 
     Lines are summed before they are joined to their cart, and reports count these rows
     instead of counting distinct carts.
     """
-    totals = items_by_cart(shop)
-    return with_cart(
-        totals.agg(
-            F.sum("quantity").alias("units_sold"), money_sum("line_revenue").alias("revenue")
-        ),
-        shop,
+    return cart_totals(
+        shop, F.sum("quantity").alias("units_sold"), money_sum("line_revenue").alias("revenue")
     )
 
 

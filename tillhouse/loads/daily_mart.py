@@ -77,8 +77,7 @@ def ensure_daily_mart(warehouse: Warehouse) -> None:
     if TABLE in warehouse.tables and warehouse.tables[TABLE].version >= inputs:
         return
     shop = Shop(warehouse.read)
-    per_cart = sales.items_by_cart(shop).agg(*line_totals())
-    dated = sales.with_cart(per_cart, shop).withColumns(
+    dated = sales.cart_totals(shop, *line_totals()).withColumns(
         {"sales_date": utc_day("cart_date"), "orders": F.lit(1)}
     )
     warehouse.declare(TABLE, StoredTable(TOTALS))

@@ -26,10 +26,13 @@ def forecast_category_orders(shop: Shop, start: date, weeks: int = 4) -> DataFra
     """
     first_day = f"DATE '{start.isoformat()}'"
     # Inside a struct, a null category is collected like any other.
-    per_cart = sales.items_by_cart(shop).agg(F.expr("collect_set(struct(category)) AS categories"))
+    per_cart = sales.cart_totals(
+        shop,
+        F.expr("collect_set(struct(category)) AS categories"),
+        merge=lambda sets: F.array_distinct(F.flatten(F.collect_list(sets))),
+    )
     daily = (
-        sales.with_cart(per_cart, shop)
-        .where(sales.DATED)
+        per_cart.where(sales.DATED)
         .selectExpr("cart_date", "inline(categories)")
         .groupBy("category", F.datediff(utc_day("cart_date"), F.expr(first_day)).alias("day"))
         .count()
