@@ -124,6 +124,7 @@ JOBS_ON_A_GROWN_SHOP = [
     "mart_sales_daily",
     "maintain_daily_mart",
     "daily_sales_anomalies",
+    "late_carts",
 ]
 
 
