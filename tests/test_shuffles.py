@@ -126,6 +126,7 @@ JOBS_ON_A_GROWN_SHOP = [
     "daily_sales_anomalies",
     "late_carts",
     "order_value_monthly",
+    "cohort_retention",
 ]
 
 
