@@ -130,6 +130,7 @@ JOBS_ON_A_GROWN_SHOP = [
     "customer_segments",
     "mart_top_customers",
     "top_customers_ranked",
+    "sales_map_grid",
 ]
 
 
