@@ -131,6 +131,7 @@ JOBS_ON_A_GROWN_SHOP = [
     "mart_top_customers",
     "top_customers_ranked",
     "sales_map_grid",
+    "sql_views",
 ]
 
 
