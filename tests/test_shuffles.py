@@ -9,7 +9,7 @@ from uuid import uuid4
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, at, write_folder
+from tests.support import assert_same_rows, at, read_dicts, write_folder
 from tillhouse import schemas
 from tillhouse.analytics import sales, views
 from tillhouse.models import forecast
@@ -175,6 +175,30 @@ def test_a_huge_cart_is_totalled_in_parts(session, shop_dir, monkeypatch):
     assert_same_rows(orders.select("cart_id", "units_sold"), [(0, LINES)])
 
 
+def test_totals_are_not_merged_into_too_few_tasks(session, shop_dir, monkeypatch):
+    needed = 2 * session.sparkContext.defaultParallelism
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", (LINES + CARTS) // needed)
+    session.conf.set("spark.sql.shuffle.partitions", str(2 * needed))
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    stages = job_stages(session, "daily_sales_anomalies", shop_dir)
+    tasks = [stage.numTasks() for stage in stages if stage.shuffleReadRecords() == 2 * CARTS]
+    assert min(tasks) >= needed
+
+
+JOBS_IN_SIZED_TASKS = [
+    "daily_sales_anomalies",
+]
+
+
+@pytest.mark.parametrize("name", JOBS_IN_SIZED_TASKS)
+def test_more_tasks_give_the_same_report(session, awkward_dir, monkeypatch, name):
+    in_few = jobs()[name](session, awkward_dir).toArrow()
+    outgrow(session, monkeypatch, len(read_dicts(awkward_dir, "cart_items")) // 3)
+    in_many = jobs()[name](session, awkward_dir).toArrow()
+    assert in_many.schema == in_few.schema
+    assert_same_rows(in_many, in_few)
+
+
 def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
     stages = job_stages(session, "products_bought_together", shop_dir)

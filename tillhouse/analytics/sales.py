@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum
-from tillhouse.operators.skew import as_lookup, gathered, task_count
+from tillhouse.operators.skew import as_lookup, gathered, tasks_needed
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -98,15 +98,19 @@ def items_by_cart(shop: Shop) -> GroupedData:
     return items.selectExpr("*", LINE_REVENUE).groupBy("cart_id")
 
 
+def shop_tasks(shop: Shop) -> int | None:
+    """How many tasks a step over all the shop's sales needs, or None while Spark takes enough."""
+    return tasks_needed(shop.carts.sparkSession, shop.size)
+
+
 def cart_totals(shop: Shop, *totals: Column, merge: Callable[[str], Column] = F.sum) -> DataFrame:
     """Each order's cart with ``totals`` over its lines. ``merge`` combines the parts of a total.
 
-    Spark never groups in more tasks than the session has shuffle partitions. So lines and carts
-    are counted at once, and a shop that has outgrown those gets as many tasks as it needs. Its
+    Lines and carts are counted at once, and a large shop gets as many tasks as it needs. Its
     lines are totalled per input split first, which keeps a huge cart out of any single task.
     """
-    tasks = task_count(shop.cart_items.select("cart_id").union(shop.carts.select("id")))
-    if tasks <= int(shop.carts.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+    tasks = shop_tasks(shop)
+    if not tasks:
         return with_cart(items_by_cart(shop).agg(*totals), shop)
     split = F.spark_partition_id().alias("split")
     parts = (

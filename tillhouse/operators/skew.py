@@ -1,6 +1,6 @@
 """Keeping tasks small when rows multiply, or when one key holds a large share of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 _MORE_THAN_ANY_SHUFFLE_HAS = 2**24
 # A hash table of this many narrow rows takes about 200 MB.
@@ -33,3 +33,14 @@ def task_count(rows: DataFrame, work: str = "1") -> int:
     """
     total = rows.selectExpr(f"BIGINT(sum({work}))").first()[0] or 0
     return max(rows.sparkSession.sparkContext.defaultParallelism, total // ROWS_PER_TASK + 1)
+
+
+def tasks_needed(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks to ask for to shuffle this many rows, or None while Spark takes enough.
+
+    Spark starts from the session's shuffle partitions, and may merge them down to one per core.
+    """
+    tasks, cores = rows // ROWS_PER_TASK + 1, spark.sparkContext.defaultParallelism
+    if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
+        return None
+    return max(cores, tasks)

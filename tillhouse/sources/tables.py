@@ -56,6 +56,11 @@ class Shop:
     def cart_items(self) -> DataFrame:
         return self.read("cart_items")
 
+    @cached_property
+    def size(self) -> int:
+        """The number of carts and lines together, counted on first use."""
+        return self.cart_items.select("cart_id").union(self.carts.select("id")).count()
+
     @cached_property
     def product_feed(self) -> DataFrame:
         return self.read("product_feed")
