@@ -187,6 +187,7 @@ def test_totals_are_not_merged_into_too_few_tasks(session, shop_dir, monkeypatch
 
 JOBS_IN_SIZED_TASKS = [
     "daily_sales_anomalies",
+    "late_carts",
 ]
 
 
@@ -199,6 +200,19 @@ def test_more_tasks_give_the_same_report(session, awkward_dir, monkeypatch, name
     assert_same_rows(in_many, in_few)
 
 
+def join_on(key: str, result, capsys) -> str:
+    """The join by this key, as it ran to make the result."""
+    result.toArrow()
+    result.explain()
+    final_plan = capsys.readouterr().out.partition("== Initial Plan ==")[0]
+    return next(line for line in final_plan.splitlines() if f"Join [{key}#" in line)
+
+
+def test_tasks_hold_their_totals_and_not_all_carts(session, shop_dir, monkeypatch, capsys):
+    outgrow(session, monkeypatch, 2000)
+    assert "BuildLeft" in join_on("cart_id", jobs()["late_carts"](session, shop_dir), capsys)
+
+
 def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
     stages = job_stages(session, "products_bought_together", shop_dir)

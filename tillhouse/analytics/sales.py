@@ -121,7 +121,9 @@ def cart_totals(shop: Shop, *totals: Column, merge: Callable[[str], Column] = F.
         .agg(*totals)
     )
     merged = (merge(part.name).cast(part.dataType).alias(part.name) for part in parts.schema[2:])
-    return with_cart(parts.repartition(tasks, "cart_id").groupBy("cart_id").agg(*merged), shop)
+    per_cart = parts.repartition(tasks, "cart_id").groupBy("cart_id").agg(*merged)
+    # Spark would hash the carts, which are wider than the totals and include the empty ones.
+    return with_cart(per_cart.hint("shuffle_hash"), shop)
 
 
 def orders(shop: Shop) -> DataFrame:
