@@ -188,6 +188,7 @@ def test_totals_are_not_merged_into_too_few_tasks(session, shop_dir, monkeypatch
 JOBS_IN_SIZED_TASKS = [
     "daily_sales_anomalies",
     "late_carts",
+    "order_value_monthly",
 ]
 
 
@@ -213,6 +214,24 @@ def test_tasks_hold_their_totals_and_not_all_carts(session, shop_dir, monkeypatc
     assert "BuildLeft" in join_on("cart_id", jobs()["late_carts"](session, shop_dir), capsys)
 
 
+def fewest_tasks_on_orders(stages: list) -> int:
+    """Of the stages that follow the totals per cart and read a row per customer or more."""
+    totalling = max(stage.stageId() for stage in stages if stage.shuffleReadRecords() == LINES)
+    later = (stage for stage in stages if stage.stageId() > totalling)
+    return min(stage.numTasks() for stage in later if stage.shuffleReadRecords() >= CUSTOMERS)
+
+
+JOBS_THAT_REGROUP_ORDERS = [
+    "order_value_monthly",
+]
+
+
+@pytest.mark.parametrize("name", JOBS_THAT_REGROUP_ORDERS)
+def test_orders_are_regrouped_in_enough_tasks(session, shop_dir, monkeypatch, name):
+    outgrow(session, monkeypatch, 4000)
+    assert fewest_tasks_on_orders(job_stages(session, name, shop_dir)) * 4000 >= LINES + CARTS
+
+
 def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
     stages = job_stages(session, "products_bought_together", shop_dir)

@@ -11,6 +11,7 @@ from tillhouse.analytics import sales
 from tillhouse.functions.dates import utc_day, utc_month
 from tillhouse.functions.numbers import MONEY_TOTAL, money_or_zero, money_sum, ratio
 from tillhouse.operators.ordered import running_totals
+from tillhouse.operators.skew import totals_by
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -93,14 +94,17 @@ def category_monthly_growth(shop: Shop) -> DataFrame:
 
 def order_value_monthly(shop: Shop) -> DataFrame:
     """The mean, the exact median and 90th percentile, and the greatest order value per month."""
-    histogram = (
+    tasks = sales.shop_tasks(shop)
+    values = (
         sales.orders(shop)
         .where(f"{sales.DATED} AND revenue IS NOT NULL")
-        .groupBy(utc_month("cart_date").alias("sales_month"), "revenue")
-        .count()
+        .withColumns({"sales_month": utc_month("cart_date"), "count": F.lit(1)})
+    )
+    histogram = totals_by(
+        values, ["sales_month", "revenue"], F.sum("count").alias("count"), tasks=tasks
     )
     return (
-        running_totals(histogram, ["sales_month"], ["revenue"], orders="count")
+        running_totals(histogram, ["sales_month"], ["revenue"], tasks, orders="count")
         .groupBy("sales_month")
         .agg(
             F.sum("count").alias("orders"),

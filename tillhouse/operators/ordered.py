@@ -24,15 +24,16 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Order, limit: i
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], order: Order, **amounts: str
+    rows: DataFrame, groups: Sequence[str], order: Order, tasks: int | None = None, **amounts: str
 ) -> DataFrame:
     """Sum each of the SQL expressions in ``amounts`` along an order without ties.
 
     For ``revenue="price * quantity"`` this adds ``running_revenue``, the sum up to and including
     the row, and ``total_revenue``, the sum over its group. Amounts must not be null.
+    ``tasks`` is the number of slices and of tasks that sum them; by default Spark chooses.
     """
     group = F.struct(F.lit(True).alias("any"), *groups)
-    sliced = _in_slices(rows.withColumn("_group", group), [*groups, *order])
+    sliced = _in_slices(rows.withColumn("_group", group), [*groups, *order], tasks)
     per_slice = sliced.groupBy("_group", "_slice").agg(
         *(F.expr(f"sum({amount})").alias(name) for name, amount in amounts.items())
     )
@@ -54,6 +55,8 @@ def running_totals(
         f"running_{name}": F.col(f"running_{name}") + F.sum(F.expr(amount)).over(so_far)
         for name, amount in amounts.items()
     }
+    if tasks:
+        sliced = sliced.repartition(tasks, "_group", "_slice")
     return sliced.join(offsets, ["_group", "_slice"]).withColumns(running).drop("_group", "_slice")
 
 
@@ -87,7 +90,7 @@ def with_previous(
     )
 
 
-def _in_slices(rows: DataFrame, order: Order) -> DataFrame:
+def _in_slices(rows: DataFrame, order: Order, count: int | None = None) -> DataFrame:
     """Number consecutive ranges of rows. Their bounds are sampled, so they are fixed on disk."""
-    ranged = rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id())
-    return materialize(ranged, "slices")
+    ranged = rows.repartitionByRange(count, *order) if count else rows.repartitionByRange(*order)
+    return materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")

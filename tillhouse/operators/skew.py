@@ -1,6 +1,9 @@
 """Keeping tasks small when rows multiply, or when one key holds a large share of them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _MORE_THAN_ANY_SHUFFLE_HAS = 2**24
 # A hash table of this many narrow rows takes about 200 MB.
@@ -44,3 +47,18 @@ def tasks_needed(spark: SparkSession, rows: int) -> int | None:
     if tasks <= min(cores, int(spark.conf.get("spark.sql.shuffle.partitions"))):
         return None
     return max(cores, tasks)
+
+
+def totals_by(
+    rows: DataFrame, keys: Sequence[str], *totals: Column, tasks: int | None
+) -> DataFrame:
+    """The ``totals`` per key, in the given number of tasks or else in those that Spark takes.
+
+    Rows are totalled per input split first, which keeps a hot key out of any single task. So each
+    total must also combine its own results, as a sum does that keeps the name of its column.
+    """
+    if tasks:
+        splits = rows.withColumn("_split", F.spark_partition_id())
+        parts = splits.repartition(tasks, *keys, "_split").groupBy(*keys, "_split").agg(*totals)
+        rows = parts.repartition(tasks, *keys)
+    return rows.groupBy(*keys).agg(*totals)
