@@ -189,6 +189,7 @@ JOBS_IN_SIZED_TASKS = [
     "daily_sales_anomalies",
     "late_carts",
     "order_value_monthly",
+    "cohort_retention",
 ]
 
 
@@ -223,6 +224,7 @@ def fewest_tasks_on_orders(stages: list) -> int:
 
 JOBS_THAT_REGROUP_ORDERS = [
     "order_value_monthly",
+    "cohort_retention",
 ]
 
 

@@ -8,7 +8,7 @@ from tillhouse.functions.dates import utc_day, utc_month
 from tillhouse.functions.numbers import money_or_zero, money_sum, ratio
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.ordered import running_totals
-from tillhouse.operators.skew import as_lookup
+from tillhouse.operators.skew import as_lookup, totals_by
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -68,11 +68,12 @@ def customer_rfm(shop: Shop) -> DataFrame:
 
 def cohort_retention(shop: Shop) -> DataFrame:
     """For the buyers who began in each month, how many order in each later month, and how much."""
-    months = (
-        sales.orders(shop)
-        .where(sales.ATTRIBUTED)
-        .groupBy("customer_id", utc_month("cart_date").alias("month"))
-        .agg(F.sum("revenue").alias("revenue"))
+    months = totals_by(
+        sales.orders(shop).where(sales.ATTRIBUTED).withColumn("month", utc_month("cart_date")),
+        ["customer_id", "month"],
+        F.sum("revenue").alias("revenue"),
+        tasks=sales.shop_tasks(shop),
+        together=["customer_id"],
     )
     return (
         months.selectExpr("*", "min(month) OVER (PARTITION BY customer_id) AS cohort_month")

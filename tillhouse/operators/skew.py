@@ -50,15 +50,20 @@ def tasks_needed(spark: SparkSession, rows: int) -> int | None:
 
 
 def totals_by(
-    rows: DataFrame, keys: Sequence[str], *totals: Column, tasks: int | None
+    rows: DataFrame,
+    keys: Sequence[str],
+    *totals: Column,
+    tasks: int | None,
+    together: Sequence[str] = (),
 ) -> DataFrame:
     """The ``totals`` per key, in the given number of tasks or else in those that Spark takes.
 
     Rows are totalled per input split first, which keeps a hot key out of any single task. So each
     total must also combine its own results, as a sum does that keeps the name of its column.
+    ``together`` names those of the keys by which the next step groups, in the same ``tasks``.
     """
     if tasks:
         splits = rows.withColumn("_split", F.spark_partition_id())
         parts = splits.repartition(tasks, *keys, "_split").groupBy(*keys, "_split").agg(*totals)
-        rows = parts.repartition(tasks, *keys)
+        rows = parts.repartition(tasks, *(together or keys))
     return rows.groupBy(*keys).agg(*totals)
