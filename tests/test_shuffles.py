@@ -11,7 +11,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.support import assert_same_rows, at, read_dicts, write_folder
 from tillhouse import schemas
-from tillhouse.analytics import sales, views
+from tillhouse.analytics import customers, sales, views
 from tillhouse.models import forecast
 from tillhouse.operators import merge, skew
 from tillhouse.plans.catalog import jobs
@@ -190,6 +190,7 @@ JOBS_IN_SIZED_TASKS = [
     "late_carts",
     "order_value_monthly",
     "cohort_retention",
+    "customer_rfm",
 ]
 
 
@@ -234,6 +235,12 @@ def test_orders_are_regrouped_in_enough_tasks(session, shop_dir, monkeypatch, na
     assert fewest_tasks_on_orders(job_stages(session, name, shop_dir)) * 4000 >= LINES + CARTS
 
 
+def test_buyers_are_measured_in_enough_tasks(session, shop_dir, monkeypatch):
+    outgrow(session, monkeypatch, 4000)
+    stages = stages_of(session, lambda: customers.buyer_measures(Shop.in_folder(session, shop_dir)))
+    assert fewest_tasks_on_orders(stages) * 4000 >= LINES + CARTS
+
+
 def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
     stages = job_stages(session, "products_bought_together", shop_dir)

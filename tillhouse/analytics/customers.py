@@ -30,17 +30,16 @@ def top_customers_ranked(shop: Shop, limit: int = 100) -> DataFrame:
 
 def buyer_measures(shop: Shop) -> DataFrame:
     """Each buyer's ``recency_days`` before the shop's last order, ``orders`` and ``revenue``."""
-    buyers = materialize(
-        sales.orders(shop)
-        .where(sales.ATTRIBUTED)
-        .groupBy("customer_id")
-        .agg(
-            F.max(utc_day("cart_date")).alias("last_day"),
-            F.count("*").alias("orders"),
-            money_or_zero(F.sum("revenue")).alias("revenue"),
-        ),
-        "buyers",
+    orders = sales.orders(shop).where(sales.ATTRIBUTED)
+    totals = totals_by(
+        orders.withColumns({"last_day": utc_day("cart_date"), "orders": F.lit(1)}),
+        ["customer_id"],
+        F.max("last_day").alias("last_day"),
+        F.sum("orders").alias("orders"),
+        money_or_zero(F.sum("revenue")).alias("revenue"),
+        tasks=sales.shop_tasks(shop),
     )
+    buyers = materialize(totals, "buyers")
     today = buyers.selectExpr("max(unix_date(last_day))").first()[0] or 0
     return buyers.selectExpr(
         "customer_id", f"{today} - unix_date(last_day) AS recency_days", "orders", "revenue"
