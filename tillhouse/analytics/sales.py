@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum
-from tillhouse.operators.skew import as_lookup, gathered, tasks_needed
+from tillhouse.operators.skew import as_lookup, gathered, tasks_needed, totals_by
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
 
@@ -194,10 +194,12 @@ def mart_sales_by_category(shop: Shop) -> DataFrame:
 
 def customer_totals(shop: Shop) -> DataFrame:
     """``orders`` and ``total_revenue`` per customer id. Orders without one form one row."""
-    return (
-        orders(shop)
-        .groupBy("customer_id")
-        .agg(F.count("*").alias("orders"), money_sum("revenue").alias("total_revenue"))
+    return totals_by(
+        orders(shop).selectExpr("customer_id", "1 AS orders", "revenue AS total_revenue"),
+        ["customer_id"],
+        F.zeroifnull(F.sum("orders")).alias("orders"),
+        money_sum("total_revenue").alias("total_revenue"),
+        tasks=shop_tasks(shop),
     )
 
 
