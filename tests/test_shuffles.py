@@ -192,6 +192,7 @@ JOBS_IN_SIZED_TASKS = [
     "cohort_retention",
     "customer_rfm",
     "mart_top_customers",
+    "top_customers_ranked",
 ]
 
 
@@ -243,6 +244,19 @@ def test_buyers_are_measured_in_enough_tasks(session, shop_dir, monkeypatch):
     assert fewest_tasks_on_orders(stages) * 4000 >= LINES + CARTS
 
 
+def test_only_ranked_customers_are_shuffled_for_their_names(session, shop_dir):
+    stored = Shop.in_folder(session, shop_dir)
+    accounts = session.range(10 * LINES).selectExpr("id", "concat('user ', id) AS username")
+    shop = Shop.of(
+        products=stored.products,
+        customers=accounts,
+        carts=stored.carts,
+        cart_items=stored.cart_items,
+    )
+    stages = stages_of(session, lambda: customers.top_customers_ranked(shop, limit=5))
+    assert rows_shuffled(stages) < 3 * LINES
+
+
 def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
     stages = job_stages(session, "products_bought_together", shop_dir)

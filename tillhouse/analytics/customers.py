@@ -18,12 +18,15 @@ def top_customers_ranked(shop: Shop, limit: int = 100) -> DataFrame:
     totals = sales.customer_totals(shop).dropna()
     best = totals.orderBy(F.desc("total_revenue"), "customer_id").limit(limit)
     entry = "struct(-total_revenue, customer_id, orders, total_revenue)"
-    placed = (
+    placed = materialize(
         best.selectExpr(f"sort_array(collect_list({entry})) AS ranking")
         .selectExpr("posexplode(ranking) AS (above, customer)")
-        .selectExpr("above + 1 AS place", "customer.*")
+        .selectExpr("above + 1 AS place", "customer.*"),
+        "ranking",
     )
-    return sales.with_customer(placed, shop, "username").select(
+    # The few rows of a left join's left side cannot be broadcast: all customers would be shuffled.
+    ranked = shop.customers.join(placed.selectExpr("customer_id AS id"), "id", "semi")
+    return sales.with_customer(placed, Shop.of(customers=ranked), "username").select(
         "place", "customer_id", "username", "orders", "total_revenue"
     )
 
