@@ -193,6 +193,7 @@ JOBS_IN_SIZED_TASKS = [
     "customer_rfm",
     "mart_top_customers",
     "top_customers_ranked",
+    "sales_map_grid",
 ]
 
 
@@ -229,6 +230,7 @@ JOBS_THAT_REGROUP_ORDERS = [
     "order_value_monthly",
     "cohort_retention",
     "mart_top_customers",
+    "sales_map_grid",
 ]
 
 
@@ -257,6 +259,13 @@ def test_only_ranked_customers_are_shuffled_for_their_names(session, shop_dir):
     assert rows_shuffled(stages) < 3 * LINES
 
 
+def test_tasks_hold_their_buyers_and_not_all_accounts(session, shop_dir, monkeypatch, capsys):
+    outgrow(session, monkeypatch, 2000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    grid = jobs()["sales_map_grid"](session, shop_dir)
+    assert "BuildLeft" in join_on("customer_id", grid, capsys)
+
+
 def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
     stages = job_stages(session, "products_bought_together", shop_dir)

@@ -70,7 +70,7 @@ def sales_map_grid(shop: Shop) -> DataFrame:
         for axis in ("lat", "lng")
     )
     return (
-        sales.with_customer(sales.customer_totals(shop), shop, "lat", "lng")
+        sales.described_customer_totals(shop, "lat", "lng")
         .groupBy(*cells)
         .agg(
             F.count("customer_id").alias("buyers"),

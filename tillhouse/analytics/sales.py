@@ -203,8 +203,19 @@ def customer_totals(shop: Shop) -> DataFrame:
     )
 
 
+def described_customer_totals(shop: Shop, *columns: str) -> DataFrame:
+    """The ``customer_totals`` with columns of the customer, null for a missing or unknown one.
+
+    In a large shop each task hashes its totals, so accounts that never bought take no memory.
+    """
+    totals = customer_totals(shop)
+    if shop_tasks(shop):
+        totals = totals.hint("shuffle_hash")
+    return with_customer(totals, shop, *columns)
+
+
 def mart_top_customers(shop: Shop) -> DataFrame:
     """Orders and revenue of every customer with a sale; sorting is left to the dashboard."""
-    return with_customer(customer_totals(shop), shop, "username").select(
+    return described_customer_totals(shop, "username").select(
         "customer_id", "username", "orders", "total_revenue"
     )
