@@ -194,6 +194,7 @@ JOBS_IN_SIZED_TASKS = [
     "mart_top_customers",
     "top_customers_ranked",
     "sales_map_grid",
+    "sql_views",
 ]
 
 
@@ -266,6 +267,18 @@ def test_tasks_hold_their_buyers_and_not_all_accounts(session, shop_dir, monkeyp
     assert "BuildLeft" in join_on("customer_id", grid, capsys)
 
 
+@pytest.mark.parametrize("view", ["fact_sales_line", "mart_sales_by_category"])
+def test_views_join_the_lines_in_enough_tasks(session, shop_dir, monkeypatch, view):
+    outgrow(session, monkeypatch, 4000)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    views.define_views(Shop.in_folder(session, shop_dir))
+    stages = stages_of(session, lambda: session.table(view))
+    tasks = [stage.numTasks() for stage in stages if stage.shuffleReadRecords() >= LINES]
+    assert min(tasks) * 4000 >= LINES + CARTS
+
+
 def test_pairs_are_counted_in_as_many_tasks_as_they_need(session, shop_dir, monkeypatch):
     monkeypatch.setattr(skew, "ROWS_PER_TASK", 2000, raising=False)
     stages = job_stages(session, "products_bought_together", shop_dir)
