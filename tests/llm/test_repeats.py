@@ -77,6 +77,32 @@ def test_a_passage_in_a_third_of_the_documents_is_split_without_loss(spread_out)
     assert variety.where("n > 4").isEmpty()
 
 
+def test_more_copies_add_no_parts_to_a_crowded_shard(spark, monkeypatch):
+    rng = random.Random(12)
+    passage = prose(rng, 90)
+    texts = [prose(rng, 40) + passage + prose(rng, 40) for _ in range(12)]
+    write, scan, written = repeats.materialize, repeats._scan, []
+
+    def counted(rows, label):
+        table = write(rows, label)
+        if label == "pieces":
+            written[-1].append(table.count())
+        return table
+
+    def bounded(pieces, *arguments):
+        variety = pieces.groupBy("shard").agg(F.count_distinct("piece").alias("n"))
+        assert variety.where("n > 11").isEmpty()
+        return scan(pieces, *arguments)
+
+    monkeypatch.setattr(repeats, "materialize", counted)
+    monkeypatch.setattr(repeats, "_scan", bounded)
+    for copies in (1, 30):
+        written.append([])
+        check(spark, list(enumerate(texts + texts[:1] * copies)), 400, pieces_per_shard=11)
+    (_, *few), (_, *many) = written
+    assert few and few == many
+
+
 def test_odd_rows_and_the_edge_of_400_bytes(spark):
     rng = random.Random(3)
     long, short, twice = (rng.randbytes(300).hex()[:size] for size in (400, 399, 500))
@@ -261,9 +287,42 @@ def test_the_job_matches_brute_force(spark, small_dir):
         (d["doc_id"], (n := len(d["text"].encode())), n - len(kept), len(runs), digest(kept))
         for d, (runs, kept) in zip(docs, by_brute_force([d["text"] for d in docs], 400))
     ]
+    expected = [row + more for row, more in zip(expected, word_figures([d["text"] for d in docs]))]
     assert any(row[2] for row in expected)
     assert_same_rows(jobs.repeated_passages(spark, small_dir), expected)
 
 
+def test_the_job_reports_a_passage_of_many_words_but_under_400_bytes(spark, tmp_path):
+    rng = random.Random(11)
+    short, twice, single = " ".join(rng.choices("abcdefgh", k=60)), prose(rng, 90), prose(rng, 90)
+    first, second, size = f"one {short} two", f"six {short} ten", len(twice.encode())
+    rows = [(1, first), (None, second), (None, single), (1, None), (2, twice), (2, twice)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    nothing, whole = digest(b""), digest(single.encode())
+    assert_same_rows(
+        jobs.repeated_passages(spark, str(tmp_path)),
+        [
+            (1, 127, 0, 0, digest(first.encode()), 119, 1, digest(b"one  two")),
+            (None, 127, 0, 0, digest(second.encode()), 119, 1, digest(b"six  ten")),
+            (None, len(single.encode()), 0, 0, whole, 0, 0, whole),
+            (1, 0, 0, 0, nothing, 0, 0, nothing),
+            *[(2, size, size, 1, nothing, size, 1, nothing)] * 2,
+        ],
+    )
+
+
+def word_figures(texts: list[str]) -> list[tuple]:
+    """The bytes and runs that repeats of 50 words take from each text, and the rest's digest."""
+    found = [text.encode().split() for text in texts]
+    windows = [list(zip(*(own[k:] for k in range(50)))) for own in found]
+    seen = Counter(window for own in windows for window in own)
+    figures = []
+    for text, own, kept in zip(texts, windows, map(str.encode, words_by_brute_force(texts, 50))):
+        gone = {i + k for i, window in enumerate(own) if seen[window] > 1 for k in range(50)}
+        n_runs = sum(i - 1 not in gone for i in gone)
+        figures.append((len(text.encode()) - len(kept), n_runs, digest(kept)))
+    return figures
+
+
 def digest(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()

@@ -17,7 +17,8 @@ from tillhouse.llm import (
     toxicity,
     vector_duplicates,
 )
-from tillhouse.llm.corpus import read_table
+from tillhouse.llm.corpus import document_key, read_table
+from tillhouse.sources.scratch import new_folder, short_lived
 
 SOURCE_WEIGHTS = (1, 2, 3)
 TOXIC_FROM = 0.3
@@ -41,15 +42,32 @@ def toxicity_model(docs: DataFrame, labels: DataFrame) -> toxicity.ToxicityModel
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how much lies in strings of 400 bytes found twice, and a digest of the rest."""
-    cleaned = repeats.remove_repeats(read_table(spark, data_dir, "documents"))
-    n_bytes = F.zeroifnull(F.octet_length("text")).cast("long")
-    return cleaned.select(
-        "doc_id",
-        n_bytes.alias("n_bytes"),
-        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    """Per document, how much lies in strings of 400 bytes found twice, and a digest of the rest.
+
+    A passage of short words, or one that is wrapped anew, need not repeat 400 bytes. The columns
+    that end in ``_by_words`` give the same figures, also in bytes, for sequences of 50 words found
+    twice. Each rule is applied to the input, and neither affects the other's columns.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    key, n_bytes = document_key().alias("doc"), F.zeroifnull(F.octet_length("text")).cast("long")
+
+    def figures(suffix: str = "") -> list[Column]:
+        return [
+            (n_bytes - F.length("kept_bytes")).alias(f"n_removed{suffix}"),
+            F.size("removed").cast("long").alias(f"n_spans{suffix}"),
+            F.sha2("kept_bytes", 256).alias(f"kept_sha256{suffix}"),
+        ]
+
+    folder = new_folder(spark, "by_words")
+    # One search gives its working tables back before the other writes its own.
+    with short_lived(spark):
+        by_words = repeats.remove_repeated_words(docs).select(key, *figures("_by_words"))
+        by_words.distinct().write.parquet(folder)
+    return (
+        repeats.remove_repeats(docs)
+        .select(key, "doc_id", n_bytes.alias("n_bytes"), *figures())
+        .join(spark.read.schema(by_words.schema).parquet(folder), "doc", "left")
+        .drop("doc")
     )
 
 

@@ -59,8 +59,8 @@ def remove_repeats(
     A null text is empty. Ids may be null or repeat, and a repeated row repeats its text.
     ``pieces_per_shard`` bounds the memory of a task and has no effect on the result.
     """
-    pieces = _candidate_pieces(_at_least(docs, min_length), min_length, pieces_per_shard)
-    return _cut_out(docs, _covered_runs(pieces, min_length), lambda text, runs: runs)
+    covered = _covered_runs(_at_least(docs, min_length), min_length, pieces_per_shard)
+    return _cut_out(docs, covered, lambda text, runs: runs)
 
 
 def remove_repeated_words(
@@ -86,8 +86,7 @@ def remove_repeated_words(
 
     min_length, coder = min_words * word_codes.WIDTH, word_codes.WordCoder()
     long_enough = _at_least(docs, 2 * min_words - 1)
-    pieces = _candidate_pieces(long_enough, min_length, pieces_per_shard, coder)
-    return _cut_out(docs, _covered_runs(pieces, min_length), located)
+    return _cut_out(docs, _covered_runs(long_enough, min_length, pieces_per_shard, coder), located)
 
 
 def repeat_groups(
@@ -129,12 +128,16 @@ def _at_least(docs: DataFrame, n_bytes: int) -> DataFrame:
     return docs.where(F.octet_length("text") >= n_bytes)
 
 
-def _covered_runs(pieces: DataFrame, min_length: int) -> DataFrame:
-    """Each ``doc`` that has repeats, with the maximal ``runs`` that they cover.
+def _covered_runs(
+    docs: DataFrame, min_length: int, pieces_per_shard: int, spelling: Spelling = bytes
+) -> DataFrame:
+    """Each ``doc`` whose respelled text has repeats, with the maximal ``runs`` that they cover.
 
     With starts and ends sorted apart, a run stops wherever an end lies before the next start.
     """
-    covered = _scan(pieces, _covered_ranges, "offset INT, length INT", min_length)
+    cutter = _widest_cutter(min_length)
+    pieces = _pieces_with_shared_anchors(_keyed_texts(docs), cutter, spelling)
+    covered = _covered_pieces(pieces, cutter, pieces_per_shard)
     openings = "filter(starts, (start, i) -> ifnull(get(ends, i - 1) < start, true))"
     closings = "filter(ends, (stop, i) -> ifnull(stop < get(starts, i + 1), true))"
     runs = (
@@ -147,6 +150,40 @@ def _covered_runs(pieces: DataFrame, min_length: int) -> DataFrame:
     return materialize(runs, "removed")
 
 
+def _covered_pieces(pieces: DataFrame, cutter: PieceCutter, pieces_per_shard: int) -> DataFrame:
+    """Each different piece that has repeats, with the ``offset`` and ``length`` that they cover.
+
+    The different pieces of crowded shards are searched as a corpus of their own, by longer anchors.
+    So a piece is cut again only once, however many documents hold it.
+    """
+
+    def scanned(settled: DataFrame) -> DataFrame:
+        return _scan(settled, _covered_ranges, "offset INT, length INT", cutter.min_length)
+
+    if (crowded := _crowded_shards(pieces, cutter, pieces_per_shard)) is None:
+        return scanned(pieces)
+    by_piece = pieces.join(crowded, "shard", "left_semi").groupBy("shard", "piece", "bytes")
+    different = materialize(by_piece.agg(F.expr("sum(size(starts)) > 1 AS copied")), "different")
+    narrower = cutter.narrower()
+    parts = _pieces_with_shared_anchors(different.selectExpr("piece doc", "bytes"), narrower, bytes)
+    reach = (
+        _place(_covered_pieces(parts, narrower, pieces_per_shard), parts)
+        .groupBy(F.col("doc").alias("piece"))
+        .agg(F.expr("min(start) AS start"), F.expr("max(last_start + length) AS stop"))
+    )
+    return (
+        different.join(reach, "piece", "left")
+        .where("copied OR start IS NOT NULL")
+        .selectExpr(
+            "shard",
+            "piece",
+            "if(copied, 0, start) AS offset",
+            "if(copied, length(bytes), stop - start) AS length",
+        )
+        .unionByName(scanned(pieces.join(crowded, "shard", "left_anti")))
+    )
+
+
 def _cut_out(
     docs: DataFrame, covered: DataFrame, located: Callable[[Column, Column], Column]
 ) -> DataFrame:
@@ -171,20 +208,29 @@ def _cut_out(
     )
 
 
-def _candidate_pieces(
-    docs: DataFrame, min_length: int, pieces_per_shard: int, spelling: Spelling = bytes
-) -> DataFrame:
-    """All pieces of the respelled texts that may hold a repeat, in shards of bounded variety."""
+def _widest_cutter(min_length: int) -> PieceCutter:
     if min_length < 1:
         raise ValueError("min_length must be positive")
-    cutter = PieceCutter(min_length, anchor_length=max(min_length // 4, 1))
-    pieces = _pieces_with_shared_anchors(_keyed_texts(docs), cutter, spelling)
+    return PieceCutter(min_length, anchor_length=max(min_length // 4, 1))
+
+
+def _crowded_shards(
+    pieces: DataFrame, cutter: PieceCutter, pieces_per_shard: int
+) -> DataFrame | None:
+    """The shards with too many different pieces, if there are any that can be cut again."""
+    if cutter.choices == 1:
+        return None
+    variety = pieces.groupBy("shard").agg(F.count_distinct("piece").alias("pieces"))
+    crowded = materialize(variety.where(F.col("pieces") > pieces_per_shard), "crowded")
+    return None if crowded.isEmpty() else crowded
+
+
+def _candidate_pieces(docs: DataFrame, min_length: int, pieces_per_shard: int) -> DataFrame:
+    """All pieces of the texts that may hold a repeat, in shards of bounded variety."""
+    cutter = _widest_cutter(min_length)
+    pieces = _pieces_with_shared_anchors(_keyed_texts(docs), cutter, bytes)
     settled = []
-    while cutter.choices > 1:
-        variety = pieces.groupBy("shard").agg(F.count_distinct("piece").alias("pieces"))
-        crowded = materialize(variety.where(F.col("pieces") > pieces_per_shard), "crowded")
-        if crowded.isEmpty():
-            break
+    while (crowded := _crowded_shards(pieces, cutter, pieces_per_shard)) is not None:
         cutter = cutter.narrower()
         settled.append(pieces.join(crowded, "shard", "left_anti"))
         pieces = _cut_again(pieces.join(crowded, "shard", "left_semi"), cutter)
