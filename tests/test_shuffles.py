@@ -9,9 +9,10 @@ from uuid import uuid4
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.support import assert_same_rows, at, read_dicts, write_folder
+from tests.support import assert_same_rows, at, frame, read_dicts, write_folder
 from tillhouse import schemas
 from tillhouse.analytics import customers, sales, views
+from tillhouse.loads import daily_mart
 from tillhouse.models import forecast
 from tillhouse.operators import merge, skew
 from tillhouse.plans.catalog import jobs
@@ -306,3 +307,19 @@ def test_lasting_views_shuffle_no_carts_without_lines(session, shop_dir):
     fact = session.table("few_lines.fact_sales_line")
     assert rows_shuffled(stages_of(session, lambda: fact)) < CARTS / 2
     assert fact.count() == LINES / 100
+
+
+def test_correcting_the_mart_prices_a_relisted_cart_once(session, shop_dir):
+    runs = [at(f"2025-01-0{day}") for day in range(2, 6)]
+    lines = [{"product_id": product, "quantity": 1} for product in range(0, PRODUCTS, 40)]
+    listed = [(run, run, cart, 1, "2024-03-15", lines) for run in runs for cart in range(300)]
+    cart_feed = frame(session, schemas.CART_FEED, [(n, *row) for n, row in enumerate(listed)])
+    product_feed = frame(session, schemas.PRODUCT_FEED, [(1, runs[0], runs[0], PRODUCTS)])
+    warehouse = working_warehouse(session, shop_dir, *schemas.SHOP_TABLES)
+    daily_mart.ensure_daily_mart(warehouse)
+
+    def corrected_mart():
+        daily_mart.apply_runs(warehouse, product_feed, cart_feed)
+        return warehouse.read(daily_mart.TABLE)
+
+    assert rows_shuffled(stages_of(session, corrected_mart)) < 2.5 * LINES

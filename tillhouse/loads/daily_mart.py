Shuffle less to correct the mart in maintain_daily_mart

Symptom: maintain_daily_mart wrote 879 MB of shuffle for 0.07 GB of input, three quarters of it to apply the runs.
Evidence: Rows were shuffled first and reduced afterwards: figures per cart twice (105 MB), cart records twice (96 MB), all lines with their full timestamp (106 MB), all lines again to find those of new products (68 MB), and all carts to find the backdated ones (33 MB).
Fix: Reduce before the shuffle. Sum figures per day in each task, price an unchanged cart once, choose records by their keys, carry the day instead of the timestamp, and drop lines and carts outside a bounded set of key ranges as they are read.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1315 -> 1345 s, shuffle 7.72 -> 5.62 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 2.28 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 638 -> 336 MB; at 6 GB of input CPU 5758 -> 5064 s, shuffle 58.08 -> 39.89 GB, spill 1.53 -> 1.12 GB, read 13.93 -> 13.05 GB, longest task 42 -> 54 s, peak JVM execution memory of a task 906 -> 911 MB; with hot keys, at 1 GB of input CPU 1192 -> 1102 s, shuffle 6.88 -> 5.05 GB, spill 0.00 -> 0.00 GB, read 2.35 -> 2.21 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 503 -> 268 MB.

@@ -6,7 +6,7 @@ lines that went into it, because a total over no values is null and not zero.
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse import schemas
@@ -17,6 +17,7 @@ from tillhouse.functions.numbers import money_sum
 from tillhouse.loads.from_feeds import feed_changes
 from tillhouse.operators import feeds, flatten, merge
 from tillhouse.operators.feeds import AFTER_ALL_RUNS, BEFORE_ALL_RUNS
+from tillhouse.operators.pruning import near_keys
 from tillhouse.operators.skew import as_lookup
 from tillhouse.session import run_together
 from tillhouse.sources.scratch import materialize
@@ -98,14 +99,16 @@ def apply_runs(warehouse: Warehouse, product_feed: DataFrame, cart_feed: DataFra
     if not arrivals:
         return
 
-    def taking_effect(feed: DataFrame, name: str) -> DataFrame:
-        return feed.join(new.where(f"feed = '{name}' AND is_newest"), "record_id", "left_semi")
+    def taking_effect(name: str) -> DataFrame:
+        return new.where(f"feed = '{name}' AND is_newest").select("id", "run_at", "record_id")
 
     def stage(table: str, rows: DataFrame, stamp: str = "updated_at") -> str:
         return warehouse.write(table, rows.withColumn("run", F.unix_micros(stamp)), ["run"])
 
-    products = taking_effect(product_feed, "products")
-    cart_records = feeds.newest_per_run(taking_effect(cart_feed, "carts"))
+    products = product_feed.join(taking_effect("products"), "record_id", "left_semi")
+    # Choosing records by their keys alone spares their product lists a second shuffle.
+    chosen = feeds.newest_per_run(taking_effect("carts"))
+    cart_records = feeds.delivered_once(cart_feed.join(chosen, "record_id", "left_semi"))
     carts = flatten.cart_rows(cart_records, "run_at", "record_id", "product_list")
     carts = materialize(carts, "carts")
     backdated = materialize(_backdated(warehouse.read("carts"), new), "backdated")
@@ -167,6 +170,7 @@ def _new_records(warehouse: Warehouse, **named_feeds: DataFrame) -> DataFrame:
 def _backdated(carts: DataFrame, new: DataFrame) -> DataFrame:
     """Changes that only move ``inserted_at``, for added carts whose first record came late."""
     earlier = new.where("feed = 'carts' AND run_at < first_run_at")
+    carts = near_keys(carts, earlier, "id")
     earlier = earlier.selectExpr("id", "run_at", "first_run_at AS inserted_at").distinct()
     return carts.join(earlier, ["id", "inserted_at"]).withColumns(
         {"inserted_at": F.col("run_at"), "change_order": F.array(F.lit(BEFORE_ALL_RUNS))}
@@ -191,36 +195,51 @@ def _corrections(stored: Shop, product_records: DataFrame, carts: DataFrame) ->
     prices = materialize(prices, "prices")
     brought = _brought_lines(carts)
     affected = _affected_lines(stored, prices.where(f"price_from > {BEFORE_ALL_RUNS}L"), carts)
-    spans = (
+    priced = (
         brought.unionByName(affected)
         .join(prices, "product_id")
         .selectExpr("*", "greatest(cart_from, price_from) starts", "least(cart_to, price_to) ends")
         .where("starts < ends")
-        .groupBy("cart_id", "cart_to", "sales_date", "starts", "ends")
+    )
+    # A line gives one row for its figures and one for its order. Only the second names the cart,
+    # so each task sums the figures per day before they are shuffled.
+    figures_and_order = """stack(2,
+        starts, NULL,    ends,    units_sold, unit_lines,
+        NULL,   cart_id, cart_to, NULL,       0L
+    ) AS (line_from, cart_id, ends, units_sold, unit_lines)"""
+    spans = (
+        priced.selectExpr("sales_date", "starts", "price", figures_and_order)
+        .groupBy("sales_date", "line_from", "cart_id", "ends")
         .agg(
+            F.min("starts").alias("starts"),
+            F.expr("IF(cart_id IS NULL, 0, 1) AS orders"),
             F.sum("units_sold").alias("units_sold"),
             money_sum(F.expr("price * units_sold")).alias("revenue"),
             F.sum("unit_lines").alias("unit_lines"),
             F.expr("sum(IF(price IS NULL, 0, unit_lines)) AS revenue_lines"),
         )
     )
-    by_start = Window.partitionBy("cart_id", "cart_to", "sales_date").orderBy("starts")
-    events = spans.withColumn("opens", (F.row_number().over(by_start) == 1).cast("int")).selectExpr(
-        "*", "stack(3, starts, 1, opens, ends, -1, 0, cart_to, 0, -opens) AS (run, sign, orders)"
-    )
-    signed = (f"sign * {name} AS {name}" for name in _LINE_FIGURES)
+    events = spans.selectExpr("*", "stack(2, starts, 1, ends, -1) AS (run, sign)")
+    signed = (f"sign * {name} AS {name}" for name in ("orders", *_LINE_FIGURES))
     in_a_run = events.where(f"run > {BEFORE_ALL_RUNS}L AND run < {AFTER_ALL_RUNS}L")
-    per_run = add_up(in_a_run.selectExpr("sales_date", "run", "orders", *signed), "run")
+    per_run = add_up(in_a_run.selectExpr("sales_date", "run", *signed), "run")
     return materialize(per_run, "corrections")
 
 
 def _brought_lines(carts: DataFrame) -> DataFrame:
-    """The lines of the runs' carts, each in the table from ``cart_from`` until ``cart_to``."""
-    run = "unix_micros(run_at)"
-    versions = carts.withColumn("sales_date", utc_day("cart_date")).selectExpr(
-        "*",
-        f"{run} AS cart_from",
-        f"lead({run}, 1, {AFTER_ALL_RUNS}L) OVER (PARTITION BY id ORDER BY run_at) AS cart_to",
+    """The lines of the runs' carts, each in the table from ``cart_from`` until ``cart_to``.
+
+    A run that lists a cart with the same day and lines as before starts no new version of it.
+    """
+    run, by_run = "unix_micros(run_at)", "OVER (PARTITION BY id ORDER BY run_at)"
+    same = (f"{name} <=> lag({name}) {by_run}" for name in ("sales_date", "product_list"))
+    versions = (
+        carts.withColumn("sales_date", utc_day("cart_date"))
+        .selectExpr("*", f"{' AND '.join(same)} AS unchanged")
+        .where("NOT unchanged")
+        .selectExpr(
+            "*", f"{run} AS cart_from", f"lead({run}, 1, {AFTER_ALL_RUNS}L) {by_run} AS cart_to"
+        )
     )
     return flatten.cart_lines(versions, "sales_date", "cart_from", "cart_to").selectExpr(
         "* EXCEPT (line_pos, quantity)",
@@ -235,14 +254,16 @@ def _affected_lines(stored: Shop, new_prices: DataFrame, carts: DataFrame) -> Da
     A cart that is replaced or that waits for a new product may stop or start being an order, so
     all its lines are needed. Of other carts only repriced lines are, summed per product and day.
     """
-    waiting = stored.cart_items.join(new_prices.where("version = 1"), "product_id", "left_semi")
+    added = new_prices.where("version = 1")
+    waiting = near_keys(stored.cart_items, added, "product_id").join(added, "product_id", "semi")
     whole_carts = (
         waiting.selectExpr("cart_id AS whole_cart", f"{AFTER_ALL_RUNS}L AS run")
         .unionByName(carts.selectExpr("id AS whole_cart", "unix_micros(run_at) AS run"))
         .groupBy("whole_cart")
         .agg(F.min("run").alias("replaced_by"))
     )
-    marked_carts = stored.carts.join(whole_carts, F.expr("id = whole_cart"), "left")
+    dated_carts = stored.carts.select("id", utc_day("cart_date").alias("sales_date"))
+    marked_carts = dated_carts.join(whole_carts, F.expr("id = whole_cart"), "left")
     last_new_prices = new_prices.where(f"price_to = {AFTER_ALL_RUNS}L")
     repriced = last_new_prices.selectExpr("product_id", "true AS repriced")
     return (
@@ -252,7 +273,7 @@ def _affected_lines(stored: Shop, new_prices: DataFrame, carts: DataFrame) -> Da
         .groupBy(
             F.col("whole_cart").alias("cart_id"),
             F.expr(f"coalesce(replaced_by, {AFTER_ALL_RUNS}L) AS cart_to"),
-            utc_day("cart_date").alias("sales_date"),
+            "sales_date",
             "product_id",
         )
         .agg(F.sum("quantity").alias("units_sold"), F.count("quantity").alias("unit_lines"))
