@@ -38,6 +38,12 @@ def test_nothing_in_the_fact_or_the_cube_forces_a_broadcast(spread_out, small_di
     assert not re.search("Broadcast|Cartesian|SinglePartition|Expand", plans)
 
 
+def test_exported_orders_are_counted_without_shuffling_their_totals(spark, small_dir, capsys):
+    plan = plan_of(serving.export_fact_by_month(spark, small_dir), capsys)
+    by_cart = re.findall(r"Input \[\d+\]: \[(.*)\]\nArguments: hashpartitioning\(.*cart_id", plan)
+    assert [re.sub(r"#\d+L?", "", columns) for columns in by_cart] == ["sales_month, cart_id"]
+
+
 def test_a_hot_key_is_split_even_when_it_is_joined_to_an_aggregate(spark, capsys):
     session = prepare(spark.newSession())
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

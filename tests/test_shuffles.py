@@ -12,7 +12,7 @@ from py4j.protocol import Py4JJavaError
 from tests.support import assert_same_rows, at, frame, read_dicts, write_folder
 from tillhouse import schemas
 from tillhouse.analytics import customers, sales, views
-from tillhouse.loads import daily_mart
+from tillhouse.loads import daily_mart, export
 from tillhouse.models import forecast
 from tillhouse.operators import merge, skew
 from tillhouse.plans.catalog import jobs
@@ -93,6 +93,14 @@ def test_the_export_neither_shuffles_finished_lines_nor_prices_them_twice(sessio
     assert rows_shuffled(job_stages(session, "export_fact_by_month", shop_dir)) < 4.5 * LINES
 
 
+def test_one_months_fact_does_not_shuffle_the_lines_of_the_others(session, shop_dir):
+    def one_month():
+        shop = sales.only_carts(Shop.in_folder(session, shop_dir), export.in_month("2024-09"))
+        return sales.fact_sales_line(shop)
+
+    assert rows_shuffled(stages_of(session, one_month)) < LINES / 2
+
+
 def test_the_cube_copies_only_finished_cells_into_subtotals(session, shop_dir):
     assert rows_shuffled(job_stages(session, "sales_cube", shop_dir)) < 4 * LINES
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.numbers import MONEY_TOTAL, money_sum
+from tillhouse.operators.pruning import near_keys
 from tillhouse.operators.skew import as_lookup, gathered, tasks_needed, totals_by
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import Shop
@@ -48,9 +49,13 @@ def with_customer(rows: DataFrame, shop: Shop, *columns: str) -> DataFrame:
 
 
 def only_carts(shop: Shop, condition: Column) -> Shop:
-    """The shop with just the carts that meet a condition, so that only their lines are priced."""
-    carts = shop.carts.where(condition)
-    items = shop.cart_items.join(carts.selectExpr("id AS cart_id"), "cart_id", "semi")
+    """The shop with just the carts that meet a condition, so that only their lines are priced.
+
+    Those carts are written down at once, and lines far from their ids are dropped when read.
+    """
+    carts = materialize(shop.carts.where(condition), "carts")
+    ids = carts.selectExpr("id AS cart_id")
+    items = near_keys(shop.cart_items, ids, "cart_id").join(ids, "cart_id", "semi")
     return Shop.of(products=shop.products, customers=shop.customers, carts=carts, cart_items=items)
 
 
