@@ -331,3 +331,27 @@ def test_correcting_the_mart_prices_a_relisted_cart_once(session, shop_dir):
         return warehouse.read(daily_mart.TABLE)
 
     assert rows_shuffled(stages_of(session, corrected_mart)) < 2.5 * LINES
+
+
+def rows_read(stages: list) -> int:
+    return sum(stage.inputRecords() for stage in stages)
+
+
+def test_the_fact_view_shares_a_scan_of_the_lines(session, shop_dir, monkeypatch):
+    outgrow(session, monkeypatch, 4000)
+    stages = job_stages(session, "sql_views", shop_dir)
+    flows = [(stage.inputRecords(), stage.shuffleWriteRecords()) for stage in stages]
+    assert flows.count((LINES, LINES)) == 2
+
+
+def test_views_do_not_each_read_the_carts_without_lines(session, tmp_path):
+    day = at("2024-05-01")
+    folder = write_folder(
+        tmp_path,
+        products=[{"id": 1, "price": Decimal(2)}],
+        carts=[(n, n % CUSTOMERS, day, day, day) for n in range(CARTS)],
+        cart_items=[(cart, 1, 1) for cart in range(0, CARTS, 100)],
+        cart_feed=[(1, day, day, 7, 1, "2024-05-02", [(1, 3)])],
+    )
+    # The load reads the carts twice. Each phase counts them and looks for those with lines.
+    assert rows_read(job_stages(session, "sql_views", folder)) < 7 * CARTS

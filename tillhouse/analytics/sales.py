@@ -59,6 +59,24 @@ def only_carts(shop: Shop, condition: Column) -> Shop:
     return Shop.of(products=shop.products, customers=shop.customers, carts=carts, cart_items=items)
 
 
+def without_old_carts(shop: Shop) -> Shop:
+    """A shop with the same sales, for running several reports on them.
+
+    Carts pile up while each load replaces the lines. Once the counts show that most carts have no
+    line, the others are written down, and the reports read only those.
+    """
+    if shop.counts["carts"] <= 2 * shop.counts["lines"]:
+        return shop
+    items = shop.cart_items
+    # As a lookup the ids are measured, and then hashed, which spares the carts a sort.
+    with_lines = as_lookup(items.selectExpr("cart_id AS id").distinct())
+    carts = materialize(shop.carts.join(with_lines, "id", "semi"), "carts")
+    lean = Shop.of(products=shop.products, customers=shop.customers, carts=carts, cart_items=items)
+    # Its reports take as many tasks as on the whole shop, and need not count again.
+    lean.size = shop.size
+    return lean
+
+
 def carts_with_lines(shop: Shop) -> DataFrame:
     """Each cart once per cart_items row, or once with nulls if it has none.
 
@@ -70,9 +88,14 @@ def carts_with_lines(shop: Shop) -> DataFrame:
     return carts.join(lines, "cart_id").unionByName(empty, allowMissingColumns=True)
 
 
-def priced_items(shop: Shop) -> DataFrame:
-    """The cart_items rows of known products, with their ``line_revenue``."""
+def priced_items(shop: Shop, carts: DataFrame | None = None) -> DataFrame:
+    """The cart_items rows of known products, with their ``line_revenue``.
+
+    If ``carts`` are given, the rows are joined to them by ``cart_id`` before they are priced.
+    """
     items = shop.cart_items.select("cart_id", "product_id", "quantity")
+    if carts is not None:
+        items = items.join(carts, "cart_id")
     return with_product(items, shop).selectExpr("*", LINE_REVENUE)
 
 
@@ -142,11 +165,18 @@ def orders(shop: Shop) -> DataFrame:
     )
 
 
-def fact_sales_line(shop: Shop) -> DataFrame:
-    """Every sales line with its cart, customer and product. ``line_id`` is not unique."""
+def fact_sales_line(shop: Shop, carts_first: bool = False) -> DataFrame:
+    """Every sales line with its cart, customer and product. ``line_id`` is not unique.
+
+    Carts are joined last, which leaves their lines together. With ``carts_first`` the fact starts
+    with the same shuffle as ``product_totals``, so a query on both reads the lines once.
+    """
     carts = shop.carts.selectExpr("id AS cart_id", "cart_date", "customer_id")
-    items = priced_items(shop).drop("line_revenue")
-    lines = items.join(with_customer(carts, shop, "username", "city"), "cart_id")
+    carts = with_customer(carts, shop, "username", "city")
+    if carts_first:
+        lines = priced_items(shop, carts)
+    else:
+        lines = priced_items(shop).drop("line_revenue").join(carts, "cart_id")
     return lines.selectExpr(
         "concat(cart_id, '-', product_id) AS line_id",
         "cart_id",
